@@ -1,0 +1,61 @@
+"""The two change feeds, and which of their rows may be loaded.
+
+A feed arrives raw: rows repeat, a key has several versions, and some rows are unsound, which
+means that they hold a null in a required column, overlong text or a key that points nowhere.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.model import FEE_CHANGES, PAYMENT_CHANGES, Table
+from tillhouse.operators.constraints import apply_defaults, is_sound, parent_tables, with_faults
+from tillhouse.sources.tables import read_by_table, read_table
+from tillhouse.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A change feed: its staging table and the name of its row in the watermark table."""
+
+    table: Table
+    process: str
+
+    def side_table(self, purpose: str) -> Table:
+        """The table for rows of this feed that a job sets aside, such as `stg_fees_quarantine`."""
+        return Table(f"{self.table.name}_{purpose}")
+
+
+PAYMENT_FEED = Feed(PAYMENT_CHANGES, "payment_etl")
+FEE_FEED = Feed(FEE_CHANGES, "fees_etl")
+BOTH_FEEDS = (PAYMENT_FEED, FEE_FEED)
+
+Deliveries = Mapping[Feed, DataFrame]
+
+
+def read_deliveries(spark: SparkSession, folder: str, feeds: Sequence[Feed] = BOTH_FEEDS) -> Deliveries:
+    """The raw rows of some feeds."""
+    return {feed: read_table(spark, folder, feed.table) for feed in feeds}
+
+
+def screen(warehouse: Warehouse, feed: Feed, changes: DataFrame) -> DataFrame:
+    """Raw changes with their `faults`, judged against the warehouse's dimensions."""
+    parents = {parent: warehouse.read(parent) for parent in parent_tables(feed.table)}
+    return with_faults(changes, feed.table, parents)
+
+
+def sound_changes(screened: DataFrame, feed: Feed) -> DataFrame:
+    """The screened changes that have no fault, with omitted flags set to false."""
+    return apply_defaults(screened.filter(is_sound()).drop("faults"), feed.table)
+
+
+def read_screened(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """A feed with its `faults`, judged against the dimensions in the same folder."""
+    tables = read_by_table(spark, folder, [feed.table, *parent_tables(feed.table)])
+    return with_faults(tables[feed.table], feed.table, tables)
+
+
+def read_sound(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The sound rows of a feed, repeats and old versions included."""
+    return sound_changes(read_screened(spark, folder, feed), feed)

@@ -1,0 +1,50 @@
+"""The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones; none if the folder is absent."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all; never replace an existing one."""
+    system, target = locate(spark, f"{folder}/{name}")
+    _, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(f"{folder}/{name}")

@@ -1,0 +1,68 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tillhouse.sources import files
+
+_steps_to_remove: ContextVar[list[str] | None] = ContextVar("steps_to_remove", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing has used yet, under this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark).rstrip('/')}/tillhouse-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute rows once, as a Parquet table in the shared folder, and read them from there.
+
+    This cuts their lineage and survives the loss of any executor. Unlike a checkpoint it also
+    tells the planner their true size, and lets later steps read only the columns they need.
+    They are read back in their own session unless another `session` is given.
+    """
+    spark = session or rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    if (steps := _steps_to_remove.get()) is not None:
+        steps.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and evaluate some aggregates over the result."""
+    stored = materialize(rows)
+    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that `materialize` itself made within it.
+
+    Wrap work whose results are written elsewhere; DataFrames made inside are unusable afterwards.
+    """
+    steps: list[str] = []
+    outer = _steps_to_remove.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(outer)
+        for path in steps:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)

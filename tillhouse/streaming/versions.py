@@ -1,0 +1,40 @@
+"""What a stream has to remember for out-of-order changes to end in the same state as ordered ones."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.model import Table
+from tillhouse.operators.merge import change_version, latest_per_key
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.warehouse import Warehouse
+
+
+def starting_state(warehouse: Warehouse, stream: str) -> Warehouse:
+    """The warehouse as it stood before a stream's first micro-batch."""
+    version = warehouse.counters.setdefault(f"started_at.{stream}", warehouse.version)
+    return Warehouse(warehouse.spark, warehouse.root, version)
+
+
+def take_newer(
+    warehouse: Warehouse, log: Table, changes: DataFrame, keys: Sequence[str], remember: Sequence[str] = ()
+) -> DataFrame:
+    """The newest change of each key, if it is newer than all in `log`, to which it is then added.
+
+    The struct `previous` holds the version, and the columns to `remember`, of the change that it
+    supersedes; it is null for a key's first change.
+    """
+    logged = ["last_updated", "change_id", *remember]
+    warehouse.ensure(log, changes.select(*keys, *logged).schema)
+    known = (
+        warehouse.read(log)
+        .join(changes.select(*keys).distinct(), list(keys), "left_semi")
+        .groupBy(*keys)
+        .agg(F.max(F.struct(*logged)).alias("previous"))
+    )
+    supersedes = change_version() > F.struct("previous.last_updated", "previous.change_id")
+    newest = latest_per_key(changes, keys).join(known, list(keys), "left")
+    newer = materialize(newest.filter(F.col("previous").isNull() | supersedes))
+    warehouse.append(log, newer.select(*keys, *logged))
+    return newer
