@@ -69,7 +69,7 @@ def _merchant_net(payments: DataFrame, merchants: DataFrame, counted: Column) ->
     return sums.withColumn("net_after_fees", net).orderBy(F.desc("net_after_fees"), "merchant_name")
 
 
-def _sum_by_name(payments: DataFrame, merchants: DataFrame, **measures: Column) -> DataFrame:
+def _sum_by_name(payments: DataFrame, merchants: DataFrame, /, **measures: Column) -> DataFrame:
     """Aggregate per merchant before the names are joined, so the join sees a hot merchant as one row."""
     per_merchant = payments.groupBy("merchant_id").agg(*(value.alias(name) for name, value in measures.items()))
     named = per_merchant.join(merchants, "merchant_id")
