@@ -43,9 +43,9 @@ def _close(left, right) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, folder: Path | str) -> None:
     """The same columns, types and rows, in any order."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    expected = run_sql(sql, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
@@ -67,7 +67,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 # Makes small tables behave like large ones: nothing is broadcast and no partitions are merged.

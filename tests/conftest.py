@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.builders import write_export
 from tillhouse.session import build_session
 
 
@@ -14,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with an odd offset and daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -27,3 +30,13 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the exports sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_export(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_export(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

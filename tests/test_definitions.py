@@ -1,17 +1,21 @@
 """Every job whose result SQL can state is compared with that statement, on three kinds of input."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.awkward import awkward_tables
 from tests.builders import write_export
 from tests.compare import AS_ON_A_CLUSTER, DEFINITIONS, assert_matches_sql, settings
 from tillhouse.catalog import JOBS
 from tillhouse.model import EXPORTED
 
 
-@pytest.fixture(scope="module")
-def awkward_export(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def run_selected_jobs(request, spark, folder: str) -> dict[str, Future]:
+    """Run the jobs of the selected tests side by side; on small tables each leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    names.sort(key=lambda name: "load" not in name)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -19,24 +23,38 @@ def empty_export(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("empty"), **{table.name: [] for table in EXPORTED})
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_export):
+    return run_selected_jobs(request, spark, sample_export)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_export):
+    with settings(spark, AS_ON_A_CLUSTER):
+        return run_selected_jobs(request, spark, awkward_export)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_export):
+    return run_selected_jobs(request, spark, empty_export)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_sample_export(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), DEFINITIONS[name], folder)
+def test_on_sample_export(sample_results, sample_export, name):
+    assert_matches_sql(sample_results[name].result(), DEFINITIONS[name], sample_export)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows_spread_over_partitions(spark, awkward_export, name):
-    with settings(spark, AS_ON_A_CLUSTER):
-        result = JOBS[name](spark, awkward_export)
-        assert_matches_sql(result, DEFINITIONS[name], awkward_export)
-        assert not result.isEmpty()
+def test_on_awkward_rows_spread_over_partitions(awkward_results, awkward_export, name):
+    result = awkward_results[name].result()
+    assert result.num_rows > 0
+    assert_matches_sql(result, DEFINITIONS[name], awkward_export)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_export, name):
-    result = JOBS[name](spark, empty_export)
+def test_on_empty_tables(empty_results, empty_export, name):
+    result = empty_results[name].result()
     if name in DEFINITIONS:
         assert_matches_sql(result, DEFINITIONS[name], empty_export)
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0

@@ -45,6 +45,13 @@ def read_by_table(spark: SparkSession, folder: str, tables: Sequence[Table]) ->
     return dict(zip(tables, read_tables(spark, folder, *tables)))
 
 
+def register_views(spark: SparkSession, folder: str) -> None:
+    """Make every table of an export or warehouse, published reports included, a view for Spark SQL."""
+    tables = [*exported_tables(spark, folder), *map(Table, Warehouse(spark, folder).table_names)]
+    for table, rows in read_by_table(spark, folder, tables).items():
+        rows.createOrReplaceTempView(table.name)
+
+
 def warehouse_at(spark: SparkSession, root: str | None) -> Warehouse:
     """The warehouse at `root`, or a new, empty one in the shared scratch folder."""
     return Warehouse(spark, root or scratch_folder(spark, "warehouse"))

@@ -42,6 +42,10 @@ class Warehouse:
         self.counters: dict[str, int] = manifest["counters"]
         self._tables: dict[str, dict] = manifest["tables"]
 
+    @property
+    def table_names(self) -> list[str]:
+        return sorted(self._tables)
+
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
