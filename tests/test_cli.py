@@ -4,7 +4,8 @@ from tests.builders import write_export, write_table
 from tests.compare import rows_of
 from tillhouse.catalog import JOBS
 from tillhouse.cli import main
-from tillhouse.model import PAYMENT_CHANGES
+from tillhouse.model import FEES, PAYMENT_CHANGES
+from tillhouse.sources.tables import read_table
 
 
 def test_help_lists_every_job(capsys):
@@ -25,3 +26,16 @@ def test_what_a_stream_publishes_can_be_queried_in_sql(spark, tmp_path, capsys):
     main(["stream", "archive_changes", str(tmp_path), str(tmp_path / "warehouse")])
     main(["sql", str(tmp_path / "warehouse"), "SELECT upper(payment_reference) FROM payment_change_archive"])
     assert "LANDED" in capsys.readouterr().out
+
+
+def test_early_fees_are_recovered_and_the_warehouse_tidied(spark, tmp_path, capsys):
+    export = write_export(tmp_path, stg_payment=[{"payment_reference": "R"}], stg_fees=[{"payment_reference": "R"}])
+    root = str(tmp_path / "warehouse")
+    for job in ("load_fees", "load_payments"):
+        main(["run", job, export, "--warehouse-dir", root])
+    main(["recover-fees", root])
+    capsys.readouterr()
+    main(["tidy", root, "--keep-versions", "1"])
+    unused, fees = capsys.readouterr().out.split(), read_table(spark, root, FEES)
+    assert fees.count() == 1
+    assert unused and not any(folder in path for folder in unused for path in fees.inputFiles())

@@ -120,6 +120,18 @@ def test_the_id_of_a_removed_fee_is_not_given_out_again(spark, export, tmp_path)
     assert rows_of(fees.filter("fee_type = 'scheme'"), "fee_id") == [(6,)]
 
 
+def test_fees_that_came_early_are_recovered_unless_a_newer_change_has_been_loaded(spark, tmp_path):
+    early = [change("late"), change("late", fee_type="scheme"), change("absent")]
+    warehouse = open_warehouse(spark, write_export(tmp_path / "first", stg_fees=early))
+    loads.load(warehouse, read_deliveries(spark, str(tmp_path / "first"), [FEE_FEED]))
+    newer = change("late", change_id=4, fee_type="scheme", fee_amount=2, last_updated=at(99))
+    second = write_export(tmp_path / "second", stg_payment=[change("late")], stg_fees=[newer])
+    loads.load(warehouse, read_deliveries(spark, second))
+    assert rows_of(loads.recover_parentless_fees(warehouse), "change_id") == [(1,)]
+    assert rows_of(warehouse.read(FEES), "fee_type", "fee_amount") == [("processing", 1), ("scheme", 2)]
+    assert rows_of(warehouse.read(loads.PARENTLESS_FEES), "payment_reference") == [("absent",)]
+
+
 def test_a_backfill_equals_one_load_per_batch(spark, tmp_path):
     export = write_export(
         tmp_path,

@@ -16,6 +16,7 @@ from tillhouse.sources.tables import read_table, store
 from tillhouse.sources.warehouse import Warehouse
 
 DAYS = Table("days", layout=Layout("date_id"))
+EVENTS = Table("events", key=("id",), layout=Layout("date_id"))
 
 
 def days(spark, *date_ids):
@@ -48,11 +49,33 @@ def test_the_second_of_two_writers_fails(spark, warehouse):
     assert rows_of(read_table(spark, warehouse.root, DAYS)) == [(20250101,)]
 
 
-def test_a_rewrite_keeps_the_files_of_other_months_and_can_empty_its_own(spark, warehouse):
-    before = files_of(store(warehouse, DAYS, days(spark, 20250101, 20250201, 20250301)))
-    warehouse.rewrite(DAYS, [202502, 202504], lambda rows: rows.withColumn("date_id", F.col("date_id") + 200))
-    assert rows_of(warehouse.read(DAYS)) == [(20250101,), (20250301,), (20250401,)]
-    assert len(before & files_of(warehouse.read(DAYS))) == 2
+def test_small_upserts_rewrite_nothing_and_compaction_only_the_months_that_they_touch(spark, warehouse):
+    january = spark.range(10, 20_000).withColumn("date_id", F.lit(20250101))
+    others = spark.sql("VALUES (1L, 20250201), (2L, 20250301) AS events (id, date_id)")
+    before = files_of(store(warehouse, EVENTS, january.union(others)))
+    for changes in ["(1L, 20250501, false), (3L, 20250501, false)", "(1L, 20250401, false), (3L, 20250501, true)"]:
+        warehouse.upsert(EVENTS, spark.sql(f"VALUES {changes} AS changes (id, date_id, gone)"), F.col("gone"))
+    expected = [(1, 20250401), (2, 20250301), *rows_of(january)]
+    assert rows_of(warehouse.read(Table(EVENTS.name))) == expected
+    assert before < files_of(warehouse.read(EVENTS))
+
+    warehouse.compact(EVENTS)
+    assert rows_of(warehouse.read_unamended(EVENTS)) == expected
+    assert [path.parent.name for path in before - files_of(warehouse.read(EVENTS))] == ["month_key=202502"]
+
+
+def test_a_large_upsert_is_folded_in_at_once(spark, warehouse):
+    warehouse.replace(EVENTS, spark.range(1000).withColumn("date_id", F.lit(20250101)))
+    warehouse.upsert(EVENTS, spark.range(500, 1500).withColumn("date_id", F.lit(20250201)))
+    assert rows_of(warehouse.read_unamended(EVENTS).groupBy("date_id").count()) == [(20250101, 500), (20250201, 1000)]
+
+
+def test_folders_of_recent_and_pinned_states_are_not_listed_as_unused(spark, warehouse):
+    written = []
+    for day in range(1, 5):
+        written += files_of(store(warehouse, DAYS, days(spark, 20250100 + day)))
+        assert warehouse.pinned("start").version == 1
+    assert warehouse.unused_folders(keep_versions=2) == [str(written[1].parents[1])]
 
 
 def test_created_tables_hold_every_source_row_once_even_after_a_rerun(spark, awkward_export, warehouse):

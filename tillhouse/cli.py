@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, keep a stream going, or query the tables in SQL."""
+"""The command line: run a job or a stream, query the tables in SQL, or tidy a warehouse."""
 
 import argparse
 import inspect
@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.catalog import JOBS, STREAMS
+from tillhouse.model import FACTS
+from tillhouse.plans.loads import recover_parentless_fees
 from tillhouse.session import build_session
 from tillhouse.sources.scratch import temporary_steps
 from tillhouse.sources.tables import register_views
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 
 
@@ -48,6 +51,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep polling at this interval, such as '5 minutes', instead of stopping")
     stream.add_argument("--max-lateness", help="free the state for change times older than this, such as '90 days'")
     stream.set_defaults(command=_run_stream)
+
+    recover = commands.add_parser("recover-fees", help="apply the fee changes that came before their payments")
+    recover.add_argument("warehouse_dir")
+    recover.set_defaults(command=_recover_fees)
+
+    tidy = commands.add_parser("tidy", help="compact the facts, and list the folders that are no longer needed")
+    tidy.add_argument("warehouse_dir")
+    tidy.add_argument("--keep-versions", type=int, default=10, help="published states to keep readable")
+    tidy.set_defaults(command=_tidy)
     return parser
 
 
@@ -69,6 +81,21 @@ def _run_stream(options: argparse.Namespace) -> None:
     STREAMS[options.name].start(build_session(), landing, options.warehouse_dir, options.every).awaitTermination()
 
 
+def _recover_fees(options: argparse.Namespace) -> None:
+    spark = build_session()
+    with temporary_steps(spark):
+        recover_parentless_fees(Warehouse(spark, options.warehouse_dir)).show(truncate=False)
+
+
+def _tidy(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse_dir)
+    for table in filter(warehouse.has, FACTS):
+        warehouse.compact(table)
+    warehouse.publish()
+    for folder in warehouse.unused_folders(options.keep_versions):
+        print(folder)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

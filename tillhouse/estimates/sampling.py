@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.sources.scratch import materialize
 
 STRATUM = ["currency_id", "status"]
 
@@ -22,7 +23,7 @@ def audit_sample(payments: DataFrame, one_in: int = 100, seed: int = 0) -> DataF
     tickets = payments.withColumn("ticket", F.xxhash64(F.lit(seed), "payment_id"))
     ticket_slice = F.shiftright("ticket", SLICE_SHIFT)
     stratum = Window.partitionBy(STRATUM)
-    quotas = (
+    quotas = materialize(
         tickets.groupBy(*STRATUM, ticket_slice.alias("slice"))
         .count()
         .withColumn("stratum_size", F.sum("count").over(stratum))

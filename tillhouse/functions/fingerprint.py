@@ -7,12 +7,9 @@ from tillhouse.functions.columns import ColumnOrName, as_column
 
 
 def fingerprint(*columns: ColumnOrName) -> Column:
-    """A 128-bit digest of the columns' values, as hexadecimal text.
+    """A 64-bit hash of the columns' values. Both copies must hold them in the same types.
 
-    Spark's own hashes skip nulls, so (x, null) would equal (null, x), and plain concatenation
-    confuses ('ab', 'c') with ('a', 'bc'). Each value is therefore written as `length:text`, and
-    null as `~`.
+    Spark's hashes skip nulls, which would make (x, null) equal (null, x), so each value is
+    preceded by whether it is null.
     """
-    texts = [as_column(column).cast("string") for column in columns]
-    framed = [F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("~")) for text in texts]
-    return F.md5(F.concat_ws("|", *framed))
+    return F.xxhash64(*(part for column in map(as_column, columns) for part in (column.isNull(), column)))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.ledger import balances, movements, refunds, settlements
-from tillhouse.model import BALANCES, FEES, PAYMENTS, REPORTING_DAY, SETTLEMENTS, TRANSFERS, WALLETS
+from tillhouse.ledger import balances, books, movements, refunds, settlements
+from tillhouse.model import BALANCES, DISPUTES, FEES, PAYMENTS, REPORTING_DAY, SETTLEMENTS, TRANSFERS, WALLETS
 from tillhouse.sources.tables import open_warehouse, read_table, read_tables, store, warehouse_at
 
 # The last day that is already settled, unless a job is given another.
@@ -32,6 +32,16 @@ def merchant_payable_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return settlements.merchant_payable_ledger(*read_tables(spark, folder, PAYMENTS, FEES, SETTLEMENTS))
 
 
+def unsettled_payment_aging(spark: SparkSession, folder: str, as_of: int = REPORTING_DAY) -> DataFrame:
+    """What each merchant has taken since its last payout, by age, to find payouts that are overdue."""
+    return settlements.unsettled_payment_aging(*read_tables(spark, folder, PAYMENTS, SETTLEMENTS), as_of)
+
+
+def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The platform's books per currency and month: bank, customer funds, merchant payables and fee revenue."""
+    return books.trial_balance(*read_tables(spark, folder, PAYMENTS, FEES, DISPUTES, SETTLEMENTS, TRANSFERS))
+
+
 def wallet_transfer_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Money in and money out through completed transfers, per wallet and day."""
     return movements.wallet_transfer_flows(read_table(spark, folder, TRANSFERS))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_number
 from tillhouse.functions.money import as_total, total
 from tillhouse.functions.statuses import is_approved, is_paid
 from tillhouse.model import FEES, PAYMENTS, SETTLEMENTS
@@ -59,14 +60,16 @@ def reconcile_settlements(settlements: DataFrame, payments: DataFrame, fees: Dat
     a window no longer than the calendar, and no range join.
     """
     recorded = settlements.filter(F.col("settlement_status") != "failed")
-    earned = with_fees(payments.filter(is_approved()), fees)
-    gross, fee_total = total("amount"), total("fee_total")
+    amount, fee_total = F.col("amount"), F.col("fee_total")
+    earned = with_fees(payments.filter(is_approved()), fees).withColumns(
+        {"gross_amount": -amount, "total_fees": -fee_total, "net_amount": fee_total - amount}
+    )
     measures = {
         "settlement_rows": F.count("settlement_id"),
         "payments": F.count("payment_id"),
-        "gross_diff": total("gross_amount") - gross,
-        "fees_diff": total("total_fees") - fee_total,
-        "net_diff": total("net_amount") - (gross - fee_total),
+        "gross_diff": total("gross_amount"),
+        "fees_diff": total("total_fees"),
+        "net_diff": total("net_amount"),
     }
     from_here_on = Window.partitionBy(ACCOUNT).orderBy(F.desc("date_id"))
     payout_day = F.min(F.when(F.col("settlement_rows") > 0, F.col("date_id"))).over(from_here_on)
@@ -96,3 +99,25 @@ def merchant_payable_ledger(payments: DataFrame, fees: DataFrame, settlements: D
         .agg(total("amount").alias("gross"), total("fee_amount").alias("fees"), total("net_amount").alias("paid_out"))
         .withColumn("owed", as_total(F.sum(F.col("gross") - F.col("fees") - F.col("paid_out")).over(so_far)))
     )
+
+
+def unsettled_payment_aging(payments: DataFrame, settlements: DataFrame, as_of: int) -> DataFrame:
+    """Per account, the approved payments since its last paid payout up to the day `as_of`, summed by age in days."""
+    by_then = F.col("date_id") <= as_of
+    payouts = settlements.filter(is_paid() & by_then).groupBy(ACCOUNT).agg(F.max("date_id").alias("last_paid_date_id"))
+    age = day_number(F.lit(as_of)) - day_number("date_id")
+    return (
+        payments.filter(is_approved() & by_then)
+        .groupBy(*ACCOUNT, "date_id")
+        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+        .join(payouts, ACCOUNT, "left")
+        .filter(F.col("last_paid_date_id").isNull() | (F.col("date_id") > F.col("last_paid_date_id")))
+        .groupBy(*ACCOUNT, "last_paid_date_id")
+        .agg(
+            F.sum("payments").alias("payments"),
+            total("amount", age <= 7).alias("up_to_7_days"),
+            total("amount", age.between(8, 31)).alias("up_to_31_days"),
+            total("amount", age > 31).alias("older"),
+            F.max(age).alias("oldest_days"),
+        )
+    )

@@ -140,3 +140,38 @@ QUALIFY row_number() OVER (
     PARTITION BY refund_id ORDER BY purchase_amount = refund_amount DESC, p.day DESC, purchase_id DESC
 ) = 1
 """
+
+UNSETTLED_PAYMENT_AGING_SQL = f"""
+WITH sales AS (
+    SELECT *, DATE '2025-06-30' - {day("date_id")} AS age, (
+        SELECT max(date_id) FROM fact_settlement s WHERE settlement_status = 'paid' AND date_id <= 20250630
+        AND s.merchant_id = p.merchant_id AND s.currency_id = p.currency_id
+    ) AS last_paid_date_id
+    FROM fact_payment p WHERE status = 'approved'
+)
+SELECT merchant_id, currency_id, last_paid_date_id, count(*) AS payments, {total("amount", "age < 8")} AS up_to_7_days,
+       {total("amount", "age BETWEEN 8 AND 31")} AS up_to_31_days, {total("amount", "age > 31")} AS older,
+       max(age)::INT AS oldest_days
+FROM sales WHERE age >= 0 AND date_id > coalesce(last_paid_date_id, 0) GROUP BY ALL
+"""
+
+TRIAL_BALANCE_SQL = f"""
+WITH events (currency_id, date_id, amount, debited, credited) AS (
+    SELECT currency_id, date_id, amount, 'customer_funds', 'merchant_payable'
+    FROM fact_payment WHERE status = 'approved'
+    UNION ALL SELECT currency_id, f.date_id, fee_amount, 'merchant_payable', 'fee_revenue'
+    FROM fact_fees f JOIN fact_payment USING (payment_id)
+    UNION ALL SELECT currency_id, closed_date_id, dispute_amount, 'merchant_payable', 'customer_funds'
+    FROM fact_dispute JOIN fact_payment USING (payment_id) WHERE dispute_status = 'lost' AND closed_date_id IS NOT NULL
+    UNION ALL SELECT currency_id, date_id, net_amount, 'merchant_payable', 'bank'
+    FROM fact_settlement WHERE settlement_status = 'paid'
+    UNION ALL SELECT currency_id, date_id, if(transfer_type = 'deposit', amount, -amount), 'bank', 'customer_funds'
+    FROM fact_transfer WHERE status = 'completed' AND transfer_type IN ('deposit', 'withdrawal')
+), monthly AS (
+    SELECT currency_id, date_id // 100 AS month_id, account, {total("greatest(posted, 0)")} AS debit,
+           {total("greatest(-posted, 0)")} AS credit
+    FROM (SELECT *, unnest([debited, credited]) AS account, unnest([amount, -amount]) AS posted FROM events)
+    GROUP BY ALL
+)
+SELECT *, sum(debit - credit) OVER (PARTITION BY currency_id, account ORDER BY month_id) AS closing_balance FROM monthly
+"""

@@ -15,13 +15,16 @@ from tillhouse.concurrency import together
 from tillhouse.functions.money import share
 from tillhouse.model import Table
 from tillhouse.operators.unions import union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_and_measure
 from tillhouse.sources.warehouse import Warehouse
 
 MODEL_QUALITY = Table("model_quality", key=("model_path",))
 
 HASHED_FEATURES = 2**12
 
+# All numeric features are logarithms with a spread of about 1, to which this step adds little noise.
+GRID_STEP = 0.5
+
 # The precision of a normal prior on each weight. Its pull fades as the examples grow in number.
 PRIOR_PRECISION = 8.0
 
@@ -33,14 +36,23 @@ LEAST_SCORE = 10.0**-SCORE_DIGITS
 def fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Learn the chance of the boolean `label`. Text and boolean features are categories, others numbers.
 
-    Features are hashed, so null and unseen values need no care: they carry no weight. One
-    featureless example of each label is added, so that a model exists even if a label is absent.
+    Numbers are rounded to a grid and equal examples counted, so the solver's many passes read a
+    table that stops growing with the data. Features are hashed, so null and unseen values need no
+    care. One featureless example of each label is added, so that a model always exists.
     """
-    either_label = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    training = union_all([examples.select(*features, F.col("label").cast("double")), either_label])
+    on_grid = {
+        name: F.rint(F.col(name) / GRID_STEP) * GRID_STEP
+        for name, kind in examples.select(*features).dtypes
+        if kind == "double"
+    }
+    either_label = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("boolean").alias("label"))
+    training, measured = materialize_and_measure(
+        union_all([examples.withColumns(on_grid), either_label]).groupBy(*features, F.col("label").cast("int")).count(),
+        examples=F.sum("count"),
+    )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / training.count(), standardization=False, maxIter=50, tol=1e-5
+        weightCol="count", regParam=PRIOR_PRECISION / measured["examples"], standardization=False, maxIter=30, tol=1e-4
     )
     return Pipeline(stages=[hasher, regression]).fit(training)
 
@@ -89,7 +101,6 @@ def train_and_publish(
 
     The model is saved under the warehouse, and its path and quality are added to `model_quality`.
     """
-    examples = materialize(examples.select("payment_id", "date_id", "label", *features))
     is_later = F.col("date_id") >= scored_from
     model = fit(examples.filter(~is_later), features)
     path = f"{warehouse.root}/models/{scores.name}/{uuid.uuid4().hex}"

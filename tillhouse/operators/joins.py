@@ -14,7 +14,8 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
     Use this instead of a plain join when `per_key` was grouped by `keys`. A plain join would
     reuse that grouping's partitions, and adaptive execution splits a hot key only where both sides
-    come straight from a shuffle. A null-safe join is planned on derived keys, so they always do.
+    come straight from a shuffle. A null-safe join is planned on derived keys, so they do, unless a
+    side is itself the result of an `attach` on the same keys; materialize such a side first.
     """
     renamed = {key: f"_attached_{key}" for key in keys}
     same_group = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())

@@ -1,6 +1,6 @@
 """MERGE for plain Parquet tables, as joins: pick a change per key, find its rows, swap them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def first_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _one_per_key(changes, keys, F.min_by, F.col("change_id"))
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick, order: Column) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: Column) -> DataFrame:
     others = F.struct(*(column for column in rows.columns if column not in keys))
     picked = rows.groupBy(*keys).agg(pick(others, order).alias("picked"))
     return picked.select(*keys, "picked.*").select(rows.columns)
@@ -51,14 +51,11 @@ def match_changes(
 ) -> DataFrame:
     """Pair changes, one per key, with the ids of the rows that they write.
 
-    A change appears once for each stored row with its key, with that row's id and its date as
-    `stored_date_id`. Without such a row it is kept only if `insert_if` holds: it then gets the
-    next id after `last_id` in arrival order, and a null `stored_date_id`.
+    A change appears once for each stored row with its key, with that row's id. Without such a row
+    it is kept only if `insert_if` holds, and gets the next id after `last_id` in arrival order.
     """
-    located = stored.select(*keys, id_column, F.col("date_id").alias("stored_date_id"))
-    matched, unmatched = split_matched(located, changes, keys)
-    inserted = assign_ids(unmatched.filter(insert_if), ["change_id", *keys], id_column, last_id)
-    return matched.unionByName(inserted, allowMissingColumns=True)
+    matched, unmatched = split_matched(stored.select(*keys, id_column), changes, keys)
+    return matched.unionByName(assign_ids(unmatched.filter(insert_if), ["change_id", *keys], id_column, last_id))
 
 
 def upsert(stored: DataFrame, rows: DataFrame, keys: Sequence[str], delete_if: Column | None = None) -> DataFrame:

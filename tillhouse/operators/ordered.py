@@ -32,6 +32,7 @@ class OrderedGroups:
     ranged: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    edge_groups: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -40,10 +41,12 @@ class OrderedGroups:
         The bounds of the ranges come from a sample, so the cut is materialized: every later step,
         and every retry of one, has to see the same ranges.
         """
-        ranged = rows.repartitionByRange(*keys, *order).withColumns(
-            {_RANGE: F.spark_partition_id(), _WHOLE: F.lit(True)}
-        )
-        return cls(materialize(ranged), tuple(keys) or (_WHOLE,), tuple(order))
+        marks = {_RANGE: F.spark_partition_id(), _WHOLE: F.lit(True)}
+        ranged = materialize(rows.repartitionByRange(*keys, *order).withColumns(marks))
+        keys = tuple(keys) or (_WHOLE,)
+        # Only a range's last group can go on in the next one.
+        edge_groups = ranged.groupBy(_RANGE).agg(F.max(F.struct(*keys)).alias("last")).select("last.*")
+        return cls(ranged, keys, tuple(order), edge_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -79,7 +82,7 @@ class OrderedGroups:
         """
         sizes = self.ranged.groupBy(*self.keys).agg(F.sum(count).alias("group_size"))
         through, size = F.col("_through"), F.col("group_size")
-        return (
+        return materialize(
             attach(self.running_sum(_through=count).rows, sizes, self.keys, "inner")
             .filter((2 * through >= size) & (2 * (through - F.col(count)) < size))
             .drop("_through")
@@ -98,8 +101,10 @@ class OrderedGroups:
         earlier_ranges = (
             Window.partitionBy(*self.keys).orderBy(direction(_RANGE)).rowsBetween(Window.unboundedPreceding, -1)
         )
+        # Both broadcast sides have at most one row per shuffle partition, however large the data.
         carry = (
-            self.ranged.groupBy(*piece)
+            attach(self.ranged, F.broadcast(self.edge_groups), self.keys, "left_semi")
+            .groupBy(*piece)
             .agg(*(aggregate(values[name]).alias(column) for name, column in carried.items()))
             .select(
                 *piece,
@@ -116,8 +121,6 @@ class OrderedGroups:
             name: combine(aggregate(as_column(value)).over(within_range), F.col(carried[name]))
             for name, value in values.items()
         }
-        # Each boundary between ranges splits at most one group, so there are fewer carry rows
-        # than shuffle partitions, however large the data.
         scanned = attach(self.ranged, F.broadcast(carry), piece).withColumns(results)
         return replace(self, ranged=scanned.drop(*carried.values()))
 

@@ -1,15 +1,18 @@
 """What a load would do, worked out without loading anything."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import or_zero
 from tillhouse.functions.statuses import is_live
+from tillhouse.model import FEE_CHANGES, PAYMENT_CHANGES
 from tillhouse.operators.constraints import is_sound
 from tillhouse.operators.joins import attach
 from tillhouse.operators.merge import change_version
-from tillhouse.plans.merges import parentless
+from tillhouse.plans.merges import FEE_KEY, parentless
 from tillhouse.plans.watermarks import is_after
 from tillhouse.sources.scratch import materialize
 
@@ -20,44 +23,76 @@ def _stored_under(payments: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.join(changes.select("payment_reference").distinct(), "payment_reference", "left_semi")
 
 
-def payment_change_outcomes(screened: DataFrame, payments: DataFrame, mark: datetime) -> DataFrame:
-    """One row per change with the first outcome that applies to it, and the payment that it names."""
-    changes = materialize(
-        screened.groupBy(
-            "change_id", "payment_reference", "last_updated", is_live().alias("live"), is_sound().alias("sound")
-        ).agg(F.count("*").alias("copies"))
+def _judged(screened: DataFrame, key: Sequence[str], mark: datetime) -> DataFrame:
+    """One row per change with its `copies` and, unless it would be merged, why it is `dropped`."""
+    flags = is_live().alias("live"), is_sound().alias("sound")
+    changes = materialize(screened.groupBy("change_id", *key, "last_updated", *flags).agg(F.count("*").alias("copies")))
+    winners = changes.filter("sound").groupBy(*key).agg(F.max(change_version()).alias("winner"))
+    dropped = (
+        F.when(~F.col("sound"), "unsound")
+        .when(~is_after(mark), "stale")
+        .when(F.col("change_id") != F.col("winner.change_id"), "superseded")
     )
-    winners = changes.filter("sound").groupBy("payment_reference").agg(F.max(change_version()).alias("winner"))
+    return materialize(attach(changes, winners, key).select("change_id", *key, "copies", "live", dropped.alias("dropped")))
+
+
+def payment_change_outcomes(screened: DataFrame, payments: DataFrame, mark: datetime) -> DataFrame:
+    """One row per payment change with the first outcome that applies to it, and the payment that it names."""
+    changes = _judged(screened, PAYMENT_CHANGES.key, mark)
     stored = (
         _stored_under(payments, changes)
         .groupBy("payment_reference")
         .agg(F.min("payment_id").alias("payment_id"), F.min_by("is_deleted", "payment_id").alias("is_deleted"))
     )
-    is_new = F.col("payment_id").isNull()
-    outcome = (
-        F.when(~F.col("sound"), "unsound")
-        .when(~is_after(mark), "stale")
-        .when(F.col("change_id") != F.col("winner.change_id"), "superseded")
-        .when(is_new & ~F.col("live"), "ignored")
-        .when(is_new, "insert")
+    merged = (
+        F.when(F.col("payment_id").isNull(), F.when(F.col("live"), "insert").otherwise("ignored"))
         .when(~F.col("live"), "soft_delete")
         .when(F.col("is_deleted"), "revive")
         .otherwise("update")
     )
-    per_reference = winners.join(stored, "payment_reference", "full")
-    return attach(changes, per_reference, ["payment_reference"]).select(
-        "change_id", "payment_reference", "copies", outcome.alias("outcome"), "payment_id"
+    return attach(changes, stored, ["payment_reference"]).select(
+        "change_id", "payment_reference", "copies", F.coalesce("dropped", merged).alias("outcome"), "payment_id"
+    )
+
+
+def fee_change_outcomes(
+    screened: DataFrame, payment_winners: DataFrame, payments: DataFrame, fees: DataFrame, mark: datetime
+) -> DataFrame:
+    """One row per fee change with its outcome once the payment changes are applied, and its key's stored fees."""
+    key = list(FEE_CHANGES.key)
+    changes = _judged(screened, key, mark)
+    live_parents = _parents_after_load(payments, payment_winners, changes).filter(is_live())
+    stored = (
+        changes.select(key)
+        .distinct()
+        .join(live_parents, "payment_reference")
+        .join(fees.groupBy(*FEE_KEY).count(), list(FEE_KEY), "left")
+        .groupBy(key)
+        .agg(or_zero(F.sum("count")).alias("stored_fees"))
+    )
+    merged = (
+        F.when(F.col("stored_fees").isNull(), "parentless")
+        .when(F.col("stored_fees") == 0, F.when(F.col("live"), "insert").otherwise("ignored"))
+        .when(F.col("live"), "update")
+        .otherwise("delete")
+    )
+    return attach(changes, stored, key).select(
+        "change_id", *key, "copies", F.coalesce("dropped", merged).alias("outcome"), "stored_fees"
     )
 
 
 def parentless_after_load(fee_winners: DataFrame, payment_winners: DataFrame, payments: DataFrame) -> DataFrame:
     """The fee changes that would find no live payment once the payment changes are applied."""
     fee_winners = materialize(fee_winners)
+    return parentless(fee_winners, _parents_after_load(payments, payment_winners, fee_winners))
+
+
+def _parents_after_load(payments: DataFrame, payment_winners: DataFrame, fee_changes: DataFrame) -> DataFrame:
+    """The payments that fee changes could name, as the payment load would leave them. New ones have no id yet."""
     changed = payment_winners.select("payment_reference", F.col("is_deleted").alias("deleted_now"))
-    after_load = (
-        _stored_under(payments, fee_winners)
+    return (
+        _stored_under(payments, fee_changes)
         .join(changed, "payment_reference", "full")
         .filter(F.col("payment_id").isNotNull() | ~F.col("deleted_now"))
-        .select("payment_reference", F.coalesce("deleted_now", "is_deleted").alias("is_deleted"))
+        .select("payment_reference", "payment_id", F.coalesce("deleted_now", "is_deleted").alias("is_deleted"))
     )
-    return parentless(fee_winners, after_load)

@@ -1,23 +1,24 @@
 """The incremental load: stage, merge payments, merge fees, and only then move the watermarks."""
 
-from datetime import datetime
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillhouse.concurrency import together
 from tillhouse.functions.statuses import is_live
 from tillhouse.model import PAYMENTS, WATERMARKS
 from tillhouse.operators.merge import first_per_key, split_matched
 from tillhouse.plans import watermarks
-from tillhouse.plans.feeds import FEE_FEED, PAYMENT_FEED, Deliveries, Feed
+from tillhouse.plans.feeds import FEE_FEED, PAYMENT_FEED, Deliveries
 from tillhouse.plans.ids import append_with_ids
 from tillhouse.plans.merges import as_payments, merge_fees, merge_payments, resolve_parents
-from tillhouse.plans.staging import set_aside, stage
+from tillhouse.plans.staging import stage
 from tillhouse.sources.scratch import materialize, temporary_steps
 from tillhouse.sources.warehouse import Warehouse
 
+# The newest change of each fee, where that change found no live payment.
 PARENTLESS_FEES = FEE_FEED.side_table("parentless")
 
 Step = Literal["payments", "fees"]
@@ -31,9 +32,10 @@ def load(warehouse: Warehouse, deliveries: Deliveries, stop_after: Step | None =
     Nothing is dropped silently: see the feeds' `quarantine`, `skipped` and `parentless` tables.
     """
     marks = watermarks.read_marks(warehouse.read(WATERMARKS))
-    staging = (partial(_take, warehouse, feed, changes, marks[feed]) for feed, changes in deliveries.items())
+    staging = (partial(stage, warehouse, feed, changes, marks[feed]) for feed, changes in deliveries.items())
     with temporary_steps(warehouse.spark):
-        taken = dict(zip(deliveries, together(warehouse.spark, *staging)))
+        together(warehouse.spark, *staging)
+        taken = {feed: warehouse.read(feed.table).filter(watermarks.is_after(marks[feed])) for feed in deliveries}
         for step, feed, merge in (("payments", PAYMENT_FEED, merge_payments), ("fees", FEE_FEED, _load_fees)):
             if feed in taken:
                 merge(warehouse, taken[feed])
@@ -68,17 +70,21 @@ def append_unseen_payments(warehouse: Warehouse, sound: DataFrame) -> DataFrame:
     return appended
 
 
-def _take(warehouse: Warehouse, feed: Feed, changes: DataFrame, mark: datetime) -> DataFrame:
-    """Stage a delivery, note what is too old for this run, and return the staged changes that are new."""
-    sound = stage(warehouse, feed, changes)
-    warehouse.replace(feed.side_table("skipped"), sound.filter(~watermarks.is_after(mark)).distinct())
-    return warehouse.read(feed.table).filter(watermarks.is_after(mark))
+def recover_parentless_fees(warehouse: Warehouse) -> DataFrame:
+    """Apply the fee changes that earlier loads set aside, where their payment is live by now; return them."""
+    warehouse.ensure(PARENTLESS_FEES, StructType.fromDDL(f"{FEE_FEED.table.schema}, cause string"))
+    applied = _load_fees(warehouse, warehouse.read(PARENTLESS_FEES).drop("cause"))
+    warehouse.publish()
+    return applied
 
 
-def _load_fees(warehouse: Warehouse, changes: DataFrame) -> None:
+def _load_fees(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     resolved, parentless = resolve_parents(changes, warehouse.read(PAYMENTS))
-    together(
+    warehouse.ensure(PARENTLESS_FEES, parentless.schema)
+    still_newest = warehouse.read(PARENTLESS_FEES).join(changes, list(FEE_FEED.table.key), "left_anti")
+    applied, _ = together(
         warehouse.spark,
         lambda: merge_fees(warehouse, resolved),
-        lambda: set_aside(warehouse, PARENTLESS_FEES, parentless),
+        lambda: warehouse.replace(PARENTLESS_FEES, parentless.unionByName(still_newest)),
     )
+    return applied

@@ -16,14 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import together
-from tillhouse.functions.dates import month_of
 from tillhouse.functions.statuses import is_live, status_after_change
 from tillhouse.model import FEES, PAYMENTS, Table
-from tillhouse.operators.constraints import key_violations, require_none
+from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.joins import attach
-from tillhouse.operators.merge import match_changes, upsert
+from tillhouse.operators.merge import match_changes
 from tillhouse.plans.ids import last_id, record_last_id
-from tillhouse.sources.scratch import materialize, materialize_and_measure
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 FEE_KEY = ("payment_id", "fee_type")
@@ -64,23 +63,30 @@ def _merge(
 ) -> DataFrame:
     (id_column,) = table.key
     before = last_id(warehouse, table, past_orphans=True)
-    applied, measured = materialize_and_measure(
-        match_changes(known, changes, keys, id_column, before, insert_if),
-        last=F.max(id_column),
-        # A change can move a row to another month, so the month that it leaves is rewritten too.
-        months=F.array_union(F.collect_set(month_of("date_id")), F.collect_set(month_of("stored_date_id"))),
-    )
-    inserted = applied.filter(F.col("stored_date_id").isNull())
-    together(
+    applied = match_changes(known, changes, keys, id_column, before, insert_if)
+    highest, _ = together(
         warehouse.spark,
-        lambda: require_none(key_violations(applied, table.key), f"the load would repeat ids in {table.name}"),
-        lambda: require_none(key_violations(inserted, keys), f"the load would repeat keys in {table.name}"),
-        lambda: warehouse.rewrite(table, measured["months"], lambda rows: upsert(rows, applied, table.key, delete_if)),
+        lambda: _require_unique(table, applied, keys, before),
+        lambda: warehouse.upsert(table, applied, delete_if),
     )
-    record_last_id(warehouse, table, before, measured["last"])
+    record_last_id(warehouse, table, before, highest)
     return applied
 
 
+def _require_unique(table: Table, applied: DataFrame, keys: Sequence[str], last_stored_id: int) -> int | None:
+    """Fail before anything is published if an id is written twice or a key inserted twice; return the highest id."""
+    row_id = F.col(table.key[0])
+    is_new = row_id > last_stored_id
+    highest, repeated_ids, repeated_keys = applied.agg(
+        F.max(row_id),
+        F.count("*") - F.count_distinct(row_id),
+        F.count_if(is_new) - F.count_distinct(*(F.when(is_new, F.col(key)) for key in keys)),
+    ).first()
+    if repeated_ids or repeated_keys:
+        raise ConstraintViolation(f"the load would repeat {repeated_ids} ids and {repeated_keys} keys of {table.name}")
+    return highest
+
+
 def resolve_parents(fee_changes: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split fee changes into those with a live payment, with its `payment_id`, and the parentless ones."""
     named = fee_changes.select("payment_reference").distinct()

@@ -4,6 +4,7 @@ Each takes the folder of an export and returns what it wrote, read back. Give `w
 work on a lasting warehouse; without it the job runs on a new one in the shared scratch folder.
 """
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,6 @@ from tillhouse.model import (
     TRANSFERS,
     WALLETS,
     WATERMARKS,
-    Table,
 )
 from tillhouse.operators.children import with_fees
 from tillhouse.operators.merge import latest_per_key
@@ -34,6 +34,7 @@ from tillhouse.plans.feeds import (
     BOTH_FEEDS,
     FEE_FEED,
     PAYMENT_FEED,
+    Feed,
     read_deliveries,
     read_screened,
     read_sound,
@@ -41,7 +42,7 @@ from tillhouse.plans.feeds import (
     sound_changes,
 )
 from tillhouse.plans.ids import stored_id
-from tillhouse.quality.reconciliation import outcome_totals
+from tillhouse.quality.reconciliation import outcome_totals, restatements
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import (
     exported_tables,
@@ -60,6 +61,10 @@ def _payments_with_fees(payments: DataFrame, fees: DataFrame, before: DataFrame)
     return with_fees(payments, fees).select("*", stored_id(PAYMENTS, before)).withColumn("fee_total", as_total("fee_total"))
 
 
+def _winners(spark: SparkSession, folder: str, feed: Feed, marks: dict[Feed, datetime]) -> DataFrame:
+    return latest_per_key(read_sound(spark, folder, feed).filter(watermarks.is_after(marks[feed])), feed.table.key)
+
+
 def create_warehouse(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Create or replace the warehouse's tables from an export, and give control totals for each."""
     warehouse = warehouse_at(spark, warehouse_dir)
@@ -216,18 +221,32 @@ def payment_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return dry_run.payment_change_outcomes(read_screened(spark, folder, PAYMENT_FEED), payments, mark)
 
 
+def fee_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Say for every fee change what the next load of both feeds would do with it. Nothing is loaded."""
+    payments, fees, stored_marks = read_tables(spark, folder, PAYMENTS, FEES, WATERMARKS)
+    marks = watermarks.read_marks(stored_marks)
+    winners = _winners(spark, folder, PAYMENT_FEED, marks)
+    return dry_run.fee_change_outcomes(read_screened(spark, folder, FEE_FEED), winners, payments, fees, marks[FEE_FEED])
+
+
 def parentless_fee_changes(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the fee changes that the next load would drop for lack of a live payment, ready for restaging."""
     payments, stored_marks = read_tables(spark, folder, PAYMENTS, WATERMARKS)
-    winners = {
-        feed: latest_per_key(read_sound(spark, folder, feed).filter(watermarks.is_after(mark)), feed.table.key)
-        for feed, mark in watermarks.read_marks(stored_marks).items()
-    }
-    dropped = dry_run.parentless_after_load(winners[FEE_FEED], winners[PAYMENT_FEED], payments)
+    marks = watermarks.read_marks(stored_marks)
+    winners = (_winners(spark, folder, feed, marks) for feed in (FEE_FEED, PAYMENT_FEED))
+    dropped = dry_run.parentless_after_load(*winners, payments)
     stored = store(warehouse_at(spark, warehouse_dir), FEE_FEED.side_table("to_restage"), dropped)
     return stored.drop("batch_no", "date_id")
 
 
+def load_restatements(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the payment changes, and show how they alter each day's approved payments in each currency."""
+    warehouse = open_warehouse(spark, export_dir, warehouse_dir)
+    before = warehouse.read(PAYMENTS)
+    loads.load(warehouse, read_deliveries(spark, export_dir, [PAYMENT_FEED]))
+    return restatements(before, warehouse.read(PAYMENTS))
+
+
 def payment_history(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every version of each staged payment with the time during which it was valid."""
     versions = history.payment_versions(read_sound(spark, folder, PAYMENT_FEED))

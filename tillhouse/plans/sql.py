@@ -292,3 +292,34 @@ SELECT payment_reference, (row_number() OVER timeline)::INT AS version_no, chang
        lead(last_updated) OVER timeline AS valid_to, amount, if(is_deleted, 'reversed', status) AS status, is_deleted
 FROM versions WINDOW timeline AS (PARTITION BY payment_reference ORDER BY last_updated)
 """
+
+FEE_CHANGE_OUTCOMES_SQL = f"""
+WITH {FEEDS}, {LOADED_PAYMENTS}, changes AS (
+    SELECT *, CASE WHEN payment_reference IN (SELECT reference FROM loaded_payments WHERE NOT is_deleted) THEN (
+        SELECT count(*) FROM fact_fees f JOIN loaded_payments p USING (payment_id)
+        WHERE reference = payment_reference AND f.fee_type = c.fee_type AND NOT p.is_deleted
+    ) END AS stored_fees
+    FROM (SELECT *, count(*) AS copies FROM screened_fees GROUP BY ALL) c
+)
+SELECT change_id, payment_reference, fee_type, copies,
+       CASE WHEN has_null OR too_long OR unknown_key THEN 'unsound'
+            WHEN last_updated <= (FROM fee_mark) THEN 'stale'
+            WHEN change_id NOT IN (SELECT change_id FROM staged_fees) THEN 'superseded'
+            WHEN stored_fees IS NULL THEN 'parentless'
+            WHEN is_deleted THEN if(stored_fees = 0, 'ignored', 'delete')
+            ELSE if(stored_fees = 0, 'insert', 'update') END AS outcome,
+       stored_fees
+FROM changes
+"""
+
+LOAD_RESTATEMENTS_SQL = f"""
+WITH {FEEDS}, {LOADED_PAYMENTS}
+SELECT date_id, currency_id, coalesce(old.amount, 0) AS amount_before,
+       coalesce(new.amount, 0) - amount_before AS amount_change,
+       coalesce(new.payments, 0) - coalesce(old.payments, 0) AS count_change
+FROM (SELECT date_id, currency_id, sum(amount) AS amount, count(*) AS payments
+      FROM fact_payment WHERE status = 'approved' GROUP BY ALL) old
+FULL JOIN (SELECT date_id, currency_id, sum(amount) AS amount, count(*) AS payments
+           FROM loaded_payments WHERE status = 'approved' GROUP BY ALL) new USING (date_id, currency_id)
+WHERE amount_change <> 0 OR count_change <> 0
+"""

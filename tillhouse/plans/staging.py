@@ -1,5 +1,6 @@
 """From raw deliveries to staging tables that hold one sound row per key."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from tillhouse.model import Table
 from tillhouse.operators.constraints import NULL, TOO_LONG, UNKNOWN_KEY, is_sound
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.plans.feeds import Deliveries, Feed, screen, sound_changes
+from tillhouse.plans.watermarks import is_after
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -27,16 +29,20 @@ def quarantine(warehouse: Warehouse, feed: Feed, screened: DataFrame) -> None:
     set_aside(warehouse, feed.side_table("quarantine"), screened.filter(~is_sound()))
 
 
-def stage(warehouse: Warehouse, feed: Feed, changes: DataFrame) -> DataFrame:
-    """Refill a feed's staging table with the newest sound change of each key; return all sound changes."""
+def stage(warehouse: Warehouse, feed: Feed, changes: DataFrame, mark: datetime | None = None) -> None:
+    """Refill a feed's staging table with the newest sound change of each key.
+
+    Given the `mark` of the load to come, also list the sound changes that are too old for it.
+    """
     screened = materialize(screen(warehouse, feed, changes))
     sound = sound_changes(screened, feed)
-    together(
-        warehouse.spark,
-        lambda: quarantine(warehouse, feed, screened),
-        lambda: warehouse.replace(feed.table, latest_per_key(sound, feed.table.key)),
-    )
-    return sound
+    writes = [
+        partial(quarantine, warehouse, feed, screened),
+        partial(warehouse.replace, feed.table, latest_per_key(sound, feed.table.key)),
+    ]
+    if mark:
+        writes.append(partial(warehouse.replace, feed.side_table("skipped"), sound.filter(~is_after(mark)).distinct()))
+    together(warehouse.spark, *writes)
 
 
 def reload_staging(warehouse: Warehouse, deliveries: Deliveries) -> None:

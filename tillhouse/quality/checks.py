@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import record, those_that_hold
-from tillhouse.model import Table
+from tillhouse.model import Field, Table
 from tillhouse.operators import constraints
 from tillhouse.operators.unions import union_all
 
@@ -89,31 +89,30 @@ def broken_foreign_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     Days and codes are tested during the scan. Ids are counted per value first, so one anti join of
     distinct values checks all links, and a hot parent is a single row in it.
     """
-    suspects = union_all(_suspect_keys(table, rows) for table, rows in tables.items())
+    links = [(table, field) for table in tables for field in table.fields if field.parent]
+    labels = F.array(*(record(table_name=F.lit(t.name), column_name=F.lit(f.name), parent=F.lit(f.parent)) for t, f in links))
     parents = dict.fromkeys(parent for table in tables for parent in constraints.parent_tables(table))
     known = union_all(
         tables[parent].select(F.lit(parent.name).alias("parent"), F.col(parent.key[0]).alias("missing_value"))
         for parent in parents
     )
     return (
-        suspects.groupBy(suspects.columns)
+        union_all(_suspect_keys(table, rows, links) for table, rows in tables.items())
+        .groupBy("link", "missing_value")
         .agg(F.count("*").alias("row_count"))
-        .join(known, ["parent", "missing_value"], "left_anti")
+        .withColumn("label", F.get(labels, "link"))
+        .select("label.*", "missing_value", "row_count")
+        .join(known, ["missing_value", "parent"], "left_anti")
         .select("table_name", "column_name", "missing_value", "row_count")
     )
 
 
-def _suspect_keys(table: Table, rows: DataFrame) -> DataFrame:
-    suspects = those_that_hold(
-        (
-            constraints.is_off_list(field) if constraints.has_fixed_parent(field) else F.col(field.name).isNotNull(),
-            record(
-                column_name=F.lit(field.name),
-                parent=F.lit(field.parent),
-                missing_value=F.col(field.name).cast("bigint"),
-            ),
-        )
-        for field in table.fields
-        if field.parent
+def _suspect_keys(table: Table, rows: DataFrame, links: list[tuple[Table, Field]]) -> DataFrame:
+    """Every id, and every off-list day or code, with the place of its column in `links`."""
+    fields = [field for field in table.fields if field.parent]
+    values = (
+        F.when(constraints.is_off_list(field), F.col(field.name)) if constraints.has_fixed_parent(field) else F.col(field.name)
+        for field in fields
     )
-    return rows.select(_name_of(table), F.inline(suspects))
+    found = rows.select(F.posexplode(F.array(*(value.cast("bigint") for value in values))).alias("link", "missing_value"))
+    return found.dropna().withColumn("link", F.col("link") + links.index((table, fields[0])))

@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import those_that_hold
+from tillhouse.functions.dates import day_number
+from tillhouse.functions.statuses import is_approved, is_live
+from tillhouse.operators.constraints import key_violations
+from tillhouse.operators.joins import attach
 
 
 def _broken(rows: DataFrame, id_column: str, **rules: Column) -> DataFrame:
@@ -12,7 +16,7 @@ def _broken(rows: DataFrame, id_column: str, **rules: Column) -> DataFrame:
 
 
 def _as_parent(payments: DataFrame) -> DataFrame:
-    return payments.select("payment_id", F.col("date_id").alias("payment_date_id"), "amount")
+    return payments.select("payment_id", F.col("date_id").alias("payment_date_id"), "amount", "status", "is_deleted")
 
 
 def payment_contradictions(payments: DataFrame, wallets: DataFrame) -> DataFrame:
@@ -35,6 +39,21 @@ def fee_contradictions(fees: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def questionable_fees(fees: DataFrame, payments: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Charges that a merchant could contest: on no sale, above the amount, booked late, or booked twice."""
+    booking = ["payment_id", "fee_type", "fee_amount"]
+    charges = fees.filter(F.col("fee_amount") > 0)
+    repeats = key_violations(charges, booking, F.min("fee_id").alias("first_fee_id"))
+    return _broken(
+        attach(charges, repeats, booking).join(_as_parent(payments), "payment_id"),
+        "fee_id",
+        no_sale=~is_approved() | ~is_live(),
+        above_amount=F.col("fee_amount") > F.abs("amount"),
+        booked_late=day_number("date_id") - day_number("payment_date_id") > late_after_days,
+        booked_twice=F.col("fee_id") > F.col("first_fee_id"),
+    ).withColumnRenamed("row_id", "fee_id")
+
+
 def dispute_contradictions(disputes: DataFrame, payments: DataFrame) -> DataFrame:
     """Disputes whose dates are out of order, or that claim more than was paid."""
     return _broken(

@@ -1,4 +1,4 @@
-"""Comparing staging with the facts, key by key."""
+"""Comparing staging with the facts, and the facts before a load with those after it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import or_zero
 from tillhouse.functions.fingerprint import fingerprint
 from tillhouse.functions.money import TOTAL, total
-from tillhouse.functions.statuses import is_live
+from tillhouse.functions.statuses import is_approved, is_live
 from tillhouse.model import FEE_CHANGES, PAYMENT_STATE
 from tillhouse.operators.unions import union_all
 
@@ -28,6 +28,14 @@ def _outcome(source: str, target: str, agree: Column) -> Column:
     )
 
 
+def _salt(reference: str, row_id: str) -> Column:
+    """Null references match nothing, but would all meet in one task, which no full join can split.
+
+    Both sides need this expression: against a constant it would be a filter, not a join key.
+    """
+    return F.when(F.col(reference).isNull(), F.col(row_id)).otherwise(0).alias("salt")
+
+
 def payment_fingerprint(reference: str) -> Column:
     """The fingerprint of a payment's reference and state. A null decline reason counts as empty."""
     state = (F.coalesce(column, F.lit("")) if column == "decline_reason" else column for column in PAYMENT_STATE)
@@ -41,14 +49,13 @@ def compare_payments(staged: DataFrame, payments: DataFrame) -> DataFrame:
     """
     source = staged.filter(is_live()).select(
         "payment_reference",
-        F.lit(0).cast("bigint").alias("salt"),
+        _salt("payment_reference", "change_id"),
         payment_fingerprint("payment_reference").alias("src_hash"),
         F.col("amount").alias("source_amount"),
     )
     target = payments.filter(is_live()).select(
         F.col("reference").alias("payment_reference"),
-        # Null references match nothing, but unsalted they would all meet in one task.
-        F.when(F.col("reference").isNull(), F.col("payment_id")).otherwise(0).alias("salt"),
+        _salt("reference", "payment_id"),
         "payment_id",
         payment_fingerprint("reference").alias("tgt_hash"),
         F.col("amount").alias("target_amount"),
@@ -73,6 +80,22 @@ def outcome_totals(compared: DataFrame) -> DataFrame:
     )
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The days and currencies whose approved payments differ between two states of the fact, and by how much."""
+    sign = F.col("sign")
+    return (
+        union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+        .filter(is_approved())
+        .groupBy("date_id", "currency_id")
+        .agg(
+            total("amount", sign < 0).alias("amount_before"),
+            total(sign * F.col("amount")).alias("amount_change"),
+            F.sum(sign).alias("count_change"),
+        )
+        .filter("amount_change != 0 or count_change != 0")
+    )
+
+
 def compare_fees(staged: DataFrame, fees: DataFrame, payments: DataFrame) -> DataFrame:
     """Compare live staged fees, one per key, with the stored fees of live payments.
 

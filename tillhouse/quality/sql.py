@@ -1,7 +1,8 @@
 """What each quality check returns, in plain SQL."""
 
-from tillhouse.functions.sql import in_calendar
-from tillhouse.plans.sql import FEEDS
+from tillhouse.functions.sql import day, in_calendar
+from tillhouse.model import EXPORTED
+from tillhouse.plans.sql import COMPARED_PAYMENTS, FEEDS
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, change_id, '{column}' AS column_name, batch_no, count(*) AS copies
@@ -120,21 +121,10 @@ UNION ALL SELECT 'dispute_over_amount', dispute_id FROM fact_dispute {_WITH_PAYM
 UNION ALL SELECT 'net_mismatch', settlement_id FROM fact_settlement WHERE net_amount <> gross_amount - total_fees
 """
 
-# The fingerprint of a row with a payment's columns.
-FINGERPRINT = """md5(array_to_string(list_transform(
-    [reference, date_id::VARCHAR, customer_id::VARCHAR, merchant_id::VARCHAR, wallet_id::VARCHAR,
-     payment_method_id::VARCHAR, currency_id::VARCHAR, amount::VARCHAR, status, coalesce(decline_reason, ''),
-     is_refund::VARCHAR],
-    lambda text: coalesce(length(text) || ':' || text, '~')), '|'))"""
-
-RECONCILE_PAYMENTS_SQL = f"""
-WITH {FEEDS}
-SELECT reference AS payment_reference, src_hash, tgt_hash,
-       CASE WHEN src_hash = tgt_hash THEN 'OK' WHEN src_hash <> tgt_hash THEN 'MISMATCH'
-            WHEN src_hash IS NULL THEN 'MISSING_IN_SOURCE' ELSE 'MISSING_IN_TARGET' END AS validation_result
-FROM (SELECT payment_reference AS reference, {FINGERPRINT} AS src_hash FROM staged_payments WHERE NOT is_deleted)
-FULL JOIN (SELECT reference, {FINGERPRINT} AS tgt_hash FROM fact_payment WHERE NOT is_deleted) USING (reference)
-ORDER BY validation_result, payment_reference NULLS FIRST
+# The payment reconciliation without its fingerprints, whose values are arbitrary.
+PAYMENT_LABELS_SQL = f"""
+WITH {FEEDS}, loaded_payments AS (FROM fact_payment), {COMPARED_PAYMENTS}
+SELECT payment_reference, validation_result FROM compared ORDER BY validation_result, payment_reference NULLS FIRST
 """
 
 RECONCILE_FEES_SQL = f"""
@@ -150,3 +140,42 @@ SELECT payment_reference, fee_type, s.fee_amount AS source_amount, sum(t.fee_amo
 FROM (FROM staged_fees WHERE NOT is_deleted) s FULL JOIN stored t USING (payment_reference, fee_type)
 GROUP BY 1, 2, 3
 """
+
+CHECK_QUESTIONABLE_FEES_SQL = f"""
+WITH judged AS (
+    SELECT fee_id, status <> 'approved' OR is_deleted AS no_sale, fee_amount > abs(amount) AS above_amount,
+           {day("f.date_id")} > {day("p.date_id")} + 7 AS booked_late,
+           fee_id > min(fee_id) OVER (PARTITION BY payment_id, fee_type, fee_amount) AS booked_twice
+    FROM fact_fees f {_WITH_PAYMENT} WHERE fee_amount > 0
+)
+SELECT rule, fee_id FROM judged UNPIVOT (broken FOR rule IN (no_sale, above_amount, booked_late, booked_twice))
+WHERE broken
+"""
+
+_TEXT_PROFILE = """NULL AS min_value, NULL AS max_value, max(length(value))::INT AS max_length,
+                   count(*) FILTER (value = '' OR value LIKE ' %' OR value LIKE '% ') AS untidy_rows"""
+_OTHER_PROFILE = """min(value)::VARCHAR AS min_value, max(value)::VARCHAR AS max_value, NULL AS max_length,
+                    NULL AS untidy_rows"""
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, count(*) AS row_count, '{field.name}' AS column_name,
+               count(*) - count(value) AS null_rows, {_TEXT_PROFILE if field.type == "string" else _OTHER_PROFILE}
+        FROM (SELECT {field.name} AS value FROM {table.name})"""
+    for table in EXPORTED
+    for field in table.fields
+)
+
+FEED_LATENESS_SQL = f"""
+WITH {FEEDS}, changes AS (
+    SELECT 'stg_payment' AS table_name, batch_no, last_updated, (FROM payment_mark) AS start FROM sound_payments
+    UNION ALL SELECT 'stg_fees', batch_no, last_updated, (FROM fee_mark) FROM sound_fees
+), marked AS (
+    SELECT *, greatest(
+        start, (SELECT max(last_updated) FROM changes WHERE table_name = c.table_name AND batch_no < c.batch_no)
+    ) AS mark
+    FROM changes c
+)
+SELECT table_name, batch_no, mark, count(*) AS changes, count(*) FILTER (last_updated <= mark) AS late_changes,
+       greatest(date_diff('second', min(last_updated), mark), 0) AS max_seconds_late
+FROM marked GROUP BY table_name, batch_no, mark
+"""

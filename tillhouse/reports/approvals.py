@@ -34,6 +34,21 @@ def approval_cube(payments: DataFrame, customers: DataFrame, merchants: DataFram
     )
 
 
+def payment_method_mix(payments: DataFrame, methods: DataFrame) -> DataFrame:
+    """Each method's share of a month's payments, and its approval rate. An unlisted method has no name."""
+    counts = payments.groupBy(month_of("date_id").alias("month_id"), "payment_method_id").agg(
+        F.count("*").alias("payments"), F.count_if(is_approved()).alias("approved")
+    )
+    return counts.join(methods, "payment_method_id", "left").select(
+        "month_id",
+        "payment_method_id",
+        "payment_method",
+        "payments",
+        rate("payments", F.sum("payments").over(Window.partitionBy("month_id"))).alias("month_share"),
+        rate("approved", "payments").alias("approval_rate"),
+    )
+
+
 def decline_retry_recovery(payments: DataFrame, within_days: int = 7) -> DataFrame:
     """Per decline reason, how often and how fast the same purchase is approved afterwards.
 

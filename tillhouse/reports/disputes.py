@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import each_of, or_zero, record
-from tillhouse.functions.dates import day_number, each_day, from_day_number, month_of
+from tillhouse.functions.dates import day_number, each_day, from_day_number, month_number, month_of
 from tillhouse.functions.money import rate, share, total
-from tillhouse.functions.statuses import is_declined
+from tillhouse.functions.statuses import is_approved, is_declined, is_purchase
 from tillhouse.operators.children import with_disputes
 from tillhouse.operators.joins import attach
 from tillhouse.operators.unions import union_all
@@ -132,6 +132,32 @@ def merchant_rolling_dispute_rate(payments: DataFrame, disputes: DataFrame) -> D
     )
 
 
+def dispute_vintages(payments: DataFrame, disputes: DataFrame, as_of: int) -> DataFrame:
+    """For each month's approved purchases, the share disputed within 0, 1, 2... calendar months, up to `as_of`.
+
+    Disputes take months to come in, so a young month can be compared with older ones only at the
+    same age. A dispute dated before its payment counts from age 0.
+    """
+    known = disputes.filter(F.col("opened_date_id") <= as_of)
+    first_disputes = known.groupBy("payment_id").agg(F.min("opened_date_id").alias("opened"))
+
+    def age_on(date_id: Column) -> Column:
+        return month_number(month_of(date_id)) - month_number("month_id")
+
+    disputed_by_then = F.when(F.col("disputed_at") <= F.col("months_since"), F.col("count"))
+    return (
+        payments.filter(is_approved() & is_purchase() & (F.col("date_id") <= as_of))
+        .withColumn("month_id", month_of("date_id"))
+        .join(first_disputes, "payment_id", "left")
+        .groupBy("month_id", age_on(F.col("opened")).alias("disputed_at"))
+        .count()
+        .withColumn("months_since", F.explode(F.sequence(F.lit(0), age_on(F.lit(as_of)))))
+        .groupBy("month_id", "months_since")
+        .agg(F.sum("count").alias("payments"), or_zero(F.sum(disputed_by_then)).alias("disputed_cnt"))
+        .withColumn("disputed_rate", rate("disputed_cnt", "payments"))
+    )
+
+
 def risk_tier_performance(merchants: DataFrame, payments: DataFrame, disputes: DataFrame) -> DataFrame:
     """The decline and dispute rates behind each hand-set risk tier and onboarding status."""
     counts = {

@@ -8,13 +8,15 @@ from tillhouse.model import (
     DISPUTES,
     FEES,
     MERCHANTS,
+    METHODS,
+    PAYMENT_METHODS,
     PAYMENTS,
     REPORTING_DAY,
     SETTLEMENTS,
     TRANSFERS,
 )
 from tillhouse.reports import approvals, customers, disputes, lifecycle, published, revenue
-from tillhouse.sources.tables import read_table, read_tables, store, warehouse_at
+from tillhouse.sources.tables import literal_rows, read_table, read_tables, store, warehouse_at
 
 
 def approval_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +75,12 @@ def approval_cube(spark: SparkSession, folder: str) -> DataFrame:
     return approvals.approval_cube(*read_tables(spark, folder, PAYMENTS, CUSTOMERS, MERCHANTS))
 
 
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment method's share of a month's payments, and its approval rate."""
+    methods = literal_rows(spark, METHODS, list(enumerate(PAYMENT_METHODS, start=1)))
+    return approvals.payment_method_mix(read_table(spark, folder, PAYMENTS), methods)
+
+
 def decline_retry_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """For each decline reason, how often the same purchase is approved within a week."""
     return approvals.decline_retry_recovery(read_table(spark, folder, PAYMENTS))
@@ -108,6 +116,11 @@ def merchant_rolling_dispute_rate(spark: SparkSession, folder: str) -> DataFrame
     return disputes.merchant_rolling_dispute_rate(*read_tables(spark, folder, PAYMENTS, DISPUTES))
 
 
+def dispute_vintages(spark: SparkSession, folder: str, as_of: int = REPORTING_DAY) -> DataFrame:
+    """How the disputed share of each month's sales grows with their age, so that months compare fairly."""
+    return disputes.dispute_vintages(*read_tables(spark, folder, PAYMENTS, DISPUTES), as_of)
+
+
 def risk_tier_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The declines and disputes that merchants of each risk tier and onboarding status really have."""
     return disputes.risk_tier_performance(*read_tables(spark, folder, MERCHANTS, PAYMENTS, DISPUTES))

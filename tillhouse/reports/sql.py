@@ -206,3 +206,28 @@ SELECT if(risk_tier = 'med', 'medium', risk_tier) AS risk_tier, onboarding_statu
        {rate("declined_cnt", "payments")} AS decline_rate, {rate("disputed_cnt", "payments")} AS disputed_rate
 FROM dim_merchant LEFT JOIN {_PAYMENTS_WITH_DISPUTES} USING (merchant_id) GROUP BY 1, 2
 """
+
+PAYMENT_METHOD_MIX_SQL = f"""
+WITH counts AS (
+    SELECT date_id // 100 AS month_id, payment_method_id, count(*) AS payments,
+           count(*) FILTER (status = 'approved') AS approved
+    FROM fact_payment GROUP BY ALL
+), methods (payment_method_id, payment_method) AS (VALUES (1, 'card'), (2, 'wallet'), (3, 'bank_transfer'), (4, 'ach'))
+SELECT month_id, payment_method_id, payment_method, payments,
+       {rate("payments", "sum(payments) OVER (PARTITION BY month_id)")} AS month_share,
+       {rate("approved", "payments")} AS approval_rate
+FROM counts LEFT JOIN methods USING (payment_method_id)
+"""
+
+DISPUTE_VINTAGES_SQL = f"""
+WITH aged AS (
+    SELECT payment_id, date_id // 100 AS month_id, {day("date_id")} AS day,
+           unnest(generate_series(0, date_diff('month', day, DATE '2025-06-30')))::INT AS months_since
+    FROM fact_payment WHERE status = 'approved' AND NOT is_refund
+)
+SELECT month_id, months_since, count(DISTINCT a.payment_id) AS payments, count(DISTINCT d.payment_id) AS disputed_cnt,
+       {rate("disputed_cnt", "payments")} AS disputed_rate
+FROM aged a LEFT JOIN fact_dispute d
+  ON d.payment_id = a.payment_id AND date_diff('month', day, {day("opened_date_id")}) <= months_since
+GROUP BY month_id, months_since
+"""

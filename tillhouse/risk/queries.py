@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import MERCHANTS, PAYMENTS, TRANSFERS
-from tillhouse.risk import lookalikes, mules, payments
-from tillhouse.sources.tables import read_table
+from tillhouse.model import CUSTOMERS, MERCHANTS, PAYMENTS, TRANSFERS, WALLETS
+from tillhouse.risk import identity, lookalikes, mules, payments
+from tillhouse.sources.tables import read_table, read_tables
 
 
 def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +30,8 @@ def pass_through_wallets(spark: SparkSession, folder: str) -> DataFrame:
 def similar_merchant_names(spark: SparkSession, folder: str) -> DataFrame:
     """Find merchants whose name is nearly that of a rejected merchant."""
     return lookalikes.similar_merchant_names(read_table(spark, folder, MERCHANTS))
+
+
+def unverified_customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure what customers without an approved identity check send out, in all and within thirty days."""
+    return identity.unverified_customer_exposure(*read_tables(spark, folder, CUSTOMERS, WALLETS, PAYMENTS, TRANSFERS))

@@ -75,3 +75,20 @@ WHERE r.onboarding_status = 'rejected' AND m.onboarding_status <> 'rejected'
       AND substr(r.plain, kept + 1 + (length(r.plain) >= length(m.plain))::INT)
         = substr(m.plain, kept + 1 + (length(m.plain) >= length(r.plain))::INT)))
 """
+
+UNVERIFIED_CUSTOMER_EXPOSURE_SQL = f"""
+WITH sent AS (
+    SELECT wallet_id, date_id, amount FROM fact_payment WHERE status = 'approved'
+    UNION ALL SELECT from_wallet_id, date_id, amount FROM fact_transfer WHERE status = 'completed'
+    UNION ALL SELECT to_wallet_id, date_id, -amount FROM fact_transfer WHERE status = 'completed'
+), spans AS (
+    SELECT *, sum(amount) OVER (
+        PARTITION BY customer_id, currency_id ORDER BY {day("date_id")} RANGE INTERVAL 29 DAYS PRECEDING
+    ) AS recent
+    FROM sent JOIN dim_wallet USING (wallet_id) JOIN dim_customer USING (customer_id)
+    WHERE amount > 0 AND kyc_status <> 'approved'
+)
+SELECT customer_id, kyc_status, currency_id, {total("amount")} AS outflow, max(recent) AS peak_outflow,
+       first(date_id ORDER BY recent DESC, date_id) AS peak_date_id
+FROM spans GROUP BY ALL
+"""

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def size(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The bytes in some files or folders together."""
+    located = (locate(spark, path) for path in paths)
+    return sum(system.getContentSummary(location).getLength() for system, location in located)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = locate(spark, path)

@@ -2,25 +2,47 @@
 
 Every write goes to a new folder, `<root>/<table>/write=<id>/[month_key=<yyyymm>/]`, and nothing
 is overwritten or removed. `publish` then adds a small numbered manifest that lists the folders
-making up each table. So a job that dies leaves the last published state intact, several tables
-can change together, and a merge rewrites only the months that it touches.
+making up each table. So a job that dies leaves the last published state intact, and several
+tables can change together.
+
+A day's changes reach a few rows of almost every month, so rewriting the months that they touch
+would rewrite the table. `upsert` writes them beside it as amendments instead, which readers apply,
+and folds them in once they have grown large enough to be worth it.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import month_of
-from tillhouse.model import Layout, Table
+from tillhouse.model import Table
+from tillhouse.operators.joins import attach
+from tillhouse.operators.merge import upsert
 from tillhouse.operators.unions import union_all
 from tillhouse.sources import files
+from tillhouse.sources.layout import may_hold, write_in_layout
 
 MANIFESTS = "manifests"
-MONTH = "month_key"
+DELETED = "_deleted"
+
+# Amendments are folded in once their files exceed this share of the table's.
+MAX_AMENDMENT_SHARE = 0.25
+
+
+@dataclass
+class _Entry:
+    """A table in the manifest. Its `folders` and `amendments` are named relative to the table's folder."""
+
+    schema: dict
+    folders: list[str] = field(default_factory=list)
+    link: str | None = None
+    amendments: str | None = None
+    key: list[str] = field(default_factory=list)
 
 
 class Warehouse:
@@ -34,102 +56,140 @@ class Warehouse:
         """Open the latest published state, or an earlier `version` for reading."""
         self.spark = spark
         self.root = root.rstrip("/")
-        manifest = {"version": 0, "tables": {}, "counters": {}}
+        manifest = {"version": 0, "tables": {}, "counters": {}, "pins": {}}
         if published := files.list_names(spark, f"{self.root}/{MANIFESTS}"):
             name = published[-1] if version is None else _manifest_name(version)
             manifest = json.loads(files.read_text(spark, f"{self.root}/{MANIFESTS}/{name}"))
         self.version: int = manifest["version"]
         self.counters: dict[str, int] = manifest["counters"]
-        self._tables: dict[str, dict] = manifest["tables"]
+        self.pins: dict[str, int] = manifest["pins"]
+        self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
 
     @property
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
+    def pinned(self, name: str) -> "Warehouse":
+        """The state that was the latest when `name` was first asked for, such as before a stream's first batch."""
+        return Warehouse(self.spark, self.root, self.pins.setdefault(name, self.version))
+
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        """A table's rows. Given `months`, the folders of all other months are left unread."""
+    def read(self, table: Table) -> DataFrame:
+        """A table's current rows."""
+        return self._amended(table, self.read_unamended(table))
+
+    def read_unamended(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
+        """A table's rows without its amendments. Given `months`, the folders of other months are left unread."""
         entry = self._tables[table.name]
-        schema = StructType.fromJson(entry["schema"])
-        base = f"{self.root}/{table.name}"
-        parts = [self.spark.read.schema(schema).parquet(entry["link"])] if entry["link"] else []
-        if paths := [f"{base}/{folder}" for folder in entry["folders"] if _may_hold(folder, months)]:
-            parts.append(self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(schema.names))
+        schema = StructType.fromJson(entry.schema)
+        parts = [self.spark.read.schema(schema).parquet(entry.link)] if entry.link else []
+        if paths := [self._path(table, folder) for folder in entry.folders if may_hold(folder, months)]:
+            reader = self.spark.read.schema(schema).option("basePath", self._path(table))
+            parts.append(reader.parquet(*paths).select(schema.names))
         return union_all(parts) if parts else _no_rows(self.spark, schema)
 
     def link(self, table: Table, path: str) -> None:
-        """Let existing Parquet files stand for a table, uncopied, until its rows are first changed."""
-        self._enter(table, StructType.fromDDL(table.schema), [], path)
+        """Let existing Parquet files stand for a table, uncopied, until it is first replaced or compacted."""
+        self._tables[table.name] = _Entry(StructType.fromDDL(table.schema).jsonValue(), link=path)
 
     def ensure(self, table: Table, schema: StructType) -> None:
         """Create a table without rows, unless it exists."""
-        if not self.has(table):
-            self._enter(table, schema, [], None)
+        self._tables.setdefault(table.name, _Entry(schema.jsonValue()))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of a table."""
-        self._store(table, rows, kept=[])
+        self._tables[table.name] = self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
-        entry = self._tables.get(table.name, {})
-        self._store(table, rows, entry.get("folders", []), entry.get("link"))
-
-    def rewrite(self, table: Table, months: Collection[int], edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some months by `edit(those rows)`; other months keep their files.
+        """Add rows with keys that the table has never held, creating it if need be."""
+        written = self._write(table, rows)
+        entry = self._tables.setdefault(table.name, _Entry(written.schema))
+        entry.schema, entry.folders = written.schema, entry.folders + written.folders
 
-        A linked table has no monthly folders yet, so `edit` gets all of it and must pass rows of
-        other months through.
-        """
-        if months:
-            kept = [folder for folder in self._tables[table.name]["folders"] if not _may_hold(folder, months)]
-            self._store(table, edit(self.read(table, months)), kept)
+    def upsert(self, table: Table, rows: DataFrame, delete_if: Column | None = None) -> None:
+        """Put rows in place of the stored ones with their key; where `delete_if` holds, only remove those."""
+        entry = self._tables[table.name]
+        deleted = F.lit(False) if delete_if is None else delete_if
+        amendments = rows.select(*StructType.fromJson(entry.schema).names, deleted.alias(DELETED))
+        stored = [self._path(table, folder) for folder in entry.folders] + ([entry.link] if entry.link else [])
+        if not stored:
+            self.replace(table, amendments.filter(~F.col(DELETED)).drop(DELETED))
+            return
+        if entry.amendments:
+            amendments = upsert(self._amendments(table), amendments, table.key)
+        folder = _new_folder()
+        amendments.write.parquet(self._path(table, folder))
+        entry.amendments, entry.key = folder, list(table.key)
+        if files.size(self.spark, [self._path(table, folder)]) > MAX_AMENDMENT_SHARE * files.size(self.spark, stored):
+            self.compact(table)
+
+    def compact(self, table: Table) -> None:
+        """Fold a table's amendments in, which spares its readers a join. Untouched months keep their files."""
+        entry, date_key, months = self._tables[table.name], table.layout.month_of, None
+        if not entry.amendments:
+            return
+        if date_key and not entry.link:
+            amendments = self._amendments(table)
+            replaced = attach(self.read_unamended(table), amendments.select(*table.key), table.key, "left_semi")
+            months = union_all([replaced, amendments]).agg(F.collect_set(month_of(date_key))).first()[0]
+        written = self._write(table, self._amended(table, self.read_unamended(table, months)))
+        written.folders += [folder for folder in entry.folders if not may_hold(folder, months)]
+        self._tables[table.name] = written
 
     def publish(self) -> None:
         """Make everything written so far visible to readers, all at once."""
         version = self.version + 1
-        manifest = {"version": version, "tables": self._tables, "counters": self.counters}
-        files.create_text(self.spark, f"{self.root}/{MANIFESTS}", _manifest_name(version), json.dumps(manifest))
+        tables = {name: asdict(entry) for name, entry in self._tables.items()}
+        manifest = json.dumps({"version": version, "tables": tables, "counters": self.counters, "pins": self.pins})
+        files.create_text(self.spark, f"{self.root}/{MANIFESTS}", _manifest_name(version), manifest)
         self.version = version
 
-    def _store(self, table: Table, rows: DataFrame, kept: list[str], link: str | None = None) -> None:
-        if table.fields:
-            rows = rows.select(table.columns)
-        folder = f"write=w{uuid.uuid4().hex}"
-        path = f"{self.root}/{table.name}/{folder}"
-        _write(rows, path, table.layout)
-        if table.layout.month_of:
-            written = [f"{folder}/{month}" for month in files.list_names(self.spark, path)]
-        else:
-            written = [folder]
-        self._enter(table, rows.schema, kept + written, link)
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The written folders that neither the last `keep_versions` states nor a pinned one need.
 
-    def _enter(self, table: Table, schema: StructType, folders: list[str], link: str | None) -> None:
-        self._tables[table.name] = {"schema": schema.jsonValue(), "folders": folders, "link": link}
+        Removing them, while no job is writing, is left to the operator's retention policy.
+        """
+        recent = range(max(self.version - keep_versions + 1, 1), self.version)
+        states = [self, *(Warehouse(self.spark, self.root, version) for version in {*recent, *self.pins.values()})]
+        needed = {
+            (name, folder.partition("/")[0])
+            for state in states
+            for name, entry in state._tables.items()
+            for folder in [*entry.folders, entry.amendments or ""]
+        }
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name in self.table_names
+            for folder in files.list_names(self.spark, f"{self.root}/{name}")
+            if (name, folder) not in needed
+        ]
+
+    def _path(self, table: Table, folder: str = "") -> str:
+        return f"{self.root}/{table.name}/{folder}"
+
+    def _amendments(self, table: Table) -> DataFrame:
+        entry = self._tables[table.name]
+        schema = StructType.fromJson(entry.schema).add(DELETED, "boolean")
+        return self.spark.read.schema(schema).parquet(self._path(table, entry.amendments))
 
+    def _amended(self, table: Table, rows: DataFrame) -> DataFrame:
+        entry = self._tables[table.name]
+        return upsert(rows, self._amendments(table), entry.key, F.col(DELETED)) if entry.amendments else rows
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
+    def _write(self, table: Table, rows: DataFrame) -> _Entry:
+        rows = rows.select(table.columns) if table.fields else rows
+        return _Entry(rows.schema.jsonValue(), write_in_layout(rows, self._path(table), _new_folder(), table.layout))
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+def _new_folder() -> str:
+    return f"write=w{uuid.uuid4().hex}"
 
 
-def _may_hold(folder: str, months: Collection[int] | None) -> bool:
-    _, _, month = folder.partition(f"/{MONTH}=")
-    return months is None or not month.isdigit() or int(month) in months
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
-def _write(rows: DataFrame, path: str, layout: Layout) -> None:
-    folders = []
-    if layout.month_of:
-        rows, folders = rows.withColumn(MONTH, month_of(layout.month_of)), [MONTH]
-    if layout.cluster_by:
-        order = [*folders, *layout.cluster_by]
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in layout.bloom_filters}
-    options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    rows.write.options(**options).partitionBy(*folders).parquet(path)
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)

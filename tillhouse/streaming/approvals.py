@@ -12,7 +12,7 @@ from tillhouse.reports.published import approval_rates, daily_approval_counts
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob
-from tillhouse.streaming.versions import starting_state, take_newer
+from tillhouse.streaming.versions import take_newer
 
 DAILY_COUNTS = Table("live_approval_counts", key=("date_id",))
 COUNTED_VERSIONS = Table("live_approval_versions")
@@ -23,7 +23,7 @@ def _read(spark: SparkSession, landing: Landing) -> DataFrame:
 
 
 def _apply(warehouse: Warehouse, batch: DataFrame) -> None:
-    start = starting_state(warehouse, APPROVAL_RATE.name)
+    start = warehouse.pinned(APPROVAL_RATE.name)
     mark = read_marks(start.read(WATERMARKS))[PAYMENT_FEED]
     changes = sound_changes(screen(warehouse, PAYMENT_FEED, batch.filter(is_after(mark))), PAYMENT_FEED)
     newer = take_newer(

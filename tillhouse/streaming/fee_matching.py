@@ -21,7 +21,7 @@ from tillhouse.streaming.runner import StreamJob
 
 SEEN = Table("fee_matching_seen", key=("is_fee", "change_id"), layout=Layout("date_id"))
 PAIRS = Table("fee_matching_pairs", key=("fee_change_id", "payment_change_id"))
-UNMATCHED = Table("fee_matching_unmatched", key=("fee_change_id",), layout=Layout("date_id"))
+UNMATCHED = Table("fee_matching_unmatched", key=("fee_change_id",))
 
 MAX_LAG = timedelta(hours=1)
 
@@ -35,7 +35,7 @@ def _read(spark: SparkSession, landing: Landing) -> DataFrame:
 
 def _fees(changes: DataFrame) -> DataFrame:
     return changes.filter("is_fee").select(
-        F.col("change_id").alias("fee_change_id"), "payment_reference", "fee_amount", "last_updated", "date_id"
+        F.col("change_id").alias("fee_change_id"), "payment_reference", "fee_amount", "last_updated"
     )
 
 
@@ -72,25 +72,23 @@ def _apply(warehouse: Warehouse, arrived: DataFrame) -> None:
     warehouse.ensure(UNMATCHED, _fees(arrived).schema)
     ends = arrived.select(F.explode(F.array(*_reach())).alias("time"))
     months = ends.agg(F.collect_set(month_of(to_date_id("time")))).first()[0]
-    earlier = warehouse.read(SEEN, months)
+    earlier = warehouse.read_unamended(SEEN, months)
     with_new_fees = _pairs(_fees(arrived), _payments(earlier.unionByName(arrived)))
     pairs = materialize(with_new_fees.unionByName(_pairs(_fees(earlier), _payments(arrived))))
-    matched = pairs.select("fee_change_id").distinct()
-
-    def still_unmatched(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(_fees(arrived)).join(matched, "fee_change_id", "left_anti")
-
+    matched = pairs.select("fee_change_id", F.lit(True).alias("matched")).distinct()
+    listed = warehouse.read(UNMATCHED).join(matched, "fee_change_id")
+    revised = union_all([listed, _fees(arrived).join(matched, "fee_change_id", "left_anti")])
     together(
         warehouse.spark,
         lambda: warehouse.append(SEEN, arrived),
         lambda: warehouse.append(PAIRS, pairs),
-        lambda: warehouse.rewrite(UNMATCHED, months, still_unmatched),
+        lambda: warehouse.upsert(UNMATCHED, revised, delete_if=F.col("matched").isNotNull()),
     )
 
 
 def current_matches(warehouse: Warehouse) -> DataFrame:
     """All pairs so far, and each fee change without one."""
-    return union_all([warehouse.read(PAIRS), warehouse.read(UNMATCHED).drop("last_updated", "date_id")])
+    return union_all([warehouse.read(PAIRS), warehouse.read(UNMATCHED).drop("last_updated")])
 
 
 MATCH_FEES = StreamJob("match_fees", FEEDS, _read, _apply)

@@ -26,7 +26,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob
-from tillhouse.streaming.versions import starting_state, take_newer
+from tillhouse.streaming.versions import take_newer
 
 HELD_FEES = FEE_FEED.side_table("held")
 REMOVED_FEES = Table("fact_fees_removed")
@@ -38,7 +38,7 @@ def _read(feeds: Sequence[Feed], spark: SparkSession, landing: Landing) -> DataF
 
 
 def _apply(feeds: Sequence[Feed], warehouse: Warehouse, batch: DataFrame) -> None:
-    marks = read_marks(starting_state(warehouse, "loads").read(WATERMARKS))
+    marks = read_marks(warehouse.pinned("loads").read(WATERMARKS))
     taking = (partial(_take, warehouse, feed, batch, marks[feed]) for feed in feeds)
     taken = dict(zip(feeds, together(warehouse.spark, *taking)))
     merge_payments(warehouse, taken[PAYMENT_FEED])

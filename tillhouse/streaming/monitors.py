@@ -5,16 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of, to_date_id
+from tillhouse.functions.dates import to_date_id
 from tillhouse.functions.money import rate
 from tillhouse.functions.statuses import is_declined, is_live
 from tillhouse.model import PAYMENT_CHANGES, Layout, Table
-from tillhouse.operators.merge import upsert
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import EVENT_TIME, Landing, window_start
 from tillhouse.streaming.runner import StreamJob
 
-HOURLY_FIGURES = Table("hourly_declines", key=("hour_start", "payment_method_id"), layout=Layout("date_id"))
+HOURLY_FIGURES = Table("hourly_declines", key=("hour_start", "payment_method_id"))
 VELOCITY_ALERTS = Table("wallet_velocity_alerts", key=("wallet_id", "window_start"), layout=Layout("date_id"))
 
 VELOCITY_WINDOW, VELOCITY_SLIDE = "10 minutes", "5 minutes"
@@ -34,7 +33,6 @@ def _hourly_figures(spark: SparkSession, landing: Landing) -> DataFrame:
             "changes",
             "declined_cnt",
             rate("declined_cnt", "changes").alias("decline_rate"),
-            to_date_id(window_start()).alias("date_id"),
         )
     )
 
@@ -67,8 +65,7 @@ def _velocity_alerts(spark: SparkSession, landing: Landing) -> DataFrame:
 
 def _store_revisions(table: Table, warehouse: Warehouse, revised: DataFrame) -> None:
     warehouse.ensure(table, revised.schema)
-    months = revised.agg(F.collect_set(month_of("date_id"))).first()[0]
-    warehouse.rewrite(table, months, lambda stored: upsert(stored, revised, table.key))
+    warehouse.upsert(table, revised)
 
 
 HOURLY_DECLINES = StreamJob(

@@ -52,7 +52,7 @@ def stream_restricted_payments(spark: SparkSession, export_dir: str) -> DataFram
 
 def stream_hourly_declines(spark: SparkSession, export_dir: str) -> DataFrame:
     """Keep hourly counts and the decline rate of each payment method."""
-    return replay(monitors.HOURLY_DECLINES, spark, export_dir).read(monitors.HOURLY_FIGURES).drop("date_id")
+    return replay(monitors.HOURLY_DECLINES, spark, export_dir).read(monitors.HOURLY_FIGURES)
 
 
 def stream_wallet_velocity(spark: SparkSession, export_dir: str) -> DataFrame:

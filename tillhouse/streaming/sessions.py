@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import epoch_seconds, month_of, time_literal, to_date_id
+from tillhouse.functions.dates import epoch_seconds, to_date_id
 from tillhouse.functions.statuses import is_declined, is_live
 from tillhouse.model import PAYMENT_CHANGES, Layout, Table
-from tillhouse.sources.scratch import materialize_and_measure
+from tillhouse.operators.unions import union_all
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob
@@ -68,26 +69,22 @@ def unite(sessions: DataFrame) -> DataFrame:
 
 def _apply(warehouse: Warehouse, arrived: DataFrame) -> None:
     warehouse.ensure(SESSIONS, arrived.schema)
-    months = F.collect_set(month_of("end_date_id"))
-    earliest, new_months = arrived.agg(F.min("session_start"), months).first()
     reach = arrived.groupBy("customer_id").agg(
         (F.min("session_start") - F.lit(MAX_GAP)).alias("reach_from"),
         (F.max("session_end") + F.lit(MAX_GAP)).alias("reach_to"),
     )
-    near, measured = materialize_and_measure(
+    near = materialize(
         warehouse.read(SESSIONS)
-        .filter(F.col("session_end") >= time_literal(earliest) - F.lit(MAX_GAP))
+        # This bound reaches the scan, so that older sessions are not even read.
+        .filter(F.col("session_end") >= arrived.agg(F.min("session_start") - F.lit(MAX_GAP)).scalar())
         .join(reach, "customer_id")
         .filter((F.col("session_end") >= F.col("reach_from")) & (F.col("session_start") <= F.col("reach_to")))
-        .select(arrived.columns),
-        months=months,
-    )
-    united = unite(near.unionByName(arrived))
-    warehouse.rewrite(
-        SESSIONS,
-        {*new_months, *measured["months"]},
-        lambda stored: stored.join(near, list(SESSIONS.key), "left_anti").unionByName(united),
+        .select(arrived.columns)
     )
+    # A stored session whose start no longer starts one has been absorbed by another.
+    both = union_all([unite(near.unionByName(arrived)).withColumn("current", F.lit(True)), near])
+    revised = both.groupBy(*SESSIONS.key).agg(F.max(F.struct("current", *arrived.columns)).alias("row"))
+    warehouse.upsert(SESSIONS, revised.select("row.*"), delete_if=F.col("current").isNull())
 
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:

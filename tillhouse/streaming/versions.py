@@ -11,12 +11,6 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
-def starting_state(warehouse: Warehouse, stream: str) -> Warehouse:
-    """The warehouse as it stood before a stream's first micro-batch."""
-    version = warehouse.counters.setdefault(f"started_at.{stream}", warehouse.version)
-    return Warehouse(warehouse.spark, warehouse.root, version)
-
-
 def take_newer(
     warehouse: Warehouse, log: Table, changes: DataFrame, keys: Sequence[str], remember: Sequence[str] = ()
 ) -> DataFrame:
