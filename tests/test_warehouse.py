@@ -58,6 +58,8 @@ def test_small_upserts_rewrite_nothing_and_compaction_only_the_months_that_they_
     expected = [(1, 20250401), (2, 20250301), *rows_of(january)]
     assert rows_of(warehouse.read(Table(EVENTS.name))) == expected
     assert before < files_of(warehouse.read(EVENTS))
+    spring = warehouse.read_days(EVENTS, 20250301, 20250430)
+    assert rows_of(spring) == expected[:2] and len(before & files_of(spring)) == 1
 
     warehouse.compact(EVENTS)
     assert rows_of(warehouse.read_unamended(EVENTS)) == expected

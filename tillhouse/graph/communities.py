@@ -89,10 +89,11 @@ def _favourites(level: _Level, max_size: int) -> DataFrame:
 def _merges(favourites: DataFrame, max_size: int) -> DataFrame:
     """The groups that merge at this level, each with the lowest id of those it merges with as `into`."""
     answers = favourites.select(F.col("partner").alias("group"), F.col("group").alias("partner"))
-    cores = favourites.join(answers, ["group", "partner"]).select("partner", F.least("group", "partner").alias("core"))
+    cores = favourites.join(answers, ["group", "partner"]).select(
+        "partner", F.col("group").alias("mate"), F.least("group", "partner").alias("core")
+    )
     core = Window.partitionBy("core")
-    in_core = F.least("group", "partner") == F.col("core")
-    queue = core.orderBy(F.desc("gain"), F.desc(in_core), "group")
+    queue = core.orderBy(F.desc(F.col("group") == F.col("mate")), F.desc("gain"), "group")
     return materialize(
         attach(favourites, cores, ["partner"], "inner")
         # No more than `max_size` groups can fit; this rank filter is applied before the shuffle too.

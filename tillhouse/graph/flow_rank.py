@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import together
 from tillhouse.functions.columns import each_of, or_zero, record
 from tillhouse.operators.joins import attach
 from tillhouse.operators.unions import union_all
 from tillhouse.sources.scratch import materialize, materialize_and_measure
 
+PIECE = ["wallet_id", "piece"]
+
 
 def flow_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, piece_size: int = 50_000) -> DataFrame:
     """Each wallet's score. Every transfer carries one share of its sender's score, and scores add up to 1.
@@ -23,30 +26,37 @@ def flow_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, pie
         .agg(F.sum("sent").alias("sent"), F.ceil(F.count("sent") / piece_size).alias("pieces")),
         wallets=F.count("*"),
     )
-    wallet_count, piece = max(measured["wallets"], 1), ["wallet_id", "piece"]
+    wallet_count = max(measured["wallets"], 1)
     shares = (
         attach(links, wallets, ["wallet_id"])
         .withColumn("piece", F.pmod(F.xxhash64("receiver"), "pieces"))
-        .select(*piece, "receiver", (F.col("count") / F.col("sent")).alias("share"))
-        .repartition(*piece)
-        .sortWithinPartitions(*piece)
+        .select(*PIECE, "receiver", (damping * F.col("count") / F.col("sent")).alias("share"))
+        .repartition(*PIECE)
+        .sortWithinPartitions(*PIECE)
         .persist()
     )
-    scores = wallets.withColumn("score", F.lit(1 / wallet_count))
+    scores = wallets.select("wallet_id", "pieces", F.lit(1 / wallet_count).alias("score"))
     try:
         for _ in range(iterations):
-            senders = scores.filter("pieces > 0").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-            sent = shares.join(senders, piece).select(
-                F.col("receiver").alias("wallet_id"), (damping * F.col("score") * F.col("share")).alias("received")
-            )
-            received, measured = materialize_and_measure(
-                union_all([sent, wallets])
-                .groupBy("wallet_id")
-                .agg(or_zero(F.sum("received")).alias("received"), F.max("pieces").alias("pieces")),
-                total=or_zero(F.sum("received")),
-            )
-            # What no link carried, the damping and the scores of wallets that send nothing, goes to all alike.
-            scores = received.withColumn("score", F.col("received") + (1 - measured["total"]) / wallet_count)
+            scores = _next_scores(scores, shares, damping, wallet_count)
     finally:
         shares.unpersist()
     return scores.select("wallet_id", "score")
+
+
+def _next_scores(scores: DataFrame, shares: DataFrame, damping: float, wallet_count: int) -> DataFrame:
+    senders = scores.filter(F.col("pieces") > 0)
+    salted = senders.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    sent = shares.join(salted, PIECE).select(
+        F.col("receiver").alias("wallet_id"), (F.col("score") * F.col("share")).alias("received")
+    )
+    totals = (
+        union_all([sent, scores])
+        .groupBy("wallet_id")
+        .agg(F.max("pieces").alias("pieces"), or_zero(F.sum("received")).alias("score"))
+    )
+    received, senders_score = together(
+        scores.sparkSession, lambda: materialize(totals), lambda: senders.agg(or_zero(F.sum("score"))).first()[0]
+    )
+    # What no link carried, the damping and the scores of wallets that send nothing, goes to all alike.
+    return received.withColumn("score", F.col("score") + (1 - damping * senders_score) / wallet_count)

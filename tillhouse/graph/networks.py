@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach
-from tillhouse.sources.scratch import materialize, materialize_and_measure
+from tillhouse.sources.scratch import materialize
 
 
 def wallet_networks(edges: DataFrame) -> DataFrame:
@@ -18,8 +18,8 @@ def wallet_networks(edges: DataFrame) -> DataFrame:
     )
     stars, unsettled = links.drop("count"), True
     while unsettled:
-        stepped, measured = materialize_and_measure(_small_star(_large_star(stars)), moved=F.bool_or("moved"))
-        stars, unsettled = stepped.drop("moved"), measured["moved"]
+        stepped = materialize(_small_star(_large_star(stars)))
+        stars, unsettled = stepped.drop("moved"), not stepped.filter("moved").isEmpty()
 
     # Every transfer is counted at its higher wallet, which is never the centre of a star.
     transfers = links.groupBy("high").agg(F.sum("count").alias("transfers"))

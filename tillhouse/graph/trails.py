@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, from_day_number
-from tillhouse.operators.joins import attach
-from tillhouse.sources.scratch import materialize, materialize_and_measure
+from tillhouse.sources.scratch import materialize
 
 
 def trace_funds(edges: DataFrame, origins: DataFrame, max_wait_days: int = 7) -> DataFrame:
@@ -17,19 +16,16 @@ def trace_funds(edges: DataFrame, origins: DataFrame, max_wait_days: int = 7) ->
     """
     moves = materialize(edges.distinct())
     sources = origins.select(F.col("wallet_id").alias("sender"))
-    arrivals, hops, found = _arrivals(moves.join(sources, "sender", "left_semi"), 1), 1, True
-    while found:
-        frontier = arrivals.filter(F.col("hops") == hops)
+    hops = 1
+    arrivals = frontier = materialize(_arrivals(moves.join(sources, "sender", "left_semi"), hops).distinct())
+    while not frontier.isEmpty():
+        hops += 1
         holding = frontier.select(
             F.col("wallet_id").alias("sender"), each_day("day", F.col("day") + max_wait_days).alias("day")
         )
-        hops += 1
-        onward = _arrivals(attach(moves, holding, ["sender", "day"], "left_semi"), hops)
-        arrivals, measured = materialize_and_measure(
-            arrivals.unionByName(onward).groupBy("wallet_id", "day").agg(F.min("hops").alias("hops")),
-            deepest=F.max("hops"),
-        )
-        found = measured["deepest"] == hops
+        onward = _arrivals(moves.join(holding, ["sender", "day"], "left_semi"), hops)
+        arrivals = materialize(arrivals.union(onward).groupBy("wallet_id", "day").agg(F.min("hops").alias("hops")))
+        frontier = arrivals.filter(F.col("hops") == hops)
     return (
         arrivals.groupBy("wallet_id")
         .agg(from_day_number(F.min("day")).alias("first_date_id"), F.min("hops").alias("min_hops"))

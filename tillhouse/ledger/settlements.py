@@ -42,7 +42,7 @@ def record_settlements(warehouse: Warehouse, after: int, cutoff: int) -> DataFra
         is_own = F.col("settlement_reference").startswith(f"{OWN_REFERENCE}/")
         return warehouse.read(SETTLEMENTS).filter((F.col("date_id") == cutoff) & is_own)
 
-    due = settle(warehouse.read(PAYMENTS), warehouse.read(FEES), after, cutoff).withColumns(
+    due = settle(warehouse.read_days(PAYMENTS, after, cutoff), warehouse.read(FEES), after, cutoff).withColumns(
         {
             "settlement_status": F.lit("pending"),
             "settlement_reference": F.concat_ws("/", F.lit(OWN_REFERENCE), "date_id", *ACCOUNT),

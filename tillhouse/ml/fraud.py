@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import each_of, or_zero, record, those_that_hold
+from tillhouse.functions.columns import each_of, record, those_that_hold
 from tillhouse.functions.dates import day_number
 from tillhouse.functions.statuses import is_between_people, is_declined
 from tillhouse.ml.classifier import cross_fit

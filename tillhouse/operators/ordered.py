@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName
 from tillhouse.operators.joins import attach
 from tillhouse.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ class OrderedGroups:
     ranged: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    edge_groups: DataFrame
+    edge_groups: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -44,9 +44,9 @@ class OrderedGroups:
         marks = {_RANGE: F.spark_partition_id(), _WHOLE: F.lit(True)}
         ranged = materialize(rows.repartitionByRange(*keys, *order).withColumns(marks))
         keys = tuple(keys) or (_WHOLE,)
-        # Only a range's last group can go on in the next one.
+        # Only a range's last group can go on in the next one, and a single file holds a single range.
         edge_groups = ranged.groupBy(_RANGE).agg(F.max(F.struct(*keys)).alias("last")).select("last.*")
-        return cls(ranged, keys, tuple(order), edge_groups)
+        return cls(ranged, keys, tuple(order), edge_groups if len(ranged.inputFiles()) > 1 else None)
 
     @property
     def rows(self) -> DataFrame:
@@ -97,6 +97,15 @@ class OrderedGroups:
         direction: Callable[[str], Column] = F.asc,
     ) -> OrderedGroups:
         piece = [*self.keys, _RANGE]
+        within_range = (
+            Window.partitionBy(*piece)
+            .orderBy(*map(direction, self.order))
+            .rowsBetween(Window.unboundedPreceding, 0 if include_row else -1)
+        )
+        local = {name: aggregate(value).over(within_range) for name, value in values.items()}
+        if self.edge_groups is None:
+            return replace(self, ranged=self.ranged.withColumns(local))
+
         carried = {name: f"_carried_{name}" for name in values}
         earlier_ranges = (
             Window.partitionBy(*self.keys).orderBy(direction(_RANGE)).rowsBetween(Window.unboundedPreceding, -1)
@@ -106,21 +115,10 @@ class OrderedGroups:
             attach(self.ranged, F.broadcast(self.edge_groups), self.keys, "left_semi")
             .groupBy(*piece)
             .agg(*(aggregate(values[name]).alias(column) for name, column in carried.items()))
-            .select(
-                *piece,
-                *(aggregate(column).over(earlier_ranges).alias(column) for column in carried.values()),
-            )
+            .select(*piece, *(aggregate(column).over(earlier_ranges).alias(column) for column in carried.values()))
             .dropna(how="all", subset=list(carried.values()))
         )
-        within_range = (
-            Window.partitionBy(*piece)
-            .orderBy(*map(direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, 0 if include_row else -1)
-        )
-        results = {
-            name: combine(aggregate(as_column(value)).over(within_range), F.col(carried[name]))
-            for name, value in values.items()
-        }
+        results = {name: combine(local[name], F.col(column)) for name, column in carried.items()}
         scanned = attach(self.ranged, F.broadcast(carry), piece).withColumns(results)
         return replace(self, ranged=scanned.drop(*carried.values()))
 

@@ -26,10 +26,12 @@ def last_id(warehouse: Warehouse, table: Table, past_orphans: bool = False) -> i
     holders = [table]
     if past_orphans:
         holders += [fact for fact in FACTS if any(field.parent == table.name for field in fact.fields)]
-    # Ids that only a table's amendments hold were given out here, so the counter covers them.
     ids = union_all(warehouse.read_unamended(holder).select(*table.key) for holder in holders if warehouse.has(holder))
-    known = (ids.agg(F.max(*table.key)).first()[0], warehouse.counters.get(_counter(table)))
-    return max((value for value in known if value is not None), default=0)
+    # The counter covers all ids given out here, amendments included, and lets the scan skip their files.
+    if (given_out := warehouse.counters.get(_counter(table))) is not None:
+        ids = ids.filter(F.col(table.key[0]) > given_out)
+    highest = ids.agg(F.max(*table.key)).first()[0]
+    return (given_out or 0) if highest is None else highest
 
 
 def record_last_id(warehouse: Warehouse, table: Table, *ids: int | None) -> None:

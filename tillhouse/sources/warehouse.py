@@ -80,6 +80,11 @@ class Warehouse:
         """A table's current rows."""
         return self._amended(table, self.read_unamended(table))
 
+    def read_days(self, table: Table, first: int, last: int) -> DataFrame:
+        """The current rows of a table with monthly folders between two date keys. Other months are not even listed."""
+        rows = self._amended(table, self.read_unamended(table, months=range(first // 100, last // 100 + 1)))
+        return rows.filter(F.col(table.layout.month_of).between(first, last))
+
     def read_unamended(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """A table's rows without its amendments. Given `months`, the folders of other months are left unread."""
         entry = self._tables[table.name]

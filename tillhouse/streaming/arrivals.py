@@ -22,7 +22,7 @@ RULES = {
 
 
 def _all_changes(spark: SparkSession, landing: Landing) -> DataFrame:
-    return landing.first_arrivals(landing.changes(spark, PAYMENT_CHANGES))
+    return landing.first_arrivals(landing.changes(spark, PAYMENT_CHANGES)).select(ARCHIVE.columns)
 
 
 def _archive(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -30,7 +30,8 @@ def _archive(warehouse: Warehouse, changes: DataFrame) -> None:
 
 
 def _approvals(spark: SparkSession, landing: Landing) -> DataFrame:
-    return landing.first_arrivals(landing.changes(spark, PAYMENT_CHANGES).filter(is_approved() & is_live()))
+    approvals = landing.first_arrivals(landing.changes(spark, PAYMENT_CHANGES).filter(is_approved() & is_live()))
+    return approvals.select("change_id", "payment_reference", "amount", "wallet_id", "customer_id", "merchant_id")
 
 
 def _alert(warehouse: Warehouse, approvals: DataFrame) -> None:

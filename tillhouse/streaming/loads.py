@@ -41,10 +41,10 @@ def _apply(feeds: Sequence[Feed], warehouse: Warehouse, batch: DataFrame) -> Non
     marks = read_marks(warehouse.pinned("loads").read(WATERMARKS))
     taking = (partial(_take, warehouse, feed, batch, marks[feed]) for feed in feeds)
     taken = dict(zip(feeds, together(warehouse.spark, *taking)))
-    merge_payments(warehouse, taken[PAYMENT_FEED])
+    # The batch is published as one, so the marks can be written alongside the data.
+    together(warehouse.spark, lambda: merge_payments(warehouse, taken[PAYMENT_FEED]), lambda: store_marks(warehouse, taken))
     if FEE_FEED in taken:
         _apply_fees(warehouse, taken[FEE_FEED])
-    store_marks(warehouse, taken)
 
 
 def _take(warehouse: Warehouse, feed: Feed, batch: DataFrame, mark: datetime) -> DataFrame:
