@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.compare import AS_ON_A_CLUSTER, rows_of, settings
 from tillhouse.model import CUSTOMERS, PAYMENT_CHANGES
 from tillhouse.operators.constraints import apply_defaults
-from tillhouse.operators.joins import attach, earliest_from, latest_before, latest_through
+from tillhouse.operators.joins import attach, with_earliest_from, with_latest_before
 from tillhouse.operators.merge import upsert
-from tillhouse.operators.ordered import OrderedGroups, assign_ids
+from tillhouse.operators.ordered import RANGE, OrderedGroups, assign_ids
 
 
 @pytest.fixture
@@ -43,10 +43,11 @@ def test_scans_carry_over_the_ranges_that_split_a_group(spark, drawn):
     assert [left + right[3:] for left, right in zip(running, around)] == expected
 
 
-def test_a_hot_group_is_spread_over_even_ranges(spark, skewed):
+def test_a_hot_group_is_cut_into_even_ranges_and_most_others_are_left_whole(spark, skewed):
     with settings(spark, AS_ON_A_CLUSTER):
-        ranges = OrderedGroups.of(skewed, ["key"], ["id"]).ranged.groupBy("_range").count().collect()
-    assert max(size for _, size in ranges) < 60_000 / 5
+        sizes = dict(OrderedGroups.of(skewed, ["key"], ["id"]).ranged.groupBy(RANGE).count().collect())
+    assert 35_000 < sizes.pop(None) <= 40_000
+    assert max(sizes.values()) < 5_000
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -72,18 +73,14 @@ def test_attach_lets_adaptive_execution_split_a_hot_key(spark, skewed):
 
 
 @pytest.mark.parametrize(
-    ("lookup", "expected"),
-    [
-        (latest_before, [None, None, 20, 20, 40]),
-        (latest_through, [None, 20, 20, 40, 40]),
-        (earliest_from, [20, 20, 40, 40, None]),
-    ],
+    ("join", "expected"),
+    [(with_latest_before, [None, None, 1, 1, 1, 2, 2]), (with_earliest_from, [1, 1, 2, 2, 2, None, None])],
 )
-def test_as_of_lookups(spark, lookup, expected):
-    rows = spark.sql("SELECT 1 AS key, explode(array(1, 2, 3, 3, 4, 5)) AS date_id")
-    daily = spark.sql("VALUES (1, 2, 20), (1, 4, 40), (2, 1, 99) AS daily (key, date_id, value)")
-    found = rows_of(lookup(rows, daily, ["key"], "match"), "date_id", "match.value")
-    assert [value for _, value in found] == expected
+def test_as_of_joins_reach_across_months_and_years(spark, join, expected):
+    days = [20200101, 20241130, 20241201, 20241201, 20250215, 20250216, 20261231]
+    rows = spark.range(1).select(F.lit(7).alias("key"), F.explode(F.lit(days)).alias("date_id"))
+    daily = spark.sql("VALUES (7, 20241130, 1), (7, 20250215, 2), (8, 20241201, 3) AS daily (key, date_id, value)")
+    assert rows_of(join(rows, daily, ["key"], "match"), "date_id", "match.value") == list(zip(days, expected))
 
 
 def test_upsert_overwrites_with_nulls_inserts_and_deletes(spark):

@@ -35,5 +35,5 @@ def audit_sample(payments: DataFrame, one_in: int = 100, seed: int = 0) -> DataF
     )
     drawn = ["payment_id", *STRATUM, "amount", "stratum_size", "sample_size"]
     candidates = attach(tickets, quotas, STRATUM, "inner").filter(ticket_slice <= F.col("last_slice"))
-    queue = OrderedGroups.of(candidates.select(*drawn, "ticket"), STRATUM, ["ticket", "payment_id"])
+    queue = OrderedGroups.of(materialize(candidates.select(*drawn, "ticket")), STRATUM, ["ticket", "payment_id"])
     return queue.running_sum(place=F.lit(1)).rows.filter(F.col("place") <= F.col("sample_size")).select(drawn)

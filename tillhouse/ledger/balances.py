@@ -12,7 +12,7 @@ from tillhouse.functions.dates import day_number, each_day, from_day_number
 from tillhouse.functions.money import as_total, total
 from tillhouse.ledger.movements import PAYMENT, wallet_entries
 from tillhouse.model import Layout, Table
-from tillhouse.operators.joins import attach, latest_before
+from tillhouse.operators.joins import with_latest_before
 from tillhouse.operators.unions import union_all
 
 ROLLED_BALANCES = Table("wallet_balance_rolled", key=("wallet_id", "date_id"), layout=Layout(month_of="date_id"))
@@ -120,8 +120,7 @@ def wallet_float_by_day(snapshots: DataFrame, wallets: DataFrame) -> DataFrame:
 
 def balance_before_payment(payments: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each payment with its wallet's last available balance from an earlier day, and whether that covers it."""
-    known = latest_before(payments, snapshots.drop("ending_balance"), ["wallet_id"], "snapshot")
-    return attach(payments, known, ["wallet_id", "date_id"]).select(
+    return with_latest_before(payments, snapshots.drop("ending_balance"), ["wallet_id"], "snapshot").select(
         "payment_id",
         "amount",
         "status",

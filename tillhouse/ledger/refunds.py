@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import record
 from tillhouse.functions.dates import day_number
 from tillhouse.functions.statuses import is_approved, is_purchase
-from tillhouse.operators.joins import attach, latest_through
+from tillhouse.operators.joins import attach
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.unions import union_all
 from tillhouse.sources.scratch import materialize
 
-REFUND_WITHIN_DAYS = 90
+REACH_DAYS = 90
 
 TRADE = ["wallet_id", "merchant_id", "currency_id"]
-CLAIM = [*TRADE, "amount", "date_id"]
+# Refunds that agree in these columns have the same answer.
+CLAIM = [*TRADE, "amount", "day"]
 
 
 def match_refunds(payments: DataFrame) -> DataFrame:
@@ -27,57 +28,56 @@ def match_refunds(payments: DataFrame) -> DataFrame:
     Candidates have its wallet, merchant and currency, at least its amount, and a date in the 90
     days up to its own. An equal amount is preferred, then the latest day, then the highest id.
     """
-    approved = payments.filter(is_approved())
-    refunds = approved.filter(~is_purchase()).withColumn("amount", F.abs("amount"))
+    approved, day = payments.filter(is_approved()), day_number("date_id")
+    refunds = materialize(
+        approved.filter(~is_purchase()).select("payment_id", *TRADE, F.abs("amount").alias("amount"), day.alias("day"))
+    )
     purchases = materialize(
         attach(approved.filter(is_purchase()), refunds.select(TRADE).distinct(), TRADE, "left_semi")
-        .groupBy(CLAIM)
+        .groupBy(*TRADE, "amount", day.alias("purchase_day"))
         .agg(F.max("payment_id").alias("purchase_id"))
     )
-    age = day_number("date_id") - day_number("equal.date_id")
-    claims = materialize(latest_through(refunds, purchases, [*TRADE, "amount"], "equal").withColumn("days_between", age))
-    has_equal = (F.col("days_between") <= REFUND_WITHIN_DAYS).eqNullSafe(True)
-    equal = claims.filter(has_equal).select(
-        *CLAIM, "equal.purchase_id", F.col("amount").alias("purchase_amount"), "days_between"
-    )
-    larger = _latest_larger_purchase(claims.filter(~has_equal).select(CLAIM), purchases)
+    claims = refunds.select(CLAIM).distinct()
+    equal = materialize(_latest_equal_purchase(claims, purchases))
+    larger = _latest_larger_purchase(claims.join(equal, CLAIM, "left_anti"), purchases)
     return attach(refunds, equal.unionByName(larger), CLAIM).select(
         F.col("payment_id").alias("refund_id"),
         F.col("amount").alias("refund_amount"),
         "purchase_id",
         "purchase_amount",
-        "days_between",
+        (F.col("day") - F.col("purchase_day")).alias("days_between"),
     )
 
 
-def _latest_larger_purchase(claims: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Within each claim's best day, walk down the amounts and keep the highest id met so far."""
-    by_day = purchases.withColumn("purchase_day", day_number("date_id")).drop("date_id")
-    rows = union_all([by_day, _with_purchase_day(claims, by_day)]).withColumn("descending", -F.col("amount"))
-    # Purchases have no `date_id` here, which sorts them before claims of the same amount.
-    walk = OrderedGroups.of(rows, [*TRADE, "purchase_day"], ["descending", "date_id"])
-    candidate = F.when(F.col("date_id").isNull(), record(purchase_id="purchase_id", purchase_amount="amount"))
+def _in_reach(claims: DataFrame, daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Join claims to a summary with one row per key and day. A claim's reach lies in two periods of that length."""
+    period = F.floor(F.col("day") / REACH_DAYS)
     return (
-        walk.running_max(best=candidate)
-        .rows.dropna(subset=["date_id"])
-        .select(*CLAIM, "best.*", (day_number("date_id") - F.col("purchase_day")).alias("days_between"))
+        claims.withColumn("period", F.explode(F.array(period - 1, period)))
+        .join(daily.withColumn("period", F.floor(F.col("purchase_day") / REACH_DAYS)), [*keys, "period"])
+        .filter((F.col("day") - F.col("purchase_day")).between(0, REACH_DAYS))
     )
 
 
-def _with_purchase_day(claims: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Add the latest day in reach with a large enough purchase; drop the claims without one."""
-    reach, day, purchase_day = REFUND_WITHIN_DAYS, day_number("date_id"), F.col("purchase_day")
-    # With periods as long as the reach, a purchase serves its own period and the next one.
-    period = F.floor(purchase_day / reach)
-    days = (
-        purchases.groupBy(*TRADE, "purchase_day")
-        .agg(F.max("amount").alias("largest"))
-        .withColumn("period", F.explode(F.array(period, period + 1)))
-    )
+def _latest_equal_purchase(claims: DataFrame, purchases: DataFrame) -> DataFrame:
     return (
-        claims.withColumn("period", F.floor(day / reach))
-        .join(days, [*TRADE, "period"])
-        .filter((day - purchase_day).between(0, reach) & (F.col("largest") >= F.col("amount")))
+        _in_reach(claims, purchases, [*TRADE, "amount"])
+        .groupBy(CLAIM)
+        .agg(F.max("purchase_day").alias("purchase_day"), F.max_by("purchase_id", "purchase_day").alias("purchase_id"))
+        .withColumn("purchase_amount", F.col("amount"))
+    )
+
+
+def _latest_larger_purchase(claims: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Find the last day with a large enough purchase; then walk down its amounts, keeping the highest id so far."""
+    days = purchases.groupBy(*TRADE, "purchase_day").agg(F.max("amount").alias("largest"))
+    dated = materialize(
+        _in_reach(claims, days, TRADE)
+        .filter(F.col("largest") >= F.col("amount"))
         .groupBy(CLAIM)
-        .agg(F.max(purchase_day).alias("purchase_day"))
+        .agg(F.max("purchase_day").alias("purchase_day"))
     )
+    rows = union_all([purchases, dated]).withColumn("descending", -F.col("amount"))
+    candidate = F.when(F.col("day").isNull(), record(purchase_id="purchase_id", purchase_amount="amount"))
+    walk = OrderedGroups.of(rows, [*TRADE, "purchase_day"], ["descending", "day"]).running_max(best=candidate)
+    return walk.rows.dropna(subset=["day"]).select(*CLAIM, "purchase_day", "best.*")

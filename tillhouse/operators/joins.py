@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_of
-from tillhouse.operators.unions import union_all
+from tillhouse.functions.dates import to_day
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None) -> DataFrame:
     """Join each row to the summary of its group. Null keys match each other, as in `groupBy`.
 
     Use this instead of a plain join when `per_key` was grouped by `keys`. A plain join would
@@ -19,39 +19,39 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     """
     renamed = {key: f"_attached_{key}" for key in keys}
     same_group = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return rows.join(per_key.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    condition = same_group if where is None else same_group & where
+    return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def latest_before(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """As-of lookup: for each key and `date_id` in `rows`, the last `daily` row dated strictly before it.
+def with_latest_before(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """As-of join: add, as the struct `name`, the last `daily` row of the same key dated strictly before each row.
 
-    The match is the struct `name`, null if there is none; `attach` joins it back to the rows.
+    `daily` must have at most one row per key and `date_id`.
     """
-    earlier = Window.partitionBy(*keys).orderBy("date_id").rowsBetween(Window.unboundedPreceding, -1)
-    return _nearest(rows, daily, keys, name, earlier)
+    following = F.lead(to_day("date_id")).over(Window.partitionBy(*keys).orderBy("date_id"))
+    last = F.least(following, rows.agg(to_day(F.max("date_id"))).scalar())
+    return _join_spans(rows, daily, keys, name, to_day("date_id") + 1, last)
 
 
-def latest_through(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """As `latest_before`, for the last `daily` row dated on or before each day."""
-    so_far = Window.partitionBy(*keys).orderBy("date_id").rowsBetween(Window.unboundedPreceding, 0)
-    return _nearest(rows, daily, keys, name, so_far)
+def with_earliest_from(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """As `with_latest_before`, for the first `daily` row dated on or after each row."""
+    preceding = F.lag(to_day("date_id")).over(Window.partitionBy(*keys).orderBy("date_id"))
+    first = F.greatest(preceding + 1, rows.agg(to_day(F.min("date_id"))).scalar())
+    return _join_spans(rows, daily, keys, name, first, to_day("date_id"))
 
 
-def earliest_from(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """As `latest_before`, for the first `daily` row dated on or after each day."""
-    later = Window.partitionBy(*keys).orderBy(F.desc("date_id")).rowsBetween(Window.unboundedPreceding, 0)
-    return _nearest(rows, daily, keys, name, later)
+def _join_spans(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str, first: Column, last: Column) -> DataFrame:
+    """Join rows to the one `daily` row that answers for their day, from its `first` day to its `last`.
 
-
-def _nearest(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str, frame: WindowSpec) -> DataFrame:
-    """Resolve the match once per key and day, so that no window is longer than the calendar."""
-    grain = [*keys, "date_id"]
-    values = [column for column in daily.columns if column not in grain]
-    asked = rows.select(*grain, F.lit(True).alias("_asked"))
-    days = (
-        union_all([asked, daily.withColumn("_offered", F.lit(True))])
-        .groupBy(*grain)
-        .agg(*(F.max(column).alias(column) for column in ["_asked", "_offered", *values]))
+    Spans are listed under each month that they cover, which makes this an equi-join in which a row
+    meets at most 31 spans. The rows are shuffled once, and a hot key's rows can be split.
+    """
+    month = F.explode(F.sequence(F.trunc("_first", "month"), "_last", F.expr("INTERVAL 1 MONTH")))
+    spans = (
+        daily.select(*keys, F.struct(daily.drop(*keys).columns).alias(name), first.alias("_first"), last.alias("_last"))
+        .filter(F.col("_first") <= F.col("_last"))
+        .withColumn("_month", month)
     )
-    offer = F.when(F.col("_offered"), F.struct("date_id", *values))
-    return days.withColumn(name, F.last(offer, ignorenulls=True).over(frame)).filter("_asked").select(*grain, name)
+    day = to_day("date_id")
+    covers = (F.trunc(day, "month") == F.col("_month")) & day.between(F.col("_first"), F.col("_last"))
+    return attach(rows, spans, keys, where=covers).drop("_first", "_last", "_month")

@@ -1,8 +1,8 @@
 """Running totals and neighbouring rows within ordered groups of any size.
 
-A window partitioned by a key sends all rows of that key to one task. Here the rows are instead
-cut into ranges of (key, order) of about equal size, so a hot key spans many ranges. Each range is
-scanned on its own, and then corrected by what the key's earlier ranges add up to.
+A window partitioned by a key sends all rows of that key to one task. So groups that are too large
+for a task are first cut into consecutive ranges of about equal size. Each range is scanned by its
+own window, and then corrected by what the group's earlier ranges add up to.
 """
 
 from __future__ import annotations
@@ -17,12 +17,9 @@ from tillhouse.functions.columns import ColumnOrName
 from tillhouse.operators.joins import attach
 from tillhouse.sources.scratch import materialize
 
-_RANGE = "_range"
-_WHOLE = "_whole"
-
-
-def _plus(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+# The number of a row's range; null in the groups that are left whole.
+RANGE = "_range"
+_EVERYTHING = "_everything"
 
 
 @dataclass(frozen=True)
@@ -32,29 +29,32 @@ class OrderedGroups:
     ranged: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    edge_groups: DataFrame | None
+    split_groups: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Cut rows into ranges. `order` must be unique within a group; no keys means one group.
+        """Group rows. `order` must be unique within a group; no keys means one group of all rows.
 
-        The bounds of the ranges come from a sample, so the cut is materialized: every later step,
-        and every retry of one, has to see the same ranges.
+        The rows are read more than once, so materialize them first if they are costly to compute.
         """
-        marks = {_RANGE: F.spark_partition_id(), _WHOLE: F.lit(True)}
-        ranged = materialize(rows.repartitionByRange(*keys, *order).withColumns(marks))
-        keys = tuple(keys) or (_WHOLE,)
+        is_hot = _in_hot_group(rows, keys) if keys else F.lit(True)
+        keys, order = tuple(keys) or (_EVERYTHING,), tuple(order)
+        rows = rows.withColumns({_EVERYTHING: F.lit(True), RANGE: F.lit(None).cast("int")})
+        if is_hot is None:
+            return cls(rows, keys, order, None)
+        # The ranges come from a sample. Every later step, and every retry, has to see the same ones.
+        hot = materialize(rows.filter(is_hot).repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
         # Only a range's last group can go on in the next one, and a single file holds a single range.
-        edge_groups = ranged.groupBy(_RANGE).agg(F.max(F.struct(*keys)).alias("last")).select("last.*")
-        return cls(ranged, keys, tuple(order), edge_groups if len(ranged.inputFiles()) > 1 else None)
+        last_groups = hot.groupBy(RANGE).agg(F.max(F.struct(*keys)).alias("last")).select("last.*")
+        return cls(hot.unionByName(rows.filter(~is_hot)), keys, order, last_groups if len(hot.inputFiles()) > 1 else None)
 
     @property
     def rows(self) -> DataFrame:
-        return self.ranged.drop(_RANGE, _WHOLE)
+        return self.ranged.drop(RANGE, _EVERYTHING)
 
     def filter(self, condition: Column) -> OrderedGroups:
-        """Keep some rows. They are materialized, since each further step reads them twice."""
-        return replace(self, ranged=materialize(self.ranged.filter(condition)))
+        """Keep some rows for the further steps."""
+        return replace(self, ranged=self.ranged.filter(condition))
 
     def running_sum(self, **values: ColumnOrName) -> OrderedGroups:
         """Add the sum of each value from the group's first row through this one."""
@@ -96,23 +96,23 @@ class OrderedGroups:
         include_row: bool,
         direction: Callable[[str], Column] = F.asc,
     ) -> OrderedGroups:
-        piece = [*self.keys, _RANGE]
+        piece = [*self.keys, RANGE]
         within_range = (
             Window.partitionBy(*piece)
             .orderBy(*map(direction, self.order))
             .rowsBetween(Window.unboundedPreceding, 0 if include_row else -1)
         )
         local = {name: aggregate(value).over(within_range) for name, value in values.items()}
-        if self.edge_groups is None:
+        if self.split_groups is None:
             return replace(self, ranged=self.ranged.withColumns(local))
 
         carried = {name: f"_carried_{name}" for name in values}
         earlier_ranges = (
-            Window.partitionBy(*self.keys).orderBy(direction(_RANGE)).rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy(*self.keys).orderBy(direction(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
         )
         # Both broadcast sides have at most one row per shuffle partition, however large the data.
         carry = (
-            attach(self.ranged, F.broadcast(self.edge_groups), self.keys, "left_semi")
+            attach(self.ranged.filter(F.col(RANGE).isNotNull()), F.broadcast(self.split_groups), self.keys, "left_semi")
             .groupBy(*piece)
             .agg(*(aggregate(values[name]).alias(column) for name, column in carried.items()))
             .select(*piece, *(aggregate(column).over(earlier_ranges).alias(column) for column in carried.values()))
@@ -130,3 +130,21 @@ def assign_ids(rows: DataFrame, order: Sequence[str], name: str, last_id: int =
     """
     numbered = OrderedGroups.of(rows, [], order).running_sum(**{name: F.lit(1)}).rows
     return numbered.withColumn(name, F.col(name) + last_id)
+
+
+def _in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds in every group larger than an average task; None if there is no such group.
+
+    Rows are counted by a hash bucket of their key, four buckets to a task, so the counts are few
+    however many keys there are. Small groups that share a hot bucket are merely treated as hot.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(4 * tasks))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    average_task = sum(counts.values()) / tasks
+    hot_buckets = [number for number, count in counts.items() if count > average_task]
+    return bucket.isin(hot_buckets) if hot_buckets else None
+
+
+def _plus(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)

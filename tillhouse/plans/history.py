@@ -8,6 +8,7 @@ from tillhouse.functions.statuses import status_after_change
 from tillhouse.model import PAYMENT_STATE, Table
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.sources.scratch import materialize
 
 PAYMENT_HISTORY = Table("payment_history", key=("payment_reference", "version_no"))
 
@@ -19,9 +20,8 @@ def payment_versions(sound: DataFrame) -> DataFrame:
     state before it starts no version.
     """
     state = F.struct(*PAYMENT_STATE, "is_deleted")
-    timeline = OrderedGroups.of(
-        latest_per_key(sound, ["payment_reference", "last_updated"]), ["payment_reference"], ["last_updated"]
-    )
+    per_second = materialize(latest_per_key(sound, ["payment_reference", "last_updated"]))
+    timeline = OrderedGroups.of(per_second, ["payment_reference"], ["last_updated"])
     versions = (
         timeline.max_before(previous=record(time="last_updated", state=state))
         .filter(~F.col("previous.state").eqNullSafe(state))

@@ -8,7 +8,7 @@ from tillhouse.functions.money import as_total
 from tillhouse.functions.statuses import is_approved, is_paid
 from tillhouse.model import Table
 from tillhouse.operators.children import with_disputes, with_fees
-from tillhouse.operators.joins import attach, earliest_from
+from tillhouse.operators.joins import with_earliest_from
 
 PAYMENT_LIFECYCLE = Table("payment_lifecycle", key=("payment_id",))
 
@@ -24,18 +24,17 @@ def payment_lifecycle(
 ) -> DataFrame:
     """Each payment with its parties, its fees and disputes, and the day of the payout that covers it.
 
-    The merchant's long text is joined last, and together with the payout day, so that it passes
-    through no shuffle of the payments.
+    The merchant's long text is joined last, so that it passes through no shuffle of the payments.
     """
     account = ["merchant_id", "currency_id"]
-    merchant_days = earliest_from(payments, settlements.filter(is_paid()).select(*account, "date_id"), account, "payout")
-    merchant_days = merchant_days.join(merchants.select("merchant_id", "merchant_name", "risk_tier"), "merchant_id", "left")
-    with_parties = (
-        with_disputes(with_fees(payments, fees), disputes)
+    payouts = settlements.filter(is_paid()).select(*account, "date_id").distinct()
+    wide = (
+        with_disputes(with_fees(with_earliest_from(payments, payouts, account, "payout"), fees), disputes)
         .join(customers.select("customer_id", "kyc_level"), "customer_id", "left")
         .join(wallets.select("wallet_id", "wallet_status"), "wallet_id", "left")
+        .join(merchants.select("merchant_id", "merchant_name", "risk_tier"), "merchant_id", "left")
     )
-    return attach(with_parties, merchant_days, [*account, "date_id"]).select(
+    return wide.select(
         "payment_id",
         to_day("date_id").alias("full_date"),
         "currency_id",

@@ -9,13 +9,14 @@ from tillhouse.functions.statuses import is_approved, is_declined, is_purchase
 from tillhouse.model import MONEY
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.sources.scratch import materialize
 
 
 def duplicate_charges(payments: DataFrame) -> DataFrame:
     """Approved purchases that repeat an earlier one of the same wallet, merchant, currency, amount and day."""
     charge = ["wallet_id", "merchant_id", "currency_id", "amount", "date_id"]
     charges = payments.filter(is_approved() & is_purchase() & (F.col("amount") > 0))
-    repeated = (
+    repeated = materialize(
         charges.groupBy(charge)
         .agg(F.min("payment_id").alias("original_id"), F.count("*").alias("charges"))
         .filter(F.col("charges") > 1)
@@ -35,7 +36,7 @@ def amount_outliers(payments: DataFrame, min_payments: int = 30, deviations: int
     """
     account = ["merchant_id", "currency_id"]
     purchases = payments.filter(is_purchase() & (F.col("amount") > 0))
-    amounts = OrderedGroups.of(purchases.groupBy(*account, "amount").count(), account, ["amount"])
+    amounts = OrderedGroups.of(materialize(purchases.groupBy(*account, "amount").count()), account, ["amount"])
     medians = (
         amounts.median_rows("count")
         .filter(F.col("group_size") >= min_payments)
