@@ -71,7 +71,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 {
                     "change_id": change_id,
                     "batch_no": MINUTES.index(minutes) // 2 + pick([0, 0, 0, 1, 3]),
-                    "payment_reference": pick(["R1", f"R{between(1, 30)}", f"N{between(1, 30)}", pick(["r1", "R1 ", ""])]),
+                    "payment_reference": pick(
+                        ["R1", f"R{between(1, 30)}", f"N{between(1, 30)}", pick(["r1", "R1 ", ""])]
+                    ),
                     "last_updated": at(minutes) if chance.random() < 0.97 else pick(ODD_TIMES[:2]),
                     "is_deleted": pick([False, False, None, True]),
                     **state(),
@@ -79,7 +81,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 }
             )
         changes[0] |= {"batch_no": 12, "last_updated": ODD_TIMES[2]}
-        repeated_states = [{**change, "change_id": 6000 + n, "last_updated": at(6)} for n, change in enumerate(changes[:30])]
+        repeated_states = [
+            {**change, "change_id": 6000 + n, "last_updated": at(6)} for n, change in enumerate(changes[:30])
+        ]
         return changes + repeated_states + chance.choices(changes, k=count // 4)
 
     def fee_state() -> dict:

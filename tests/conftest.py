@@ -5,7 +5,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.builders import write_export
-from tillhouse.session import build_session
+from tillhouse.runtime.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -36,7 +36,9 @@ def test_active_customers(spark, folder, payments):
 
 
 def test_amount_quantiles(spark, folder, payments):
-    sales = payments[(payments.status == "approved") & ~payments.is_refund].groupby(["currency_id", "payment_method_id"])
+    sales = payments[(payments.status == "approved") & ~payments.is_refund].groupby(
+        ["currency_id", "payment_method_id"]
+    )
     found = JOBS["approx_amount_quantiles"](spark, folder).collect()
     assert len(found) == sales.ngroups
     for row in found:

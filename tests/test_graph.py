@@ -18,7 +18,9 @@ from tillhouse.sources.tables import read_table
 def edges_of(spark, edges):
     """Edges from (sender, receiver) or (sender, receiver, day); day 0 is 1970-01-01."""
     senders, receivers, days = zip(*((*edge, 0)[:3] for edge in edges))
-    return spark.createDataFrame(pa.table({"sender": senders, "receiver": receivers, "day": pa.array(days, pa.int32())}))
+    return spark.createDataFrame(
+        pa.table({"sender": senders, "receiver": receivers, "day": pa.array(days, pa.int32())})
+    )
 
 
 def test_a_long_chain_in_scrambled_order_is_one_network(spark):
@@ -70,7 +72,9 @@ def test_communities_are_tight_connected_and_repeatable(spark, sample_export):
     networks = run_sql(DEFINITIONS["wallet_networks"], sample_export).to_pydict()
     network = dict(zip(networks["wallet_id"], networks["network_id"]))
     assert [wallet for wallet, _ in found] == sorted(network)
-    assert all(name <= wallet and community[name] == name and network[name] == network[wallet] for wallet, name in found)
+    assert all(
+        name <= wallet and community[name] == name and network[name] == network[wallet] for wallet, name in found
+    )
 
     inside = sum(community[a] == community[b] for a, b in links) / len(links)
     volumes = Counter(community[wallet] for link in links for wallet in link)

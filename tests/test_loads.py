@@ -8,8 +8,9 @@ from tests.compare import rows_of
 from tillhouse.catalog import JOBS
 from tillhouse.model import FEES, PAYMENTS, SETTLEMENTS, WATERMARKS
 from tillhouse.plans import loads
-from tillhouse.plans.feeds import FEE_FEED, PAYMENT_FEED, read_deliveries
-from tillhouse.sources.tables import open_warehouse, read_table
+from tillhouse.plans.setup import open_warehouse
+from tillhouse.sources.feeds import FEE_FEED, PAYMENT_FEED, read_deliveries
+from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -81,7 +82,9 @@ def test_every_branch_of_the_payment_merge(loaded):
 
 
 def test_a_fee_change_reaches_all_fees_of_its_key_but_none_of_a_deleted_payment(loaded):
-    assert rows_of(loaded.read(FEES), "fee_id", "payment_id", "fee_amount") == [(1, 1, 2), (2, 1, 2), (3, 2, 1), (4, 7, 1)]
+    assert rows_of(loaded.read(FEES), "fee_id", "payment_id", "fee_amount") == [
+        (1, 1, 2), (2, 1, 2), (3, 2, 1), (4, 7, 1)
+    ]
 
 
 def test_ignored_changes_move_the_marks_but_unsound_ones_do_not(loaded):
@@ -97,7 +100,9 @@ def test_whatever_is_not_loaded_is_set_aside(loaded):
     assert aside(FEE_FEED, "parentless", "cause") == [("deleted", "deleted_payment"), ("never seen", "missing_payment")]
 
 
-def test_a_crashed_load_restarts_cleanly_and_a_further_run_changes_nothing(spark, export, loaded, tmp_path, monkeypatch):
+def test_a_crashed_load_restarts_cleanly_and_a_further_run_changes_nothing(
+    spark, export, loaded, tmp_path, monkeypatch
+):
     def crash(*_):
         raise ConnectionError
 
@@ -154,7 +159,9 @@ def test_a_backfill_equals_one_load_per_batch(spark, tmp_path):
     at_once = JOBS["replay_payment_batches"](spark, export, root)
     assert state(spark, root) == state(spark, in_turn.root)
     assert rows_of(at_once, "amount", "status") == [(2, "reversed"), (3, "approved")]
-    assert rows_of(read_table(spark, root, PAYMENT_FEED.side_table("skipped")), "change_id", "batch_no") == [(6, 2), (7, 3)]
+    assert rows_of(read_table(spark, root, PAYMENT_FEED.side_table("skipped")), "change_id", "batch_no") == [
+        (6, 2), (7, 3)
+    ]
 
 
 def test_a_refresh_takes_in_new_dimensions_but_keeps_its_facts_and_marks(spark, tmp_path):
@@ -178,10 +185,11 @@ def test_the_gate_keeps_batches_whole(spark, tmp_path):
     assert rows_of(refused, "change_id", "faults") == [(3, []), (4, ["too_long"])]
 
 
-def test_an_append_adds_each_payment_once_and_leaves_the_stored_files_alone(spark, export, tmp_path):
-    assert rows_of(JOBS["append_new_payments"](spark, export, str(tmp_path)), "payment_id", "reference") == [(6, "new")]
-    assert JOBS["append_new_payments"](spark, export, str(tmp_path)).isEmpty()
-    payments = read_table(spark, str(tmp_path), PAYMENTS)
+def test_an_append_adds_each_payment_once_and_leaves_the_stored_files_alone(spark, export):
+    root = open_warehouse(spark, export).root
+    assert rows_of(JOBS["append_new_payments"](spark, export, root), "payment_id", "reference") == [(6, "new")]
+    assert JOBS["append_new_payments"](spark, export, root).isEmpty()
+    payments = read_table(spark, root, PAYMENTS)
     assert payments.count() == 6
     assert set(read_table(spark, export, PAYMENTS).inputFiles()) < set(payments.inputFiles())
 

@@ -47,7 +47,9 @@ def test_declines_are_predicted_without_seeing_later_outcomes(spark, sample_expo
 
     stored, *dimensions = read_tables(spark, sample_export, PAYMENTS, *DIMENSIONS)
     blinded = stored.withColumn("status", F.when(F.col("date_id") < SCORED_FROM, F.col("status")).otherwise("unknown"))
-    again = indexed(outcomes.predict_declines(warehouse_at(spark, None), blinded, dimensions, SCORED_FROM), "payment_id")
+    again = indexed(
+        outcomes.predict_declines(warehouse_at(spark, None), blinded, dimensions, SCORED_FROM), "payment_id"
+    )
     assert again.probability.equals(scored.probability)
 
 
@@ -55,7 +57,9 @@ def test_disputes_are_predicted_without_seeing_later_disputes(spark, sample_expo
     scored = indexed(JOBS["predict_disputes"](spark, sample_export), "payment_id")
     sales = payments[(payments.status == "approved") & ~payments.is_refund & (payments.date_id >= SCORED_FROM)]
     assert scored.index.equals(sales.index)
-    assert list(scored.disputed) == list(sales.index.isin(pd.read_parquet(f"{sample_export}/fact_dispute.parquet").payment_id))
+    assert list(scored.disputed) == list(
+        sales.index.isin(pd.read_parquet(f"{sample_export}/fact_dispute.parquet").payment_id)
+    )
     assert auc(scored.disputed, scored.score) >= 0.66
 
     stored, disputes, *dimensions = read_tables(spark, sample_export, PAYMENTS, DISPUTES, *DIMENSIONS)
@@ -71,7 +75,9 @@ def test_merchant_risk_is_scored_without_the_merchant_s_own_tier(spark, sample_e
 
     merchants, *trade = read_tables(spark, sample_export, MERCHANTS, PAYMENTS, DISPUTES)
     chosen = int(scored.index[scored.high_risk][0])
-    relabelled = merchants.withColumn("risk_tier", F.when(F.col("merchant_id") == chosen, "low").otherwise(F.col("risk_tier")))
+    relabelled = merchants.withColumn(
+        "risk_tier", F.when(F.col("merchant_id") == chosen, "low").otherwise(F.col("risk_tier"))
+    )
     again = indexed(merchant_risk.score_merchant_risk(relabelled, *trade), "merchant_id")
     assert again.score[chosen] == scored.score[chosen]
     assert not again.score.equals(scored.score)

@@ -30,14 +30,17 @@ def test_scans_carry_over_the_ranges_that_split_a_group(spark, drawn):
         group = list(members)
         for at, row in enumerate(group):
             before, through, after = (
-                [value for _, _, value in part if value is not None] for part in (group[:at], group[: at + 1], group[at + 1 :])
+                [value for _, _, value in part if value is not None]
+                for part in (group[:at], group[: at + 1], group[at + 1 :])
             )
             totals = sum(through) if through else None, max(through, default=None)
             expected.append((*row, *totals, max(before, default=None), min(after, default=None)))
 
     columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
     with settings(spark, AS_ON_A_CLUSTER):
-        groups = OrderedGroups.of(spark.createDataFrame(pa.table(columns, ["key", "place", "value"])), ["key"], ["place"])
+        groups = OrderedGroups.of(
+            spark.createDataFrame(pa.table(columns, ["key", "place", "value"])), ["key"], ["place"]
+        )
         running = rows_of(groups.running_sum(sum="value").running_max(max="value").rows)
         around = rows_of(groups.max_before(before="value").min_after(after="value").rows)
     assert [left + right[3:] for left, right in zip(running, around)] == expected

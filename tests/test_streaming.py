@@ -14,7 +14,7 @@ from tests.builders import at, write_export, write_table
 from tests.compare import DEFINITIONS, assert_matches_sql, rows_of, settings
 from tillhouse.catalog import JOBS
 from tillhouse.model import FEES, WATERMARKS
-from tillhouse.sources.tables import open_warehouse
+from tillhouse.plans.setup import open_warehouse
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import arrivals, fee_matching, loads, monitors, queries, sessions
 from tillhouse.streaming.landing import Landing
@@ -28,7 +28,7 @@ class Rig:
 
     def __init__(self, spark, folder: Path, export: str, max_lateness: str | None = None):
         self.spark = spark
-        self.root = open_warehouse(spark, export, str(folder / "warehouse")).root
+        self.root = open_warehouse(spark, export).root
         self.landing = Landing(str(folder / "landing"), max_lateness)
         self.deliveries = 0
 

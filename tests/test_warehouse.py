@@ -11,7 +11,8 @@ from tests.compare import AS_ON_A_CLUSTER, rows_of, settings
 from tillhouse.catalog import JOBS
 from tillhouse.model import EXPORTED, PAYMENTS, Layout, Table
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.sources.scratch import materialize, temporary_steps
+from tillhouse.runtime.scratch import materialize, temporary_steps
+from tillhouse.sources.manifests import WriteConflict
 from tillhouse.sources.tables import read_table, store
 from tillhouse.sources.warehouse import Warehouse
 
@@ -41,11 +42,13 @@ def test_readers_see_a_write_only_once_it_is_published(spark, warehouse):
     assert rows_of(first) == rows_of(Warehouse(spark, warehouse.root, version=1).read(DAYS)) == [(20250101,)]
 
 
-def test_the_second_of_two_writers_fails(spark, warehouse):
-    rival = Warehouse(spark, warehouse.root)
+def test_two_writers_conflict_only_over_the_same_table(spark, warehouse):
+    neighbour, rival = Warehouse(spark, warehouse.root), Warehouse(spark, warehouse.root)
     store(warehouse, DAYS, days(spark, 20250101))
-    with pytest.raises(FileExistsError):
+    store(neighbour, Table("other"), spark.range(1))
+    with pytest.raises(WriteConflict, match="days"):
         store(rival, DAYS, days(spark, 20250102))
+    assert Warehouse(spark, warehouse.root).table_names == ["days", "other"]
     assert rows_of(read_table(spark, warehouse.root, DAYS)) == [(20250101,)]
 
 

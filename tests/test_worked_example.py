@@ -47,8 +47,12 @@ def export(tmp_path_factory):
         fact_fees=[{**row, "payment_id": n + 1} for n, row in CHARGES],
         fact_dispute=[{"opened_date_id": 20260223, "dispute_amount": "45.50"}],
         fact_transfer=[{"date_id": 20260222, "to_wallet_id": 2, "amount": "25.00"}],
-        fact_wallet_balance_daily=[{"date_id": 20260221, "ending_balance": 200}, {"date_id": 20260222, "ending_balance": 10}],
-        stg_payment=[{**row, "payment_reference": f"PAY-10{n}", "last_updated": STAMP} for n, row in enumerate(PURCHASES)],
+        fact_wallet_balance_daily=[
+            {"date_id": 20260221, "ending_balance": 200}, {"date_id": 20260222, "ending_balance": 10}
+        ],
+        stg_payment=[
+            {**row, "payment_reference": f"PAY-10{n}", "last_updated": STAMP} for n, row in enumerate(PURCHASES)
+        ],
         stg_fees=[{**row, "payment_reference": f"PAY-10{n}", "last_updated": STAMP} for n, row in CHARGES],
         etl_watermark=[{"process_name": name, "last_run_at": None} for name in ("payment_etl", "fees_etl")],
     )
@@ -82,7 +86,9 @@ def test_reports_in_their_order(spark, loaded, report, expected):
 
 
 def test_load_continues_the_ids_and_moves_both_marks(loaded):
-    assert rows_of(loaded.read(PAYMENTS), "payment_id", "reference")[3:] == [(4, "PAY-100"), (5, "PAY-101"), (6, "PAY-102")]
+    assert rows_of(loaded.read(PAYMENTS), "payment_id", "reference")[3:] == [
+        (4, "PAY-100"), (5, "PAY-101"), (6, "PAY-102")
+    ]
     assert rows_of(loaded.read(FEES), "fee_id", "payment_id")[3:] == [(4, 4), (5, 4), (6, 6)]
     assert rows_of(loaded.read(WATERMARKS)) == [("fees_etl", STAMP), ("payment_etl", STAMP)]
 

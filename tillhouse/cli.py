@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from tillhouse.catalog import JOBS, STREAMS
 from tillhouse.model import FACTS
 from tillhouse.plans.loads import recover_parentless_fees
-from tillhouse.session import build_session
-from tillhouse.sources.scratch import temporary_steps
+from tillhouse.runtime.scratch import temporary_steps
+from tillhouse.runtime.session import build_session
 from tillhouse.sources.tables import register_views
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
@@ -29,7 +29,8 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("folder", help="an export or a warehouse")
     result.add_argument("--output", help="write the whole result to this new Parquet folder instead of previewing it")
 
-    jobs = commands.add_parser("run", help="run a job; `run --help` lists them").add_subparsers(required=True, metavar="JOB")
+    run = commands.add_parser("run", help="run a job; `run --help` lists them")
+    jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = jobs.add_parser(name, parents=[result], help=summary, description=inspect.getdoc(job))

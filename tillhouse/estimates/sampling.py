@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 STRATUM = ["currency_id", "status"]
 

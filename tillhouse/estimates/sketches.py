@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.statuses import is_approved, is_purchase
 from tillhouse.model import Table
+from tillhouse.operators.unions import union_all
 
 CUSTOMER_SKETCHES = Table("merchant_customer_sketches", key=("merchant_id", "month_id"))
 
@@ -37,7 +38,7 @@ def active_customers(sketches: DataFrame) -> DataFrame:
         F.sum("payments").alias("payments"), F.hll_union_agg("sketch").alias("sketch")
     )
     customers = F.least(F.hll_sketch_estimate("sketch"), "payments").alias("customers")
-    return sketches.unionByName(overall, allowMissingColumns=True).select("merchant_id", "month_id", "payments", customers)
+    return union_all([sketches, overall]).select("merchant_id", "month_id", "payments", customers)
 
 
 def amount_quantiles(payments: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.functions.columns import each_of, or_zero, record
 from tillhouse.functions.money import COUNT
 from tillhouse.operators.joins import attach
-from tillhouse.sources.scratch import materialize, materialize_and_measure
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,8 @@ def _favourites(level: _Level, max_size: int) -> DataFrame:
         links = attach(links, level.groups.toDF(end, f"{end}_size", f"{end}_volume"), [end])
     gain = F.col("weight") - F.col("left_volume") / level.volume * F.col("right_volume")
     both_ends = each_of(
-        record(group="left", size="left_size", partner="right"), record(group="right", size="right_size", partner="left")
+        record(group="left", size="left_size", partner="right"),
+        record(group="right", size="right_size", partner="left"),
     )
     return materialize(
         links.filter((gain > 0) & (F.col("left_size") + F.col("right_size") <= max_size))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.functions.columns import each_of, or_zero, record
 from tillhouse.operators.joins import attach
 from tillhouse.operators.unions import union_all
-from tillhouse.sources.scratch import materialize, materialize_and_measure
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize, materialize_and_measure
 
 PIECE = ["wallet_id", "piece"]
 

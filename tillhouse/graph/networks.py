@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def wallet_networks(edges: DataFrame) -> DataFrame:
     """Each wallet with its network, named by its lowest wallet, and that network's wallets and transfers."""
-    links = materialize(
-        edges.groupBy(F.greatest("sender", "receiver").alias("high"), F.least("sender", "receiver").alias("low")).count()
-    )
+    ends = F.greatest("sender", "receiver").alias("high"), F.least("sender", "receiver").alias("low")
+    links = materialize(edges.groupBy(*ends).count())
     stars, unsettled = links.drop("count"), True
     while unsettled:
         stepped = materialize(_small_star(_large_star(stars)))

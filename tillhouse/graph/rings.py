@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import any_of, each_of, record
 from tillhouse.functions.dates import from_day_number
 from tillhouse.operators.joins import attach
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def round_trips(edges: DataFrame, within_days: int = 7) -> DataFrame:

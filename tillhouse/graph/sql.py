@@ -55,7 +55,8 @@ FROM trails WHERE receiver NOT IN (FROM frozen) GROUP BY receiver
 
 TRANSFER_ROUND_TRIPS_SQL = f"""
 WITH {_MOVES}, trips AS (
-    SELECT least([x.sender, y.sender, z.sender], [y.sender, z.sender, x.sender], [z.sender, x.sender, y.sender]) AS ring,
+    SELECT least([x.sender, y.sender, z.sender], [y.sender, z.sender, x.sender],
+                 [z.sender, x.sender, y.sender]) AS ring,
            list_sort([x.transfer_id, y.transfer_id, z.transfer_id]) AS transfers, x.day
     FROM moves x JOIN moves y ON y.sender = x.receiver AND y.day >= x.day
     JOIN moves z ON z.sender = y.receiver AND z.receiver = x.sender AND z.day BETWEEN y.day AND x.day + 7

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, from_day_number
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def trace_funds(edges: DataFrame, origins: DataFrame, max_wait_days: int = 7) -> DataFrame:

@@ -108,8 +108,9 @@ def wallet_float_by_day(snapshots: DataFrame, wallets: DataFrame) -> DataFrame:
     }
     wallet_days = Window.partitionBy("wallet_id").orderBy("date_id")
     currency_days = Window.partitionBy("currency_id").orderBy("date_id")
+    differences = {name: now - or_zero(F.lag(now).over(wallet_days)) for name, now in contributions.items()}
     totals = (
-        snapshots.withColumns({name: now - or_zero(F.lag(now).over(wallet_days)) for name, now in contributions.items()})
+        snapshots.withColumns(differences)
         .join(wallets.select("wallet_id", "currency_id"), "wallet_id", "left")
         .groupBy("currency_id", "date_id")
         .agg(*(F.sum(name).alias(name) for name in contributions))

@@ -35,7 +35,9 @@ def trial_balance(
     postings = [
         _post(payments.filter(is_approved()), "amount", CUSTOMER_FUNDS, MERCHANT_PAYABLE),
         _post(fees.join(currencies, "payment_id"), "fee_amount", MERCHANT_PAYABLE, FEE_REVENUE),
-        _post(lost.join(currencies, "payment_id"), "dispute_amount", MERCHANT_PAYABLE, CUSTOMER_FUNDS, "closed_date_id"),
+        _post(
+            lost.join(currencies, "payment_id"), "dispute_amount", MERCHANT_PAYABLE, CUSTOMER_FUNDS, "closed_date_id"
+        ),
         _post(settlements.filter(is_paid()), "net_amount", MERCHANT_PAYABLE, BANK),
         _post(completed.filter(F.col("transfer_type") == "deposit"), "amount", BANK, CUSTOMER_FUNDS),
         _post(completed.filter(F.col("transfer_type") == "withdrawal"), "amount", CUSTOMER_FUNDS, BANK),

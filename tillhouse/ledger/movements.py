@@ -54,5 +54,11 @@ def wallet_statements(payments: DataFrame, transfers: DataFrame) -> DataFrame:
     )
     lines = OrderedGroups.of(entries, ["wallet_id"], ["date_id", "place", "source_id"])
     return lines.running_sum(line_no=F.lit(1), balance="delta").rows.select(
-        "wallet_id", "line_no", "date_id", "entry_type", "source_id", "delta", as_total("balance").alias("running_total")
+        "wallet_id",
+        "line_no",
+        "date_id",
+        "entry_type",
+        "source_id",
+        "delta",
+        as_total("balance").alias("running_total"),
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ledger import balances, books, movements, refunds, settlements
 from tillhouse.model import BALANCES, DISPUTES, FEES, PAYMENTS, REPORTING_DAY, SETTLEMENTS, TRANSFERS, WALLETS
-from tillhouse.sources.tables import open_warehouse, read_table, read_tables, store, warehouse_at
+from tillhouse.plans.setup import open_warehouse
+from tillhouse.sources.tables import read_table, read_tables, store, warehouse_at
 
 # The last day that is already settled, unless a job is given another.
 SETTLED_THROUGH = 20250531

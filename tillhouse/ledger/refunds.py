@@ -13,7 +13,7 @@ from tillhouse.functions.statuses import is_approved, is_purchase
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.unions import union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 REACH_DAYS = 90
 

@@ -11,11 +11,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.functions.money import share
 from tillhouse.model import Table
 from tillhouse.operators.unions import union_all
-from tillhouse.sources.scratch import materialize, materialize_and_measure
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize, materialize_and_measure
 from tillhouse.sources.warehouse import Warehouse
 
 MODEL_QUALITY = Table("model_quality", key=("model_path",))
@@ -107,7 +107,9 @@ def train_and_publish(
 
     def write_scores() -> None:
         warehouse.replace(scores, score(model, examples.filter(is_later)).select("payment_id", "label", "score"))
-        warehouse.append(MODEL_QUALITY, quality(warehouse.read(scores).withColumn("model_path", F.lit(path)), "model_path"))
+        warehouse.append(
+            MODEL_QUALITY, quality(warehouse.read(scores).withColumn("model_path", F.lit(path)), "model_path")
+        )
 
     together(warehouse.spark, lambda: model.save(path), write_scores)
     warehouse.publish()

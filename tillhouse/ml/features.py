@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_zero
 from tillhouse.operators.joins import attach
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 CUSTOMER_FEATURES = ("customer_type", "kyc_level", "kyc_status")
 MERCHANT_FEATURES = ("industry", "risk_tier", "onboarding_status")

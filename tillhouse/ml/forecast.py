@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_zero
 from tillhouse.functions.dates import day_number, from_day_number
-from tillhouse.sources.scratch import materialize_and_measure
+from tillhouse.runtime.scratch import materialize_and_measure
 
 WEEK = 7
 

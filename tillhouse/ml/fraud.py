@@ -55,7 +55,10 @@ def score_payment_fraud(
         wallet_days(payments, transfers, wallets),
         ["wallet_id", "date_id"],
     ).withColumns(
-        {"size_for_wallet": payment_size() - F.col("usual_size"), "new_merchant": F.col("date_id") == F.col("first_visit")}
+        {
+            "size_for_wallet": payment_size() - F.col("usual_size"),
+            "new_merchant": F.col("date_id") == F.col("first_visit"),
+        }
     )
     identity = ["payment_id", "date_id", "wallet_id", "merchant_id", "amount"]
     examples = with_parties(with_sizes(in_context, payments), *dimensions).select(*identity, "label", *FEATURES)
@@ -68,7 +71,8 @@ def score_payment_fraud(
 def wallet_days(payments: DataFrame, transfers: DataFrame, wallets: DataFrame) -> DataFrame:
     """For each day on which a wallet pays: its habits before that day, and its recent dealings with other people."""
     both_ends = each_of(
-        record(wallet_id="from_wallet_id", partner="to_wallet_id"), record(wallet_id="to_wallet_id", partner="from_wallet_id")
+        record(wallet_id="from_wallet_id", partner="to_wallet_id"),
+        record(wallet_id="to_wallet_id", partner="from_wallet_id"),
     )
     frozen = wallets.filter(F.col("wallet_status") == "frozen").select(F.col("wallet_id").alias("frozen"))
     dealings = (

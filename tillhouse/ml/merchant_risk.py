@@ -7,7 +7,7 @@ from tillhouse.functions.columns import or_zero
 from tillhouse.functions.statuses import is_declined
 from tillhouse.ml.classifier import cross_fit
 from tillhouse.operators.children import with_disputes
-from tillhouse.sources.scratch import materialize_and_measure
+from tillhouse.runtime.scratch import materialize_and_measure
 
 # A merchant's rates are drawn towards the platform's as if by this many more events.
 PRIOR_EVENTS = 3

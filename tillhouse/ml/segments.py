@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_number
 from tillhouse.functions.statuses import is_approved, is_purchase
-from tillhouse.sources.scratch import materialize_and_measure
+from tillhouse.runtime.scratch import materialize_and_measure
 
 TRAITS = ("recency_days", "payments", "merchants")
 

@@ -22,7 +22,9 @@ def with_fees(payments: DataFrame, fees: DataFrame) -> DataFrame:
 
 def with_disputes(payments: DataFrame, disputes: DataFrame) -> DataFrame:
     """Add `dispute_count` and `disputed_amount`, 0 without disputes."""
-    return _with_summary(payments, disputes, {"dispute_count": F.count("*"), "disputed_amount": F.sum("dispute_amount")})
+    return _with_summary(
+        payments, disputes, {"dispute_count": F.count("*"), "disputed_amount": F.sum("dispute_amount")}
+    )
 
 
 def _with_summary(payments: DataFrame, children: DataFrame, sums: dict[str, Column], *others: Column) -> DataFrame:

@@ -9,7 +9,9 @@ from tillhouse.functions.columns import all_of
 from tillhouse.functions.dates import to_day
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None) -> DataFrame:
+def attach(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+) -> DataFrame:
     """Join each row to the summary of its group. Null keys match each other, as in `groupBy`.
 
     Use this instead of a plain join when `per_key` was grouped by `keys`. A plain join would
@@ -40,7 +42,9 @@ def with_earliest_from(rows: DataFrame, daily: DataFrame, keys: Sequence[str], n
     return _join_spans(rows, daily, keys, name, first, to_day("date_id"))
 
 
-def _join_spans(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str, first: Column, last: Column) -> DataFrame:
+def _join_spans(
+    rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str, first: Column, last: Column
+) -> DataFrame:
     """Join rows to the one `daily` row that answers for their day, from its `first` day to its `last`.
 
     Spans are listed under each month that they cover, which makes this an equi-join in which a row

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ordered import assign_ids
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def change_version() -> Column:
@@ -37,7 +37,7 @@ def split_matched(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     The stored table is read once. The join is an inner one so that a small batch of changes can be
     its build side, which spares the stored table a shuffle.
     """
-    matched = materialize(attach(stored.dropna(subset=list(keys)), changes, keys, "inner"))
+    matched = materialize(stored.join(changes, list(keys)))
     return matched, changes.join(matched.select(*keys).distinct(), list(keys), "left_anti")
 
 

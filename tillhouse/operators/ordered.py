@@ -3,6 +3,9 @@
 A window partitioned by a key sends all rows of that key to one task. So groups that are too large
 for a task are first cut into consecutive ranges of about equal size. Each range is scanned by its
 own window, and then corrected by what the group's earlier ranges add up to.
+
+There are no more ranges than shuffle partitions, and each boundary splits at most one group. That
+bounds everything broadcast here, however large the data.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName
 from tillhouse.operators.joins import attach
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 # The number of a row's range; null in the groups that are left whole.
 RANGE = "_range"
@@ -43,10 +46,12 @@ class OrderedGroups:
         if is_hot is None:
             return cls(rows, keys, order, None)
         # The ranges come from a sample. Every later step, and every retry, has to see the same ones.
-        hot = materialize(rows.filter(is_hot).repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
+        ranges = rows.filter(is_hot).repartitionByRange(*keys, *order)
+        hot = materialize(ranges.withColumn(RANGE, F.spark_partition_id()))
         # Only a range's last group can go on in the next one, and a single file holds a single range.
         last_groups = hot.groupBy(RANGE).agg(F.max(F.struct(*keys)).alias("last")).select("last.*")
-        return cls(hot.unionByName(rows.filter(~is_hot)), keys, order, last_groups if len(hot.inputFiles()) > 1 else None)
+        split_groups = last_groups if len(hot.inputFiles()) > 1 else None
+        return cls(hot.unionByName(rows.filter(~is_hot)), keys, order, split_groups)
 
     @property
     def rows(self) -> DataFrame:
@@ -80,13 +85,19 @@ class OrderedGroups:
 
         Of n values the median is the one at position n/2, rounded up. n is added as `group_size`.
         """
-        sizes = self.ranged.groupBy(*self.keys).agg(F.sum(count).alias("group_size"))
+        size = F.sum(count).over(Window.partitionBy(*self.keys, RANGE))
+        rows = replace(self, ranged=self.ranged.withColumn("group_size", size)).running_sum(_through=count).rows
+        if self.split_groups is not None:
+            sizes = self._rows_of_split_groups().groupBy(*self.keys).agg(F.sum(count).alias("_size"))
+            rows = attach(rows, F.broadcast(sizes), self.keys)
+            rows = rows.withColumn("group_size", F.coalesce("_size", "group_size"))
         through, size = F.col("_through"), F.col("group_size")
-        return materialize(
-            attach(self.running_sum(_through=count).rows, sizes, self.keys, "inner")
-            .filter((2 * through >= size) & (2 * (through - F.col(count)) < size))
-            .drop("_through")
-        )
+        holds_median = (2 * through >= size) & (2 * (through - F.col(count)) < size)
+        return materialize(rows.filter(holds_median).drop("_through", "_size"))
+
+    def _rows_of_split_groups(self) -> DataFrame:
+        hot = self.ranged.filter(F.col(RANGE).isNotNull())
+        return attach(hot, F.broadcast(self.split_groups), self.keys, "left_semi")
 
     def _scan(
         self,
@@ -110,9 +121,8 @@ class OrderedGroups:
         earlier_ranges = (
             Window.partitionBy(*self.keys).orderBy(direction(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
         )
-        # Both broadcast sides have at most one row per shuffle partition, however large the data.
         carry = (
-            attach(self.ranged.filter(F.col(RANGE).isNotNull()), F.broadcast(self.split_groups), self.keys, "left_semi")
+            self._rows_of_split_groups()
             .groupBy(*piece)
             .agg(*(aggregate(values[name]).alias(column) for name, column in carried.items()))
             .select(*piece, *(aggregate(column).over(earlier_ranges).alias(column) for column in carried.values()))

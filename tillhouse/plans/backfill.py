@@ -5,18 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
-from tillhouse.functions.dates import time_literal
+from tillhouse.functions.columns import or_zero
+from tillhouse.functions.dates import seconds_between, time_literal
 from tillhouse.functions.statuses import is_live
 from tillhouse.model import WATERMARKS
 from tillhouse.operators.merge import change_version, latest_per_key
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.plans.feeds import PAYMENT_FEED, screen, sound_changes
 from tillhouse.plans.loads import store_marks
 from tillhouse.plans.merges import merge_payments
 from tillhouse.plans.staging import quarantine
 from tillhouse.plans.watermarks import read_marks
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize
+from tillhouse.sources.feeds import PAYMENT_FEED, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -31,6 +32,21 @@ def with_batch_mark(sound: DataFrame, start: datetime) -> DataFrame:
     return sound.join(earlier.select("batch_no", F.greatest("mark", time_literal(start)).alias("mark")), "batch_no")
 
 
+def feed_lateness(marked: DataFrame) -> DataFrame:
+    """Per batch, the distinct changes that are no newer than its `mark`, and by how many seconds at most."""
+    behind = seconds_between("last_updated", "mark")
+    return (
+        marked.select("batch_no", "change_id", "last_updated", "mark")
+        .distinct()
+        .groupBy("batch_no", "mark")
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(behind >= 0).alias("late_changes"),
+            or_zero(F.max(F.when(behind >= 0, behind))).alias("max_seconds_late"),
+        )
+    )
+
+
 def final_changes(taken: DataFrame) -> DataFrame:
     """The last change of each reference, and whether any batch's winner for it `was_live`."""
     batch_winners = latest_per_key(taken, ["payment_reference", "batch_no"])

@@ -14,7 +14,7 @@ from tillhouse.operators.joins import attach
 from tillhouse.operators.merge import change_version
 from tillhouse.plans.merges import FEE_KEY, parentless
 from tillhouse.plans.watermarks import is_after
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def _stored_under(payments: DataFrame, changes: DataFrame) -> DataFrame:
@@ -33,7 +33,9 @@ def _judged(screened: DataFrame, key: Sequence[str], mark: datetime) -> DataFram
         .when(~is_after(mark), "stale")
         .when(F.col("change_id") != F.col("winner.change_id"), "superseded")
     )
-    return materialize(attach(changes, winners, key).select("change_id", *key, "copies", "live", dropped.alias("dropped")))
+    return materialize(
+        attach(changes, winners, key).select("change_id", *key, "copies", "live", dropped.alias("dropped"))
+    )
 
 
 def payment_change_outcomes(screened: DataFrame, payments: DataFrame, mark: datetime) -> DataFrame:

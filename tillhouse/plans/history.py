@@ -8,7 +8,7 @@ from tillhouse.functions.statuses import status_after_change
 from tillhouse.model import PAYMENT_STATE, Table
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 PAYMENT_HISTORY = Table("payment_history", key=("payment_reference", "version_no"))
 

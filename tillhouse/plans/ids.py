@@ -9,7 +9,7 @@ from tillhouse.model import FACTS, Table
 from tillhouse.operators.constraints import apply_defaults
 from tillhouse.operators.ordered import assign_ids
 from tillhouse.operators.unions import union_all
-from tillhouse.sources.scratch import materialize_and_measure
+from tillhouse.runtime.scratch import materialize_and_measure
 from tillhouse.sources.warehouse import Warehouse
 
 

@@ -6,16 +6,16 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillhouse.concurrency import together
 from tillhouse.functions.statuses import is_live
 from tillhouse.model import PAYMENTS, WATERMARKS
 from tillhouse.operators.merge import first_per_key, split_matched
 from tillhouse.plans import watermarks
-from tillhouse.plans.feeds import FEE_FEED, PAYMENT_FEED, Deliveries
 from tillhouse.plans.ids import append_with_ids
 from tillhouse.plans.merges import as_payments, merge_fees, merge_payments, resolve_parents
 from tillhouse.plans.staging import stage
-from tillhouse.sources.scratch import materialize, temporary_steps
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize, temporary_steps
+from tillhouse.sources.feeds import FEE_FEED, PAYMENT_FEED, Deliveries
 from tillhouse.sources.warehouse import Warehouse
 
 # The newest change of each fee, where that change found no live payment.

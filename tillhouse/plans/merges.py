@@ -15,14 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.functions.statuses import is_live, status_after_change
 from tillhouse.model import FEES, PAYMENTS, Table
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.operators.joins import attach
 from tillhouse.operators.merge import match_changes
 from tillhouse.plans.ids import last_id, record_last_id
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 FEE_KEY = ("payment_id", "fee_type")

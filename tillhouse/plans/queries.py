@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.functions.money import as_total, total
 from tillhouse.model import (
     CUSTOMERS,
@@ -30,7 +29,12 @@ from tillhouse.operators.children import with_fees
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.unions import union_all
 from tillhouse.plans import backfill, dry_run, history, loads, refresh, setup, staging, watermarks
-from tillhouse.plans.feeds import (
+from tillhouse.plans.ids import stored_id
+from tillhouse.plans.setup import open_warehouse
+from tillhouse.quality.reconciliation import outcome_totals, restatements
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize
+from tillhouse.sources.feeds import (
     BOTH_FEEDS,
     FEE_FEED,
     PAYMENT_FEED,
@@ -41,24 +45,14 @@ from tillhouse.plans.feeds import (
     screen,
     sound_changes,
 )
-from tillhouse.plans.ids import stored_id
-from tillhouse.quality.reconciliation import outcome_totals, restatements
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import (
-    exported_tables,
-    open_warehouse,
-    read_by_table,
-    read_table,
-    read_tables,
-    store,
-    warehouse_at,
-)
+from tillhouse.sources.tables import exported_tables, read_by_table, read_table, read_tables, store, warehouse_at
 
 PAYMENT_WITH_FEES = ("stored_id", "reference", "date_id", "amount", "status", "is_deleted", "fee_count", "fee_total")
 
 
 def _payments_with_fees(payments: DataFrame, fees: DataFrame, before: DataFrame) -> DataFrame:
-    return with_fees(payments, fees).select("*", stored_id(PAYMENTS, before)).withColumn("fee_total", as_total("fee_total"))
+    listed = {"stored_id": stored_id(PAYMENTS, before), "fee_total": as_total("fee_total")}
+    return with_fees(payments, fees).withColumns(listed)
 
 
 def _winners(spark: SparkSession, folder: str, feed: Feed, marks: dict[Feed, datetime]) -> DataFrame:
@@ -92,7 +86,9 @@ def reload_staging(spark: SparkSession, export_dir: str, warehouse_dir: str | No
     warehouse = open_warehouse(spark, export_dir, warehouse_dir)
     staging.reload_staging(warehouse, read_deliveries(spark, export_dir))
     staged = union_all(
-        warehouse.read(feed.table).withColumn("table_name", F.lit(feed.table.name)).withColumnRenamed("fee_amount", "amount")
+        warehouse.read(feed.table)
+        .withColumn("table_name", F.lit(feed.table.name))
+        .withColumnRenamed("fee_amount", "amount")
         for feed in BOTH_FEEDS
     )
     identity = ["table_name", "change_id", "payment_reference", "fee_type"]
@@ -182,6 +178,15 @@ def replay_payment_batches(spark: SparkSession, export_dir: str, warehouse_dir:
     )
 
 
+def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Count per batch the sound changes that a load per batch would skip as late, and measure how late they are."""
+    lateness = {
+        feed.table.name: backfill.feed_lateness(backfill.with_batch_mark(read_sound(spark, folder, feed), mark))
+        for feed, mark in watermarks.read_marks(read_table(spark, folder, WATERMARKS)).items()
+    }
+    return union_all(batches.select(F.lit(name).alias("table_name"), "*") for name, batches in lateness.items())
+
+
 def append_new_payments(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the payments that the fact has never seen, with consecutive ids in arrival order."""
     warehouse = open_warehouse(spark, export_dir, warehouse_dir)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import DISPUTES, FEEDS, FEES, MERCHANTS, PAYMENT_CHANGES, PAYMENTS, SETTLEMENTS, WATERMARKS, Table
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.feeds import read_deliveries
 from tillhouse.plans.loads import load
 from tillhouse.plans.setup import create_tables, write_tables
 from tillhouse.quality.reconciliation import compare_payments
 from tillhouse.reports import published
+from tillhouse.sources.feeds import read_deliveries
 from tillhouse.sources.tables import exported_tables, read_by_table
 from tillhouse.sources.warehouse import Warehouse
 

@@ -3,18 +3,36 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.functions.dates import month_of, to_date_id, year_of_month
 from tillhouse.functions.money import TOTAL
 from tillhouse.model import FEEDS, LOOKUPS, MONEY, Table
 from tillhouse.operators.constraints import key_violations, require_none, unique_violations
 from tillhouse.operators.unions import union_all
+from tillhouse.runtime.concurrency import together
+from tillhouse.sources.tables import export_path, exported_tables, read_by_table, warehouse_at
 from tillhouse.sources.warehouse import Warehouse
 
 
+def open_warehouse(spark: SparkSession, export_dir: str, root: str | None = None) -> Warehouse:
+    """The warehouse at `root`, with the tables that it lacks created from an export.
+
+    Without a `root` it is a new trial warehouse in the shared scratch folder. That one links the
+    export's files instead of copying them, and never writes to them.
+    """
+    warehouse = warehouse_at(spark, root)
+    missing = [table for table in exported_tables(spark, export_dir) if table not in FEEDS and not warehouse.has(table)]
+    if root is None:
+        for table in missing:
+            warehouse.link(table, export_path(export_dir, table))
+        warehouse.publish()
+    elif missing:
+        create_tables(warehouse, read_by_table(spark, export_dir, missing))
+    return warehouse
+
+
 def create_tables(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> None:
     """Replace tables by their source rows, unchanged and in their declared layout.
 

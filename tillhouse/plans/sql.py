@@ -1,51 +1,12 @@
 """What each set-up and load job returns, in plain SQL."""
 
-from tillhouse.functions.sql import date_key, in_calendar, total
+from tillhouse.functions.sql import date_key, total
+from tillhouse.quality.sql import COMPARED_PAYMENTS
 from tillhouse.reports import sql as reports
+from tillhouse.sources.sql import FEEDS, NEWEST_FIRST
 
 _STATE = "date_id, customer_id, merchant_id, wallet_id, payment_method_id, currency_id, amount"
 _PAYMENT = f"{_STATE}, status, decline_reason, is_refund"
-_NEWEST_FIRST = "ORDER BY last_updated DESC, change_id DESC"
-
-# Common table expressions: each feed with its faults, its sound changes, its staging table, and
-# the winners among those that are newer than its mark.
-FEEDS = f"""
-screened_payments AS (
-    SELECT *,
-           payment_reference IS NULL OR date_id IS NULL OR customer_id IS NULL OR merchant_id IS NULL
-           OR wallet_id IS NULL OR payment_method_id IS NULL OR currency_id IS NULL OR amount IS NULL
-           OR status IS NULL OR last_updated IS NULL AS has_null,
-           (length(payment_reference) > 80 OR length(status) > 20 OR length(decline_reason) > 80) IS TRUE AS too_long,
-           (date_id IS NOT NULL AND NOT {in_calendar("date_id")}
-            OR payment_method_id NOT BETWEEN 1 AND 4 OR currency_id NOT BETWEEN 1 AND 6
-            OR customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim_customer)
-            OR merchant_id IS NOT NULL AND merchant_id NOT IN (SELECT merchant_id FROM dim_merchant)
-            OR wallet_id IS NOT NULL AND wallet_id NOT IN (SELECT wallet_id FROM dim_wallet)) IS TRUE AS unknown_key
-    FROM stg_payment
-), screened_fees AS (
-    SELECT *,
-           payment_reference IS NULL OR date_id IS NULL OR fee_type IS NULL OR fee_amount IS NULL
-           OR last_updated IS NULL AS has_null,
-           (length(payment_reference) > 80 OR length(fee_type) > 30) IS TRUE AS too_long,
-           date_id IS NOT NULL AND NOT {in_calendar("date_id")} AS unknown_key
-    FROM stg_fees
-), sound_payments AS (
-    SELECT DISTINCT * REPLACE (is_refund IS TRUE AS is_refund, is_deleted IS TRUE AS is_deleted)
-    FROM screened_payments WHERE NOT (has_null OR too_long OR unknown_key)
-), sound_fees AS (
-    SELECT DISTINCT * REPLACE (is_deleted IS TRUE AS is_deleted)
-    FROM screened_fees WHERE NOT (has_null OR too_long OR unknown_key)
-), staged_payments AS (
-    FROM sound_payments QUALIFY row_number() OVER (PARTITION BY payment_reference {_NEWEST_FIRST}) = 1
-), staged_fees AS (
-    FROM sound_fees QUALIFY row_number() OVER (PARTITION BY payment_reference, fee_type {_NEWEST_FIRST}) = 1
-), payment_mark AS (
-    SELECT coalesce(max(last_run_at), TIMESTAMP '1900-01-01') FROM etl_watermark WHERE process_name = 'payment_etl'
-), fee_mark AS (
-    SELECT coalesce(max(last_run_at), TIMESTAMP '1900-01-01') FROM etl_watermark WHERE process_name = 'fees_etl'
-), payment_winners AS (FROM staged_payments WHERE last_updated > (FROM payment_mark)
-), fee_winners AS (FROM staged_fees WHERE last_updated > (FROM fee_mark))
-"""
 
 # The payment fact after the load. Needs FEEDS.
 LOADED_PAYMENTS = f"""
@@ -83,20 +44,6 @@ placed_fees AS (
 )
 """
 
-# Live staged rows against live payments, column by column. Needs FEEDS and a `loaded_payments`.
-COMPARED_PAYMENTS = f"""
-compared AS (
-    SELECT coalesce(s.payment_reference, t.reference) AS payment_reference,
-           s.amount AS source_amount, t.amount AS target_amount,
-           CASE WHEN s.state = t.state THEN 'OK' WHEN s.state <> t.state THEN 'MISMATCH'
-                WHEN s.state IS NULL THEN 'MISSING_IN_SOURCE' ELSE 'MISSING_IN_TARGET' END AS validation_result
-    FROM (SELECT *, ({_STATE}, status, coalesce(decline_reason, ''), is_refund) AS state
-          FROM staged_payments WHERE NOT is_deleted) s
-    FULL JOIN (SELECT *, ({_STATE}, status, coalesce(decline_reason, ''), is_refund) AS state
-               FROM loaded_payments WHERE NOT is_deleted) t ON s.payment_reference = t.reference
-)
-"""
-
 CREATE_WAREHOUSE_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) AS row_count, min({date_id})::INT AS first_date_id,
                max({date_id})::INT AS last_date_id, sum({money})::DECIMAL(38,2) AS money_total FROM {table}"""
@@ -212,7 +159,7 @@ WITH {FEEDS}, batch_winners AS (
     WHERE last_updated > greatest(
         (FROM payment_mark), (SELECT max(last_updated) FROM sound_payments WHERE batch_no < c.batch_no)
     )
-    QUALIFY row_number() OVER (PARTITION BY payment_reference, batch_no {_NEWEST_FIRST}) = 1
+    QUALIFY row_number() OVER (PARTITION BY payment_reference, batch_no {NEWEST_FIRST}) = 1
 ), last_changes AS (
     SELECT *, bool_or(NOT is_deleted) OVER (PARTITION BY payment_reference) AS was_live FROM batch_winners
     QUALIFY batch_no = max(batch_no) OVER (PARTITION BY payment_reference)
@@ -323,3 +270,18 @@ FULL JOIN (SELECT date_id, currency_id, sum(amount) AS amount, count(*) AS payme
            FROM loaded_payments WHERE status = 'approved' GROUP BY ALL) new USING (date_id, currency_id)
 WHERE amount_change <> 0 OR count_change <> 0
 """
+
+FEED_LATENESS_SQL = f"""
+WITH {FEEDS}, changes AS (
+    SELECT 'stg_payment' AS table_name, batch_no, last_updated, (FROM payment_mark) AS start FROM sound_payments
+    UNION ALL SELECT 'stg_fees', batch_no, last_updated, (FROM fee_mark) FROM sound_fees
+), marked AS (
+    SELECT *, greatest(
+        start, (SELECT max(last_updated) FROM changes WHERE table_name = c.table_name AND batch_no < c.batch_no)
+    ) AS mark
+    FROM changes c
+)
+SELECT table_name, batch_no, mark, count(*) AS changes, count(*) FILTER (last_updated <= mark) AS late_changes,
+       greatest(date_diff('second', min(last_updated), mark), 0) AS max_seconds_late
+FROM marked GROUP BY table_name, batch_no, mark
+"""

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.model import Table
 from tillhouse.operators.constraints import NULL, TOO_LONG, UNKNOWN_KEY, is_sound
 from tillhouse.operators.merge import latest_per_key
-from tillhouse.plans.feeds import Deliveries, Feed, screen, sound_changes
 from tillhouse.plans.watermarks import is_after
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize
+from tillhouse.sources.feeds import Deliveries, Feed, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
 
 

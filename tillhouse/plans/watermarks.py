@@ -10,7 +10,7 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.model import WATERMARKS
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.feeds import BOTH_FEEDS, Deliveries, Feed
+from tillhouse.sources.feeds import BOTH_FEEDS, Deliveries, Feed
 from tillhouse.sources.tables import literal_rows
 
 # The mark of a load that has never run.

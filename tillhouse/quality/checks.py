@@ -17,7 +17,9 @@ def _name_of(table: Table) -> Column:
 
 def missing_values(table: Table, changes: DataFrame) -> DataFrame:
     """One row per change and required column that it leaves null, with the change's number of copies."""
-    nulls = those_that_hold((constraints.lacks_value(field), F.lit(field.name)) for field in table.fields if field.required)
+    nulls = those_that_hold(
+        (constraints.lacks_value(field), F.lit(field.name)) for field in table.fields if field.required
+    )
     found = changes.select(_name_of(table), "change_id", F.explode(nulls).alias("column_name"), "batch_no")
     return found.groupBy(found.columns).agg(F.count("*").alias("copies"))
 
@@ -90,7 +92,10 @@ def broken_foreign_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     distinct values checks all links, and a hot parent is a single row in it.
     """
     links = [(table, field) for table in tables for field in table.fields if field.parent]
-    labels = F.array(*(record(table_name=F.lit(t.name), column_name=F.lit(f.name), parent=F.lit(f.parent)) for t, f in links))
+    labels = [
+        record(table_name=F.lit(table.name), column_name=F.lit(field.name), parent=F.lit(field.parent))
+        for table, field in links
+    ]
     parents = dict.fromkeys(parent for table in tables for parent in constraints.parent_tables(table))
     known = union_all(
         tables[parent].select(F.lit(parent.name).alias("parent"), F.col(parent.key[0]).alias("missing_value"))
@@ -100,7 +105,7 @@ def broken_foreign_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
         union_all(_suspect_keys(table, rows, links) for table, rows in tables.items())
         .groupBy("link", "missing_value")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("label", F.get(labels, "link"))
+        .withColumn("label", F.get(F.array(*labels), "link"))
         .select("label.*", "missing_value", "row_count")
         .join(known, ["missing_value", "parent"], "left_anti")
         .select("table_name", "column_name", "missing_value", "row_count")
@@ -111,8 +116,8 @@ def _suspect_keys(table: Table, rows: DataFrame, links: list[tuple[Table, Field]
     """Every id, and every off-list day or code, with the place of its column in `links`."""
     fields = [field for field in table.fields if field.parent]
     values = (
-        F.when(constraints.is_off_list(field), F.col(field.name)) if constraints.has_fixed_parent(field) else F.col(field.name)
+        F.when(constraints.is_off_list(field), F.col(field.name)) if constraints.has_fixed_parent(field) else field.name
         for field in fields
     )
-    found = rows.select(F.posexplode(F.array(*(value.cast("bigint") for value in values))).alias("link", "missing_value"))
+    found = rows.select(F.posexplode(F.array(*values).cast("array<bigint>")).alias("link", "missing_value"))
     return found.dropna().withColumn("link", F.col("link") + links.index((table, fields[0])))

@@ -1,10 +1,9 @@
-"""Figures to watch over time: what each column holds, and how late the feeds are."""
+"""What each column holds, to be watched from one export to the next."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import or_zero, record
-from tillhouse.functions.dates import seconds_between
+from tillhouse.functions.columns import record
 from tillhouse.model import Field, Table
 
 
@@ -25,18 +24,3 @@ def _profile(field: Field) -> Column:
         max_length=(F.max(F.length(value)) if is_text else absent).cast("int"),
         untidy_rows=(F.count_if((value == "") | (value != F.trim(value))) if is_text else absent).cast("bigint"),
     )
-
-
-def feed_lateness(marked: DataFrame) -> DataFrame:
-    """Per batch, the distinct changes that are no newer than its `mark`, and by how many seconds at most."""
-    behind = seconds_between("last_updated", "mark")
-    return (
-        marked.select("batch_no", "change_id", "last_updated", "mark")
-        .distinct()
-        .groupBy("batch_no", "mark")
-        .agg(
-            F.count("*").alias("changes"),
-            F.count_if(behind >= 0).alias("late_changes"),
-            or_zero(F.max(F.when(behind >= 0, behind))).alias("max_seconds_late"),
-        )
-    )

@@ -17,15 +17,12 @@ from tillhouse.model import (
     SETTLEMENTS,
     TRANSFERS,
     WALLETS,
-    WATERMARKS,
     Table,
 )
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.backfill import with_batch_mark
-from tillhouse.plans.feeds import FEE_FEED, PAYMENT_FEED, read_sound
-from tillhouse.plans.watermarks import read_marks
 from tillhouse.quality import checks, lifecycle, profiles, reconciliation
+from tillhouse.sources.feeds import FEE_FEED, PAYMENT_FEED, read_sound
 from tillhouse.sources.tables import read_by_table, read_table, read_tables
 
 BUSINESS_REFERENCES = {PAYMENTS: "reference", TRANSFERS: "reference", SETTLEMENTS: "settlement_reference"}
@@ -57,7 +54,9 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 def check_unique_references(spark: SparkSession, folder: str) -> DataFrame:
     """Find business references that several payments, transfers or settlements share."""
     tables = read_by_table(spark, folder, list(BUSINESS_REFERENCES))
-    return union_all(checks.repeated_references(table, rows, BUSINESS_REFERENCES[table]) for table, rows in tables.items())
+    return union_all(
+        checks.repeated_references(table, rows, BUSINESS_REFERENCES[table]) for table, rows in tables.items()
+    )
 
 
 def check_unique_merchant_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,23 +100,14 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     return _check_each(spark, folder, EXPORTED, profiles.profile_columns)
 
 
-def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per batch the sound changes that a load per batch would skip as late, and measure how late they are."""
-    return union_all(
-        profiles.feed_lateness(with_batch_mark(read_sound(spark, folder, feed), mark)).select(
-            F.lit(feed.table.name).alias("table_name"), "*"
-        )
-        for feed, mark in read_marks(read_table(spark, folder, WATERMARKS)).items()
-    )
-
-
 def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Label each live payment reference as matching, different or missing between the feed and the fact."""
     staged = latest_per_key(read_sound(spark, folder, PAYMENT_FEED), PAYMENT_FEED.table.key)
     return (
         reconciliation.compare_payments(staged, read_table(spark, folder, PAYMENTS))
         .orderBy("validation_result", "payment_reference", "payment_id")
-        .select("payment_reference", *(F.hex(side).alias(side) for side in ("src_hash", "tgt_hash")), "validation_result")
+        .withColumns({"src_hash": F.hex("src_hash"), "tgt_hash": F.hex("tgt_hash")})
+        .select("payment_reference", "src_hash", "tgt_hash", "validation_result")
     )
 
 

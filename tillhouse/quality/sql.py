@@ -2,7 +2,7 @@
 
 from tillhouse.functions.sql import day, in_calendar
 from tillhouse.model import EXPORTED
-from tillhouse.plans.sql import COMPARED_PAYMENTS, FEEDS
+from tillhouse.sources.sql import FEEDS
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, change_id, '{column}' AS column_name, batch_no, count(*) AS copies
@@ -121,6 +121,22 @@ UNION ALL SELECT 'dispute_over_amount', dispute_id FROM fact_dispute {_WITH_PAYM
 UNION ALL SELECT 'net_mismatch', settlement_id FROM fact_settlement WHERE net_amount <> gross_amount - total_fees
 """
 
+_STATE = """(date_id, customer_id, merchant_id, wallet_id, payment_method_id, currency_id, amount, status,
+             coalesce(decline_reason, ''), is_refund)"""
+
+# Live staged rows against live payments, column by column. Needs FEEDS and a `loaded_payments`.
+COMPARED_PAYMENTS = f"""
+compared AS (
+    SELECT coalesce(s.payment_reference, t.reference) AS payment_reference,
+           s.amount AS source_amount, t.amount AS target_amount,
+           CASE WHEN s.state = t.state THEN 'OK' WHEN s.state <> t.state THEN 'MISMATCH'
+                WHEN s.state IS NULL THEN 'MISSING_IN_SOURCE' ELSE 'MISSING_IN_TARGET' END AS validation_result
+    FROM (SELECT *, {_STATE} AS state FROM staged_payments WHERE NOT is_deleted) s
+    FULL JOIN (SELECT *, {_STATE} AS state FROM loaded_payments WHERE NOT is_deleted) t
+           ON s.payment_reference = t.reference
+)
+"""
+
 # The payment reconciliation without its fingerprints, whose values are arbitrary.
 PAYMENT_LABELS_SQL = f"""
 WITH {FEEDS}, loaded_payments AS (FROM fact_payment), {COMPARED_PAYMENTS}
@@ -164,18 +180,3 @@ PROFILE_COLUMNS_SQL = " UNION ALL ".join(
     for table in EXPORTED
     for field in table.fields
 )
-
-FEED_LATENESS_SQL = f"""
-WITH {FEEDS}, changes AS (
-    SELECT 'stg_payment' AS table_name, batch_no, last_updated, (FROM payment_mark) AS start FROM sound_payments
-    UNION ALL SELECT 'stg_fees', batch_no, last_updated, (FROM fee_mark) FROM sound_fees
-), marked AS (
-    SELECT *, greatest(
-        start, (SELECT max(last_updated) FROM changes WHERE table_name = c.table_name AND batch_no < c.batch_no)
-    ) AS mark
-    FROM changes c
-)
-SELECT table_name, batch_no, mark, count(*) AS changes, count(*) FILTER (last_updated <= mark) AS late_changes,
-       greatest(date_diff('second', min(last_updated), mark), 0) AS max_seconds_late
-FROM marked GROUP BY table_name, batch_no, mark
-"""

@@ -13,7 +13,7 @@ from tillhouse.functions.statuses import is_approved, is_declined, is_purchase
 from tillhouse.operators.children import with_disputes
 from tillhouse.operators.joins import attach
 from tillhouse.operators.unions import union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 OVERDUE_AFTER_DAYS = 30
 ROLLING_DAYS = 30
@@ -171,5 +171,6 @@ def risk_tier_performance(merchants: DataFrame, payments: DataFrame, disputes: D
         .join(trade, "merchant_id", "left")
         .groupBy("risk_tier", "onboarding_status")
         .agg(F.count("*").alias("merchants"), *(or_zero(F.sum(name)).alias(name) for name in counts))
-        .withColumns({"decline_rate": rate("declined_cnt", "payments"), "disputed_rate": rate("disputed_cnt", "payments")})
+        .withColumn("decline_rate", rate("declined_cnt", "payments"))
+        .withColumn("disputed_rate", rate("disputed_cnt", "payments"))
     )

@@ -60,11 +60,14 @@ def dispute_rate_by_merchant(payments: DataFrame, merchants: DataFrame, disputes
     counts = _sum_by_name(
         with_disputes(payments, disputes), merchants, disputes=F.sum("dispute_count"), payments=F.count("*")
     )
-    return counts.withColumn("dispute_rate", rate("disputes", "payments")).orderBy(F.desc("dispute_rate"), "merchant_name")
+    rates = counts.withColumn("dispute_rate", rate("disputes", "payments"))
+    return rates.orderBy(F.desc("dispute_rate"), "merchant_name")
 
 
 def _merchant_net(payments: DataFrame, merchants: DataFrame, counted: Column) -> DataFrame:
-    sums = _sum_by_name(payments, merchants, gross_approved=total(counted, is_approved()), total_fees=total("fee_total"))
+    sums = _sum_by_name(
+        payments, merchants, gross_approved=total(counted, is_approved()), total_fees=total("fee_total")
+    )
     net = as_total(F.col("gross_approved") - F.col("total_fees"))
     return sums.withColumn("net_after_fees", net).orderBy(F.desc("net_after_fees"), "merchant_name")
 

@@ -60,7 +60,12 @@ def top_merchants_by_country(payments: DataFrame, merchants: DataFrame, top: int
     leaders = volumes.withColumn("rank_no", F.row_number().over(by_gross)).filter(F.col("rank_no") <= top)
     markets = volumes.groupBy(market).agg(F.sum("gross").alias("market_gross"))
     return leaders.join(markets, market).select(
-        *market, "rank_no", "merchant_id", "merchant_name", "gross", share("gross", "market_gross").alias("volume_share")
+        *market,
+        "rank_no",
+        "merchant_id",
+        "merchant_name",
+        "gross",
+        share("gross", "market_gross").alias("volume_share"),
     )
 
 

@@ -143,7 +143,8 @@ FROM fact_transfer GROUP BY month_id, transfer_type, currency_id
 CROSS_BORDER_CORRIDORS_SQL = f"""
 SELECT c.country_id AS payer_country_id, m.country_id AS merchant_country_id, p.currency_id, count(*) AS payments,
        count(DISTINCT c.customer_id) AS payers, count(DISTINCT merchant_id) AS merchants,
-       count(*) FILTER (status = 'approved') AS approved_cnt, {total("amount", "status = 'approved'")} AS approved_amount
+       count(*) FILTER (status = 'approved') AS approved_cnt,
+       {total("amount", "status = 'approved'")} AS approved_amount
 FROM fact_payment p JOIN dim_merchant m USING (merchant_id) JOIN dim_wallet w USING (wallet_id)
 JOIN dim_customer c ON c.customer_id = w.customer_id
 WHERE c.country_id <> m.country_id GROUP BY ALL

@@ -9,7 +9,7 @@ from tillhouse.functions.statuses import is_approved, is_declined, is_purchase
 from tillhouse.model import MONEY
 from tillhouse.operators.joins import attach
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 
 def duplicate_charges(payments: DataFrame) -> DataFrame:

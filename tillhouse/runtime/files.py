@@ -13,12 +13,6 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    system, location = locate(spark, path)
-    return system.exists(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     system, location = locate(spark, folder)
@@ -54,4 +48,5 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name}")
+        problem = FileExistsError if system.exists(target) else OSError
+        raise problem(f"cannot create {folder}/{name}")

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillhouse.sources import files
+from tillhouse.runtime import files
 
 _steps_to_remove: ContextVar[list[str] | None] = ContextVar("steps_to_remove", default=None)
 

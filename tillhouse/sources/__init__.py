@@ -1 +1 @@
-"""Reading and writing: exported files, text extracts, the warehouse and shared scratch space."""
+"""Reading and writing: exports, change feeds, text extracts and the warehouse."""

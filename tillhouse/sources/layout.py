@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import month_of
 from tillhouse.model import Layout
-from tillhouse.sources import files
+from tillhouse.runtime import files
 
 MONTH = "month_key"
 

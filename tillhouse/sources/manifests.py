@@ -1,0 +1,46 @@
+"""The numbered JSON files that say what a warehouse holds. The highest number is its current state."""
+
+import json
+from contextlib import suppress
+
+from pyspark.sql import SparkSession
+
+from tillhouse.runtime import files
+
+SECTIONS = ("tables", "counters", "pins")
+
+
+class WriteConflict(RuntimeError):
+    """Two jobs changed the same table at the same time; the later one has to run again."""
+
+
+def read_manifest(spark: SparkSession, root: str, version: int | None = None) -> dict:
+    """A manifest by its version, by default the latest. A new warehouse is at the empty version 0."""
+    published = files.list_names(spark, _folder(root))
+    if not published or version == 0:
+        return {"version": 0, **{section: {} for section in SECTIONS}}
+    return json.loads(files.read_text(spark, f"{_folder(root)}/{_name(version) if version else published[-1]}"))
+
+
+def publish_manifest(spark: SparkSession, root: str, changed: dict) -> dict:
+    """Publish what `changed` alters in the version that it began as, on top of what others have published since."""
+    base = read_manifest(spark, root, changed["version"])
+    while True:
+        manifest = read_manifest(spark, root)
+        for section in SECTIONS:
+            updates = {name: value for name, value in changed[section].items() if value != base[section].get(name)}
+            if clashes := [name for name in updates if manifest[section].get(name) != base[section].get(name)]:
+                raise WriteConflict(f"another job has changed {', '.join(clashes)} in {root}")
+            manifest[section] |= updates
+        manifest["version"] += 1
+        with suppress(FileExistsError):
+            files.create_text(spark, _folder(root), _name(manifest["version"]), json.dumps(manifest))
+            return manifest
+
+
+def _folder(root: str) -> str:
+    return f"{root}/manifests"
+
+
+def _name(version: int) -> str:
+    return f"{version:010d}.json"

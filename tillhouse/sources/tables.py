@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.model import TABLES, Field, Table
-from tillhouse.sources import files
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.runtime import files
+from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -57,17 +57,6 @@ def warehouse_at(spark: SparkSession, root: str | None) -> Warehouse:
     return Warehouse(spark, root or scratch_folder(spark, "warehouse"))
 
 
-def open_warehouse(spark: SparkSession, export_dir: str, root: str | None = None) -> Warehouse:
-    """As `warehouse_at`, with the tables that it lacks linked from an export, which is never written to."""
-    warehouse = warehouse_at(spark, root)
-    missing = [table for table in exported_tables(spark, export_dir) if not warehouse.has(table)]
-    for table in missing:
-        warehouse.link(table, export_path(export_dir, table))
-    if missing:
-        warehouse.publish()
-    return warehouse
-
-
 def store(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Publish rows as a table, replacing any earlier version, and read them back."""
     warehouse.replace(table, rows)

@@ -46,7 +46,10 @@ def read_extract(spark: SparkSession, folder: str) -> DataFrame:
     records = spark.read.text(folder).select(F.col("value").alias("record"), F.split("value", SEPARATOR).alias("parts"))
     texts = {name: F.nullif(F.get("parts", place), F.lit(NULL)) for place, name in enumerate(FIELDS)}
     typed = records.withColumns(
-        {name: _unescape(texts[name]) if kind == "string" else texts[name].try_cast(kind) for name, kind in FIELDS.items()}
+        {
+            name: _unescape(texts[name]) if kind == "string" else texts[name].try_cast(kind)
+            for name, kind in FIELDS.items()
+        }
     )
     problems = {name: text.isNotNull() & F.col(name).isNull() for name, text in texts.items()}
     problems |= {"date_id": ~is_calendar_day("date_id"), "field_count": F.size("parts") != len(FIELDS)}

@@ -10,7 +10,6 @@ would rewrite the table. `upsert` writes them beside it as amendments instead, w
 and folds them in once they have grown large enough to be worth it.
 """
 
-import json
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -24,10 +23,10 @@ from tillhouse.model import Table
 from tillhouse.operators.joins import attach
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.unions import union_all
-from tillhouse.sources import files
+from tillhouse.runtime import files
 from tillhouse.sources.layout import may_hold, write_in_layout
+from tillhouse.sources.manifests import publish_manifest, read_manifest
 
-MANIFESTS = "manifests"
 DELETED = "_deleted"
 
 # Amendments are folded in once their files exceed this share of the table's.
@@ -48,7 +47,7 @@ class _Entry:
 class Warehouse:
     """The tables as last published, plus whatever this object has written since.
 
-    There is one writer at a time: publishing fails if another one has published in between.
+    Each table takes one writer at a time: publishing fails if another has changed it in between.
     `counters` holds small numbers, such as the last id given out, that are published with the data.
     """
 
@@ -56,14 +55,7 @@ class Warehouse:
         """Open the latest published state, or an earlier `version` for reading."""
         self.spark = spark
         self.root = root.rstrip("/")
-        manifest = {"version": 0, "tables": {}, "counters": {}, "pins": {}}
-        if published := files.list_names(spark, f"{self.root}/{MANIFESTS}"):
-            name = published[-1] if version is None else _manifest_name(version)
-            manifest = json.loads(files.read_text(spark, f"{self.root}/{MANIFESTS}/{name}"))
-        self.version: int = manifest["version"]
-        self.counters: dict[str, int] = manifest["counters"]
-        self.pins: dict[str, int] = manifest["pins"]
-        self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
+        self._adopt(read_manifest(spark, self.root, version))
 
     @property
     def table_names(self) -> list[str]:
@@ -145,11 +137,9 @@ class Warehouse:
 
     def publish(self) -> None:
         """Make everything written so far visible to readers, all at once."""
-        version = self.version + 1
         tables = {name: asdict(entry) for name, entry in self._tables.items()}
-        manifest = json.dumps({"version": version, "tables": tables, "counters": self.counters, "pins": self.pins})
-        files.create_text(self.spark, f"{self.root}/{MANIFESTS}", _manifest_name(version), manifest)
-        self.version = version
+        changed = {"version": self.version, "tables": tables, "counters": self.counters, "pins": self.pins}
+        self._adopt(publish_manifest(self.spark, self.root, changed))
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The written folders that neither the last `keep_versions` states nor a pinned one need.
@@ -171,6 +161,12 @@ class Warehouse:
             if (name, folder) not in needed
         ]
 
+    def _adopt(self, manifest: dict) -> None:
+        self.version: int = manifest["version"]
+        self.counters: dict[str, int] = manifest["counters"]
+        self.pins: dict[str, int] = manifest["pins"]
+        self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
+
     def _path(self, table: Table, folder: str = "") -> str:
         return f"{self.root}/{table.name}/{folder}"
 
@@ -192,9 +188,5 @@ def _new_folder() -> str:
     return f"write=w{uuid.uuid4().hex}"
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import record, those_that_hold
 from tillhouse.functions.statuses import is_approved, is_live, status_after_change
 from tillhouse.model import PAYMENT_CHANGES, PAYMENTS, WATERMARKS, Table
-from tillhouse.plans.feeds import PAYMENT_FEED, screen, sound_changes
 from tillhouse.plans.watermarks import is_after, read_marks
 from tillhouse.reports.published import approval_rates, daily_approval_counts
+from tillhouse.sources.feeds import PAYMENT_FEED, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob
@@ -33,9 +33,10 @@ def _apply(warehouse: Warehouse, batch: DataFrame) -> None:
         PAYMENT_CHANGES.key,
         remember=["date_id", "status", "is_deleted"],
     )
-    counts = warehouse.read(DAILY_COUNTS) if warehouse.has(DAILY_COUNTS) else daily_approval_counts(start.read(PAYMENTS))
+    payments = start.read(PAYMENTS)
+    counts = warehouse.read(DAILY_COUNTS) if warehouse.has(DAILY_COUNTS) else daily_approval_counts(payments)
     revised = (
-        counts.unionByName(_corrections(newer, start.read(PAYMENTS)))
+        counts.unionByName(_corrections(newer, payments))
         .groupBy("date_id")
         .agg(F.sum("approved_cnt").alias("approved_cnt"), F.sum("total_cnt").alias("total_cnt"))
     )
@@ -47,7 +48,9 @@ def _corrections(newer: DataFrame, payments: DataFrame) -> DataFrame:
 
     A tombstone counts, as a reversed payment, only where there is a stored payment.
     """
-    stored = payments.select(F.col("reference").alias("payment_reference"), F.struct("date_id", "status").alias("stored"))
+    stored = payments.select(
+        F.col("reference").alias("payment_reference"), F.struct("date_id", "status").alias("stored")
+    )
     named = stored.join(newer, "payment_reference", "left_semi")
     is_stored = F.col("stored").isNotNull()
     added = record(date_id="date_id", status="status", total_cnt=F.lit(1))

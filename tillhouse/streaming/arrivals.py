@@ -37,7 +37,9 @@ def _approvals(spark: SparkSession, landing: Landing) -> DataFrame:
 def _alert(warehouse: Warehouse, approvals: DataFrame) -> None:
     """Judge approvals by the dimensions as they now stand. A null or unknown id breaks its rule too."""
     for dimension, column, _ in RULES.values():
-        approvals = approvals.join(warehouse.read(dimension).select(*dimension.key, column), list(dimension.key), "left")
+        approvals = approvals.join(
+            warehouse.read(dimension).select(*dimension.key, column), list(dimension.key), "left"
+        )
     broken = those_that_hold(
         (~F.col(column).eqNullSafe(allowed), record(rule=F.lit(rule), found_status=column))
         for rule, (_, column, allowed) in RULES.items()

@@ -9,12 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.functions.dates import epoch_seconds, month_of, seconds_between, to_date_id
 from tillhouse.functions.statuses import is_live
 from tillhouse.model import FEE_CHANGES, FEEDS, Layout, Table
 from tillhouse.operators.unions import union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob

@@ -12,17 +12,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import together
 from tillhouse.functions.statuses import is_live
 from tillhouse.model import FEES, PAYMENTS, WATERMARKS, Table
 from tillhouse.operators.merge import latest_per_key, upsert
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.feeds import BOTH_FEEDS, FEE_FEED, PAYMENT_FEED, Feed, screen, sound_changes
 from tillhouse.plans.loads import store_marks
 from tillhouse.plans.merges import merge_fees, merge_payments, resolve_parents
 from tillhouse.plans.staging import quarantine, set_aside
 from tillhouse.plans.watermarks import is_after, read_marks
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize
+from tillhouse.sources.feeds import BOTH_FEEDS, FEE_FEED, PAYMENT_FEED, Feed, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob
@@ -42,7 +42,9 @@ def _apply(feeds: Sequence[Feed], warehouse: Warehouse, batch: DataFrame) -> Non
     taking = (partial(_take, warehouse, feed, batch, marks[feed]) for feed in feeds)
     taken = dict(zip(feeds, together(warehouse.spark, *taking)))
     # The batch is published as one, so the marks can be written alongside the data.
-    together(warehouse.spark, lambda: merge_payments(warehouse, taken[PAYMENT_FEED]), lambda: store_marks(warehouse, taken))
+    together(
+        warehouse.spark, lambda: merge_payments(warehouse, taken[PAYMENT_FEED]), lambda: store_marks(warehouse, taken)
+    )
     if FEE_FEED in taken:
         _apply_fees(warehouse, taken[FEE_FEED])
 

@@ -42,7 +42,9 @@ def stream_approval_rate(spark: SparkSession, export_dir: str) -> DataFrame:
 def stream_archive_changes(spark: SparkSession, export_dir: str) -> DataFrame:
     """Archive every payment change exactly once, sound or not, however often it is delivered."""
     archive = replay(arrivals.ARCHIVE_CHANGES, spark, export_dir).read(arrivals.ARCHIVE)
-    return archive.select("change_id", "batch_no", "payment_reference", "amount", "status", "last_updated", "is_deleted")
+    return archive.select(
+        "change_id", "batch_no", "payment_reference", "amount", "status", "last_updated", "is_deleted"
+    )
 
 
 def stream_restricted_payments(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.unions import union_all
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import open_warehouse, read_by_table
+from tillhouse.plans.setup import open_warehouse
+from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.sources.tables import read_by_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model import Table
-from tillhouse.sources.scratch import materialize, temporary_steps
+from tillhouse.runtime.scratch import materialize, temporary_steps
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 
@@ -32,7 +32,9 @@ class StreamJob:
     apply: Callable[[Warehouse, DataFrame], None]
     output_mode: str = "append"
 
-    def start(self, spark: SparkSession, landing: Landing, warehouse_dir: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, landing: Landing, warehouse_dir: str, every: str | None = None
+    ) -> StreamingQuery:
         """Resume where the last run ended. Stop once all that has landed is done, or poll `every` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _default_settings(spark, STATE_SETTINGS):

@@ -13,7 +13,7 @@ from tillhouse.functions.dates import epoch_seconds, to_date_id
 from tillhouse.functions.statuses import is_declined, is_live
 from tillhouse.model import PAYMENT_CHANGES, Layout, Table
 from tillhouse.operators.unions import union_all
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob

@@ -1,8 +1,9 @@
 """The final result of each stream, in plain SQL over the whole feed."""
 
 from tillhouse.functions.sql import rate
-from tillhouse.plans.sql import FEEDS, LOAD_PAYMENTS_SQL, LOADED_FEES, LOADED_PAYMENTS
+from tillhouse.plans.sql import LOAD_PAYMENTS_SQL, LOADED_FEES, LOADED_PAYMENTS
 from tillhouse.reports.sql import APPROVAL_RATE_BY_DAY_SQL
+from tillhouse.sources.sql import FEEDS
 
 _PAYMENT_CHANGES = "(SELECT DISTINCT * FROM stg_payment WHERE is_deleted IS NOT TRUE AND last_updated IS NOT NULL)"
 _FEE_CHANGES = "(SELECT DISTINCT * FROM stg_fees WHERE is_deleted IS NOT TRUE AND last_updated IS NOT NULL)"
@@ -11,7 +12,8 @@ STREAM_LOAD_PAYMENTS_SQL = f"SELECT * EXCLUDE (payment_id, is_deleted) FROM ({LO
 
 STREAM_LOADS_SQL = f"""
 WITH {FEEDS}, {LOADED_PAYMENTS}, {LOADED_FEES}
-SELECT p.stored_id AS stored_payment_id, reference, status, f.stored_id AS stored_fee_id, fee_type, f.date_id, fee_amount
+SELECT p.stored_id AS stored_payment_id, reference, status, f.stored_id AS stored_fee_id,
+       fee_type, f.date_id, fee_amount
 FROM loaded_payments p JOIN loaded_fees f USING (payment_id) WHERE NOT is_deleted
 """
 
@@ -60,7 +62,8 @@ WITH gaps AS (
     FROM gaps
 )
 SELECT customer_id, min(last_updated) AS session_start, max(last_updated) AS session_end, count(*) AS changes,
-       count(*) FILTER (status = 'declined') AS declined_cnt, last(status ORDER BY last_updated, change_id) AS last_status
+       count(*) FILTER (status = 'declined') AS declined_cnt,
+       last(status ORDER BY last_updated, change_id) AS last_status
 FROM numbered GROUP BY customer_id, session_no
 """
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import Table
 from tillhouse.operators.merge import change_version, latest_per_key
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
