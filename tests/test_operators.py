@@ -12,7 +12,8 @@ from tillhouse.model import CUSTOMERS, PAYMENT_CHANGES
 from tillhouse.operators.constraints import apply_defaults
 from tillhouse.operators.joins import attach, with_earliest_from, with_latest_before
 from tillhouse.operators.merge import upsert
-from tillhouse.operators.ordered import RANGE, OrderedGroups, assign_ids
+from tillhouse.operators.numbering import assign_ids
+from tillhouse.operators.ordered import RANGE, OrderedGroups
 
 
 @pytest.fixture
@@ -87,12 +88,11 @@ def test_as_of_joins_reach_across_months_and_years(spark, join, expected):
 
 
 def test_upsert_overwrites_with_nulls_inserts_and_deletes(spark):
-    stored = spark.sql("VALUES (1, 'a'), (2, 'b'), (3, 'c'), (NULL, 'd') AS stored (key, value)")
+    stored = spark.sql("VALUES (1, 'a'), (2, 'b'), (3, 'c') AS stored (key, value)")
     rows = spark.sql(
-        "VALUES (1, NULL, false), (2, 'x', true), (4, 'y', false), (5, 'z', true), (NULL, 'n', false)"
-        " AS changes (key, value, gone)"
+        "VALUES (1, NULL, false), (2, 'x', true), (4, 'y', false), (5, 'z', true) AS changes (key, value, gone)"
     )
-    assert rows_of(upsert(stored, rows, ["key"], F.col("gone"))) == [(1, None), (3, "c"), (4, "y"), (None, "n")]
+    assert rows_of(upsert(stored, rows, ["key"], F.col("gone"))) == [(1, None), (3, "c"), (4, "y")]
 
 
 def test_defaults_fill_omitted_columns_and_values(spark):

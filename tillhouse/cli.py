@@ -1,13 +1,14 @@
-"""The command line: run a job or a stream, query the tables in SQL, or tidy a warehouse."""
+"""The command line: run a job or a stream, query the tables in SQL, or maintain a warehouse."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import JOBS, STREAMS
-from tillhouse.model import FACTS
+from tillhouse.model import FACTS, TABLES
+from tillhouse.plans.inserts import insert_rows
 from tillhouse.plans.loads import recover_parentless_fees
 from tillhouse.runtime.scratch import temporary_steps
 from tillhouse.runtime.session import build_session
@@ -19,7 +20,9 @@ from tillhouse.streaming.landing import Landing
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments, by default the process's own, ask for."""
     options = _parser().parse_args(arguments)
-    options.command(options)
+    spark = build_session()
+    with temporary_steps(spark):
+        options.command(spark, options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,6 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-lateness", help="free the state for change times older than this, such as '90 days'")
     stream.set_defaults(command=_run_stream)
 
+    insert = commands.add_parser("insert", help="add rows to a table, all or none, with its constraints enforced")
+    insert.add_argument("warehouse_dir")
+    insert.add_argument("table", choices=TABLES)
+    insert.add_argument("rows", help="a Parquet file or folder; ids and defaulted columns may be left out")
+    insert.set_defaults(command=_insert)
+
     recover = commands.add_parser("recover-fees", help="apply the fee changes that came before their payments")
     recover.add_argument("warehouse_dir")
     recover.set_defaults(command=_recover_fees)
@@ -64,32 +73,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_job(options: argparse.Namespace) -> None:
-    spark = build_session()
-    with temporary_steps(spark):
-        settings = {name: getattr(options, name) for name in options.settings}
-        _deliver(options.job(spark, options.folder, **settings), options.output)
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = {name: getattr(options, name) for name in options.settings}
+    _deliver(options.job(spark, options.folder, **settings), options.output)
 
 
-def _run_sql(options: argparse.Namespace) -> None:
-    spark = build_session()
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     register_views(spark, options.folder)
     _deliver(spark.sql(options.statement), options.output)
 
 
-def _run_stream(options: argparse.Namespace) -> None:
+def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     landing = Landing(options.landing_dir, options.max_lateness)
-    STREAMS[options.name].start(build_session(), landing, options.warehouse_dir, options.every).awaitTermination()
+    STREAMS[options.name].start(spark, landing, options.warehouse_dir, options.every).awaitTermination()
 
 
-def _recover_fees(options: argparse.Namespace) -> None:
-    spark = build_session()
-    with temporary_steps(spark):
-        recover_parentless_fees(Warehouse(spark, options.warehouse_dir)).show(truncate=False)
+def _insert(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = spark.read.parquet(options.rows)
+    insert_rows(Warehouse(spark, options.warehouse_dir), TABLES[options.table], rows).show(truncate=False)
+
+
+def _recover_fees(spark: SparkSession, options: argparse.Namespace) -> None:
+    recover_parentless_fees(Warehouse(spark, options.warehouse_dir)).show(truncate=False)
 
 
-def _tidy(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse_dir)
+def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse_dir)
     for table in filter(warehouse.has, FACTS):
         warehouse.compact(table)
     warehouse.publish()

@@ -23,9 +23,10 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
 def rate(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """One count divided by another, exactly, rounded half up to four places; null if `whole` is 0.
 
-    In floating point 57 of 800 would round to 0.0712; this gives 0.0713.
+    In floating point 57 of 800 would round to 0.0712; this gives 0.0713. A ratio of a million or
+    more does not fit, and is null too.
     """
-    return F.try_divide(as_column(part).cast(COUNT), as_column(whole).cast(COUNT)).cast(RATE)
+    return F.try_divide(as_column(part).cast(COUNT), as_column(whole).cast(COUNT)).try_cast(RATE)
 
 
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:

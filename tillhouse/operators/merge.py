@@ -5,8 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import attach
-from tillhouse.operators.ordered import assign_ids
+from tillhouse.operators.numbering import assign_ids
 from tillhouse.runtime.scratch import materialize
 
 
@@ -59,9 +58,9 @@ def match_changes(
 
 
 def upsert(stored: DataFrame, rows: DataFrame, keys: Sequence[str], delete_if: Column | None = None) -> DataFrame:
-    """Replace the stored rows that have the keys of `rows`, nulls included, and add the others.
+    """Put `rows` in place of the stored ones with the same primary key, and add the others.
 
     Rows for which `delete_if` holds only remove their stored counterparts.
     """
     written = rows if delete_if is None else rows.filter(~delete_if)
-    return attach(stored, rows.select(*keys), keys, "left_anti").unionByName(written.select(stored.columns))
+    return stored.join(rows.select(*keys), list(keys), "left_anti").unionByName(written.select(stored.columns))

@@ -133,15 +133,6 @@ class OrderedGroups:
         return replace(self, ranged=scanned.drop(*carried.values()))
 
 
-def assign_ids(rows: DataFrame, order: Sequence[str], name: str, last_id: int = 0) -> DataFrame:
-    """Number rows from `last_id + 1` without gaps, in an order that is unique.
-
-    The ids depend only on the rows' values, not on how they are partitioned.
-    """
-    numbered = OrderedGroups.of(rows, [], order).running_sum(**{name: F.lit(1)}).rows
-    return numbered.withColumn(name, F.col(name) + last_id)
-
-
 def _in_hot_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds in every group larger than an average task; None if there is no such group.
 

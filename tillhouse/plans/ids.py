@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import FACTS, Table
 from tillhouse.operators.constraints import apply_defaults
-from tillhouse.operators.ordered import assign_ids
+from tillhouse.operators.numbering import assign_ids
 from tillhouse.operators.unions import union_all
-from tillhouse.runtime.scratch import materialize_and_measure
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -49,9 +48,7 @@ def append_with_ids(warehouse: Warehouse, table: Table, rows: DataFrame, order:
     """INSERT: default the omitted columns, number the rows in `order`, append them and return them."""
     (id_column,) = table.key
     before = last_id(warehouse, table)
-    numbered, measured = materialize_and_measure(
-        assign_ids(apply_defaults(rows, table), order, id_column, before), last=F.max(id_column)
-    )
+    numbered = assign_ids(apply_defaults(rows, table), order, id_column, before)
     warehouse.append(table, numbered)
-    record_last_id(warehouse, table, before, measured["last"])
+    record_last_id(warehouse, table, before + numbered.count())
     return numbered

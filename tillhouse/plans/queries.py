@@ -139,15 +139,14 @@ def full_reload(spark: SparkSession, export_dir: str, warehouse_dir: str | None
 
 
 def resume_interrupted_load(spark: SparkSession, export_dir: str) -> DataFrame:
-    """A recovery drill on a copy: stop the load after payments, then after fees, then let it finish.
+    """A recovery drill on a trial warehouse: stop the load after payments, then after fees, then let it finish.
 
     Every attempt starts from what is published. The control totals of both facts must equal those
     of an unbroken load.
     """
     facts = {PAYMENT_FEED: PAYMENTS, FEE_FEED: FEES}
-    before = read_by_table(spark, export_dir, [*facts.values(), WATERMARKS])
+    before = read_by_table(spark, export_dir, [PAYMENTS, FEES])
     warehouse = open_warehouse(spark, export_dir)
-    setup.write_tables(warehouse, before)
     for stop_after in ("payments", "fees", None):
         warehouse = warehouse_at(spark, warehouse.root)
         loads.load(warehouse, read_deliveries(spark, export_dir), stop_after)

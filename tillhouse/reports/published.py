@@ -14,25 +14,21 @@ from tillhouse.operators.children import with_disputes, with_fees
 
 
 def daily_approval_counts(payments: DataFrame) -> DataFrame:
-    """The approved and total number of payments per `date_id`."""
-    return payments.groupBy("date_id").agg(
+    """The approved and total number of payments per day."""
+    counts = payments.groupBy("date_id").agg(
         F.count_if(is_approved()).alias("approved_cnt"), F.count("*").alias("total_cnt")
     )
+    return counts.select(to_day("date_id").alias("full_date"), "approved_cnt", "total_cnt")
 
 
-def approval_rates(counts: DataFrame) -> DataFrame:
-    """Daily approval counts in the form of the published report."""
-    return counts.select(
-        to_day("date_id").alias("full_date"),
-        "approved_cnt",
-        "total_cnt",
-        rate("approved_cnt", "total_cnt").alias("approval_rate"),
-    ).orderBy("full_date")
+def with_approval_rate(counts: DataFrame) -> DataFrame:
+    """Add the `approval_rate` to approval counts."""
+    return counts.withColumn("approval_rate", rate("approved_cnt", "total_cnt"))
 
 
 def approval_rate_by_day(payments: DataFrame) -> DataFrame:
     """The approved share of each day's payments. Days without payments are absent."""
-    return approval_rates(daily_approval_counts(payments))
+    return with_approval_rate(daily_approval_counts(payments)).orderBy("full_date")
 
 
 def decline_reasons(payments: DataFrame) -> DataFrame:

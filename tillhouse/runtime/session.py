@@ -1,5 +1,6 @@
 """The Spark session that the command line and the tests run on."""
 
+import atexit
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep the streams' state on the executors' disks, not their heaps, and checkpoint only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterations and micro-batches repeat their plans. Keep the compiled code, and let them share it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -23,4 +29,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     No result depends on these settings, on the session's time zone or on ANSI mode.
     """
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # State stores that are still open when the JVM exits can crash it on the way out.
+    atexit.register(spark.stop)
+    return spark

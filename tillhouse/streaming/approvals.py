@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import record, those_that_hold
+from tillhouse.functions.dates import to_day
 from tillhouse.functions.statuses import is_approved, is_live, status_after_change
 from tillhouse.model import PAYMENT_CHANGES, PAYMENTS, WATERMARKS, Table
+from tillhouse.operators.unions import union_all
 from tillhouse.plans.watermarks import is_after, read_marks
-from tillhouse.reports.published import approval_rates, daily_approval_counts
+from tillhouse.reports.published import daily_approval_counts, with_approval_rate
 from tillhouse.sources.feeds import PAYMENT_FEED, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob
 from tillhouse.streaming.versions import take_newer
 
-DAILY_COUNTS = Table("live_approval_counts", key=("date_id",))
+LIVE_REPORT = Table("live_approval_rate", key=("full_date",))
 COUNTED_VERSIONS = Table("live_approval_versions")
 
 
@@ -34,13 +36,13 @@ def _apply(warehouse: Warehouse, batch: DataFrame) -> None:
         remember=["date_id", "status", "is_deleted"],
     )
     payments = start.read(PAYMENTS)
-    counts = warehouse.read(DAILY_COUNTS) if warehouse.has(DAILY_COUNTS) else daily_approval_counts(payments)
+    report = warehouse.read(LIVE_REPORT) if warehouse.has(LIVE_REPORT) else daily_approval_counts(payments)
     revised = (
-        counts.unionByName(_corrections(newer, payments))
-        .groupBy("date_id")
+        union_all([report, _corrections(newer, payments)])
+        .groupBy("full_date")
         .agg(F.sum("approved_cnt").alias("approved_cnt"), F.sum("total_cnt").alias("total_cnt"))
     )
-    warehouse.replace(DAILY_COUNTS, revised.filter(F.col("total_cnt") > 0))
+    warehouse.replace(LIVE_REPORT, with_approval_rate(revised.filter(F.col("total_cnt") > 0)))
 
 
 def _corrections(newer: DataFrame, payments: DataFrame) -> DataFrame:
@@ -63,13 +65,9 @@ def _corrections(newer: DataFrame, payments: DataFrame) -> DataFrame:
     return (
         newer.join(named, "payment_reference", "left")
         .select(F.inline(steps))
-        .select("date_id", F.when(is_approved(), F.col("total_cnt")).otherwise(0).alias("approved_cnt"), "total_cnt")
+        .withColumn("full_date", to_day("date_id"))
+        .withColumn("approved_cnt", F.when(is_approved(), F.col("total_cnt")).otherwise(0))
     )
 
 
-def current_report(warehouse: Warehouse) -> DataFrame:
-    """The approval rate by day as of the last micro-batch."""
-    return approval_rates(warehouse.read(DAILY_COUNTS))
-
-
 APPROVAL_RATE = StreamJob("approval_rate", (PAYMENT_CHANGES,), _read, _apply)

@@ -1,7 +1,5 @@
 """Windowed counts over the payment feed. Spark keeps the counts; revised ones replace their stored rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from tillhouse.functions.dates import to_date_id
 from tillhouse.functions.money import rate
 from tillhouse.functions.statuses import is_declined, is_live
 from tillhouse.model import PAYMENT_CHANGES, Layout, Table
+from tillhouse.operators.joins import attach
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import EVENT_TIME, Landing, window_start
 from tillhouse.streaming.runner import StreamJob
@@ -63,14 +62,17 @@ def _velocity_alerts(spark: SparkSession, landing: Landing) -> DataFrame:
     )
 
 
-def _store_revisions(table: Table, warehouse: Warehouse, revised: DataFrame) -> None:
-    warehouse.ensure(table, revised.schema)
-    warehouse.upsert(table, revised)
+def _store_figures(warehouse: Warehouse, revised: DataFrame) -> None:
+    """The table has a few rows per hour, so it is simply written anew. A null method is a key like any other."""
+    warehouse.ensure(HOURLY_FIGURES, revised.schema)
+    unchanged = attach(warehouse.read(HOURLY_FIGURES), revised, HOURLY_FIGURES.key, "left_anti")
+    warehouse.replace(HOURLY_FIGURES, unchanged.unionByName(revised))
+
+
+def _store_alerts(warehouse: Warehouse, revised: DataFrame) -> None:
+    warehouse.ensure(VELOCITY_ALERTS, revised.schema)
+    warehouse.upsert(VELOCITY_ALERTS, revised)
 
 
-HOURLY_DECLINES = StreamJob(
-    "hourly_declines", (PAYMENT_CHANGES,), _hourly_figures, partial(_store_revisions, HOURLY_FIGURES), "update"
-)
-WALLET_VELOCITY = StreamJob(
-    "wallet_velocity", (PAYMENT_CHANGES,), _velocity_alerts, partial(_store_revisions, VELOCITY_ALERTS), "update"
-)
+HOURLY_DECLINES = StreamJob("hourly_declines", (PAYMENT_CHANGES,), _hourly_figures, _store_figures, "update")
+WALLET_VELOCITY = StreamJob("wallet_velocity", (PAYMENT_CHANGES,), _velocity_alerts, _store_alerts, "update")

@@ -36,7 +36,7 @@ def stream_loads(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def stream_approval_rate(spark: SparkSession, export_dir: str) -> DataFrame:
     """Keep the daily approval report current as changes add, revise, move and reverse payments."""
-    return approvals.current_report(replay(approvals.APPROVAL_RATE, spark, export_dir))
+    return replay(approvals.APPROVAL_RATE, spark, export_dir).read(approvals.LIVE_REPORT).orderBy("full_date")
 
 
 def stream_archive_changes(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Running a stream into the warehouse so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,14 +12,6 @@ from tillhouse.runtime.scratch import materialize, temporary_steps
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 
-# Keep state on the executors' disks instead of their heaps, and checkpoint only its changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -37,15 +28,14 @@ class StreamJob:
     ) -> StreamingQuery:
         """Resume where the last run ended. Stop once all that has landed is done, or poll `every` so often."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _default_settings(spark, STATE_SETTINGS):
-            return (
-                self.read(spark, landing)
-                .writeStream.outputMode(self.output_mode)
-                .foreachBatch(partial(self._apply_once, spark, warehouse_dir))
-                .option("checkpointLocation", f"{warehouse_dir.rstrip('/')}/streams/{self.name}")
-                .trigger(**trigger)
-                .start()
-            )
+        return (
+            self.read(spark, landing)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(partial(self._apply_once, spark, warehouse_dir))
+            .option("checkpointLocation", f"{warehouse_dir.rstrip('/')}/streams/{self.name}")
+            .trigger(**trigger)
+            .start()
+        )
 
     def _apply_once(self, spark: SparkSession, warehouse_dir: str, batch: DataFrame, batch_id: int) -> None:
         """Publish a batch's number with its effects, so that one that Spark repeats after a crash is skipped."""
@@ -59,16 +49,3 @@ class StreamJob:
                 self.apply(warehouse, rows)
                 warehouse.counters[counter] = batch_id
                 warehouse.publish()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset; a stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
