@@ -89,7 +89,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def fee_state() -> dict:
         return {"date_id": pick(DAYS), "fee_type": pick(FEE_TYPES), "fee_amount": pick(AMOUNTS)}
 
-    return {
+    tables = {
         "dim_customer": [
             {
                 "created_date_id": pick(DAYS),
@@ -173,3 +173,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             *([{"process_name": "fees_etl"}] if seed % 2 else []),
         ],
     }
+    _add_fraud_victims(tables)
+    return tables
+
+
+def _add_fraud_victims(tables: dict[str, list[dict]]) -> None:
+    """Wallets that paid one merchant a telling number of days before a fraud, which chance rarely produces."""
+    payments = tables["fact_payment"]
+    for wallet_id, days_before in enumerate([0, 1, 15, 30, 31], start=70):
+        payments.append({"wallet_id": wallet_id, "merchant_id": 3, "date_id": day_id(-days_before)})
+        payments.append({"wallet_id": wallet_id, "date_id": day_id(0)})
+        tables["fact_dispute"].append({"payment_id": len(payments), "dispute_type": "fraud_claim"})

@@ -164,6 +164,33 @@ def test_a_backfill_equals_one_load_per_batch(spark, tmp_path):
     ]
 
 
+def test_a_backfill_of_fees_equals_one_load_per_batch(spark, tmp_path):
+    def in_batch(batch_no, reference, **columns):
+        return change(reference, batch_no=batch_no, last_updated=at(batch_no), **columns)
+
+    export = write_export(
+        tmp_path,
+        fact_payment=[{"reference": "stays"}, {"reference": "goes"}],
+        fact_fees=[{}, {}, {"payment_id": 2}],
+        stg_payment=[in_batch(2, "goes", is_deleted=True), in_batch(2, "comes")],
+        stg_fees=[
+            in_batch(1, "stays", is_deleted=True),
+            in_batch(2, "stays", fee_amount=2),
+            in_batch(1, "goes", fee_amount=3),
+            in_batch(2, "goes", fee_amount=4),
+            in_batch(1, "comes", fee_type="scheme", fee_amount=5),
+            in_batch(2, "comes", fee_amount=6),
+        ],
+    )
+    in_turn, at_once = open_warehouse(spark, export), open_warehouse(spark, export)
+    for batch_no in (1, 2):
+        feeds = read_deliveries(spark, export).items()
+        loads.load(in_turn, {feed: rows.filter(F.col("batch_no") == batch_no) for feed, rows in feeds})
+    fees = JOBS["replay_fee_batches"](spark, export, at_once.root)
+    assert state(spark, at_once.root) == state(spark, in_turn.root)
+    assert rows_of(fees, "fee_amount", "stored_id") == [(2, None), (3, 3), (6, None)]
+
+
 def test_a_refresh_takes_in_new_dimensions_but_keeps_its_facts_and_marks(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     JOBS["refresh_warehouse"](spark, write_export(tmp_path / "first", stg_payment=[change("first")]), root)

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_zero
-from tillhouse.functions.dates import day_number, each_day, from_day_number
+from tillhouse.functions.dates import day_number, each_day, from_day_number, month_number, month_of, to_date_id, to_day
 from tillhouse.functions.money import as_total, total
 from tillhouse.ledger.movements import PAYMENT, wallet_entries
-from tillhouse.model import Layout, Table
+from tillhouse.model import MONEY, Layout, Table
 from tillhouse.operators.joins import with_latest_before
 from tillhouse.operators.unions import union_all
 
@@ -119,6 +119,32 @@ def wallet_float_by_day(snapshots: DataFrame, wallets: DataFrame) -> DataFrame:
     return _carry_forward(totals, currency_days, snapshots.agg(F.max("date_id")).scalar())
 
 
+def average_daily_balances(snapshots: DataFrame) -> DataFrame:
+    """Per wallet and month, the days with a known balance, their mean and lowest balance, and those overdrawn.
+
+    A snapshot stands until the next one, and a wallet's last until the table's last day. Each is
+    weighted by its days in a month instead of being copied for every day.
+    """
+    start, month = to_day("date_id"), F.col("month")
+    following = F.lead(start).over(Window.partitionBy("wallet_id").orderBy("date_id"))
+    end = F.coalesce(following - 1, snapshots.agg(to_day(F.max("date_id"))).scalar())
+    months_spanned = month_number(month_of(to_date_id("end"))) - month_number(month_of("date_id"))
+    days, balance = F.col("days"), F.col("ending_balance")
+    return (
+        snapshots.withColumn("end", end)
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), months_spanned)))
+        .withColumn("month", F.add_months(F.trunc(start, "month"), "months_on"))
+        .withColumn("days", F.datediff(F.least("end", F.last_day(month)), F.greatest(start, month)) + 1)
+        .groupBy("wallet_id", month_of(to_date_id(month)).alias("month_id"))
+        .agg(
+            F.sum(days).alias("days"),
+            (F.sum(balance * days) / F.sum(days)).cast(MONEY).alias("average_balance"),
+            F.min(balance).alias("lowest_balance"),
+            F.sum(F.when(balance < 0, days).otherwise(0)).alias("overdrawn_days"),
+        )
+    )
+
+
 def balance_before_payment(payments: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each payment with its wallet's last available balance from an earlier day, and whether that covers it."""
     return with_latest_before(payments, snapshots.drop("ending_balance"), ["wallet_id"], "snapshot").select(

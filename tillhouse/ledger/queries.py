@@ -71,6 +71,11 @@ def wallet_float_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return balances.wallet_float_by_day(*read_tables(spark, folder, BALANCES, WALLETS))
 
 
+def average_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Each wallet's time-weighted mean balance per month, on which interest and overdraft charges rest."""
+    return balances.average_daily_balances(read_table(spark, folder, BALANCES))
+
+
 def balance_before_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment with its wallet's last known available balance, and whether that covered it."""
     return balances.balance_before_payment(*read_tables(spark, folder, PAYMENTS, BALANCES))

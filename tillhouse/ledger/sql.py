@@ -110,6 +110,22 @@ FROM spans s JOIN calendar c ON c.date_id >= s.date_id AND c.date_id < next_date
 WHERE c.date_id <= (SELECT max(date_id) FROM fact_wallet_balance_daily) GROUP BY ALL
 """
 
+AVERAGE_DAILY_BALANCES_SQL = f"""
+WITH {_CALENDAR}, spans AS (
+    SELECT *, lead(date_id, 1, 99999999) OVER (PARTITION BY wallet_id ORDER BY date_id) AS next_date_id
+    FROM fact_wallet_balance_daily
+), monthly AS (
+    SELECT wallet_id, c.date_id // 100 AS month_id, count(*) AS days, (100 * sum(ending_balance))::BIGINT AS cents,
+           min(ending_balance) AS lowest_balance, count(*) FILTER (ending_balance < 0) AS overdrawn_days
+    FROM spans s JOIN calendar c ON c.date_id >= s.date_id AND c.date_id < next_date_id
+    WHERE c.date_id <= (SELECT max(date_id) FROM fact_wallet_balance_daily) GROUP BY ALL
+)
+SELECT wallet_id, month_id, days,
+       (sign(cents) * ((2 * abs(cents) + days) // (2 * days)) * 0.01)::DECIMAL(14,2) AS average_balance,
+       lowest_balance, overdrawn_days
+FROM monthly
+"""
+
 BALANCE_BEFORE_PAYMENT_SQL = """
 SELECT payment_id, amount, status, b.date_id AS snapshot_date_id, available_balance,
        available_balance >= amount AS covered

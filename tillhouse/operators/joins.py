@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_of
-from tillhouse.functions.dates import to_day
+from tillhouse.functions.dates import month_number, month_of
 
 
 def attach(
@@ -18,6 +18,7 @@ def attach(
     reuse that grouping's partitions, and adaptive execution splits a hot key only where both sides
     come straight from a shuffle. A null-safe join is planned on derived keys, so they do, unless a
     side is itself the result of an `attach` on the same keys; materialize such a side first.
+    `where` is a further join condition.
     """
     renamed = {key: f"_attached_{key}" for key in keys}
     same_group = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
@@ -30,32 +31,34 @@ def with_latest_before(rows: DataFrame, daily: DataFrame, keys: Sequence[str], n
 
     `daily` must have at most one row per key and `date_id`.
     """
-    following = F.lead(to_day("date_id")).over(Window.partitionBy(*keys).orderBy("date_id"))
-    last = F.least(following, rows.agg(to_day(F.max("date_id"))).scalar())
-    return _join_spans(rows, daily, keys, name, to_day("date_id") + 1, last)
+    following = F.lead("date_id").over(Window.partitionBy(*keys).orderBy("date_id"))
+    last = F.least(following, rows.agg(F.max("date_id")).scalar())
+    return _join_spans(rows, daily, keys, name, F.col("date_id") + 1, last)
 
 
 def with_earliest_from(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """As `with_latest_before`, for the first `daily` row dated on or after each row."""
-    preceding = F.lag(to_day("date_id")).over(Window.partitionBy(*keys).orderBy("date_id"))
-    first = F.greatest(preceding + 1, rows.agg(to_day(F.min("date_id"))).scalar())
-    return _join_spans(rows, daily, keys, name, first, to_day("date_id"))
+    preceding = F.lag("date_id").over(Window.partitionBy(*keys).orderBy("date_id"))
+    first = F.greatest(preceding + 1, rows.agg(F.min("date_id")).scalar())
+    return _join_spans(rows, daily, keys, name, first, F.col("date_id"))
 
 
 def _join_spans(
     rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str, first: Column, last: Column
 ) -> DataFrame:
-    """Join rows to the one `daily` row that answers for their day, from its `first` day to its `last`.
+    """Join rows to the one `daily` row that answers for the date keys from `first` to `last`.
 
     Spans are listed under each month that they cover, which makes this an equi-join in which a row
     meets at most 31 spans. The rows are shuffled once, and a hot key's rows can be split.
     """
-    month = F.explode(F.sequence(F.trunc("_first", "month"), "_last", F.expr("INTERVAL 1 MONTH")))
+
+    def month(date_id: str) -> Column:
+        return month_number(month_of(date_id))
+
     spans = (
         daily.select(*keys, F.struct(daily.drop(*keys).columns).alias(name), first.alias("_first"), last.alias("_last"))
         .filter(F.col("_first") <= F.col("_last"))
-        .withColumn("_month", month)
+        .withColumn("_month", F.explode(F.sequence(month("_first"), month("_last"))))
     )
-    day = to_day("date_id")
-    covers = (F.trunc(day, "month") == F.col("_month")) & day.between(F.col("_first"), F.col("_last"))
+    covers = (month("date_id") == F.col("_month")) & F.col("date_id").between(F.col("_first"), F.col("_last"))
     return attach(rows, spans, keys, where=covers).drop("_first", "_last", "_month")

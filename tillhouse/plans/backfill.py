@@ -1,23 +1,30 @@
-"""Catching up on many delivered payment batches in one pass."""
+"""Catching up on many delivered batches, with the result of one load per batch but not its cost.
+
+That result differs from one load of everything. A change that came later than a newer batch is
+skipped, a payment that one batch inserts and another deletes stays as reversed, and a fee change
+counts only if its payment was live in that very batch.
+"""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import or_zero
+from tillhouse.functions.columns import or_zero, record
 from tillhouse.functions.dates import seconds_between, time_literal
 from tillhouse.functions.statuses import is_live
-from tillhouse.model import WATERMARKS
+from tillhouse.model import PAYMENTS, WATERMARKS
 from tillhouse.operators.merge import change_version, latest_per_key
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.unions import union_all
 from tillhouse.plans.loads import store_marks
-from tillhouse.plans.merges import merge_payments
+from tillhouse.plans.merges import merge_fees, merge_payments
 from tillhouse.plans.staging import quarantine
 from tillhouse.plans.watermarks import read_marks
 from tillhouse.runtime.concurrency import together
 from tillhouse.runtime.scratch import materialize
-from tillhouse.sources.feeds import PAYMENT_FEED, screen, sound_changes
+from tillhouse.sources.feeds import FEE_FEED, PAYMENT_FEED, Deliveries, Feed, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -47,34 +54,60 @@ def feed_lateness(marked: DataFrame) -> DataFrame:
     )
 
 
-def final_changes(taken: DataFrame) -> DataFrame:
-    """The last change of each reference, and whether any batch's winner for it `was_live`."""
-    batch_winners = latest_per_key(taken, ["payment_reference", "batch_no"])
-    return (
-        batch_winners.groupBy("payment_reference")
-        .agg(F.max_by(F.struct("*"), change_version()).alias("last"), F.bool_or(is_live()).alias("was_live"))
-        .select("last.*", "was_live")
-    )
-
+def replay_batches(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
+    """Backfill the payments, and the fees if they are delivered; return the payment changes applied."""
+    marks = read_marks(warehouse.read(WATERMARKS))
+    screening = (partial(_batch_winners, warehouse, feed, rows, marks[feed]) for feed, rows in deliveries.items())
+    winners = dict(zip(deliveries, together(warehouse.spark, *screening)))
+    before = warehouse.read(PAYMENTS)
+    applied = merge_payments(warehouse, _final_changes(winners[PAYMENT_FEED], PAYMENT_FEED), F.col("ever_live"))
+    if FEE_FEED in winners:
+        _replay_fees(warehouse, _with_live_payment(winners[FEE_FEED], winners[PAYMENT_FEED], before))
+    store_marks(warehouse, winners)
+    # Published as one, because a second attempt must start from the payments as they were.
+    warehouse.publish()
+    return applied
 
-def replay_batches(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Leave the payment fact as one load per batch would have, with a single merge; return what was applied.
 
-    This differs from one load of everything in two ways. A change that came later than a newer
-    batch is skipped, and a payment that one batch inserts and another deletes stays, as reversed.
-    """
-    screened = materialize(screen(warehouse, PAYMENT_FEED, changes))
-    start = read_marks(warehouse.read(WATERMARKS))[PAYMENT_FEED]
-    marked = with_batch_mark(sound_changes(screened, PAYMENT_FEED), start)
+def _batch_winners(warehouse: Warehouse, feed: Feed, changes: DataFrame, start: datetime) -> DataFrame:
+    """Set aside a feed's unsound and late changes, and return each batch's newest other change per key."""
+    screened = materialize(screen(warehouse, feed, changes))
+    marked = with_batch_mark(sound_changes(screened, feed), start)
     in_time = F.col("last_updated") > F.col("mark")
-    final = materialize(final_changes(marked.filter(in_time).drop("mark")))
-    applied, _, _ = together(
+    winners, _, _ = together(
         warehouse.spark,
-        lambda: merge_payments(warehouse, final, insert_if=F.col("was_live")),
-        lambda: quarantine(warehouse, PAYMENT_FEED, screened),
-        lambda: warehouse.replace(PAYMENT_FEED.side_table("skipped"), marked.filter(~in_time).drop("mark").distinct()),
+        lambda: materialize(latest_per_key(marked.filter(in_time).drop("mark"), [*feed.table.key, "batch_no"])),
+        lambda: quarantine(warehouse, feed, screened),
+        lambda: warehouse.replace(feed.side_table("skipped"), marked.filter(~in_time).drop("mark").distinct()),
     )
-    warehouse.publish()
-    store_marks(warehouse, {PAYMENT_FEED: final})
-    warehouse.publish()
-    return applied
+    return winners
+
+
+def _final_changes(winners: DataFrame, feed: Feed) -> DataFrame:
+    """The last change of each key, and whether any of its changes was live, and any a tombstone."""
+    history = F.bool_or(is_live()).alias("ever_live"), F.bool_or(~is_live()).alias("ever_deleted")
+    per_key = winners.groupBy(*feed.table.key).agg(F.max_by(F.struct("*"), change_version()).alias("last"), *history)
+    return materialize(per_key.select("last.*", "ever_live", "ever_deleted"))
+
+
+def _with_live_payment(fee_winners: DataFrame, payment_winners: DataFrame, payments: DataFrame) -> DataFrame:
+    """The fee changes whose payment was live after its last change up to their batch, or as stored if it had none."""
+    stored = payments.select(F.col("reference").alias("payment_reference"), "is_deleted").join(
+        fee_winners.select("payment_reference").distinct(), "payment_reference", "left_semi"
+    )
+    changed = payment_winners.select("payment_reference", "batch_no", "is_deleted")
+    # Nulls sort first, which puts the stored payment before all batches, and a batch's payment before its fees.
+    events = union_all([materialize(stored), changed, fee_winners])
+    is_fee = F.col("fee_type").isNotNull()
+    timeline = OrderedGroups.of(events, ["payment_reference"], ["batch_no", "fee_type"]).running_max(
+        payment=F.when(~is_fee, record(batch_no="batch_no", live=is_live()))
+    )
+    return timeline.rows.filter(is_fee & F.col("payment.live")).select(fee_winners.columns)
+
+
+def _replay_fees(warehouse: Warehouse, counted: DataFrame) -> None:
+    """Remove the fees that any batch deleted; then apply the last change, which may bring one back as a new fee."""
+    parents = warehouse.read(PAYMENTS).select(F.col("reference").alias("payment_reference"), "payment_id")
+    final = materialize(_final_changes(counted, FEE_FEED).join(parents, "payment_reference"))
+    merge_fees(warehouse, final.filter("ever_deleted").withColumn("is_deleted", F.lit(True)))
+    merge_fees(warehouse, final.filter(is_live()))

@@ -169,7 +169,7 @@ def replay_payment_batches(spark: SparkSession, export_dir: str, warehouse_dir:
     """Backfill the payment fact batch by batch. Lists all payments with the last change applied to each."""
     warehouse = open_warehouse(spark, export_dir, warehouse_dir)
     before = warehouse.read(PAYMENTS)
-    applied = backfill.replay_batches(warehouse, read_table(spark, export_dir, PAYMENT_FEED.table))
+    applied = backfill.replay_batches(warehouse, read_deliveries(spark, export_dir, [PAYMENT_FEED]))
     return (
         warehouse.read(PAYMENTS)
         .join(applied.select("payment_id", "change_id"), "payment_id", "left")
@@ -177,6 +177,18 @@ def replay_payment_batches(spark: SparkSession, export_dir: str, warehouse_dir:
     )
 
 
+def replay_fee_batches(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Backfill payments and fees batch by batch. Lists all fees with their payment's reference."""
+    warehouse = open_warehouse(spark, export_dir, warehouse_dir)
+    before = warehouse.read(FEES)
+    backfill.replay_batches(warehouse, read_deliveries(spark, export_dir))
+    return (
+        warehouse.read(FEES)
+        .join(warehouse.read(PAYMENTS).select("payment_id", "reference"), "payment_id", "left")
+        .select(stored_id(FEES, before), "reference", "fee_type", "date_id", "fee_amount")
+    )
+
+
 def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Count per batch the sound changes that a load per batch would skip as late, and measure how late they are."""
     lateness = {

@@ -153,14 +153,16 @@ WITH {FEEDS}, {LOADED_PAYMENTS}, {LOADED_FEES}, totals AS (
 SELECT totals.*, last_run_at FROM totals JOIN ({ADVANCE_WATERMARKS_SQL}) USING (process_name)
 """
 
-REPLAY_PAYMENT_BATCHES_SQL = f"""
-WITH {FEEDS}, batch_winners AS (
+_BATCH_WINNERS = f"""batch_winners AS (
     FROM sound_payments c
     WHERE last_updated > greatest(
         (FROM payment_mark), (SELECT max(last_updated) FROM sound_payments WHERE batch_no < c.batch_no)
     )
     QUALIFY row_number() OVER (PARTITION BY payment_reference, batch_no {NEWEST_FIRST}) = 1
-), last_changes AS (
+)"""
+
+REPLAY_PAYMENT_BATCHES_SQL = f"""
+WITH {FEEDS}, {_BATCH_WINNERS}, last_changes AS (
     SELECT *, bool_or(NOT is_deleted) OVER (PARTITION BY payment_reference) AS was_live FROM batch_winners
     QUALIFY batch_no = max(batch_no) OVER (PARTITION BY payment_reference)
 )
@@ -173,6 +175,32 @@ FROM last_changes LEFT JOIN (SELECT payment_id, reference FROM fact_payment) ON
 WHERE payment_id IS NOT NULL OR was_live
 """
 
+REPLAY_FEE_BATCHES_SQL = f"""
+WITH {FEEDS}, {_BATCH_WINNERS}, counted AS (
+    FROM sound_fees c
+    WHERE last_updated > greatest(
+        (FROM fee_mark), (SELECT max(last_updated) FROM sound_fees WHERE batch_no < c.batch_no)
+    ) AND NOT coalesce(
+        (SELECT arg_max(is_deleted, batch_no) FROM batch_winners
+         WHERE payment_reference = c.payment_reference AND batch_no <= c.batch_no),
+        (SELECT bool_and(is_deleted) FROM fact_payment WHERE reference = c.payment_reference)
+    )
+    QUALIFY row_number() OVER (PARTITION BY payment_reference, fee_type, batch_no {NEWEST_FIRST}) = 1
+), last_changes AS (
+    SELECT *, payment_reference AS reference, bool_or(is_deleted) OVER fee AS ever_deleted FROM counted
+    WINDOW fee AS (PARTITION BY payment_reference, fee_type) QUALIFY batch_no = max(batch_no) OVER fee
+), kept AS (
+    SELECT fee_id AS stored_id, reference, fee_type, coalesce(c.date_id, f.date_id) AS date_id,
+           coalesce(c.fee_amount, f.fee_amount) AS fee_amount
+    FROM fact_fees f LEFT JOIN fact_payment USING (payment_id) LEFT JOIN last_changes c USING (reference, fee_type)
+    WHERE ever_deleted IS NOT TRUE
+)
+FROM kept
+UNION ALL
+SELECT NULL, reference, fee_type, date_id, fee_amount
+FROM last_changes ANTI JOIN kept USING (reference, fee_type) WHERE NOT is_deleted
+"""
+
 APPEND_NEW_PAYMENTS_SQL = f"""
 WITH {FEEDS}, arrivals AS (
     FROM sound_payments ANTI JOIN fact_payment ON reference = payment_reference WHERE NOT is_deleted

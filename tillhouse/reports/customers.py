@@ -1,9 +1,10 @@
 """Where customers pay and whether they keep paying."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_number, month_of
+from tillhouse.functions.columns import each_of, record
+from tillhouse.functions.dates import month_number, month_of, next_month
 from tillhouse.functions.money import rate, total
 from tillhouse.functions.statuses import is_approved, is_purchase
 
@@ -53,3 +54,24 @@ def customer_cohort_retention(customers: DataFrame, payments: DataFrame) -> Data
         .join(sizes, "cohort_month")
         .withColumn("retention", rate("paying_customers", "cohort_size"))
     )
+
+
+def customer_churn(payments: DataFrame) -> DataFrame:
+    """Per month, the customers with an approved purchase as new, retained or returned, and those lost since the last.
+
+    Customers who paid in the month before, but not in this one, count as lost.
+    """
+    month, by_month = F.col("month"), Window.partitionBy("customer_id").orderBy("month")
+    came = F.when(F.col("before").isNull(), "new").when(next_month("before") == month, "retained").otherwise("returned")
+    went = F.when(~F.col("after").eqNullSafe(next_month(month)), "lost")
+    kinds = ("new", "retained", "returned", "lost")
+    return (
+        payments.filter(is_approved() & is_purchase())
+        .select("customer_id", month_of("date_id").alias("month"))
+        .distinct()
+        .withColumns({"before": F.lag(month).over(by_month), "after": F.lead(month).over(by_month)})
+        .select(each_of(record(month_id=month, kind=came), record(month_id=next_month(month), kind=went)))
+        .filter(F.col("month_id") <= payments.agg(month_of(F.max("date_id"))).scalar())
+        .groupBy("month_id")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_customers") for kind in kinds))
+    )

@@ -101,6 +101,11 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_cohort_retention(*read_tables(spark, folder, CUSTOMERS, PAYMENTS))
 
 
+def customer_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """How many paying customers each month gains, keeps, wins back and loses."""
+    return customers.customer_churn(read_table(spark, folder, PAYMENTS))
+
+
 def dispute_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long disputes of each type and opening month take to close."""
     return disputes.dispute_resolution_times(read_table(spark, folder, DISPUTES))

@@ -163,6 +163,20 @@ WHERE status = 'approved' AND NOT is_refund AND months_since >= 0
 GROUP BY cohort_month, months_since, cohort_size
 """
 
+CUSTOMER_CHURN_SQL = f"""
+WITH paid AS (
+    SELECT DISTINCT customer_id, date_trunc('month', {day("date_id")}) AS month,
+           month = min(month) OVER (PARTITION BY customer_id) AS is_first
+    FROM fact_payment WHERE status = 'approved' AND NOT is_refund
+), expected AS (SELECT customer_id, month + INTERVAL 1 MONTH AS month, true AS paid_before FROM paid)
+SELECT strftime(month, '%Y%m')::INT AS month_id, count(*) FILTER (is_first) AS new_customers,
+       count(*) FILTER (NOT is_first AND paid_before) AS retained_customers,
+       count(*) FILTER (NOT is_first AND paid_before IS NULL) AS returned_customers,
+       count(*) FILTER (is_first IS NULL) AS lost_customers
+FROM paid FULL JOIN expected USING (customer_id, month)
+WHERE month_id <= (SELECT max(date_id) // 100 FROM fact_payment) GROUP BY month_id
+"""
+
 DISPUTE_RESOLUTION_TIMES_SQL = f"""
 WITH timed AS (SELECT *, {day("closed_date_id")} - {day("opened_date_id")} AS duration FROM fact_dispute),
 grouped AS (

@@ -1,10 +1,10 @@
-"""Wallets that quickly send on what they receive."""
+"""Wallets that behave like money mules: they collect from many, and quickly send it on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import each_of, record
-from tillhouse.functions.dates import day_number
+from tillhouse.functions.dates import day_number, from_day_number
 from tillhouse.functions.money import total
 from tillhouse.functions.statuses import is_between_people
 from tillhouse.operators.ordered import OrderedGroups
@@ -49,3 +49,29 @@ def pass_through_wallets(transfers: DataFrame, within_days: int = 2, min_percent
         )
         .filter(F.col("passed_cnt") > 0)
     )
+
+
+def fan_in_wallets(transfers: DataFrame, days: int = 7, min_senders: int = 4) -> DataFrame:
+    """The wallets paid by at least `min_senders` different people within `days`, with their peak and its first day.
+
+    A sliding distinct count needs no sets of senders: each counts from a transfer until `days`
+    later or its own next transfer, so the count is a running sum of such starts and ends.
+    """
+    day, next_day = F.col("day"), F.lead("day").over(Window.partitionBy("wallet_id", "sender").orderBy("day"))
+    return (
+        transfers.filter(is_between_people())
+        .select("to_wallet_id", "from_wallet_id", day_number("date_id"))
+        .toDF("wallet_id", "sender", "day")
+        .distinct()
+        .withColumn("until", F.least(day + days, next_day))
+        .select("wallet_id", each_of(record(day=day, step=F.lit(1)), record(day="until", step=F.lit(-1))))
+        .groupBy("wallet_id", "day")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("senders", F.sum("step").over(Window.partitionBy("wallet_id").orderBy("day")))
+        .groupBy("wallet_id")
+        .agg(
+            F.max("senders").alias("peak_senders"),
+            from_day_number(F.max_by(day, F.struct("senders", -day))).alias("peak_date_id"),
+        )
+        .filter(F.col("peak_senders") >= min_senders)
+    )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import CUSTOMERS, MERCHANTS, PAYMENTS, TRANSFERS, WALLETS
-from tillhouse.risk import identity, lookalikes, mules, payments
+from tillhouse.model import CUSTOMERS, DISPUTES, MERCHANTS, PAYMENTS, TRANSFERS, WALLETS
+from tillhouse.risk import compromise, identity, lookalikes, mules, payments
 from tillhouse.sources.tables import read_table, read_tables
 
 
@@ -35,3 +35,13 @@ def similar_merchant_names(spark: SparkSession, folder: str) -> DataFrame:
 def unverified_customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Measure what customers without an approved identity check send out, in all and within thirty days."""
     return identity.unverified_customer_exposure(*read_tables(spark, folder, CUSTOMERS, WALLETS, PAYMENTS, TRANSFERS))
+
+
+def fan_in_wallets(spark: SparkSession, folder: str, min_senders: int = 4) -> DataFrame:
+    """Find wallets that collect transfers from many different people within a week."""
+    return mules.fan_in_wallets(read_table(spark, folder, TRANSFERS), min_senders=min_senders)
+
+
+def common_points_of_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Find merchants at which unusually many wallets paid shortly before they were defrauded."""
+    return compromise.common_points_of_purchase(*read_tables(spark, folder, PAYMENTS, DISPUTES))

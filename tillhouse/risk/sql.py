@@ -92,3 +92,26 @@ SELECT customer_id, kyc_status, currency_id, {total("amount")} AS outflow, max(r
        first(date_id ORDER BY recent DESC, date_id) AS peak_date_id
 FROM spans GROUP BY ALL
 """
+
+FAN_IN_WALLETS_SQL = f"""
+WITH counted AS (
+    SELECT to_wallet_id AS wallet_id, date_id, count(DISTINCT from_wallet_id) OVER (
+        PARTITION BY to_wallet_id ORDER BY {day("date_id")} RANGE INTERVAL 6 DAYS PRECEDING
+    ) AS senders
+    FROM fact_transfer WHERE transfer_type = 'p2p' AND status = 'completed' AND from_wallet_id <> to_wallet_id
+)
+SELECT wallet_id, max(senders) AS peak_senders, first(date_id ORDER BY senders DESC, date_id) AS peak_date_id
+FROM counted GROUP BY wallet_id HAVING peak_senders >= 4
+"""
+
+COMMON_POINTS_OF_PURCHASE_SQL = f"""
+WITH defrauded AS (
+    SELECT wallet_id, {day("min(date_id)")} AS day
+    FROM fact_payment JOIN fact_dispute USING (payment_id) WHERE dispute_type = 'fraud_claim' GROUP BY wallet_id
+), merchants AS (
+    SELECT merchant_id, count(DISTINCT wallet_id) AS wallets,
+           count(DISTINCT wallet_id) FILTER (day - {day("date_id")} BETWEEN 1 AND 30) AS victims
+    FROM fact_payment LEFT JOIN defrauded USING (wallet_id) WHERE status = 'approved' AND NOT is_refund GROUP BY ALL
+)
+SELECT *, victims / wallets / (sum(victims) OVER () / sum(wallets) OVER ()) AS lift FROM merchants QUALIFY victims >= 3
+"""

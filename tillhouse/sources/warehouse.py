@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import month_of
 from tillhouse.model import Table
-from tillhouse.operators.joins import attach
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.unions import union_all
 from tillhouse.runtime import files
@@ -79,7 +78,7 @@ class Warehouse:
 
     def read_unamended(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """A table's rows without its amendments. Given `months`, the folders of other months are left unread."""
-        entry = self._tables[table.name]
+        entry = self._entry(table)
         schema = StructType.fromJson(entry.schema)
         parts = [self.spark.read.schema(schema).parquet(entry.link)] if entry.link else []
         if paths := [self._path(table, folder) for folder in entry.folders if may_hold(folder, months)]:
@@ -107,7 +106,7 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Put rows in place of the stored ones with their key; where `delete_if` holds, only remove those."""
-        entry = self._tables[table.name]
+        entry = self._entry(table)
         deleted = F.lit(False) if delete_if is None else delete_if
         amendments = rows.select(*StructType.fromJson(entry.schema).names, deleted.alias(DELETED))
         stored = [self._path(table, folder) for folder in entry.folders] + ([entry.link] if entry.link else [])
@@ -124,12 +123,12 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Fold a table's amendments in, which spares its readers a join. Untouched months keep their files."""
-        entry, date_key, months = self._tables[table.name], table.layout.month_of, None
+        entry, date_key, months = self._entry(table), table.layout.month_of, None
         if not entry.amendments:
             return
         if date_key and not entry.link:
             amendments = self._amendments(table)
-            replaced = attach(self.read_unamended(table), amendments.select(*table.key), table.key, "left_semi")
+            replaced = self.read_unamended(table).join(amendments, entry.key, "left_semi")
             months = union_all([replaced, amendments]).agg(F.collect_set(month_of(date_key))).first()[0]
         written = self._write(table, self._amended(table, self.read_unamended(table, months)))
         written.folders += [folder for folder in entry.folders if not may_hold(folder, months)]
@@ -167,16 +166,21 @@ class Warehouse:
         self.pins: dict[str, int] = manifest["pins"]
         self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
 
+    def _entry(self, table: Table) -> _Entry:
+        if not self.has(table):
+            raise LookupError(f"the warehouse at {self.root} has no table {table.name}")
+        return self._tables[table.name]
+
     def _path(self, table: Table, folder: str = "") -> str:
         return f"{self.root}/{table.name}/{folder}"
 
     def _amendments(self, table: Table) -> DataFrame:
-        entry = self._tables[table.name]
+        entry = self._entry(table)
         schema = StructType.fromJson(entry.schema).add(DELETED, "boolean")
         return self.spark.read.schema(schema).parquet(self._path(table, entry.amendments))
 
     def _amended(self, table: Table, rows: DataFrame) -> DataFrame:
-        entry = self._tables[table.name]
+        entry = self._entry(table)
         return upsert(rows, self._amendments(table), entry.key, F.col(DELETED)) if entry.amendments else rows
 
     def _write(self, table: Table, rows: DataFrame) -> _Entry:
