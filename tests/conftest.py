@@ -5,7 +5,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.builders import write_export
-from tillhouse.runtime.session import build_session
+from tillhouse.runtime.session import STATE_STORE, build_session
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            # Hundreds of tiny RocksDB stores are slow; the tests of the streams switch it back on.
+            STATE_STORE: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with an odd offset and daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -1,11 +1,14 @@
 """The models on rows that they were not trained on, and what must not leak into them."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from tests.builders import day_id, write_export
 from tillhouse.catalog import JOBS
 from tillhouse.ml import forecast, merchant_risk, outcomes
 from tillhouse.ml.classifier import MODEL_QUALITY
@@ -139,3 +142,50 @@ def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(spark,
 def test_awkward_rows_all_get_a_value_in_range(spark, awkward_export, name, column, highest):
     values = JOBS[name](spark, awkward_export).toPandas()[column]
     assert len(values) > 0 and values.between(0, highest).all()
+
+
+@pytest.fixture(scope="module")
+def planted_export(tmp_path_factory):
+    """Forty merchants trade before and after the split. The last twenty are in gaming, and go wrong half the time."""
+    merchants = [{"industry": "health"}] * 20 + [{"industry": "gaming", "risk_tier": "high"}] * 20
+    payments, disputes = [], []
+    for merchant_id, date_id, attempt in product(range(1, 41), [20250301, 20250501], range(8)):
+        payments.append({"merchant_id": merchant_id, "date_id": date_id, "wallet_id": len(payments)})
+        if merchant_id > 20 and attempt < 4:
+            payments[-1] |= {"status": "declined", "decline_reason": "suspected_fraud"}
+        elif merchant_id > 20 and attempt < 6:
+            disputes.append({"payment_id": len(payments), "opened_date_id": date_id})
+    stranger = {"merchant_id": 99, "customer_id": 99, "currency_id": 6, "payment_method_id": 9, "amount": 0}
+    folder = tmp_path_factory.mktemp("planted")
+    return write_export(folder, dim_merchant=merchants, fact_payment=[*payments, stranger], fact_dispute=disputes)
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("predict_declines", "probability"), ("predict_disputes", "score"), ("score_payment_fraud", "score")],
+)
+def test_a_planted_cause_is_learnt_and_a_stranger_still_scored(spark, planted_export, name, column):
+    scores = indexed(JOBS[name](spark, planted_export), "payment_id")[column]
+    assert scores.loc[:320].max() < 0.25 < scores.loc[321:640].min()
+    assert 0 < scores[641] < 1
+
+
+def test_merchants_that_trade_badly_all_score_above_the_others(spark, planted_export):
+    scored = indexed(JOBS["score_merchant_risk"](spark, planted_export), "merchant_id")
+    assert list(scored.index) == list(range(1, 41))
+    assert auc(scored.high_risk, scored.score) == 1
+
+
+def test_a_strictly_weekly_pattern_is_forecast_exactly(spark, tmp_path):
+    fridays = [{"date_id": day_id(2 + 7 * week)} for week in range(26)] * 3
+    newcomer = {"merchant_id": 2, "date_id": 20250610}
+    found = JOBS["forecast_daily_payments"](spark, write_export(tmp_path, fact_payment=[*fridays, newcomer])).toPandas()
+    assert (len(found), found.actual.sum()) == (28, 12)
+    assert found.forecast.values == pytest.approx(found.actual.values)
+
+
+def test_customers_who_pay_alike_share_a_segment(spark, tmp_path):
+    counts = [1, 3, 9, 27, 81] * 2
+    payments = [{"customer_id": customer_id} for customer_id, count in enumerate(counts) for _ in range(count)]
+    found = indexed(JOBS["segment_customers"](spark, write_export(tmp_path, fact_payment=payments)), "customer_id")
+    assert list(found.segment) == [0, 1, 2, 3, 4] * 2

@@ -15,6 +15,7 @@ from tests.compare import DEFINITIONS, assert_matches_sql, rows_of, settings
 from tillhouse.catalog import JOBS
 from tillhouse.model import FEES, WATERMARKS
 from tillhouse.plans.setup import open_warehouse
+from tillhouse.runtime.session import SETTINGS, STATE_STORE
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import arrivals, fee_matching, loads, monitors, queries, sessions
 from tillhouse.streaming.landing import Landing
@@ -47,8 +48,8 @@ def change(change_id: int, minutes: float = 1, **columns) -> dict:
 
 
 @pytest.fixture(scope="module", autouse=True)
-def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+def recommended_state_store(spark):
+    with settings(spark, {STATE_STORE: SETTINGS[STATE_STORE], "spark.sql.shuffle.partitions": "2"}):
         yield
 
 

@@ -28,7 +28,7 @@ class _Level:
     modularity: Fraction
 
 
-def communities(edges: DataFrame, max_size: int = 1000, min_gain: float = 0.05) -> DataFrame:
+def communities(edges: DataFrame, max_size: int = 1000, min_gain: float = 0.02) -> DataFrame:
     """Each wallet with its community, named by its lowest wallet. The same transfers give the same communities.
 
     Merging ends after the first level that adds less than `min_gain` to the modularity.
