@@ -83,7 +83,7 @@ def test_an_early_fee_is_held_and_a_removed_one_returns_with_its_id(rig):
     early, removal = change(1, payment_reference="later", fee_amount=3), change(2, is_deleted=True)
     warehouse = rig.deliver(loads.LOAD_PAYMENTS_AND_FEES, stg_fees=[early, removal])
     assert warehouse.read(FEES).isEmpty()
-    assert rows_of(warehouse.read(loads.HELD_FEES), "change_id", "cause") == [(1, "missing_payment")]
+    assert rows_of(warehouse.read(loads.HELD_FEES), "change_id", "payment_reference") == [(1, "later")]
     warehouse = rig.deliver(
         loads.LOAD_PAYMENTS_AND_FEES,
         stg_payment=[change(1, 7, payment_reference="later")],
@@ -94,6 +94,14 @@ def test_an_early_fee_is_held_and_a_removed_one_returns_with_its_id(rig):
     assert rows_of(warehouse.read(WATERMARKS)) == [("fees_etl", at(5)), ("payment_etl", at(7))]
 
 
+def test_a_fee_change_waits_for_every_payment_with_its_reference(spark, tmp_path):
+    twins = [{"reference": "R"}, {"reference": "R", "is_deleted": True}]
+    rig = Rig(spark, tmp_path, write_export(tmp_path, fact_payment=twins))
+    rig.deliver(loads.LOAD_PAYMENTS_AND_FEES, stg_fees=[change(1)])
+    warehouse = rig.deliver(loads.LOAD_PAYMENTS_AND_FEES, stg_payment=[change(1)])
+    assert rows_of(warehouse.read(FEES), "payment_id") == [(1,), (2,)]
+
+
 def test_a_late_change_unites_two_sessions_across_a_month_s_end(rig):
     warehouse = rig.deliver(sessions.CUSTOMER_SESSIONS, stg_payment=[change(1, 20), change(2, 80, status=None)])
     assert sessions.current_sessions(warehouse).count() == 2

@@ -19,7 +19,7 @@ from tillhouse.operators.merge import change_version, latest_per_key
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.unions import union_all
 from tillhouse.plans.loads import store_marks
-from tillhouse.plans.merges import merge_fees, merge_payments
+from tillhouse.plans.merges import merge_fees, merge_payments, named_payments
 from tillhouse.plans.staging import quarantine
 from tillhouse.plans.watermarks import read_marks
 from tillhouse.runtime.concurrency import together
@@ -92,12 +92,10 @@ def _final_changes(winners: DataFrame, feed: Feed) -> DataFrame:
 
 def _with_live_payment(fee_winners: DataFrame, payment_winners: DataFrame, payments: DataFrame) -> DataFrame:
     """The fee changes whose payment was live after its last change up to their batch, or as stored if it had none."""
-    stored = payments.select(F.col("reference").alias("payment_reference"), "is_deleted").join(
-        fee_winners.select("payment_reference").distinct(), "payment_reference", "left_semi"
-    )
+    stored = materialize(named_payments(fee_winners, payments))
     changed = payment_winners.select("payment_reference", "batch_no", "is_deleted")
     # Nulls sort first, which puts the stored payment before all batches, and a batch's payment before its fees.
-    events = union_all([materialize(stored), changed, fee_winners])
+    events = union_all([stored, changed, fee_winners])
     is_fee = F.col("fee_type").isNotNull()
     timeline = OrderedGroups.of(events, ["payment_reference"], ["batch_no", "fee_type"]).running_max(
         payment=F.when(~is_fee, record(batch_no="batch_no", live=is_live()))

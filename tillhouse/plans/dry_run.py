@@ -12,17 +12,11 @@ from tillhouse.model import FEE_CHANGES, PAYMENT_CHANGES
 from tillhouse.operators.constraints import is_sound
 from tillhouse.operators.joins import attach
 from tillhouse.operators.merge import change_version
-from tillhouse.plans.merges import FEE_KEY, parentless
+from tillhouse.plans.merges import FEE_KEY, named_payments, parentless
 from tillhouse.plans.watermarks import is_after
 from tillhouse.runtime.scratch import materialize
 
 
-def _stored_under(payments: DataFrame, changes: DataFrame) -> DataFrame:
-    """The id and deleted flag of the payments whose reference occurs in `changes`."""
-    stored = payments.select(F.col("reference").alias("payment_reference"), "payment_id", "is_deleted")
-    return stored.join(changes.select("payment_reference").distinct(), "payment_reference", "left_semi")
-
-
 def _judged(screened: DataFrame, key: Sequence[str], mark: datetime) -> DataFrame:
     """One row per change with its `copies` and, unless it would be merged, why it is `dropped`."""
     flags = is_live().alias("live"), is_sound().alias("sound")
@@ -42,7 +36,7 @@ def payment_change_outcomes(screened: DataFrame, payments: DataFrame, mark: date
     """One row per payment change with the first outcome that applies to it, and the payment that it names."""
     changes = _judged(screened, PAYMENT_CHANGES.key, mark)
     stored = (
-        _stored_under(payments, changes)
+        named_payments(changes, payments)
         .groupBy("payment_reference")
         .agg(F.min("payment_id").alias("payment_id"), F.min_by("is_deleted", "payment_id").alias("is_deleted"))
     )
@@ -93,7 +87,7 @@ def _parents_after_load(payments: DataFrame, payment_winners: DataFrame, fee_cha
     """The payments that fee changes could name, as the payment load would leave them. New ones have no id yet."""
     changed = payment_winners.select("payment_reference", F.col("is_deleted").alias("deleted_now"))
     return (
-        _stored_under(payments, fee_changes)
+        named_payments(fee_changes, payments)
         .join(changed, "payment_reference", "full")
         .filter(F.col("payment_id").isNotNull() | ~F.col("deleted_now"))
         .select("payment_reference", "payment_id", F.coalesce("deleted_now", "is_deleted").alias("is_deleted"))

@@ -11,7 +11,7 @@ from tillhouse.model import PAYMENTS, WATERMARKS
 from tillhouse.operators.merge import first_per_key, split_matched
 from tillhouse.plans import watermarks
 from tillhouse.plans.ids import append_with_ids
-from tillhouse.plans.merges import as_payments, merge_fees, merge_payments, resolve_parents
+from tillhouse.plans.merges import as_payments, merge_fees, merge_payments, named_payments, parentless, with_live_parent
 from tillhouse.plans.staging import stage
 from tillhouse.runtime.concurrency import together
 from tillhouse.runtime.scratch import materialize, temporary_steps
@@ -79,12 +79,13 @@ def recover_parentless_fees(warehouse: Warehouse) -> DataFrame:
 
 
 def _load_fees(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    resolved, parentless = resolve_parents(changes, warehouse.read(PAYMENTS))
-    warehouse.ensure(PARENTLESS_FEES, parentless.schema)
+    parents = materialize(named_payments(changes, warehouse.read(PAYMENTS)))
+    dropped = parentless(changes, parents)
+    warehouse.ensure(PARENTLESS_FEES, dropped.schema)
     still_newest = warehouse.read(PARENTLESS_FEES).join(changes, list(FEE_FEED.table.key), "left_anti")
     applied, _ = together(
         warehouse.spark,
-        lambda: merge_fees(warehouse, resolved),
-        lambda: warehouse.replace(PARENTLESS_FEES, parentless.unionByName(still_newest)),
+        lambda: merge_fees(warehouse, with_live_parent(changes, parents)),
+        lambda: warehouse.replace(PARENTLESS_FEES, dropped.unionByName(still_newest)),
     )
     return applied

@@ -22,7 +22,6 @@ from tillhouse.operators.joins import attach
 from tillhouse.operators.merge import match_changes
 from tillhouse.plans.ids import last_id, record_last_id
 from tillhouse.runtime.concurrency import together
-from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 FEE_KEY = ("payment_id", "fee_type")
@@ -87,13 +86,15 @@ def _require_unique(table: Table, applied: DataFrame, keys: Sequence[str], last_
     return highest
 
 
-def resolve_parents(fee_changes: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split fee changes into those with a live payment, with its `payment_id`, and the parentless ones."""
-    named = fee_changes.select("payment_reference").distinct()
-    references = payments.select(F.col("reference").alias("payment_reference"), "payment_id", "is_deleted")
-    parents = materialize(references.join(named, "payment_reference", "left_semi"))
-    live = parents.filter(is_live()).drop("is_deleted")
-    return fee_changes.join(live, "payment_reference"), parentless(fee_changes, parents)
+def named_payments(changes: DataFrame, payments: DataFrame) -> DataFrame:
+    """The `payment_reference`, id and deleted flag of the payments that some changes name."""
+    stored = payments.select(F.col("reference").alias("payment_reference"), "payment_id", "is_deleted")
+    return stored.join(changes.select("payment_reference").distinct(), "payment_reference", "left_semi")
+
+
+def with_live_parent(fee_changes: DataFrame, parents: DataFrame) -> DataFrame:
+    """The fee changes whose reference has a live row in `parents`, with its `payment_id`."""
+    return fee_changes.join(parents.filter(is_live()).drop("is_deleted"), "payment_reference")
 
 
 def parentless(fee_changes: DataFrame, parents: DataFrame) -> DataFrame:

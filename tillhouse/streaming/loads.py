@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.statuses import is_live
 from tillhouse.model import FEES, PAYMENTS, WATERMARKS, Table
+from tillhouse.operators.joins import attach
 from tillhouse.operators.merge import latest_per_key, upsert
 from tillhouse.operators.unions import union_all
 from tillhouse.plans.loads import store_marks
-from tillhouse.plans.merges import merge_fees, merge_payments, resolve_parents
+from tillhouse.plans.merges import merge_fees, merge_payments, named_payments, with_live_parent
 from tillhouse.plans.staging import quarantine, set_aside
 from tillhouse.plans.watermarks import is_after, read_marks
 from tillhouse.runtime.concurrency import together
@@ -70,12 +71,13 @@ def _apply_fees(warehouse: Warehouse, changes: DataFrame) -> None:
     warehouse.ensure(HELD_FEES, changes.schema)
     warehouse.ensure(REMOVED_FEES, warehouse.read(FEES).schema)
     removed = warehouse.read(REMOVED_FEES)
-    waiting = latest_per_key(changes.unionByName(warehouse.read(HELD_FEES).drop("cause")), FEE_FEED.table.key)
-    resolved, parentless = resolve_parents(materialize(waiting), warehouse.read(PAYMENTS))
+    waiting = materialize(latest_per_key(changes.unionByName(warehouse.read(HELD_FEES)), FEE_FEED.table.key))
+    parents = materialize(named_payments(waiting, warehouse.read(PAYMENTS)))
+    served = parents.groupBy("payment_reference").agg(F.bool_and(is_live()).alias("live")).filter("live")
     applied, _ = together(
         warehouse.spark,
-        lambda: merge_fees(warehouse, resolved, removed),
-        lambda: warehouse.replace(HELD_FEES, parentless),
+        lambda: merge_fees(warehouse, with_live_parent(waiting, parents), removed),
+        lambda: warehouse.replace(HELD_FEES, attach(waiting, served, ["payment_reference"], "left_anti")),
     )
     warehouse.replace(REMOVED_FEES, upsert(removed, applied, FEES.key, delete_if=is_live()))
 
