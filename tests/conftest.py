@@ -7,18 +7,28 @@ from tests.awkward import awkward_tables
 from tests.builders import write_export
 from tillhouse.runtime.session import STATE_STORE, build_session
 
+# The suite runs thousands of tiny jobs, so it is their fixed costs that these cut.
+QUICK_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+    # The tests of the streams switch back to RocksDB.
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **QUICK_JOBS,
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
-            # Hundreds of tiny RocksDB stores are slow; the tests of the streams switch it back on.
-            STATE_STORE: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with an odd offset and daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "Pacific/Chatham",
