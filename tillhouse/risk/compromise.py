@@ -23,8 +23,9 @@ def common_points_of_purchase(
         payments.join(claimed, "payment_id").groupBy("wallet_id").agg(F.min("date_id").alias("defrauded"))
     )
     shortly_before = (day_number("defrauded") - day_number("date_id")).between(1, days)
+    visits = payments.filter(is_approved() & is_purchase()).select("merchant_id", "wallet_id", "date_id").distinct()
     merchants = materialize(
-        attach(payments.filter(is_approved() & is_purchase()), victims, ["wallet_id"])
+        attach(visits, victims, ["wallet_id"])
         .groupBy("merchant_id", "wallet_id")
         .agg(F.bool_or(shortly_before).alias("is_victim"))
         .groupBy("merchant_id")
