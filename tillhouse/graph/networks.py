@@ -1,53 +1,25 @@
-"""Connected components by alternating large-star and small-star steps.
-
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
-links never grows, and the number of steps grows with the logarithm of a network's diameter.
-"""
+"""Networks of wallets that any chain of transfers links."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import attach
 from tillhouse.runtime.scratch import materialize
 
 
 def wallet_networks(edges: DataFrame) -> DataFrame:
     """Each wallet with its network, named by its lowest wallet, and that network's wallets and transfers."""
-    ends = F.greatest("sender", "receiver").alias("high"), F.least("sender", "receiver").alias("low")
+    ends = F.greatest("sender", "receiver").alias("node"), F.least("sender", "receiver").alias("lower")
     links = materialize(edges.groupBy(*ends).count())
-    stars, unsettled = links.drop("count"), True
-    while unsettled:
-        stepped = materialize(_small_star(_large_star(stars)))
-        stars, unsettled = stepped.drop("moved"), not stepped.filter("moved").isEmpty()
+    stars = connected_components(links.drop("count"))
 
-    # Every transfer is counted at its higher wallet, which is never the centre of a star.
-    transfers = links.groupBy("high").agg(F.sum("count").alias("transfers"))
+    # Every transfer is counted at its higher wallet, which is never a root.
+    transfers = links.groupBy("node").agg(F.sum("count").alias("transfers"))
     networks = (
-        stars.join(transfers, "high", "left")
-        .groupBy(F.col("low").alias("network_id"))
+        stars.join(transfers, "node", "left")
+        .groupBy(F.col("root").alias("network_id"))
         .agg((F.count("*") + 1).alias("wallets"), F.sum("transfers").alias("transfers"))
     )
     members = attach(stars.toDF("wallet_id", "network_id"), networks, ["network_id"])
     return members.unionByName(networks.withColumn("wallet_id", F.col("network_id")))
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of each link down to that wallet's own lowest neighbour."""
-    below = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return attach(links, below, ["low"]).select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each wallet, and all its lower neighbours, to the lowest of them."""
-    stays = F.col("low") == F.col("lowest")
-    return (
-        attach(links, _lowest_neighbours(links), ["high"])
-        .groupBy(F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"), F.col("lowest").alias("low"))
-        .agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
-    )

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import all_of
 from tillhouse.functions.dates import month_number, month_of
 
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count narrow, materialized rows and mark them for broadcast if they are few; more are shuffled.
+
+    This spares the other side of a join its shuffle, which matters where that side's rows are wide.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
 
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None

@@ -38,13 +38,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all; never replace an existing one."""
+def create(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all; never replace an existing one."""
     system, target = locate(spark, f"{folder}/{name}")
     _, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):

@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.runtime import files
 
 _steps_to_remove: ContextVar[list[str] | None] = ContextVar("steps_to_remove", default=None)
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -42,7 +44,24 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     rows.write.parquet(path)
     if (steps := _steps_to_remove.get()) is not None:
         steps.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[stored] = path
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the folders that `materialize` made for these results, once nothing reads them any more.
+
+    Any other DataFrame is left alone.
+    """
+    for step in steps:
+        if path := _step_folders.pop(step, None):
+            _remove(step.sparkSession, path)
+
+
+def _remove(spark: SparkSession, step_folder: str) -> None:
+    system, location = files.locate(spark, step_folder)
+    system.delete(location, True)
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -64,5 +83,4 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _steps_to_remove.reset(outer)
         for path in steps:
-            system, location = files.locate(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)

@@ -34,7 +34,7 @@ def publish_manifest(spark: SparkSession, root: str, changed: dict) -> dict:
             manifest[section] |= updates
         manifest["version"] += 1
         with suppress(FileExistsError):
-            files.create_text(spark, _folder(root), _name(manifest["version"]), json.dumps(manifest))
+            files.create(spark, _folder(root), _name(manifest["version"]), json.dumps(manifest).encode())
             return manifest
 
 
