@@ -6,12 +6,38 @@ Every function takes a session and a folder that holds `<table>.parquet`.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, language, licenses, simhash, toxicity, warc
-from tillhouse.llm.corpus import held_out, read_corpus_table
+from tillhouse.llm import bpe, decontamination, language, licenses, lm_scoring, pii, simhash, toxicity, warc
+from tillhouse.llm.codec import Codec
+from tillhouse.llm.corpus import SUBWORD_RANKS, WORD_TOKENIZER, held_out, read_corpus_table, tokenizer_file
+from tillhouse.llm.embedding_dedup import group_embeddings
 from tillhouse.llm.license_templates import MENTIONS
+from tillhouse.llm.pii_examples import weak_examples
+from tillhouse.llm.pii_patterns import PATTERNS
+from tillhouse.llm.tagger import train_tagger
 from tillhouse.runtime.scratch import materialize, release, scratch_folder
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it is the one of its group to keep."""
+    return group_embeddings(read_corpus_table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's pattern spans, counted by kind and digested, and all its spans with the tagger's."""
+    docs = read_corpus_table(spark, folder, "documents")
+    certain = F.filter("spans", lambda span: ~span.tagged)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return pii.find_personal_data(docs, train_tagger(weak_examples(docs))).select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(_listed(certain, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind").alias("spans"),
+    )
+
+
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive `pages`, assemble the captures from the files, and report each page's payload and record type."""
     archives = scratch_folder(spark, "archives")
@@ -69,6 +95,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode and decode every document, and report its number of tokens and the digests of both results."""
+    docs, codec = read_corpus_table(spark, folder, "documents"), Codec(tokenizer_file(WORD_TOKENIZER, tokenizers))
+    return bpe.encode_and_decode(docs, codec, keep_ids=False).select("doc_id", "tokens.*")
+
+
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document names a licence family, all licences found in it, and its best match's coverage."""
     matches = F.col("licenses.matches")
@@ -89,6 +121,12 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Score every document with the models learned from the corpus, a seventh of which is held out."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text", held_out(folds=7, fold=2))
+    return lm_scoring.score_documents(docs, lm_scoring.Subwords(tokenizer_file(SUBWORD_RANKS, tokenizers)))
+
+
 def _listed(spans: Column, label: str) -> Column:
     """Spans as `label:start:end`, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span["end"])), ",")

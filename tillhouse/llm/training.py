@@ -36,9 +36,12 @@ class Adam:
         shrink = self.max_norm / max(norm, self.max_norm)
         rate *= (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for name, gradient in gradients.items():
-            # The tiny offset keeps the moments of unused weights from decaying into slow subnormal numbers.
-            gradient = gradient.astype(self.weights[name].dtype) * shrink + 1e-15
             mean, square = self.means[name], self.squares[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
+            update = np.multiply(gradient, 0.1 * shrink, dtype=mean.dtype)
+            # The tiny offset keeps the moments of unused weights from decaying into slow subnormal numbers.
+            update += 1e-16
+            mean *= 0.9
+            mean += update
+            square *= 0.99
+            square += update * update
             self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-7)
