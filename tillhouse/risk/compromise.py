@@ -1,22 +1,24 @@
 """Common points of purchase: merchants that the victims of fraud had in common shortly before."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_number
 from tillhouse.functions.money import share
 from tillhouse.functions.statuses import is_approved, is_purchase
 from tillhouse.operators.joins import attach
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, materialize_and_measure
 
 
 def common_points_of_purchase(
-    payments: DataFrame, disputes: DataFrame, days: int = 30, min_victims: int = 3
+    payments: DataFrame, disputes: DataFrame, days: int = 30, min_victims: int = 3, false_alarms: float = 1.0
 ) -> DataFrame:
-    """Merchants at which several victims bought in the `days` before their first payment claimed as fraud.
+    """Merchants at which more victims than chance explains bought in the `days` before their first fraud claim.
 
-    Where a wallet's details leaked is rarely where they were then abused. `lift` is the share of
-    such victims among the merchant's wallets, against that share over all merchants.
+    Where a wallet's details leaked is rarely where they were then abused. A merchant's
+    `expected_victims` are its wallets times the share of such victims over all merchants, and `lift`
+    is how many times more it has. `chance` is Chernoff's bound on an innocent merchant having that
+    many. It must be so small that at most `false_alarms` of all merchants would be listed by chance.
     """
     claimed = disputes.filter(F.col("dispute_type") == "fraud_claim").select("payment_id").distinct()
     victims = materialize(
@@ -24,13 +26,23 @@ def common_points_of_purchase(
     )
     shortly_before = (day_number("defrauded") - day_number("date_id")).between(1, days)
     visits = payments.filter(is_approved() & is_purchase()).select("merchant_id", "wallet_id", "date_id").distinct()
-    merchants = materialize(
+    merchants, overall = materialize_and_measure(
         attach(visits, victims, ["wallet_id"])
         .groupBy("merchant_id", "wallet_id")
         .agg(F.bool_or(shortly_before).alias("is_victim"))
         .groupBy("merchant_id")
-        .agg(F.count("*").alias("wallets"), F.count_if("is_victim").alias("victims"))
+        .agg(F.count("*").alias("wallets"), F.count_if("is_victim").alias("victims")),
+        usual=share(F.sum("victims"), F.sum("wallets")),
+        merchants=F.count("*"),
     )
-    usual = merchants.agg(share(F.sum("victims"), F.sum("wallets"))).scalar()
-    suspects = merchants.filter(F.col("victims") >= min_victims)
-    return suspects.withColumn("lift", share(share("victims", "wallets"), usual))
+    victims, wallets, expected = F.col("victims"), F.col("wallets"), F.col("expected_victims")
+    chance = F.exp(-_surprise(victims, expected) - _surprise(wallets - victims, wallets - expected))
+    return (
+        merchants.withColumn("expected_victims", wallets * (overall["usual"] or 0.0))
+        .withColumns({"lift": share(victims, expected), "chance": chance})
+        .filter((victims >= min_victims) & (victims > expected) & (chance * overall["merchants"] <= false_alarms))
+    )
+
+
+def _surprise(seen: Column, expected: Column) -> Column:
+    return F.when(seen > 0, seen * F.log(share(seen, expected))).otherwise(0.0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_number
 from tillhouse.functions.money import total
 from tillhouse.ledger.movements import wallet_entries
+from tillhouse.operators.joins import attach
 
 
 def unverified_customer_exposure(
@@ -13,15 +14,17 @@ def unverified_customer_exposure(
 ) -> DataFrame:
     """Per such customer and wallet currency: all money sent out, and the most within any span of `days`.
 
-    Limits for unverified customers apply across their wallets, so those are added up. The peak is
-    dated by the last day of the first span that reaches it.
+    Limits for unverified customers apply across their wallets, so those are added up, and money
+    moved between them has not been sent out. The peak is dated by the last day of the first span to reach it.
     """
     holder = ["customer_id", "kyc_status", "currency_id"]
     unverified = wallets.join(customers.filter(F.col("kyc_status") != "approved"), "customer_id")
     span = Window.partitionBy(holder).orderBy("day").rangeBetween(1 - days, 0)
     return (
-        wallet_entries(payments, transfers)
+        wallet_entries(payments, _between_owners(transfers, wallets))
         .filter(F.col("delta") < 0)
+        .groupBy("wallet_id", "date_id")
+        .agg(F.sum("delta").alias("delta"))
         .join(unverified, "wallet_id")
         .groupBy(*holder, "date_id")
         .agg(total(-F.col("delta")).alias("outflow"))
@@ -34,3 +37,11 @@ def unverified_customer_exposure(
             F.max_by("date_id", F.struct("recent", -F.col("day"))).alias("peak_date_id"),
         )
     )
+
+
+def _between_owners(transfers: DataFrame, wallets: DataFrame) -> DataFrame:
+    """The transfers whose two wallets are not known to have one owner."""
+    for end in ("from", "to"):
+        owners = wallets.select("wallet_id", "customer_id").toDF(f"{end}_wallet_id", f"{end}_owner")
+        transfers = attach(transfers, owners, [f"{end}_wallet_id"])
+    return transfers.filter(~(F.col("from_owner") == F.col("to_owner")).eqNullSafe(True))

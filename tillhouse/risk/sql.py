@@ -77,10 +77,15 @@ WHERE r.onboarding_status = 'rejected' AND m.onboarding_status <> 'rejected'
 """
 
 UNVERIFIED_CUSTOMER_EXPOSURE_SQL = f"""
-WITH sent AS (
+WITH outward AS (
+    FROM fact_transfer WHERE status = 'completed' AND NOT EXISTS (
+        FROM dim_wallet a JOIN dim_wallet b USING (customer_id)
+        WHERE a.wallet_id = from_wallet_id AND b.wallet_id = to_wallet_id
+    )
+), sent AS (
     SELECT wallet_id, date_id, amount FROM fact_payment WHERE status = 'approved'
-    UNION ALL SELECT from_wallet_id, date_id, amount FROM fact_transfer WHERE status = 'completed'
-    UNION ALL SELECT to_wallet_id, date_id, -amount FROM fact_transfer WHERE status = 'completed'
+    UNION ALL SELECT from_wallet_id, date_id, amount FROM outward
+    UNION ALL SELECT to_wallet_id, date_id, -amount FROM outward
 ), spans AS (
     SELECT *, sum(amount) OVER (
         PARTITION BY customer_id, currency_id ORDER BY {day("date_id")} RANGE INTERVAL 29 DAYS PRECEDING
@@ -112,6 +117,10 @@ WITH defrauded AS (
     SELECT merchant_id, count(DISTINCT wallet_id) AS wallets,
            count(DISTINCT wallet_id) FILTER (day - {day("date_id")} BETWEEN 1 AND 30) AS victims
     FROM fact_payment LEFT JOIN defrauded USING (wallet_id) WHERE status = 'approved' AND NOT is_refund GROUP BY ALL
+), judged AS (
+    SELECT *, wallets * sum(victims) OVER () / sum(wallets) OVER () AS expected_victims FROM merchants
 )
-SELECT *, victims / wallets / (sum(victims) OVER () / sum(wallets) OVER ()) AS lift FROM merchants QUALIFY victims >= 3
+SELECT *, victims / expected_victims AS lift,
+       lift ^ (-victims) * ((wallets - expected_victims) / greatest(wallets - victims, 1)) ^ (wallets - victims) AS chance
+FROM judged WHERE victims >= 3 AND lift > 1 AND chance * (SELECT count(*) FROM merchants) <= 1
 """
