@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -79,12 +80,30 @@ def test_communities_are_tight_connected_and_repeatable(spark, sample_export):
     inside = sum(community[a] == community[b] for a, b in links) / len(links)
     volumes = Counter(community[wallet] for link in links for wallet in link)
     assert inside - sum((volume / (2 * len(links))) ** 2 for volume in volumes.values()) > 0.8
+    between = Counter(frozenset((community[a], community[b])) for a, b in links if community[a] != community[b])
+    assert all(2 * len(links) * weight <= volumes[a] * volumes[b] for (a, b), weight in between.items())
 
 
 def test_communities_separate_cliques_and_respect_the_cap(spark):
     cliques = [*combinations(range(5), 2), *combinations(range(10, 15), 2)] * 3 + [(4, 10)]
     star = [(500, n) for n in range(100, 130)]
-    community = dict(rows_of(communities(edges_of(spark, cliques + star), max_size=8, min_gain=0)))
+    community = dict(rows_of(communities(edges_of(spark, cliques + star), max_size=8)))
     assert [community[wallet] for wallet in [*range(5), *range(10, 15)]] == [0] * 5 + [10] * 5
     assert max(Counter(community.values()).values()) == 8
     assert all(community[leaf] in (leaf, community[500]) for _, leaf in star)
+
+
+@pytest.mark.parametrize(
+    "iterate",
+    [
+        lambda edges: flow_rank(edges, iterations=3),
+        lambda edges: trace_funds(edges, edges.sparkSession.range(1).toDF("wallet_id")),
+    ],
+)
+def test_iterations_leave_only_their_result(spark, iterate):
+    def steps():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/step-*"))
+
+    before = steps()
+    assert iterate(edges_of(spark, pairwise(range(4)))).count() >= 3
+    assert len(steps() - before) == 1

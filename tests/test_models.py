@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.builders import day_id, write_export
 from tillhouse.catalog import JOBS
 from tillhouse.ml import forecast, merchant_risk, outcomes
-from tillhouse.ml.classifier import MODEL_QUALITY
+from tillhouse.ml.classifier import MODEL_QUALITY, fit, score
+from tillhouse.ml.convergence import NotConverged
 from tillhouse.ml.queries import FORECAST_AFTER, SCORED_FROM
 from tillhouse.model import DIMENSIONS, DISPUTES, MERCHANTS, PAYMENTS
 from tillhouse.sources.tables import read_table, read_tables, warehouse_at
@@ -189,3 +190,16 @@ def test_customers_who_pay_alike_share_a_segment(spark, tmp_path):
     payments = [{"customer_id": customer_id} for customer_id, count in enumerate(counts) for _ in range(count)]
     found = indexed(JOBS["segment_customers"](spark, write_export(tmp_path, fact_payment=payments)), "customer_id")
     assert list(found.segment) == [0, 1, 2, 3, 4] * 2
+
+
+def test_merchant_risk_ranks_well_on_the_larger_export(spark, data_dir):
+    scored = JOBS["score_merchant_risk"](spark, str(data_dir / "sf0.1")).toPandas()
+    assert auc(scored.high_risk, scored.score) >= 0.8
+
+
+def test_a_model_scores_on_the_grid_that_it_was_fitted_on_and_must_converge(spark):
+    examples = spark.range(400).selectExpr("id", "id / 100D AS size", "id * 7 % 400 < id AS label")
+    scores = indexed(score(fit(examples, ["size"]), examples), "id").score
+    assert scores[80] == scores[120] < scores[130]
+    with pytest.raises(NotConverged):
+        fit(examples, ["size"], max_iterations=1)

@@ -7,6 +7,7 @@ picked either of them, while there is room. The network is then contracted, so i
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillhouse.functions.columns import each_of, or_zero, record
 from tillhouse.functions.money import COUNT
 from tillhouse.operators.joins import attach
 from tillhouse.runtime.concurrency import together
-from tillhouse.runtime.scratch import materialize, materialize_and_measure
+from tillhouse.runtime.scratch import materialize, materialize_and_measure, release
 
 
 @dataclass(frozen=True)
@@ -28,10 +29,10 @@ class _Level:
     modularity: Fraction
 
 
-def communities(edges: DataFrame, max_size: int = 1000, min_gain: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame, max_size: int = 1000) -> DataFrame:
     """Each wallet with its community, named by its lowest wallet. The same transfers give the same communities.
 
-    Merging ends after the first level that adds less than `min_gain` to the modularity.
+    Merging ends only when no two groups that fit together would add to the modularity.
     """
     wallets = edges.select(F.explode(F.array("sender", "receiver")).alias("group")).groupBy("group")
     level = _level(
@@ -39,14 +40,21 @@ def communities(edges: DataFrame, max_size: int = 1000, min_gain: float = 0.02)
         edges.select(F.col("sender").alias("left"), F.col("receiver").alias("right"), F.lit(1).alias("weight")),
     )
     members = level.groups.select(F.col("group").alias("wallet_id"), F.col("group").alias("community_id"))
-    while level.volume:
-        merges = _merges(_favourites(level, max_size), max_size)
-        merged = _contract(level, merges)
-        gain = merged.modularity - level.modularity
-        if gain > 0:
-            level, members = merged, _renamed(members, "community_id", merges)
-        if gain <= min_gain:
-            break
+    while level.volume and not (favourites := _favourites(level, max_size)).isEmpty():
+        # Followers that each gain may lose together. Mutual favourites alone always gain.
+        for most_groups in (max_size, 2):
+            merges = _merges(favourites, max_size, most_groups)
+            merged, moved = together(
+                edges.sparkSession,
+                partial(_contract, level, merges),
+                partial(materialize, _renamed(members, "community_id", merges)),
+            )
+            release(merges)
+            if merged.modularity > level.modularity or most_groups == 2:
+                break
+            release(merged.groups, merged.links, moved)
+        release(favourites, level.groups, level.links, members)
+        level, members = merged, moved
     return members
 
 
@@ -87,7 +95,7 @@ def _favourites(level: _Level, max_size: int) -> DataFrame:
     )
 
 
-def _merges(favourites: DataFrame, max_size: int) -> DataFrame:
+def _merges(favourites: DataFrame, max_size: int, most_groups: int) -> DataFrame:
     """The groups that merge at this level, each with the lowest id of those it merges with as `into`."""
     answers = favourites.select(F.col("partner").alias("group"), F.col("group").alias("partner"))
     cores = favourites.join(answers, ["group", "partner"]).select(
@@ -97,9 +105,9 @@ def _merges(favourites: DataFrame, max_size: int) -> DataFrame:
     queue = core.orderBy(F.desc(F.col("group") == F.col("mate")), F.desc("gain"), "group")
     return materialize(
         attach(favourites, cores, ["partner"], "inner")
-        # No more than `max_size` groups can fit; this rank filter is applied before the shuffle too.
+        # This rank filter is applied before the shuffle too.
         .withColumn("place", F.row_number().over(queue))
-        .filter(F.col("place") <= max_size)
+        .filter(F.col("place") <= most_groups)
         .withColumn("filled", F.sum("size").over(core.orderBy("place")))
         .filter(F.col("filled") <= max_size)
         .select("group", F.min("group").over(core).alias("into"))

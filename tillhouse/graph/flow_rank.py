@@ -7,7 +7,7 @@ from tillhouse.functions.columns import each_of, or_zero, record
 from tillhouse.operators.joins import attach
 from tillhouse.operators.unions import union_all
 from tillhouse.runtime.concurrency import together
-from tillhouse.runtime.scratch import materialize, materialize_and_measure
+from tillhouse.runtime.scratch import materialize, materialize_and_measure, release
 
 PIECE = ["wallet_id", "piece"]
 
@@ -35,16 +35,24 @@ def flow_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, pie
         .sortWithinPartitions(*PIECE)
         .persist()
     )
-    scores = wallets.select("wallet_id", "pieces", F.lit(1 / wallet_count).alias("score"))
+    step, scores = None, wallets.select("wallet_id", "pieces", F.lit(1 / wallet_count).alias("score"))
     try:
         for _ in range(iterations):
-            scores = _next_scores(scores, shares, damping, wallet_count)
+            previous, (step, spread) = step, _pass_scores_on(scores, shares, damping)
+            scores = step.withColumn("score", F.col("score") + spread / wallet_count)
+            release(previous)
     finally:
         shares.unpersist()
+    if iterations:
+        release(links, wallets)
     return scores.select("wallet_id", "score")
 
 
-def _next_scores(scores: DataFrame, shares: DataFrame, damping: float, wallet_count: int) -> DataFrame:
+def _pass_scores_on(scores: DataFrame, shares: DataFrame, damping: float) -> tuple[DataFrame, float]:
+    """The score that links carry to each wallet, and the rest, which goes to all alike.
+
+    That rest is the damping and the scores of the wallets that send nothing.
+    """
     senders = scores.filter(F.col("pieces") > 0)
     salted = senders.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     sent = shares.join(salted, PIECE).select(
@@ -58,5 +66,4 @@ def _next_scores(scores: DataFrame, shares: DataFrame, damping: float, wallet_co
     received, senders_score = together(
         scores.sparkSession, lambda: materialize(totals), lambda: senders.agg(or_zero(F.sum("score"))).first()[0]
     )
-    # What no link carried, the damping and the scores of wallets that send nothing, goes to all alike.
-    return received.withColumn("score", F.col("score") + (1 - damping * senders_score) / wallet_count)
+    return received, 1 - damping * senders_score

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_day, from_day_number
-from tillhouse.runtime.scratch import materialize
+from tillhouse.operators.unions import union_all
+from tillhouse.runtime.scratch import materialize, release
 
 
 def trace_funds(edges: DataFrame, origins: DataFrame, max_wait_days: int = 7) -> DataFrame:
@@ -16,22 +17,22 @@ def trace_funds(edges: DataFrame, origins: DataFrame, max_wait_days: int = 7) ->
     """
     moves = materialize(edges.distinct())
     sources = origins.select(F.col("wallet_id").alias("sender"))
-    hops = 1
-    arrivals = frontier = materialize(_arrivals(moves.join(sources, "sender", "left_semi"), hops).distinct())
-    while not frontier.isEmpty():
-        hops += 1
-        holding = frontier.select(
+    frontiers = [materialize(_arrivals(moves.join(sources, "sender", "left_semi"), 1))]
+    while not frontiers[-1].isEmpty():
+        holding = frontiers[-1].select(
             F.col("wallet_id").alias("sender"), each_day("day", F.col("day") + max_wait_days).alias("day")
         )
-        onward = _arrivals(moves.join(holding, ["sender", "day"], "left_semi"), hops)
-        arrivals = materialize(arrivals.union(onward).groupBy("wallet_id", "day").agg(F.min("hops").alias("hops")))
-        frontier = arrivals.filter(F.col("hops") == hops)
-    return (
-        arrivals.groupBy("wallet_id")
+        onward = _arrivals(moves.join(holding, ["sender", "day"], "left_semi"), len(frontiers) + 1)
+        frontiers.append(materialize(onward.join(union_all(frontiers), ["wallet_id", "day"], "left_anti")))
+    reached = materialize(
+        union_all(frontiers)
+        .groupBy("wallet_id")
         .agg(from_day_number(F.min("day")).alias("first_date_id"), F.min("hops").alias("min_hops"))
         .join(origins, "wallet_id", "left_anti")
     )
+    release(moves, *frontiers)
+    return reached
 
 
 def _arrivals(moves: DataFrame, hops: int) -> DataFrame:
-    return moves.select(F.col("receiver").alias("wallet_id"), "day", F.lit(hops).alias("hops"))
+    return moves.select(F.col("receiver").alias("wallet_id"), "day", F.lit(hops).alias("hops")).distinct()

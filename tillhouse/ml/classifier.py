@@ -4,14 +4,15 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import share
+from tillhouse.ml.convergence import MAX_ITERATIONS, require_convergence
 from tillhouse.model import Table
 from tillhouse.operators.unions import union_all
 from tillhouse.runtime.concurrency import together
@@ -33,28 +34,30 @@ SCORE_DIGITS = 6
 LEAST_SCORE = 10.0**-SCORE_DIGITS
 
 
-def fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+def fit(examples: DataFrame, features: Sequence[str], max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Learn the chance of the boolean `label`. Text and boolean features are categories, others numbers.
 
     Numbers are rounded to a grid and equal examples counted, so the solver's many passes read a
-    table that stops growing with the data. Features are hashed, so null and unseen values need no
-    care. One featureless example of each label is added, so that a model always exists.
+    table that stops growing with the data. The model rounds what it scores alike. Features are
+    hashed, so null and unseen values need no care. One featureless example of each label is added,
+    so that a model always exists.
     """
-    on_grid = {
-        name: F.rint(F.col(name) / GRID_STEP) * GRID_STEP
+    inputs = {
+        f"input_{name}": f"rint({name} / {GRID_STEP}D) * {GRID_STEP}D" if kind == "double" else name
         for name, kind in examples.select(*features).dtypes
-        if kind == "double"
     }
+    prepared = [f"{value} AS {name}" for name, value in inputs.items()]
     either_label = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("boolean").alias("label"))
     training, measured = materialize_and_measure(
-        union_all([examples.withColumns(on_grid), either_label]).groupBy(*features, F.col("label").cast("int")).count(),
+        union_all([examples, either_label]).groupBy(*map(F.expr, prepared), F.col("label").cast("int")).count(),
         examples=F.sum("count"),
     )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(
-        weightCol="count", regParam=PRIOR_PRECISION / measured["examples"], standardization=False, maxIter=30, tol=1e-4
-    )
-    return Pipeline(stages=[hasher, regression]).fit(training)
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    prior = {"regParam": PRIOR_PRECISION / measured["examples"], "standardization": False}
+    solver = LogisticRegression(weightCol="count", maxIter=max_iterations, tol=1e-4, **prior)
+    regression = solver.fit(hasher.transform(training))
+    require_convergence("logistic regression", regression.summary.totalIterations, max_iterations)
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__"), hasher, regression])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

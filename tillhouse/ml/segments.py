@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_number
 from tillhouse.functions.statuses import is_approved, is_purchase
+from tillhouse.ml.convergence import MAX_ITERATIONS, require_convergence
 from tillhouse.runtime.scratch import materialize_and_measure
 
 TRAITS = ("recency_days", "payments", "merchants")
@@ -40,9 +41,10 @@ def segment_customers(payments: DataFrame, as_of: int, segments: int = 5, seed:
         stages=[
             VectorAssembler(inputCols=list(logarithms), outputCol="point"),
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
-            KMeans(k=segments, seed=seed, maxIter=50, tol=0.01),
+            KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01),
         ]
     ).fit(points)
+    require_convergence("k-means", model.stages[-1].summary.numIter, MAX_ITERATIONS)
     frequencies = [centre[TRAITS.index("payments")] for centre in model.stages[-1].clusterCenters()]
     in_order = sorted(range(len(frequencies)), key=frequencies.__getitem__)
     segment = F.array_position(F.lit(in_order), F.col("prediction")) - 1

@@ -49,13 +49,13 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return stored
 
 
-def release(*steps: DataFrame) -> None:
+def release(*steps: DataFrame | None) -> None:
     """Remove the folders that `materialize` made for these results, once nothing reads them any more.
 
-    Any other DataFrame is left alone.
+    Anything else is left alone.
     """
     for step in steps:
-        if path := _step_folders.pop(step, None):
+        if step is not None and (path := _step_folders.pop(step, None)):
             _remove(step.sparkSession, path)
 
 
