@@ -4,7 +4,7 @@ All of it is made up for the tests, the deliberately broken feed rows included.
 """
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from tests.builders import at, day_id
 
@@ -35,6 +35,11 @@ FEE_FAULTS = [
     {"date_id": 20250431},
     {"fee_type": "é" * 31},
 ]
+DIMENSION_FAULTS = [
+    *({column: None} for column in ["customer_id", "merchant_id", "kyc_level", "country_code", "last_updated"]),
+    {"country_code": "ca", "currency_code": "CU1 "},
+    {"created_date_id": 20250229, "opened_date_id": 20270101, "industry": "é" * 61},
+]
 
 # Change times in minutes after the mark: at it, and at the edges of windows, sessions and lags.
 MINUTES = [-1, 0, 1 / 60, 4, 5, 9, 10, 40, 70, 70 + 1 / 60, 100 + 2 / 60, 130, 200, 1500, 50_000]
@@ -173,14 +178,54 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             *([{"process_name": "fees_etl"}] if seed % 2 else []),
         ],
     }
+    _keep_the_open_period_payable(tables)
     _add_fraud_victims(tables)
-    return tables
+    return tables | _reviews_and_dimension_changes(chance)
+
+
+def _keep_the_open_period_payable(tables: dict[str, list[dict]]) -> None:
+    """Take the largest amounts out of June, whose sums have to fit into a single settlement."""
+    june = {n: payment for n, payment in enumerate(tables["fact_payment"], 1) if payment["date_id"] // 100 == 202506}
+    for row in [*june.values(), *(fee for fee in tables["fact_fees"] if fee["payment_id"] in june)]:
+        row |= {column: "999999999.99" for column, value in row.items() if value == AMOUNTS[-1]}
+
+
+def _reviews_and_dimension_changes(chance: random.Random) -> dict[str, list[dict]]:
+    """Every row fills the columns of all three entities, of which only its own may count."""
+    pick, between = chance.choice, chance.randint
+    # Around midnight of a day with payments, and far from it.
+    times = [datetime(2025, 6, 22) + timedelta(seconds=step) for step in (-1, 0, 1, 86_400, -3e6, -3e7, 1e6)] + ODD_TIMES
+
+    def review() -> dict:
+        return {
+            "entity": pick(["customer", "merchant", "wallet"]),
+            "customer_id": pick([1, between(1, 12)]),
+            "merchant_id": pick([1, 2, between(1, 32)]),
+            "wallet_id": between(1, 14),
+            "kyc_level": pick(["full", "full", "full "]),
+            "kyc_status": pick(["approved", "approved", "expired"]),
+            "is_active": pick([True, True, True, False, None]),
+            "onboarding_status": pick(["approved", "approved", "Rejected"]),
+            "risk_tier": pick(["low", "med", "medium"]),
+            "wallet_status": pick(["active", "active", "closed", None]),
+        }
+
+    def change(change_id: int) -> dict:
+        codes = {"country_code": pick(["CA", "CX"]), "currency_code": pick(["CU1", "CU6"]), "merchant_name": pick(NAMES)}
+        fault = pick(DIMENSION_FAULTS) if chance.random() < 0.5 else {}
+        return {"change_id": change_id, "last_updated": pick(times), **review(), **codes, **fault}
+
+    changes = [change(change_id) for change_id in chance.sample(range(-20, 500), 120)]
+    return {
+        "status_history": [{**review(), "valid_from": pick(times)} for _ in range(250)],
+        "stg_dimension": changes + chance.choices(changes, k=30),
+    }
 
 
 def _add_fraud_victims(tables: dict[str, list[dict]]) -> None:
     """Wallets that paid one merchant a telling number of days before a fraud, which chance rarely produces."""
     payments = tables["fact_payment"]
-    for wallet_id, days_before in enumerate([0, 1, 15, 30, 31], start=70):
-        payments.append({"wallet_id": wallet_id, "merchant_id": 3, "date_id": day_id(-days_before)})
+    for wallet_id, days_before in enumerate([0, *range(1, 31), 31], start=70):
+        payments.append({"wallet_id": wallet_id, "merchant_id": 40, "date_id": day_id(-days_before)})
         payments.append({"wallet_id": wallet_id, "date_id": day_id(0)})
         tables["fact_dispute"].append({"payment_id": len(payments), "dispute_type": "fraud_claim"})

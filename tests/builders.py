@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from string import ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +16,8 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "smallint": pa.int16(),
+    "tinyint": pa.int8(),
+    "date": pa.date32(),
     "string": pa.string(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -50,9 +53,18 @@ USUAL = {
     "transfer_type": "p2p",
     "last_updated": MARK + timedelta(hours=1),
     "last_run_at": MARK,
+    "entity": "customer",
+    "valid_from": datetime(2024, 1, 1),
+    "country_code": "CA",
+    "currency_code": "CU1",
+    "full_date": date(2025, 6, 10),
 }
 
 USUAL_TABLES = {
+    "dim_country": [{"country_code": f"C{letter}", "country_name": letter} for letter in ascii_uppercase[:24]],
+    "dim_currency": [{"currency_code": f"CU{number}"} for number in range(1, 7)],
+    "status_history": [],
+    "stg_dimension": [],
     "dim_customer": [{}],
     "dim_merchant": [{}],
     "dim_wallet": [{}],
@@ -85,8 +97,9 @@ def write_table(path: Path, table: Table, rows: list[dict]) -> None:
     pq.write_table(pa.table(columns), path)
 
 
-def write_export(folder: Path, **tables: list[dict]) -> str:
-    """Write a whole export. Unmentioned dimensions hold one row, and unmentioned facts and feeds none."""
+def write_export(folder: Path, **tables: list[dict] | None) -> str:
+    """Write a whole export, but for tables given as None. Unmentioned dimensions hold one row, facts and feeds none."""
     for name, rows in {**{table.name: [] for table in EXPORTED}, **USUAL_TABLES, **tables}.items():
-        write_table(folder / f"{name}.parquet", TABLES[name], rows)
+        if rows is not None:
+            write_table(folder / f"{name}.parquet", TABLES[name], rows)
     return str(folder)

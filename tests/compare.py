@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import JOBS
-from tillhouse.model import EXPORTED
 
 
 def _definition(name: str) -> str | None:
@@ -27,8 +26,8 @@ DEFINITIONS = {name: sql for name in JOBS if (sql := _definition(name))}
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in EXPORTED:
-            database.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.builders import write_export, write_table
@@ -33,9 +35,10 @@ def test_early_fees_are_recovered_and_the_warehouse_tidied(spark, tmp_path, caps
     root = str(tmp_path / "warehouse")
     for job in ("load_fees", "load_payments"):
         main(["run", job, export, "--warehouse-dir", root])
-    main(["recover-fees", root])
-    capsys.readouterr()
-    main(["tidy", root, "--keep-versions", "1"])
+    main(["retry", root])
+    main(["find", root, "payment_fees", "SELECT 1 AS payment_id"])
+    assert "processing" in capsys.readouterr().out
+    main(["tidy", root, "--rewrite", "fact_fees"])
     unused, fees = capsys.readouterr().out.split(), read_table(spark, root, FEES)
-    assert fees.count() == 1
-    assert unused and not any(folder in path for folder in unused for path in fees.inputFiles())
+    assert fees.count() == 1 and sum("/fact_fees/" in path for path in unused) == 1
+    assert not {Path(path).name for path in unused} & {Path(path).name for path in fees.inputFiles()}

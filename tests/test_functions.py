@@ -2,6 +2,7 @@ from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import settings
@@ -59,3 +60,8 @@ def test_fingerprints_keep_nulls_and_boundaries_apart(spark):
     pairs = [("x", None), (None, "x"), ("x", ""), ("x", "~"), ("ab", "c"), ("a", "bc"), ("a|1:b", ""), ("a", "b|0:")]
     prints = evaluate(spark, *(fingerprint(F.lit(left), F.lit(right)) for left, right in pairs))
     assert len(set(prints)) == len(pairs)
+
+
+def test_a_rate_too_large_for_its_type_fails(spark):
+    with pytest.raises(PySparkException, match="does not fit"):
+        evaluate(spark, rate(F.lit(10**6), F.lit(1)))

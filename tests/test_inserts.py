@@ -2,10 +2,11 @@ import pytest
 
 from tests.builders import write_export
 from tests.compare import rows_of
+from tillhouse.catalog import JOBS
 from tillhouse.cli import main
-from tillhouse.model import BALANCES, CURRENCIES, CUSTOMERS
+from tillhouse.model import BALANCES, CURRENCIES, CUSTOMERS, WALLETS
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.plans.inserts import insert_rows
+from tillhouse.plans.inserts import insert_rows, refused_rows
 from tillhouse.plans.setup import open_warehouse
 from tillhouse.sources.tables import read_table
 
@@ -32,16 +33,44 @@ def test_omitted_ids_and_defaults_are_filled_in(spark, warehouse, tmp_path):
 @pytest.mark.parametrize(
     ("table", "values", "problem"),
     [
-        (BALANCES, "(1, 20250101, 1, 1), (1, 20250610, 1, 1)", "repeated keys"),
+        (BALANCES, "(1, 20250101, 1, 1), (1, 20250610, 1, 1)", "repeated_key"),
         (BALANCES, "(1, 20250101, 1, 1), (9, 20250101, 1, 1)", "unknown_key"),
         (BALANCES, "(1, 20250101, 1, NULL)", "null"),
         (BALANCES, "(1, 20250101, 1, 1000000000000)", "do not fit"),
         (CURRENCIES, "(40000, 'EUR')", "do not fit"),
         (CURRENCIES, "(2, 'EURO')", "too_long"),
-        (CURRENCIES, "(2, 'USD')", "repeat a currency_code"),
+        (CURRENCIES, "(2, 'USD')", "repeated_value"),
     ],
 )
 def test_one_bad_row_rejects_them_all(spark, warehouse, table, values, problem):
     with pytest.raises(ConstraintViolation, match=problem):
         insert_rows(warehouse, table, spark.sql(f"VALUES {values}").toDF(*table.columns))
     assert read_table(spark, warehouse.root, table).count() == 1
+
+
+def test_one_bad_row_refuses_its_batch_and_refused_rows_are_no_parents(spark, tmp_path):
+    export = write_export(
+        tmp_path,
+        dim_customer=[{}, {}],
+        dim_wallet=[{}, {"customer_id": 2}, {"customer_id": 2, "currency_id": 7}],
+        fact_payment=[{"is_deleted": True, "date_id": 20270104}, {"wallet_id": 2}, *[{"reference": "twice"}] * 2],
+        fact_fees=[{}, {}, {"payment_id": 2}],
+        fact_dispute=[{}, {"dispute_status": "x" * 21}],
+    )
+    root = str(tmp_path / "warehouse")
+    first = rows_of(JOBS["insert_with_constraints"](spark, export, root, last_day=20271231))
+    assert first == [
+        ("dim_customer", 1, 1, 0, 1),
+        ("dim_customer", 2, 1, 0, 1),
+        ("dim_merchant", 1, 1, 0, 1),
+        ("dim_wallet", 1, 1, 0, 1),
+        ("dim_wallet", 2, 2, 1, 0),
+        ("fact_dispute", 1, 2, 1, 0),
+        ("fact_fees", 1, 2, 0, 2),
+        ("fact_fees", 2, 1, 1, 0),
+        ("fact_payment", 1, 1, 0, 1),
+        *(("fact_payment", key, 1, 1, 0) for key in (2, 3, 4)),
+    ]
+    assert rows_of(read_table(spark, root, refused_rows(WALLETS)), "wallet_id", "faults") == [(2, []), (3, ["unknown_key"])]
+    again = rows_of(JOBS["insert_with_constraints"](spark, export, root))
+    assert all(row[3] > 0 for row in again) and [row[4] for row in again] == [row[4] for row in first]

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import MARK, at, write_export
-from tests.compare import rows_of
+from tests.compare import AS_ON_A_CLUSTER, rows_of, settings
 from tillhouse.catalog import JOBS
-from tillhouse.model import FEES, PAYMENTS, SETTLEMENTS, WATERMARKS
+from tillhouse.model import FEES, MERCHANTS, PAYMENTS, WATERMARKS
+from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import loads
+from tillhouse.plans.merges import merge_payments
 from tillhouse.plans.setup import open_warehouse
 from tillhouse.sources.feeds import FEE_FEED, PAYMENT_FEED, read_deliveries
 from tillhouse.sources.tables import read_table
@@ -214,17 +216,90 @@ def test_the_gate_keeps_batches_whole(spark, tmp_path):
 
 def test_an_append_adds_each_payment_once_and_leaves_the_stored_files_alone(spark, export):
     root = open_warehouse(spark, export).root
-    assert rows_of(JOBS["append_new_payments"](spark, export, root), "payment_id", "reference") == [(6, "new")]
+    assert rows_of(JOBS["append_new_payments"](spark, export, root), "payment_id", "reference") == [(8, "new")]
     assert JOBS["append_new_payments"](spark, export, root).isEmpty()
     payments = read_table(spark, root, PAYMENTS)
     assert payments.count() == 6
     assert set(read_table(spark, export, PAYMENTS).inputFiles()) < set(payments.inputFiles())
 
 
-def test_settling_a_period_twice_records_it_once(spark, tmp_path):
-    export = write_export(tmp_path, fact_payment=[{"amount": "999999999999.99"}] * 2, fact_settlement=[{}])
+@pytest.mark.parametrize("reference", ["updated", "new"])
+def test_two_changes_of_one_reference_stop_a_merge(spark, export, reference):
+    warehouse = open_warehouse(spark, export)
+    once = read_deliveries(spark, export)[PAYMENT_FEED].filter(F.col("payment_reference") == reference)
+    with pytest.raises(ConstraintViolation, match="several changes"):
+        merge_payments(warehouse, once.union(once))
+    assert warehouse.read(PAYMENTS).count() == 5
+
+
+def test_a_loaded_fact_is_a_plain_scan_and_a_small_load_leaves_other_files_alone(spark, export, tmp_path):
     root = str(tmp_path / "warehouse")
-    first = rows_of(JOBS["build_settlements"](spark, export, root))
-    assert rows_of(JOBS["build_settlements"](spark, export, root)) == first
-    stored = rows_of(read_table(spark, root, SETTLEMENTS), "settlement_id", "gross_amount")
-    assert [(row_id, str(gross)) for row_id, gross in stored] == [(1, "1.00"), (2, "1999999999999.98")]
+    JOBS["run_loads"](spark, export, root)
+    before = set(read_table(spark, root, PAYMENTS).inputFiles())
+    JOBS["run_loads"](spark, write_export(tmp_path, stg_payment=[change("new", amount=2, last_updated=at(500))]), root)
+    after = set(read_table(spark, root, PAYMENTS).inputFiles())
+    assert before & after and all("month_key=202506" in path for path in before ^ after)
+    with settings(spark, AS_ON_A_CLUSTER):
+        plan = JOBS["approval_rate_by_day"](spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Union" not in plan
+
+
+def test_days_and_codes_come_from_the_lookup_tables_where_there_are_any(spark, tmp_path):
+    feed = [change("next year", date_id=20270104), change("seventh", currency_id=7), change("sixth", currency_id=6)]
+    without = write_export(tmp_path / "without", stg_payment=feed, dim_currency=None)
+    with_lookups = write_export(
+        tmp_path / "with",
+        stg_payment=feed,
+        dim_date=[{"date_id": day} for day in (20240101, 20250610, 20270104)],
+        dim_currency=[{}, {"currency_id": 7, "currency_code": "NEW"}],
+    )
+    for folder, loadable, broken in ((without, ["sixth"], [7, 20270104]), (with_lookups, ["next year", "seventh"], [6])):
+        assert rows_of(JOBS["load_payments"](spark, folder), "reference") == [*zip(loadable)]
+        assert rows_of(JOBS["check_foreign_keys"](spark, folder), "missing_value") == [*zip(broken)]
+
+
+def test_a_load_takes_in_the_dimensions_that_it_is_given(spark, export, tmp_path):
+    root = open_warehouse(spark, export).root
+    merchants = [{"merchant_name": "Renamed"}, {}]
+    JOBS["load_payments"](spark, write_export(tmp_path, dim_merchant=merchants, stg_payment=[change("x", merchant_id=2)]), root)
+    assert rows_of(read_table(spark, root, PAYMENTS).filter("merchant_id = 2"), "reference") == [("x",)]
+    assert rows_of(read_table(spark, root, MERCHANTS), "merchant_id", "merchant_name") == [(1, "Renamed"), (2, "Corner Shop")]
+
+
+def test_nothing_is_lost_between_two_daily_loads_and_no_newer_state_overwritten(spark, tmp_path):
+    first = write_export(
+        tmp_path / "first",
+        fact_payment=[{"reference": "old"}],
+        stg_payment=[
+            change("revised", amount=3, last_updated=at(30)),
+            change("cancelled", is_deleted=True, last_updated=at(30)),
+            change("skipped on day 1", last_updated=MARK),
+            change("old", amount=4, last_updated=MARK),
+            change("new merchant", merchant_id=2),
+            change("broken", amount=None),
+        ],
+        stg_fees=[change("revised", last_updated=at(30))],
+    )
+    late = [("revised", 2), ("cancelled", 2), ("old", 5)]
+    second = write_export(
+        tmp_path / "second",
+        stg_payment=[change(name, change_id=7 + n, amount=sum_, last_updated=at(20)) for n, (name, sum_) in enumerate(late)],
+        stg_fees=[change(name, change_id=7 + n, fee_amount=sum_, last_updated=at(20)) for n, (name, sum_) in enumerate(late)],
+        stg_dimension=[{"entity": "merchant", "merchant_id": 2}],
+    )
+    root = open_warehouse(spark, first).root
+    JOBS["run_loads"](spark, first, root)
+    for _ in range(2):
+        assert rows_of(JOBS["retry_held_payments"](spark, second, root), "change_id", "outcome", "amount") == [
+            (3, "inserted", 10),
+            (4, "superseded", 5),
+            (5, "inserted", 10),
+            (6, "unsound", None),
+            (7, "superseded", 3),
+            (8, "superseded", None),
+            (9, "updated", 5),
+        ]
+    assert rows_of(JOBS["retry_held_fees"](spark, second, root), "payment_reference", "fee_amount") == [("old", 5)]
+    assert JOBS["retry_held_fees"](spark, second, root).isEmpty()
+    assert rows_of(read_table(spark, root, FEES), "fee_amount") == [(1,), (5,)]
+    assert rows_of(read_table(spark, root, WATERMARKS), "last_run_at") == [(at(30),), (at(30),)]

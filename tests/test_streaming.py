@@ -13,7 +13,7 @@ from tests.awkward import awkward_tables
 from tests.builders import at, write_export, write_table
 from tests.compare import DEFINITIONS, assert_matches_sql, rows_of, settings
 from tillhouse.catalog import JOBS
-from tillhouse.model import FEES, WATERMARKS
+from tillhouse.model import FEES, PAYMENTS, WATERMARKS
 from tillhouse.plans.setup import open_warehouse
 from tillhouse.runtime.session import SETTINGS, STATE_STORE
 from tillhouse.sources.warehouse import Warehouse
@@ -27,10 +27,10 @@ STREAM_QUERIES = [name for name in JOBS if name.startswith("stream_")]
 class Rig:
     """A warehouse and a landing folder, into which a test delivers rows by hand."""
 
-    def __init__(self, spark, folder: Path, export: str, max_lateness: str | None = None):
+    def __init__(self, spark, folder: Path, export: str):
         self.spark = spark
         self.root = open_warehouse(spark, export).root
-        self.landing = Landing(str(folder / "landing"), max_lateness)
+        self.landing = Landing(str(folder / "landing"))
         self.deliveries = 0
 
     def deliver(self, job: StreamJob, **feeds: list[dict]) -> Warehouse:
@@ -133,17 +133,31 @@ def test_a_batch_that_crashes_before_or_after_publishing_counts_once(rig, publis
     assert rows_of(warehouse.read(arrivals.ARCHIVE), "change_id") == [(1,), (2,)]
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "count", "expected"),
-    [
-        (monitors.HOURLY_DECLINES, monitors.HOURLY_FIGURES, "changes", [(1,), (5,)]),
-        (monitors.WALLET_VELOCITY, monitors.VELOCITY_ALERTS, "payments", [(5,), (5,)]),
-    ],
-)
-def test_a_bound_on_lateness_frees_state_and_keeps_the_results(spark, tmp_path, job, table, count, expected):
-    rig = Rig(spark, tmp_path, write_export(tmp_path), max_lateness="1 day")
-    burst = [change(n, payment_reference=f"R{n}") for n in range(5)]
-    rig.deliver(job, stg_payment=burst[:3])
-    warehouse = rig.deliver(job, stg_payment=[*burst, change(9, 10_000)])
-    assert rows_of(warehouse.read(table), count) == expected
-    assert all(operator.numRowsTotal <= 2 for operator in rig.query.lastProgress.stateOperators)
+def test_a_change_that_is_years_late_still_counts(rig):
+    rig.deliver(monitors.HOURLY_DECLINES, stg_payment=[change(1), change(2, 2_000_000)])
+    warehouse = rig.deliver(monitors.HOURLY_DECLINES, stg_payment=[change(1), change(3)])
+    assert rows_of(warehouse.read(monitors.HOURLY_FIGURES), "changes") == [(1,), (2,)]
+
+
+def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_rows(rig, tmp_path):
+    rig.deliver(arrivals.ARCHIVE_CHANGES, stg_payment=[change(1)])
+    with mock.patch.object(StreamJob, "_checkpoint", return_value=str(tmp_path / "empty")):
+        with pytest.raises(StreamingQueryException, match="CheckpointMismatch"):
+            rig.deliver(arrivals.ARCHIVE_CHANGES, stg_payment=[change(2)])
+    warehouse = rig.deliver(arrivals.ARCHIVE_CHANGES, stg_payment=[change(3)])
+    assert rows_of(warehouse.read(arrivals.ARCHIVE), "change_id") == [(1,), (2,), (3,)]
+
+
+def test_a_streamed_old_change_undoes_nothing_that_a_batch_has_loaded(spark, rig, tmp_path):
+    def version(number: int, deleted: bool = False) -> dict:
+        gone = change(10 + number, number, is_deleted=deleted)
+        return {
+            "stg_payment": [change(number, number, amount=number), *[gone | {"payment_reference": "G"}] * (number > 1)],
+            "stg_fees": [change(number, number, fee_amount=number), gone | {"fee_type": "scheme"}],
+        }
+
+    rig.deliver(loads.LOAD_PAYMENTS_AND_FEES, **version(1))
+    JOBS["run_loads"](spark, write_export(tmp_path / "batch", **version(3, deleted=True)), rig.root)
+    warehouse = rig.deliver(loads.LOAD_PAYMENTS_AND_FEES, **version(2))
+    assert rows_of(warehouse.read(PAYMENTS), "reference", "amount") == [("R", 3)]
+    assert rows_of(warehouse.read(FEES), "fee_id", "fee_amount") == [(1, 3), (2, 3)]

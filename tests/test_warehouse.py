@@ -1,9 +1,11 @@
+import shutil
 from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import write_export
@@ -11,10 +13,9 @@ from tests.compare import AS_ON_A_CLUSTER, rows_of, settings
 from tillhouse.catalog import JOBS
 from tillhouse.model import EXPORTED, PAYMENTS, Layout, Table
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.runtime.scratch import materialize, temporary_steps
-from tillhouse.sources.manifests import WriteConflict
+from tillhouse.runtime.scratch import materialize, release, temporary_steps
 from tillhouse.sources.tables import read_table, store
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import POINTER, Warehouse, WriteConflict
 
 DAYS = Table("days", layout=Layout("date_id"))
 EVENTS = Table("events", key=("id",), layout=Layout("date_id"))
@@ -39,48 +40,50 @@ def test_readers_see_a_write_only_once_it_is_published(spark, warehouse):
     assert rows_of(read_table(spark, warehouse.root, DAYS)) == [(20250101,)]
     warehouse.publish()
     assert rows_of(read_table(spark, warehouse.root, DAYS)) == [(20250102,)]
-    assert rows_of(first) == rows_of(Warehouse(spark, warehouse.root, version=1).read(DAYS)) == [(20250101,)]
+    assert rows_of(first) == [(20250101,)]
 
 
-def test_two_writers_conflict_only_over_the_same_table(spark, warehouse):
-    neighbour, rival = Warehouse(spark, warehouse.root), Warehouse(spark, warehouse.root)
+def test_the_later_of_two_writers_fails_and_changes_nothing(spark, warehouse):
+    rival = Warehouse(spark, warehouse.root)
     store(warehouse, DAYS, days(spark, 20250101))
-    store(neighbour, Table("other"), spark.range(1))
-    with pytest.raises(WriteConflict, match="days"):
+    with pytest.raises(WriteConflict):
         store(rival, DAYS, days(spark, 20250102))
-    assert Warehouse(spark, warehouse.root).table_names == ["days", "other"]
     assert rows_of(read_table(spark, warehouse.root, DAYS)) == [(20250101,)]
 
 
-def test_small_upserts_rewrite_nothing_and_compaction_only_the_months_that_they_touch(spark, warehouse):
-    january = spark.range(10, 20_000).withColumn("date_id", F.lit(20250101))
-    others = spark.sql("VALUES (1L, 20250201), (2L, 20250301) AS events (id, date_id)")
-    before = files_of(store(warehouse, EVENTS, january.union(others)))
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "50% of a wärehouse"))
+    events = spark.sql("VALUES (0L, 20250101), (1L, 20250201), (2L, 20250301) AS events (id, date_id)")
+    before = files_of(store(warehouse, EVENTS, events))
     for changes in ["(1L, 20250501, false), (3L, 20250501, false)", "(1L, 20250401, false), (3L, 20250501, true)"]:
         warehouse.upsert(EVENTS, spark.sql(f"VALUES {changes} AS changes (id, date_id, gone)"), F.col("gone"))
-    expected = [(1, 20250401), (2, 20250301), *rows_of(january)]
-    assert rows_of(warehouse.read(Table(EVENTS.name))) == expected
-    assert before < files_of(warehouse.read(EVENTS))
-    spring = warehouse.read_days(EVENTS, 20250301, 20250430)
-    assert rows_of(spring) == expected[:2] and len(before & files_of(spring)) == 1
-
-    warehouse.compact(EVENTS)
-    assert rows_of(warehouse.read_unamended(EVENTS)) == expected
+        warehouse.publish()
     assert [path.parent.name for path in before - files_of(warehouse.read(EVENTS))] == ["month_key=202502"]
+    assert len(files_of(warehouse.read_days(EVENTS, 20250301, 20250430))) == 2
+    assert {Path(path).parent.name[-2:] for path in warehouse.unused_files()} == {"02", "05"}
 
+    copy = read_table(spark, str(shutil.copytree(warehouse.root, tmp_path / "copy")), EVENTS)
+    assert rows_of(copy) == [(0, 20250101), (1, 20250401), (2, 20250301)]
+    assert all(path.is_relative_to(tmp_path / "copy") for path in files_of(copy))
 
-def test_a_large_upsert_is_folded_in_at_once(spark, warehouse):
-    warehouse.replace(EVENTS, spark.range(1000).withColumn("date_id", F.lit(20250101)))
-    warehouse.upsert(EVENTS, spark.range(500, 1500).withColumn("date_id", F.lit(20250201)))
-    assert rows_of(warehouse.read_unamended(EVENTS).groupBy("date_id").count()) == [(20250101, 500), (20250201, 1000)]
 
+def test_opening_reads_one_file_that_does_not_grow_with_age(spark, warehouse):
+    sizes = set()
+    for day in range(20250101, 20250106):
+        warehouse.append(DAYS, days(spark, day))
+        warehouse.publish()
+        sizes.add(Path(warehouse.root, POINTER).stat().st_size)
+    assert len(sizes) == 1 and read_table(spark, warehouse.root, DAYS).count() == 5
 
-def test_folders_of_recent_and_pinned_states_are_not_listed_as_unused(spark, warehouse):
-    written = []
-    for day in range(1, 5):
-        written += files_of(store(warehouse, DAYS, days(spark, 20250100 + day)))
-        assert warehouse.pinned("start").version == 1
-    assert warehouse.unused_folders(keep_versions=2) == [str(written[1].parents[1])]
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_appended_rows_take_the_stored_types_or_fail(spark, warehouse, ansi):
+    numbers = Table("numbers")
+    warehouse.append(numbers, spark.sql("SELECT 1 AS n"))
+    warehouse.append(numbers, spark.sql("SELECT 2L AS n"))
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="does not fit"):
+        warehouse.append(numbers, spark.sql("SELECT 3000000000L AS n"))
+    assert warehouse.read(numbers).dtypes == [("n", "int")] and rows_of(warehouse.read(numbers)) == [(1,), (2,)]
 
 
 def test_created_tables_hold_every_source_row_once_even_after_a_rerun(spark, awkward_export, warehouse):
@@ -123,5 +126,6 @@ def test_steps_go_to_the_shared_folder_and_only_a_block_s_own_are_removed(spark)
     with temporary_steps(spark):
         temporary = files_of(materialize(spark.range(3)))
     assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in lasting | temporary)
+    release(spark.read.parquet(*map(str, lasting)))
     assert all(path.exists() for path in lasting)
     assert not any(path.exists() for path in temporary)

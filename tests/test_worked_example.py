@@ -1,4 +1,4 @@
-"""A made-up warehouse of three payments and one staged batch, small enough to check by hand."""
+"""The worked example of FIXTURES.md §3: three payments and one staged batch, small enough to check by hand."""
 
 from datetime import date, datetime
 from decimal import Decimal

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import JOBS, STREAMS
-from tillhouse.model import FACTS, TABLES
+from tillhouse.model import TABLES, Table
 from tillhouse.plans.inserts import insert_rows
 from tillhouse.plans.loads import recover_parentless_fees
+from tillhouse.plans.retries import retry_fees, retry_payments
 from tillhouse.runtime.scratch import temporary_steps
 from tillhouse.runtime.session import build_session
+from tillhouse.sources.lookups import LOOKUPS, find
 from tillhouse.sources.tables import register_views
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
@@ -53,7 +55,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing_dir")
     stream.add_argument("warehouse_dir")
     stream.add_argument("--every", help="keep polling at this interval, such as '5 minutes', instead of stopping")
-    stream.add_argument("--max-lateness", help="free the state for change times older than this, such as '90 days'")
     stream.set_defaults(command=_run_stream)
 
     insert = commands.add_parser("insert", help="add rows to a table, all or none, with its constraints enforced")
@@ -62,13 +63,18 @@ def _parser() -> argparse.ArgumentParser:
     insert.add_argument("rows", help="a Parquet file or folder; ids and defaulted columns may be left out")
     insert.set_defaults(command=_insert)
 
-    recover = commands.add_parser("recover-fees", help="apply the fee changes that came before their payments")
-    recover.add_argument("warehouse_dir")
-    recover.set_defaults(command=_recover_fees)
+    retry = commands.add_parser("retry", help="apply the late, quarantined and parentless changes that now can be")
+    retry.add_argument("warehouse_dir")
+    retry.set_defaults(command=_retry)
 
-    tidy = commands.add_parser("tidy", help="compact the facts, and list the folders that are no longer needed")
+    lookup = commands.add_parser("find", parents=[result], help="look payments or fees up in a warehouse")
+    lookup.add_argument("lookup", choices=LOOKUPS)
+    lookup.add_argument("keys", help="a query for the keys, such as 'SELECT 7 AS merchant_id, 20250630 AS date_id'")
+    lookup.set_defaults(command=_find)
+
+    tidy = commands.add_parser("tidy", help="list the files that are no longer needed")
     tidy.add_argument("warehouse_dir")
-    tidy.add_argument("--keep-versions", type=int, default=10, help="published states to keep readable")
+    tidy.add_argument("--rewrite", nargs="*", default=[], metavar="TABLE", help="first gather these tables' small files")
     tidy.set_defaults(command=_tidy)
     return parser
 
@@ -84,7 +90,7 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    landing = Landing(options.landing_dir, options.max_lateness)
+    landing = Landing(options.landing_dir)
     STREAMS[options.name].start(spark, landing, options.warehouse_dir, options.every).awaitTermination()
 
 
@@ -93,17 +99,23 @@ def _insert(spark: SparkSession, options: argparse.Namespace) -> None:
     insert_rows(Warehouse(spark, options.warehouse_dir), TABLES[options.table], rows).show(truncate=False)
 
 
-def _recover_fees(spark: SparkSession, options: argparse.Namespace) -> None:
-    recover_parentless_fees(Warehouse(spark, options.warehouse_dir)).show(truncate=False)
+def _retry(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    retry_payments(warehouse).groupBy("outcome").count().show()
+    print(f"{retry_fees(warehouse).count() + recover_parentless_fees(warehouse).count()} fees changed")
+
+
+def _find(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(find(Warehouse(spark, options.folder), options.lookup, spark.sql(options.keys)), options.output)
 
 
 def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse_dir)
-    for table in filter(warehouse.has, FACTS):
-        warehouse.compact(table)
-    warehouse.publish()
-    for folder in warehouse.unused_folders(options.keep_versions):
-        print(folder)
+    for table in (TABLES.get(name) or Table(name) for name in options.rewrite):
+        warehouse.rewrite(table)
+        warehouse.publish()
+    for path in warehouse.unused_files():
+        print(path)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

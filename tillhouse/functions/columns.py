@@ -43,3 +43,10 @@ def those_that_hold(cases: Iterable[tuple[Column, Column]]) -> Column:
 def or_zero(column: ColumnOrName) -> Column:
     """The column, with 0 in place of null."""
     return F.coalesce(column, F.lit(0))
+
+
+def checked_cast(column: ColumnOrName, data_type: str) -> Column:
+    """A cast that fails the job on a value that does not fit, whether or not ANSI mode is on."""
+    value = as_column(column)
+    problem = F.concat(value.cast("string"), F.lit(f" does not fit the type {data_type}"))
+    return F.coalesce(value.try_cast(data_type), F.when(value.isNotNull(), F.raise_error(problem)))

@@ -54,10 +54,10 @@ def to_date_id(day: ColumnOrName) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def is_calendar_day(date_id: ColumnOrName) -> Column:
-    """Whether any integer spells a real day of the warehouse's calendar; false for null."""
+def is_calendar_day(date_id: ColumnOrName, first: int = FIRST_CALENDAR_DAY, last: int = LAST_CALENDAR_DAY) -> Column:
+    """Whether any integer spells a real day from `first` to `last`; false for null."""
     key, month = as_column(date_id), month_of(date_id)
-    real_month = key.between(FIRST_CALENDAR_DAY, LAST_CALENDAR_DAY) & (month % 100).between(1, 12)
+    real_month = key.between(first, last) & (month % 100).between(1, 12)
     month_length = F.dayofmonth(F.last_day(_first_of_month(month)))
     return F.when(real_month, (key % 100).between(1, month_length)).otherwise(False)
 

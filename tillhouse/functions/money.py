@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column, or_zero
+from tillhouse.functions.columns import ColumnOrName, as_column, checked_cast, or_zero
 
 TOTAL = "decimal(38,2)"
 RATE = "decimal(10,4)"
@@ -24,9 +24,9 @@ def rate(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """One count divided by another, exactly, rounded half up to four places; null if `whole` is 0.
 
     In floating point 57 of 800 would round to 0.0712; this gives 0.0713. A ratio of a million or
-    more does not fit, and is null too.
+    more does not fit, and fails the job.
     """
-    return F.try_divide(as_column(part).cast(COUNT), as_column(whole).cast(COUNT)).try_cast(RATE)
+    return checked_cast(F.try_divide(as_column(part).cast(COUNT), as_column(whole).cast(COUNT)), RATE)
 
 
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -16,6 +16,7 @@ ACCOUNT = ["merchant_id", "currency_id"]
 
 # Starts the reference of each settlement made here, which tells them from the paying system's own.
 OWN_REFERENCE = "SETTLED"
+LAST_CUTOFF = f"{SETTLEMENTS.name}.last_cutoff"
 
 
 def settle(payments: DataFrame, fees: DataFrame, after: int, cutoff: int) -> DataFrame:
@@ -33,22 +34,30 @@ def settle(payments: DataFrame, fees: DataFrame, after: int, cutoff: int) -> Dat
 
 
 def record_settlements(warehouse: Warehouse, after: int, cutoff: int) -> DataFrame:
-    """Add a period's settlements to the fact as pending, unless an earlier run has; return them as stored.
+    """Add a period's settlements to the fact as pending, and return them as stored.
 
-    A large merchant's totals can outgrow a single amount, so they keep their wider decimal type.
+    The period starts after `after` or after this job's last cutoff, whichever is later, so no payment
+    is settled twice. For a cutoff already settled nothing is added, and any other within a settled
+    period is refused. If a sum does not fit the fact's type, the job fails and stores nothing.
     """
+    after = max(after, warehouse.counters.get(LAST_CUTOFF, after))
 
     def recorded() -> DataFrame:
         is_own = F.col("settlement_reference").startswith(f"{OWN_REFERENCE}/")
         return warehouse.read(SETTLEMENTS).filter((F.col("date_id") == cutoff) & is_own)
 
+    if cutoff <= after:
+        if cutoff < after and recorded().isEmpty():
+            raise ValueError(f"payments up to {after} are settled already, so the cutoff cannot be {cutoff}")
+        return recorded()
     due = settle(warehouse.read_days(PAYMENTS, after, cutoff), warehouse.read(FEES), after, cutoff).withColumns(
         {
             "settlement_status": F.lit("pending"),
             "settlement_reference": F.concat_ws("/", F.lit(OWN_REFERENCE), "date_id", *ACCOUNT),
         }
     )
-    append_with_ids(warehouse, SETTLEMENTS, due.join(recorded(), ACCOUNT, "left_anti"), ACCOUNT)
+    append_with_ids(warehouse, SETTLEMENTS, due, ACCOUNT)
+    warehouse.counters[LAST_CUTOFF] = cutoff
     warehouse.publish()
     return recorded()
 

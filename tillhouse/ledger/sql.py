@@ -25,8 +25,8 @@ BUILD_SETTLEMENTS_SQL = f"""
 WITH {_SALES}
 SELECT (SELECT coalesce(max(settlement_id), 0) FROM fact_settlement)
        + row_number() OVER (ORDER BY merchant_id, currency_id) AS settlement_id,
-       20250630 AS date_id, merchant_id, currency_id, {total("amount")} AS gross_amount,
-       {total("fee_total")} AS total_fees, gross_amount - total_fees AS net_amount
+       20250630 AS date_id, merchant_id, currency_id, sum(amount)::DECIMAL(14,2) AS gross_amount,
+       {total("fee_total")}::DECIMAL(14,2) AS total_fees, (gross_amount - total_fees)::DECIMAL(14,2) AS net_amount
 FROM sales WHERE sales.date_id BETWEEN 20250601 AND 20250630 GROUP BY merchant_id, currency_id
 """
 

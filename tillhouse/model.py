@@ -3,10 +3,12 @@
 Readers, loads and quality checks are all derived from these declarations.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 MONEY = "decimal(14,2)"
 
+# The days that date keys may name where there is no `dim_date`.
 FIRST_CALENDAR_DAY = 20200101
 LAST_CALENDAR_DAY = 20261231
 
@@ -16,7 +18,7 @@ REPORTING_DAY = 20250630
 # Payment methods in the order of their ids, from 1.
 PAYMENT_METHODS = ("card", "wallet", "bank_transfer", "ach")
 
-# The ids of each code list run from 1 to this number.
+# Where a code list has no table, its ids run from 1 to this number.
 CODE_LIST_SIZES = {"dim_country": 24, "dim_currency": 6, "dim_payment_method": len(PAYMENT_METHODS)}
 
 # The documented values of the descriptive columns. They are reported on, never enforced.
@@ -29,6 +31,9 @@ PAYMENT_STATUSES = ("approved", "declined", "reversed")
 TRANSFER_TYPES = ("p2p", "withdrawal", "deposit")
 TRANSFER_STATUSES = ("completed", "pending", "failed")
 
+# What orders the changes of one key: the change time, then the arrival number.
+VERSION = ("last_updated", "change_id")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -54,7 +59,7 @@ class Layout:
 
     `month_of` is the date key whose month names a row's folder. `cluster_by` gives each file a
     narrow range of those columns, so that min/max statistics skip the others; it ends in a unique
-    column so that a hot value can span files. `bloom_filters` serve lookups by one more column.
+    column so that a hot value can span files. `bloom_filters` serve lookups by further columns.
     """
 
     month_of: str | None = None
@@ -66,7 +71,8 @@ class Layout:
 class Table:
     """A table with its primary `key` and, optionally, a column that is `unique` where not null.
 
-    A job's own output needs no `fields`: it has the columns that the job writes.
+    A job's own output needs no `fields`: it has the columns that the job writes. A `versioned` table
+    also stores, with each row, the `VERSION` of the change that wrote it, or nulls if none has.
     """
 
     name: str
@@ -74,6 +80,7 @@ class Table:
     key: tuple[str, ...] = ()
     unique: str | None = None
     layout: Layout = Layout()
+    versioned: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -83,6 +90,10 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def stored_schema(self) -> str:
+        return f"{self.schema}, last_updated timestamp_ntz, change_id bigint" if self.versioned else self.schema
+
     @property
     def date_keys(self) -> list[str]:
         return [field.name for field in self.fields if field.parent == "dim_date"]
@@ -175,6 +186,7 @@ CUSTOMERS = Table(
         _COUNTRY,
     ),
     key=("customer_id",),
+    versioned=True,
 )
 
 MERCHANTS = Table(
@@ -188,6 +200,7 @@ MERCHANTS = Table(
         _COUNTRY,
     ),
     key=("merchant_id",),
+    versioned=True,
 )
 
 WALLETS = Table(
@@ -200,6 +213,7 @@ WALLETS = Table(
         _text("wallet_status", 20, WALLET_STATUSES),
     ),
     key=("wallet_id",),
+    versioned=True,
 )
 
 PAYMENTS = Table(
@@ -207,7 +221,8 @@ PAYMENTS = Table(
     (Field("payment_id", "bigint"), *_PAYMENT_STATE, _text("reference", 80, nullable=True), _DELETED),
     key=("payment_id",),
     unique="reference",
-    layout=Layout("date_id", ("merchant_id", "date_id", "payment_id"), ("customer_id",)),
+    layout=Layout("date_id", ("merchant_id", "date_id", "payment_id"), ("customer_id", "reference", "payment_id")),
+    versioned=True,
 )
 
 FEES = Table(
@@ -215,6 +230,7 @@ FEES = Table(
     (Field("fee_id", "bigint"), _PAYMENT, _day(), _text("fee_type", 30), Field("fee_amount", MONEY)),
     key=("fee_id",),
     layout=Layout("date_id", ("payment_id", "fee_id")),
+    versioned=True,
 )
 
 DISPUTES = Table(
@@ -297,7 +313,67 @@ DIMENSIONS = (CUSTOMERS, MERCHANTS, WALLETS)
 FACTS = (PAYMENTS, FEES, DISPUTES, SETTLEMENTS, TRANSFERS, BALANCES)
 FEEDS = (PAYMENT_CHANGES, FEE_CHANGES)
 
-# The tables that every export holds; the lookups are optional.
+
+@dataclass(frozen=True)
+class Entity:
+    """A kind of party to a payment.
+
+    A review records the `reviewed` columns: a status, then perhaps a tier and whether the party is
+    active. Only the status `cleared` allows payments.
+    """
+
+    name: str
+    dimension: Table
+    reviewed: tuple[str, ...]
+    cleared: str
+
+    @property
+    def id(self) -> str:
+        return self.dimension.key[0]
+
+    @property
+    def status(self) -> str:
+        return self.reviewed[0]
+
+    @property
+    def feed(self) -> Table:
+        """Its own columns of the dimension feed, which gives codes where the dimension has their ids."""
+        codes = {lookup.name: replace(lookup.fields[1], parent=lookup.name) for lookup in (COUNTRIES, CURRENCIES)}
+        own = (codes.get(field.parent, field) for field in self.dimension.fields)
+        return Table(f"stg_{self.name}", (Field("change_id", "bigint"), Field("last_updated", "timestamp_ntz"), *own))
+
+
+CUSTOMER = Entity("customer", CUSTOMERS, ("kyc_status", "kyc_level", "is_active"), "approved")
+MERCHANT = Entity("merchant", MERCHANTS, ("onboarding_status", "risk_tier"), "approved")
+WALLET = Entity("wallet", WALLETS, ("wallet_status",), "active")
+ENTITIES = (CUSTOMER, MERCHANT, WALLET)
+
+
+def _of_any_entity(fields: Iterable[Field]) -> tuple[Field, ...]:
+    """The columns of a table that mixes the entities, and so leaves those of the others null."""
+    return tuple({field.name: Field(field.name, field.type, nullable=True) for field in fields}.values())
+
+
+STATUS_HISTORY = Table(
+    "status_history",
+    (
+        Field("history_id", "bigint"),
+        _text("entity", 20),
+        Field("valid_from", "timestamp_ntz"),
+        *_of_any_entity(f for e in ENTITIES for f in e.dimension.fields if f.name in (e.id, *e.reviewed)),
+    ),
+    key=("history_id",),
+)
+
+DIMENSION_CHANGES = Table(
+    "stg_dimension",
+    (*_of_any_entity(f for entity in ENTITIES for f in entity.feed.fields), _text("entity", 20), Field("batch_no", "int")),
+)
+
+# The tables that every export holds. Any other is optional, or needed by a few jobs only.
 EXPORTED = (*DIMENSIONS, *FACTS, *FEEDS, WATERMARKS)
 
-TABLES = {table.name: table for table in (*LOOKUPS, *EXPORTED)}
+# What a warehouse starts with. The feeds and the reviews are read from each export instead.
+KEPT = (*LOOKUPS, *DIMENSIONS, *FACTS, WATERMARKS)
+
+TABLES = {table.name: table for table in (*LOOKUPS, *EXPORTED, STATUS_HISTORY, DIMENSION_CHANGES)}

@@ -1,13 +1,13 @@
 """The declared constraints of a table as expressions and joins, since Parquet enforces none."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, those_that_hold
 from tillhouse.functions.dates import is_calendar_day
-from tillhouse.model import CODE_LIST_SIZES, DATES, TABLES, Field, Table
+from tillhouse.model import CODE_LIST_SIZES, DATES, LOOKUPS, TABLES, Field, Table
 
 NULL, TOO_LONG, UNKNOWN_KEY = "null", "too_long", "unknown_key"
 
@@ -26,33 +26,38 @@ def is_too_long(field: Field) -> Column:
     return F.length(field.name) > field.max_length
 
 
-def has_fixed_parent(field: Field) -> bool:
-    """Whether a key points to the calendar or a code list, and so can be checked without a join."""
-    return field.parent == DATES.name or field.parent in CODE_LIST_SIZES
+def has_default_parent(field: Field, tables: Collection[Table]) -> bool:
+    """Whether a key points to a lookup that is not among `tables`, so that the default days or codes apply."""
+    parent = TABLES.get(field.parent)
+    return parent in LOOKUPS and parent not in tables and field.name != parent.unique
 
 
 def is_off_list(field: Field) -> Column:
-    """Whether a key with a fixed parent points to no day or code. Null passes."""
+    """Whether a key with a default parent points to no day or code. Null passes."""
     key = F.col(field.name)
     known = is_calendar_day(key) if field.parent == DATES.name else key.between(1, CODE_LIST_SIZES[field.parent])
     return key.isNotNull() & ~known
 
 
 def parent_tables(table: Table) -> list[Table]:
-    """The tables needed to check the foreign keys of `table`."""
-    names = (field.parent for field in table.fields if field.parent and not has_fixed_parent(field))
-    return [TABLES[name] for name in dict.fromkeys(names)]
+    """The tables that the foreign keys of `table` point to."""
+    return [TABLES[name] for name in dict.fromkeys(field.parent for field in table.fields if field.parent)]
 
 
 def with_faults(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Add `faults`, an array that holds 'null', 'too_long' and 'unknown_key' where they apply."""
+    """Add `faults`, an array that holds 'null', 'too_long' and 'unknown_key' where they apply.
+
+    A column points to its parent's key, or to the parent's unique code if it has that one's name.
+    """
     columns, unknown = rows.columns, []
     for field in table.fields:
-        if has_fixed_parent(field):
+        if has_default_parent(field, parents):
             unknown.append(is_off_list(field))
         elif field.parent:
             parent, found = TABLES[field.parent], f"_found_{field.name}"
-            known = parents[parent].select(F.col(parent.key[0]).alias(found))
+            if parent not in parents:
+                raise LookupError(f"{parent.name} is needed to check {field.name}")
+            known = parents[parent].select(field.name if field.name == parent.unique else parent.key[0]).toDF(found)
             rows = rows.join(known, F.col(field.name) == F.col(found), "left")
             unknown.append(F.col(field.name).isNotNull() & F.col(found).isNull())
     faults = {

@@ -9,6 +9,7 @@ from tillhouse.functions.columns import all_of
 from tillhouse.functions.dates import month_number, month_of
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_LITERAL_KEYS = 200
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -19,6 +20,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Before a join with a few materialized `wanted` rows, filter by their values; with many, do nothing.
+
+    Literals reach the Parquet reader, which then skips row groups by statistics and bloom filters.
+    """
+    few = wanted.select(*columns).take(MAX_LITERAL_KEYS + 1)
+    if len(few) > MAX_LITERAL_KEYS:
+        return rows
+    return rows.filter(all_of(F.col(column).isin({row[column] for row in few}) for column in columns))
+
+
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
@@ -36,14 +48,18 @@ def attach(
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def with_latest_before(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def with_latest_before(
+    rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str, days_of: DataFrame | None = None
+) -> DataFrame:
     """As-of join: add, as the struct `name`, the last `daily` row of the same key dated strictly before each row.
 
-    `daily` must have at most one row per key and `date_id`.
+    `daily` must have at most one row per key and `date_id`. The span of the rows' dates is read from
+    `days_of`, if that is given as a cheaper source.
     """
+    days = rows if days_of is None else days_of
     following = F.lead("date_id").over(Window.partitionBy(*keys).orderBy("date_id"))
-    last = F.least(following, rows.agg(F.max("date_id")).scalar())
-    return _join_spans(rows, daily, keys, name, F.col("date_id") + 1, last)
+    first = F.greatest(F.col("date_id") + 1, days.agg(F.min("date_id")).scalar())
+    return _join_spans(rows, daily, keys, name, first, F.least(following, days.agg(F.max("date_id")).scalar()))
 
 
 def with_earliest_from(rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

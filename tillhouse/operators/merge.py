@@ -5,13 +5,37 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.numbering import assign_ids
+from tillhouse.functions.statuses import is_live
+from tillhouse.model import VERSION
+from tillhouse.operators.numbering import with_places
+from tillhouse.operators.unions import union_all
 from tillhouse.runtime.scratch import materialize
 
+# The file that a stored row was read from.
+FILE = "_file"
+
+
+class Action:
+    """What a change does to a row of the table, or to the tombstone that stands for a key without one."""
+
+    KEEP = "keep"  # Nothing: the change is no newer.
+    UPDATE = "update"
+    INSERT = "insert"
+    REMOVE = "remove"  # The row becomes a tombstone.
+    BURY = "bury"  # There is no row, and the tombstone gets the change's version.
+    RESTORE = "restore"  # The tombstone becomes a row again, under its old id.
+    UNBURY = "unbury"  # The tombstone goes, and the change is inserted.
+    CLASH = "clash"  # The key has several changes, which is an error.
+
 
 def change_version() -> Column:
     """What orders the changes of one key: the change time, then the arrival number."""
-    return F.struct("last_updated", "change_id")
+    return F.struct(*VERSION)
+
+
+def is_newer_than(stored: Column) -> Column:
+    """Whether a change is newer than the version in a struct. It is newer than none at all."""
+    return stored.last_updated.isNull() | (change_version() > F.struct(*(stored[name].alias(name) for name in VERSION)))
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,21 +64,49 @@ def split_matched(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     return matched, changes.join(matched.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def match_changes(
-    stored: DataFrame,
+def decide(
+    known: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
     id_column: str,
-    last_id: int,
     insert_if: Column,
+    removes: bool,
+    any_order: bool,
 ) -> DataFrame:
-    """Pair changes, one per key, with the ids of the rows that they write.
+    """Each change with its `action`, once for every `known` row or tombstone with its key, or once if there is none.
 
-    A change appears once for each stored row with its key, with that row's id. Without such a row
-    it is kept only if `insert_if` holds, and gets the next id after `last_id` in arrival order.
+    `known` has the keys, the id, the version and `is_row`. It is read once, by an inner join, so that
+    a small batch of changes can be the build side and spare it a shuffle. A "change" without a
+    `change_id` only looks its key up. Tombstones remove rows if the table `removes`, and else update
+    them. Inserts come `with_places`, in the order of their arrival unless `any_order` will do.
     """
-    matched, unmatched = split_matched(stored.select(*keys, id_column), changes, keys)
-    return matched.unionByName(assign_ids(unmatched.filter(insert_if), ["change_id", *keys], id_column, last_id))
+    stored = known.withColumn("stored", change_version()).drop(*VERSION)
+    has_change, is_row = F.col("change_id").isNotNull(), F.col("is_row")
+    action = (
+        F.when(~(has_change & is_newer_than(F.col("stored"))), Action.KEEP)
+        .when(is_row & F.lit(removes) & ~is_live(), Action.REMOVE)
+        .when(is_row, Action.UPDATE)
+        .when(~insert_if, Action.BURY)
+        .when(F.lit(any_order) & F.col(id_column).isNotNull(), Action.RESTORE)
+        .otherwise(Action.UNBURY)
+    )
+    matched = materialize(stored.join(changes, list(keys)).withColumn("action", action).drop("stored"))
+
+    # An aggregate, unlike an anti join, shrinks a key with very many stored rows before the shuffle.
+    offered = changes.filter(has_change).select(*keys, F.struct(changes.columns).alias("change"))
+    served = matched.filter(F.col("action") != Action.UNBURY).select(*keys, "action")
+    unmatched = (
+        union_all([offered, served])
+        .groupBy(*keys)
+        .agg(F.max("change").alias("change"), F.count("change").alias("changes"), F.count("action").alias("served"))
+        .filter("served = 0 OR changes > 1")
+        .select("change.*", "changes")
+    )
+    inserts = insert_if & (F.col("changes") == 1)
+    placed = with_places(unmatched.filter(inserts), [] if any_order else ["change_id", *keys])
+    action = F.when(inserts, Action.INSERT).when(F.col("changes") > 1, Action.CLASH).otherwise(Action.BURY)
+    others = union_all([placed, unmatched.filter(~inserts)]).withColumn("action", action).drop("changes")
+    return union_all([matched, others])
 
 
 def upsert(stored: DataFrame, rows: DataFrame, keys: Sequence[str], delete_if: Column | None = None) -> DataFrame:

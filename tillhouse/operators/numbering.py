@@ -1,13 +1,15 @@
 """Consecutive ids, without sending all rows through one task as a global `row_number` would."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.scratch import materialize
 
+RANGE, POSITION = "_range", "_position"
+
 
 def assign_ids(rows: DataFrame, order: Sequence[str], name: str, last_id: int = 0) -> DataFrame:
     """Number rows from `last_id + 1` without gaps, in an order that is unique.
@@ -15,10 +17,20 @@ def assign_ids(rows: DataFrame, order: Sequence[str], name: str, last_id: int =
     The rows are sorted in ranges, and each range continues from the sizes of those before it. The
     ids depend only on the rows' values, not on how they were partitioned.
     """
+    placed = materialize(with_places(rows, order))
+    sizes = dict(placed.groupBy(RANGE).count().collect())
+    return placed.withColumn(name, id_of_place(sizes, last_id)).drop(RANGE, POSITION)
+
+
+def with_places(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's `RANGE` and its `POSITION` in it. Without an `order`, the rows stay where they are."""
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The generated number holds the partition in its high bits and the row's position in the low 33.
-    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id().bitwiseAND(2**33 - 1)}
-    placed = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
-    sizes = dict(placed.groupBy("_range").count().collect())
+    return rows.withColumns({RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id() % 2**33})
+
+
+def id_of_place(sizes: Mapping[int, int], last_id: int) -> Column:
+    """The id of a materialized row `with_places`, given the number of rows in each range."""
     first_ids = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=last_id + 1)
-    first_id = F.get(F.lit(list(first_ids)), "_range")
-    return placed.withColumn(name, first_id + F.col("_position")).drop(*places)
+    return F.get(F.lit(list(first_ids)), RANGE) + F.col(POSITION)

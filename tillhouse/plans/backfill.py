@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import or_zero, record
 from tillhouse.functions.dates import seconds_between, time_literal
 from tillhouse.functions.statuses import is_live
-from tillhouse.model import PAYMENTS, WATERMARKS
+from tillhouse.model import PAYMENTS
+from tillhouse.operators.constraints import is_sound
 from tillhouse.operators.merge import change_version, latest_per_key
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.unions import union_all
 from tillhouse.plans.loads import store_marks
-from tillhouse.plans.merges import merge_fees, merge_payments, named_payments
-from tillhouse.plans.staging import quarantine
-from tillhouse.plans.watermarks import read_marks
+from tillhouse.plans.merges import Rules, merge_fees, merge_payments, named_payments
+from tillhouse.plans.staging import not_loadable, set_aside
+from tillhouse.plans.watermarks import current_marks
 from tillhouse.runtime.concurrency import together
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, temporary_steps
 from tillhouse.sources.feeds import FEE_FEED, PAYMENT_FEED, Deliveries, Feed, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
 
@@ -54,40 +55,44 @@ def feed_lateness(marked: DataFrame) -> DataFrame:
     )
 
 
-def replay_batches(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
-    """Backfill the payments, and the fees if they are delivered; return the payment changes applied."""
-    marks = read_marks(warehouse.read(WATERMARKS))
+def replay_batches(warehouse: Warehouse, deliveries: Deliveries) -> None:
+    """Backfill the payments, and the fees if they are delivered."""
+    marks = current_marks(warehouse)
     screening = (partial(_batch_winners, warehouse, feed, rows, marks[feed]) for feed, rows in deliveries.items())
-    winners = dict(zip(deliveries, together(warehouse.spark, *screening)))
-    before = warehouse.read(PAYMENTS)
-    applied = merge_payments(warehouse, _final_changes(winners[PAYMENT_FEED], PAYMENT_FEED), F.col("ever_live"))
-    if FEE_FEED in winners:
-        _replay_fees(warehouse, _with_live_payment(winners[FEE_FEED], winners[PAYMENT_FEED], before))
-    store_marks(warehouse, winners)
+    with temporary_steps(warehouse.spark):
+        winners, before = dict(zip(deliveries, together(warehouse.spark, *screening))), warehouse.read(PAYMENTS)
+        final = _final_changes(winners[PAYMENT_FEED], PAYMENT_FEED).drop("last_tombstone")
+        merge_payments(warehouse, final, rules=Rules(insert_if=F.col("ever_live")))
+        if FEE_FEED in winners:
+            _replay_fees(warehouse, _with_live_payment(winners[FEE_FEED], winners[PAYMENT_FEED], before))
+        store_marks(warehouse, winners)
     # Published as one, because a second attempt must start from the payments as they were.
     warehouse.publish()
-    return applied
 
 
 def _batch_winners(warehouse: Warehouse, feed: Feed, changes: DataFrame, start: datetime) -> DataFrame:
     """Set aside a feed's unsound and late changes, and return each batch's newest other change per key."""
     screened = materialize(screen(warehouse, feed, changes))
-    marked = with_batch_mark(sound_changes(screened, feed), start)
+    marked = with_batch_mark(screened.filter(is_sound()), start)
     in_time = F.col("last_updated") > F.col("mark")
-    winners, _, _ = together(
+    aside = not_loadable(feed, union_all([screened.filter(~is_sound()), marked]), in_time)
+    timely = sound_changes(marked, feed).filter(in_time).drop("mark")
+    winners, _ = together(
         warehouse.spark,
-        lambda: materialize(latest_per_key(marked.filter(in_time).drop("mark"), [*feed.table.key, "batch_no"])),
-        lambda: quarantine(warehouse, feed, screened),
-        lambda: warehouse.replace(feed.side_table("skipped"), marked.filter(~in_time).drop("mark").distinct()),
+        lambda: materialize(latest_per_key(timely, [*feed.table.key, "batch_no"])),
+        lambda: set_aside(warehouse, aside),
     )
     return winners
 
 
 def _final_changes(winners: DataFrame, feed: Feed) -> DataFrame:
-    """The last change of each key, and whether any of its changes was live, and any a tombstone."""
-    history = F.bool_or(is_live()).alias("ever_live"), F.bool_or(~is_live()).alias("ever_deleted")
-    per_key = winners.groupBy(*feed.table.key).agg(F.max_by(F.struct("*"), change_version()).alias("last"), *history)
-    return materialize(per_key.select("last.*", "ever_live", "ever_deleted"))
+    """The last change of each key, whether any of its changes was live, and the last that was not."""
+    per_key = winners.groupBy(*feed.table.key).agg(
+        F.max_by(F.struct("*"), change_version()).alias("last"),
+        F.bool_or(is_live()).alias("ever_live"),
+        F.max_by(F.struct("*"), F.when(~is_live(), change_version())).alias("last_tombstone"),
+    )
+    return materialize(per_key.select("last.*", "ever_live", "last_tombstone"))
 
 
 def _with_live_payment(fee_winners: DataFrame, payment_winners: DataFrame, payments: DataFrame) -> DataFrame:
@@ -107,5 +112,5 @@ def _replay_fees(warehouse: Warehouse, counted: DataFrame) -> None:
     """Remove the fees that any batch deleted; then apply the last change, which may bring one back as a new fee."""
     parents = warehouse.read(PAYMENTS).select(F.col("reference").alias("payment_reference"), "payment_id")
     final = materialize(_final_changes(counted, FEE_FEED).join(parents, "payment_reference"))
-    merge_fees(warehouse, final.filter("ever_deleted").withColumn("is_deleted", F.lit(True)))
-    merge_fees(warehouse, final.filter(is_live()))
+    merge_fees(warehouse, final.filter("last_tombstone IS NOT NULL").select("payment_id", "last_tombstone.*"))
+    merge_fees(warehouse, final.filter(is_live()).drop("last_tombstone"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import FACTS, Table
+from tillhouse.model import FACTS, TABLES, Table
 from tillhouse.operators.constraints import apply_defaults
 from tillhouse.operators.numbering import assign_ids
 from tillhouse.operators.unions import union_all
@@ -16,26 +16,35 @@ def _counter(table: Table) -> str:
     return f"last_id.{table.name}"
 
 
-def last_id(warehouse: Warehouse, table: Table, past_orphans: bool = False) -> int:
+def _is_current(table: Table) -> str:
+    return f"last_id_is_current.{table.name}"
+
+
+def last_id(warehouse: Warehouse, table: Table) -> int:
     """The highest id that a table holds or ever held; 0 if none.
 
-    With `past_orphans`, ids that other facts point to count as taken too. A new payment could
-    otherwise get the id of a missing one, and inherit its fees and disputes.
+    Ids that facts point to count as taken too. A new payment could otherwise get the id of a
+    missing one, and inherit its fees and disputes.
     """
-    holders = [table]
-    if past_orphans:
-        holders += [fact for fact in FACTS if any(field.parent == table.name for field in fact.fields)]
-    ids = union_all(warehouse.read_unamended(holder).select(*table.key) for holder in holders if warehouse.has(holder))
-    # The counter covers all ids given out here, amendments included, and lets the scan skip their files.
-    if (given_out := warehouse.counters.get(_counter(table))) is not None:
-        ids = ids.filter(F.col(table.key[0]) > given_out)
-    highest = ids.agg(F.max(*table.key)).first()[0]
+    given_out = warehouse.counters.get(_counter(table))
+    if warehouse.counters.get(_is_current(table)):
+        return given_out
+    columns = [(table, table.key[0]), *((fact, f.name) for fact in FACTS for f in fact.fields if f.parent == table.name)]
+    ids = union_all(warehouse.read(holder).select(name).toDF("id") for holder, name in columns if warehouse.has(holder))
+    # The filter lets the scan skip every file that holds only ids already accounted for.
+    highest = (ids if given_out is None else ids.filter(F.col("id") > given_out)).agg(F.max("id")).first()[0]
     return (given_out or 0) if highest is None else highest
 
 
-def record_last_id(warehouse: Warehouse, table: Table, *ids: int | None) -> None:
-    """Remember the highest of `ids`, so that it is not given out again after its row is removed."""
-    warehouse.counters[_counter(table)] = max(value for value in ids if value is not None)
+def record_last_id(warehouse: Warehouse, table: Table, highest: int) -> None:
+    """Remember the highest id taken, which spares the next job a scan and outlasts the removal of its row."""
+    warehouse.counters |= {_counter(table): highest, _is_current(table): True}
+
+
+def note_foreign_ids(warehouse: Warehouse) -> None:
+    """Call after storing rows that came with ids of their own, so that `last_id` looks at the tables again."""
+    for table in TABLES.values():
+        warehouse.counters.pop(_is_current(table), None)
 
 
 def stored_id(table: Table, before: DataFrame) -> Column:

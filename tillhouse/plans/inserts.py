@@ -1,24 +1,38 @@
 """Adding rows to any table with its constraints enforced, as INSERT would in a database."""
 
+from collections.abc import Mapping
+from functools import partial
+from graphlib import TopologicalSorter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_of
-from tillhouse.model import Table
-from tillhouse.operators.constraints import (
-    apply_defaults,
-    is_sound,
-    key_violations,
-    parent_tables,
-    require_none,
-    unique_violations,
-    with_faults,
-)
+from tillhouse.functions.columns import any_of, or_zero
+from tillhouse.model import BALANCES, CUSTOMERS, DISPUTES, FEES, MERCHANTS, PAYMENTS, SETTLEMENTS, TRANSFERS, WALLETS, Table
+from tillhouse.operators.constraints import apply_defaults, is_sound, parent_tables, require_none, with_faults
+from tillhouse.operators.joins import attach
 from tillhouse.operators.numbering import assign_ids
-from tillhouse.plans.ids import last_id
-from tillhouse.runtime.scratch import materialize
+from tillhouse.plans.ids import last_id, note_foreign_ids
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize, release
+from tillhouse.sources.tables import stored_parents
 from tillhouse.sources.warehouse import Warehouse
 
+REPEATED_KEY, REPEATED_VALUE = "repeated_key", "repeated_value"
+
+# The rows of a table that share this column stand or fall together.
+BATCH_KEYS = {
+    CUSTOMERS: "customer_id",
+    MERCHANTS: "merchant_id",
+    WALLETS: "customer_id",
+    PAYMENTS: "payment_id",
+    FEES: "payment_id",
+    DISPUTES: "payment_id",
+    SETTLEMENTS: "merchant_id",
+    TRANSFERS: "from_wallet_id",
+    BALANCES: "wallet_id",
+}
+
 
 def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Append all of `rows` and return them as stored, or raise `ConstraintViolation` and append none.
@@ -26,24 +40,73 @@ def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFram
     Values are converted to their declared types. An omitted column gets its default or null, and
     an omitted surrogate id the next free ones, in the order of the rows.
     """
-    numbered = len(table.key) == 1 and table.key[0] not in rows.columns
     new = materialize(_as_declared(rows, table).withColumn("position", F.monotonically_increasing_id()))
-    if numbered:
-        new = assign_ids(new, ["position"], table.key[0], last_id(warehouse, table, past_orphans=True))
+    if len(table.key) == 1 and table.key[0] not in rows.columns:
+        new = assign_ids(new, ["position"], table.key[0], last_id(warehouse, table))
     new = new.select(table.columns)
-
-    parents = {parent: warehouse.read(parent) for parent in parent_tables(table)}
-    require_none(with_faults(new, table, parents).filter(~is_sound()), f"rows for {table.name} are unsound")
-    all_rows = warehouse.read(table).unionByName(new)
-    if not numbered:
-        require_none(key_violations(all_rows, table.key), f"{table.name} would have repeated keys")
-    if table.unique:
-        require_none(unique_violations(all_rows, table.unique), f"{table.name} would repeat a {table.unique}")
+    require_none(_judged(warehouse, table, new).filter(~is_sound()), f"rows for {table.name} break its constraints")
     warehouse.append(table, new)
+    note_foreign_ids(warehouse)
     warehouse.publish()
     return new
 
 
+def refused_rows(table: Table) -> Table:
+    """Where the batches that a table refused are kept, with `faults` marking the bad rows."""
+    return Table(f"{table.name}_refused")
+
+
+def insert_batches(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Insert rows with their own ids into several tables, parents first, where one bad row refuses its batch.
+
+    Refused rows are no parents. Returns, for each table's every `batch_key`, its `row_count`, its
+    `bad_rows`, and the `stored_rows` that the table holds under that key afterwards.
+    """
+    order = TopologicalSorter({table: sources.keys() & parent_tables(table) for table in sources})
+    order.prepare()
+    verdicts = {}
+    while ready := order.get_ready():
+        inserts = (partial(_insert_batches, warehouse, table, sources[table]) for table in ready)
+        verdicts |= zip(ready, together(warehouse.spark, *inserts))
+        order.done(*ready)
+    note_foreign_ids(warehouse)
+    warehouse.publish()
+
+    def with_stored_rows(table: Table) -> DataFrame:
+        stored = warehouse.read(table).groupBy(F.col(BATCH_KEYS[table]).alias("batch_key")).count()
+        return verdicts[table].join(stored, "batch_key", "left").withColumn("stored_rows", or_zero("count")).drop("count")
+
+    return {table: with_stored_rows(table) for table in sources}
+
+
+def _insert_batches(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    warehouse.ensure(table)
+    judged = _judged(warehouse, table, apply_defaults(rows, table))
+    judged = materialize(judged.withColumn("batch_key", F.col(BATCH_KEYS[table])))
+    verdicts = materialize(
+        judged.groupBy("batch_key").agg(F.count("*").alias("row_count"), F.count_if(~is_sound()).alias("bad_rows"))
+    )
+    refused = verdicts.filter("bad_rows > 0").select("batch_key")
+    together(
+        warehouse.spark,
+        lambda: warehouse.append(table, attach(judged, refused, ["batch_key"], "left_anti")),
+        lambda: warehouse.append(refused_rows(table), attach(judged, refused, ["batch_key"], "left_semi")),
+    )
+    release(judged)
+    return verdicts
+
+
+def _judged(warehouse: Warehouse, table: Table, new: DataFrame) -> DataFrame:
+    """New rows with their `faults`, which here include a key or unique value that another row, new or stored, has."""
+    judged, all_rows = with_faults(new, table, stored_parents(warehouse, table)), warehouse.read(table).unionByName(new)
+    for fault, columns in {REPEATED_KEY: table.key, REPEATED_VALUE: table.unique and (table.unique,)}.items():
+        if columns:
+            repeated = all_rows.dropna(subset=columns).groupBy(*columns).count().filter("count > 1")
+            faults = F.when(F.col("count").isNull(), F.col("faults")).otherwise(F.array_append("faults", fault))
+            judged = attach(judged, repeated, columns).withColumn("faults", faults).drop("count")
+    return judged
+
+
 def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
     if unknown := sorted(set(rows.columns) - set(table.columns)):
         raise ValueError(f"{table.name} has no columns {unknown}")

@@ -1,17 +1,20 @@
 """The incremental load: stage, merge payments, merge fees, and only then move the watermarks."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.statuses import is_live
-from tillhouse.model import PAYMENTS, WATERMARKS
+from tillhouse.model import PAYMENTS, VERSION, WATERMARKS
 from tillhouse.operators.merge import first_per_key, split_matched
+from tillhouse.operators.unions import union_all
 from tillhouse.plans import watermarks
 from tillhouse.plans.ids import append_with_ids
-from tillhouse.plans.merges import as_payments, merge_fees, merge_payments, named_payments, parentless, with_live_parent
+from tillhouse.plans.merges import Merged, Rules, as_payments, merge_fees, merge_payments, named_payments, with_parents
 from tillhouse.plans.staging import stage
 from tillhouse.runtime.concurrency import together
 from tillhouse.runtime.scratch import materialize, temporary_steps
@@ -24,30 +27,41 @@ PARENTLESS_FEES = FEE_FEED.side_table("parentless")
 Step = Literal["payments", "fees"]
 
 
-def load(warehouse: Warehouse, deliveries: Deliveries, stop_after: Step | None = None) -> None:
+def load(
+    warehouse: Warehouse,
+    deliveries: Deliveries,
+    stop_after: Step | None = None,
+    with_payments: Callable[[Merged], None] | None = None,
+) -> None:
     """Load the delivered changes that are newer than their feed's mark.
 
     Each step is published when it is complete. The marks move last and the merges can be
     repeated, so a run that ends early, by failure or by `stop_after`, is simply started again.
     Nothing is dropped silently: see the feeds' `quarantine`, `skipped` and `parentless` tables.
+    What `with_payments` writes about the payment merge is published together with it.
     """
-    marks = watermarks.read_marks(warehouse.read(WATERMARKS))
+    marks, parents = watermarks.current_marks(warehouse), None
     staging = (partial(stage, warehouse, feed, changes, marks[feed]) for feed, changes in deliveries.items())
     with temporary_steps(warehouse.spark):
         together(warehouse.spark, *staging)
         taken = {feed: warehouse.read(feed.table).filter(watermarks.is_after(marks[feed])) for feed in deliveries}
-        for step, feed, merge in (("payments", PAYMENT_FEED, merge_payments), ("fees", FEE_FEED, _load_fees)):
-            if feed in taken:
-                merge(warehouse, taken[feed])
-                warehouse.publish()
-            if step == stop_after:
-                return
-    store_marks(warehouse, taken)
-    warehouse.publish()
+        if PAYMENT_FEED in taken:
+            merged = merge_payments(warehouse, taken[PAYMENT_FEED], taken.get(FEE_FEED))
+            parents = merged.parents
+            if with_payments:
+                with_payments(merged)
+            warehouse.publish()
+        if FEE_FEED in taken and stop_after != "payments":
+            load_fees(warehouse, taken[FEE_FEED], parents)
+            warehouse.publish()
+    if not stop_after:
+        store_marks(warehouse, taken)
+        warehouse.publish()
 
 
 def reload_everything(warehouse: Warehouse, deliveries: Deliveries) -> None:
-    """Clear both marks and load, so that changes once skipped as too old are applied as well."""
+    """Clear both marks and load, so that every delivered change counts unless a newer one has been loaded."""
+    watermarks.current_marks(warehouse)
     warehouse.replace(WATERMARKS, watermarks.reset(warehouse.read(WATERMARKS)))
     warehouse.publish()
     load(warehouse, deliveries)
@@ -73,19 +87,26 @@ def append_unseen_payments(warehouse: Warehouse, sound: DataFrame) -> DataFrame:
 def recover_parentless_fees(warehouse: Warehouse) -> DataFrame:
     """Apply the fee changes that earlier loads set aside, where their payment is live by now; return them."""
     warehouse.ensure(PARENTLESS_FEES, StructType.fromDDL(f"{FEE_FEED.table.schema}, cause string"))
-    applied = _load_fees(warehouse, warehouse.read(PARENTLESS_FEES).drop("cause"))
+    applied = load_fees(warehouse, warehouse.read(PARENTLESS_FEES).drop("cause"))
     warehouse.publish()
     return applied
 
 
-def _load_fees(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    parents = materialize(named_payments(changes, warehouse.read(PAYMENTS)))
-    dropped = parentless(changes, parents)
-    warehouse.ensure(PARENTLESS_FEES, dropped.schema)
-    still_newest = warehouse.read(PARENTLESS_FEES).join(changes, list(FEE_FEED.table.key), "left_anti")
-    applied, _ = together(
+def load_fees(
+    warehouse: Warehouse, changes: DataFrame, parents: DataFrame | None = None, rules: Rules = Rules()
+) -> DataFrame:
+    """Merge one change per fee where its payment is live, keep the others as parentless, and return those applied."""
+    parents = named_payments(changes, warehouse.read(PAYMENTS)) if parents is None else parents
+    placed = materialize(with_parents(changes, parents))
+    judged = placed.drop("payment_id")
+    warehouse.ensure(PARENTLESS_FEES, judged.schema)
+    # A fee's newest change decides, and of the verdicts on that one the latest and kindest.
+    both = union_all([warehouse.read(PARENTLESS_FEES), judged.withColumn("is_placed", F.col("cause").isNull())])
+    newest = F.max_by(F.struct(judged.columns), F.struct(*VERSION, "is_placed")).alias("newest")
+    waiting = both.groupBy(*FEE_FEED.table.key).agg(newest).select("newest.*").filter("cause IS NOT NULL")
+    merged, _ = together(
         warehouse.spark,
-        lambda: merge_fees(warehouse, with_live_parent(changes, parents)),
-        lambda: warehouse.replace(PARENTLESS_FEES, dropped.unionByName(still_newest)),
+        partial(merge_fees, warehouse, placed.filter("cause IS NULL").drop("cause"), rules),
+        partial(warehouse.replace, PARENTLESS_FEES, waiting),
     )
-    return applied
+    return merged.applied

@@ -1,4 +1,4 @@
-"""Applying winning changes to the payment and fee facts. Batch loads and streams both end here.
+"""Applying winning changes to the payment and fee facts. Batch loads, retries and streams all end here.
 
 | stored row | change    | payment                               | fee, if its payment is live |
 | ---------- | --------- | ------------------------------------- | --------------------------- |
@@ -7,83 +7,146 @@
 | absent     | live      | inserted with a new id                | inserted with a new id      |
 | absent     | tombstone | nothing                               | nothing                     |
 
-Applying the same changes again alters nothing, which is what makes restarts safe.
+Each row keeps the version of the change that wrote it, and a key that a tombstone leaves without a
+row keeps it in the fact's table of tombstones. Only a newer change applies. So an old change never
+undoes a newer one, whichever job loaded that, and applying the same changes again alters nothing.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import time_literal
 from tillhouse.functions.statuses import is_live, status_after_change
-from tillhouse.model import FEES, PAYMENTS, Table
+from tillhouse.model import FEES, PAYMENTS, VERSION, Table
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.operators.joins import attach
-from tillhouse.operators.merge import match_changes
+from tillhouse.operators.joins import attach, narrowed
+from tillhouse.operators.merge import FILE, Action, decide, latest_per_key
+from tillhouse.operators.numbering import POSITION, RANGE, id_of_place
+from tillhouse.operators.unions import union_all
 from tillhouse.plans.ids import last_id, record_last_id
 from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 FEE_KEY = ("payment_id", "fee_type")
 
+# Each is keyed by what the fact's changes are matched on.
+TOMBSTONES = {
+    PAYMENTS: Table("fact_payment_tombstones", key=("reference",)),
+    FEES: Table("fact_fees_tombstones", key=FEE_KEY),
+}
+
+
+@dataclass(frozen=True)
+class Rules:
+    """How a merge treats the cases in which its callers differ.
+
+    `insert_if`: which unmatched changes are inserted, if not the live ones.
+    `as_of`: the time up to which rows without a version are current; older changes leave them alone.
+    `any_order`: changes arrive in no particular order. New ids then follow none either, and a
+    removed row returns under its old id, as if its tombstone had come after the newer change.
+    """
+
+    insert_if: Column | None = None
+    as_of: datetime | None = None
+    any_order: bool = False
+
+
+@dataclass(frozen=True)
+class Merged:
+    """The changes `applied`, with their rows' ids; those rows as they were `before`; and all rows looked up."""
+
+    applied: DataFrame
+    before: DataFrame
+    looked_up: DataFrame
+
+    @property
+    def parents(self) -> DataFrame:
+        """Of a payment merge: what `named_payments` would find afterwards."""
+        is_deleted = F.when(F.col("action") == Action.KEEP, F.col("was_deleted")).otherwise(F.col("is_deleted"))
+        return self.looked_up.select("reference", "payment_id", is_deleted).toDF(
+            "payment_reference", "payment_id", "is_deleted"
+        )
+
 
 def as_payments(changes: DataFrame) -> DataFrame:
     """Payment changes in the shape of the rows that they leave in the fact, apart from the id."""
     return changes.withColumnRenamed("payment_reference", "reference").withColumn("status", status_after_change())
 
 
-def merge_payments(warehouse: Warehouse, changes: DataFrame, insert_if: Column | None = None) -> DataFrame:
-    """Merge one change per reference into the payment fact; return the changes applied, with their ids.
+def merge_payments(
+    warehouse: Warehouse, changes: DataFrame, fee_changes: DataFrame | None = None, rules: Rules = Rules()
+) -> Merged:
+    """Merge one change per reference into the payment fact.
 
-    An unmatched change is inserted if it is live, unless `insert_if` gives another rule.
+    The payments that `fee_changes` name are looked up in the same scan of the fact, as `parents`.
     """
-    insert_if = is_live() if insert_if is None else insert_if
-    return _merge(warehouse, PAYMENTS, warehouse.read(PAYMENTS), as_payments(changes), ["reference"], insert_if)
+    if fee_changes is not None:
+        named = union_all([changes, fee_changes.select("payment_reference")])
+        changes = materialize(latest_per_key(named, ["payment_reference"]))
+    return _merge(warehouse, PAYMENTS, as_payments(changes), rules, removes=False)
 
 
-def merge_fees(warehouse: Warehouse, changes: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-    """Merge one change per `payment_id` and fee type into the fee fact; return the changes applied.
+def merge_fees(warehouse: Warehouse, changes: DataFrame, rules: Rules = Rules()) -> Merged:
+    """Merge one change per `payment_id` and fee type into the fee fact. It applies to every fee with that key."""
+    return _merge(warehouse, FEES, changes, rules, removes=True)
 
-    A change applies to every fee with its key. Fees listed in `removed` come back under their old
-    ids when a live change names them.
-    """
-    known = warehouse.read(FEES) if removed is None else warehouse.read(FEES).unionByName(removed)
-    return _merge(warehouse, FEES, known, changes, FEE_KEY, insert_if=is_live(), delete_if=~is_live())
-
-
-def _merge(
-    warehouse: Warehouse,
-    table: Table,
-    known: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    insert_if: Column,
-    delete_if: Column | None = None,
-) -> DataFrame:
-    (id_column,) = table.key
-    before = last_id(warehouse, table, past_orphans=True)
-    applied = match_changes(known, changes, keys, id_column, before, insert_if)
-    highest, _ = together(
+
+def known_keys(warehouse: Warehouse, fact: Table) -> DataFrame:
+    """A fact's rows and tombstones with their keys, ids, versions and files, `is_row` and `was_deleted`."""
+    tombstones, rows = TOMBSTONES[fact], warehouse.read_stored(fact)
+    identity = [*tombstones.key, *fact.key, *VERSION]
+    warehouse.ensure(tombstones, rows.select(identity).schema)
+    was_deleted = F.col("is_deleted") if "is_deleted" in fact.columns else F.lit(False)
+    return rows.select(*identity, FILE, F.lit(True).alias("is_row"), was_deleted.alias("was_deleted")).union(
+        warehouse.read_stored(tombstones).select(*identity, FILE, F.lit(False), F.lit(True))
+    )
+
+
+def _merge(warehouse: Warehouse, fact: Table, changes: DataFrame, rules: Rules, removes: bool) -> Merged:
+    (id_column,), tombstones, action = fact.key, TOMBSTONES[fact], F.col("action")
+    rules = replace(rules, insert_if=is_live()) if rules.insert_if is None else rules
+    decided, highest = together(
+        warehouse.spark,
+        partial(_decide, warehouse, fact, changes, rules, removes),
+        partial(last_id, warehouse, fact),
+    )
+    summary = decided.groupBy("action", "is_row", RANGE).agg(F.count("*"), F.collect_set(FILE)).collect()
+    if clashes := sum(count for found, _, _, count, _ in summary if found == Action.CLASH):
+        raise ConstraintViolation(f"{clashes} keys of {fact.name} have several changes, which would repeat ids or keys")
+    inserted = {number: count for found, _, number, count, _ in summary if found == Action.INSERT}
+    decided = decided.withColumn(id_column, F.coalesce(id_column, id_of_place(inserted, highest))).drop(RANGE, POSITION)
+
+    def write(table: Table, written: Sequence[str], removed: Sequence[str]) -> DataFrame:
+        due = [(is_row, uris) for found, is_row, _, _, uris in summary if found in (*written, *removed)]
+        if not due:
+            return warehouse.read(table, months=()).limit(0)
+        touched = {uri for is_row, uris in due if is_row == (table == fact) for uri in uris}
+        return warehouse.upsert(table, decided.filter(action.isin(*written, *removed)), action.isin(*removed), touched)
+
+    to_fact = Action.UPDATE, Action.INSERT, Action.RESTORE
+    before, _ = together(
         warehouse.spark,
-        lambda: _require_unique(table, applied, keys, before),
-        lambda: warehouse.upsert(table, applied, delete_if),
+        partial(write, fact, to_fact, [Action.REMOVE]),
+        partial(write, tombstones, [Action.REMOVE, Action.BURY], [Action.RESTORE, Action.UNBURY]),
     )
-    record_last_id(warehouse, table, before, highest)
-    return applied
+    record_last_id(warehouse, fact, highest + sum(inserted.values()))
+    looked_up = decided.filter(action.isin(*to_fact) | (F.col("is_row") & (action == Action.KEEP)))
+    return Merged(decided.filter(action.isin(*to_fact, Action.REMOVE)).select(id_column, *changes.columns), before, looked_up)
 
 
-def _require_unique(table: Table, applied: DataFrame, keys: Sequence[str], last_stored_id: int) -> int | None:
-    """Fail before anything is published if an id is written twice or a key inserted twice; return the highest id."""
-    row_id = F.col(table.key[0])
-    is_new = row_id > last_stored_id
-    highest, repeated_ids, repeated_keys = applied.agg(
-        F.max(row_id),
-        F.count("*") - F.count_distinct(row_id),
-        F.count_if(is_new) - F.count_distinct(*(F.when(is_new, F.col(key)) for key in keys)),
-    ).first()
-    if repeated_ids or repeated_keys:
-        raise ConstraintViolation(f"the load would repeat {repeated_ids} ids and {repeated_keys} keys of {table.name}")
-    return highest
+def _decide(warehouse: Warehouse, fact: Table, changes: DataFrame, rules: Rules, removes: bool) -> DataFrame:
+    keys = TOMBSTONES[fact].key
+    known = narrowed(known_keys(warehouse, fact), changes, keys[:1])
+    if rules.as_of:
+        floor = {"last_updated": time_literal(rules.as_of), "change_id": F.lit(2**63 - 1)}
+        known = known.withColumns({name: F.coalesce(name, value) for name, value in floor.items()})
+    return materialize(decide(known, changes, keys, fact.key[0], rules.insert_if, removes, rules.any_order))
 
 
 def named_payments(changes: DataFrame, payments: DataFrame) -> DataFrame:
@@ -92,9 +155,11 @@ def named_payments(changes: DataFrame, payments: DataFrame) -> DataFrame:
     return stored.join(changes.select("payment_reference").distinct(), "payment_reference", "left_semi")
 
 
-def with_live_parent(fee_changes: DataFrame, parents: DataFrame) -> DataFrame:
-    """The fee changes whose reference has a live row in `parents`, with its `payment_id`."""
-    return fee_changes.join(parents.filter(is_live()).drop("is_deleted"), "payment_reference")
+def with_parents(fee_changes: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each fee change with the id of each payment that it names, and the `cause` if that is deleted or missing."""
+    named = fee_changes.join(parents.withColumnRenamed("is_deleted", "parent_is_deleted"), "payment_reference", "left")
+    cause = F.when(F.col("payment_id").isNull(), "missing_payment").when(F.col("parent_is_deleted"), "deleted_payment")
+    return named.select(*fee_changes.columns, "payment_id", cause.alias("cause"))
 
 
 def parentless(fee_changes: DataFrame, parents: DataFrame) -> DataFrame:

@@ -14,22 +14,42 @@ from tillhouse.functions.money import as_total, total
 from tillhouse.model import (
     CUSTOMERS,
     DATES,
+    DIMENSION_CHANGES,
     DISPUTES,
     EXPORTED,
     FACTS,
     FEES,
+    FIRST_CALENDAR_DAY,
+    LAST_CALENDAR_DAY,
+    LOOKUPS,
     PAYMENT_STATE,
     PAYMENTS,
+    REPORTING_DAY,
     SETTLEMENTS,
+    STATUS_HISTORY,
     TRANSFERS,
     WALLETS,
     WATERMARKS,
+    Table,
 )
 from tillhouse.operators.children import with_fees
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.unions import union_all
-from tillhouse.plans import backfill, dry_run, history, loads, refresh, setup, staging, watermarks
+from tillhouse.plans import (
+    backfill,
+    dimensions,
+    dry_run,
+    history,
+    inserts,
+    loads,
+    refresh,
+    retries,
+    setup,
+    staging,
+    watermarks,
+)
 from tillhouse.plans.ids import stored_id
+from tillhouse.plans.merges import Merged
 from tillhouse.plans.setup import open_warehouse
 from tillhouse.quality.reconciliation import outcome_totals, restatements
 from tillhouse.runtime.concurrency import together
@@ -45,8 +65,11 @@ from tillhouse.sources.feeds import (
     screen,
     sound_changes,
 )
+from tillhouse.sources.lookups import find
 from tillhouse.sources.tables import exported_tables, read_by_table, read_table, read_tables, store, warehouse_at
 
+RESTATEMENTS = Table("last_load_restatements")
+
 PAYMENT_WITH_FEES = ("stored_id", "reference", "date_id", "amount", "status", "is_deleted", "fee_count", "fee_total")
 
 
@@ -60,11 +83,11 @@ def _winners(spark: SparkSession, folder: str, feed: Feed, marks: dict[Feed, dat
 
 
 def create_warehouse(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Create or replace the warehouse's tables from an export, and give control totals for each."""
+    """Create or replace the warehouse's tables from an export, and give control totals for each but the lookups."""
     warehouse = warehouse_at(spark, warehouse_dir)
-    tables = list(dict.fromkeys([*EXPORTED, *exported_tables(spark, export_dir)]))
-    setup.create_tables(warehouse, read_by_table(spark, export_dir, tables))
-    return setup.describe_tables(read_by_table(spark, warehouse.root, tables))
+    lookups = [table for table in exported_tables(spark, export_dir) if table in LOOKUPS]
+    setup.create_tables(warehouse, read_by_table(spark, export_dir, [*EXPORTED, *lookups]))
+    return setup.describe_tables(read_by_table(spark, warehouse.root, EXPORTED))
 
 
 def write_clustered(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -169,12 +192,9 @@ def replay_payment_batches(spark: SparkSession, export_dir: str, warehouse_dir:
     """Backfill the payment fact batch by batch. Lists all payments with the last change applied to each."""
     warehouse = open_warehouse(spark, export_dir, warehouse_dir)
     before = warehouse.read(PAYMENTS)
-    applied = backfill.replay_batches(warehouse, read_deliveries(spark, export_dir, [PAYMENT_FEED]))
-    return (
-        warehouse.read(PAYMENTS)
-        .join(applied.select("payment_id", "change_id"), "payment_id", "left")
-        .select(stored_id(PAYMENTS, before), "reference", *PAYMENT_STATE, "is_deleted", "change_id")
-    )
+    backfill.replay_batches(warehouse, read_deliveries(spark, export_dir, [PAYMENT_FEED]))
+    columns = [stored_id(PAYMENTS, before), "reference", *PAYMENT_STATE, "is_deleted", "change_id"]
+    return warehouse.read_stored(PAYMENTS).select(columns)
 
 
 def replay_fee_batches(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -215,9 +235,7 @@ def load_and_reconcile(spark: SparkSession, export_dir: str, warehouse_dir: str
 
 def refresh_warehouse(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Set up, stage, load, reconcile and publish the four reports. Lists the rows of all four."""
-    warehouse = warehouse_at(spark, warehouse_dir)
-    refresh.refresh(warehouse, export_dir)
-    return refresh.read_reports(warehouse)
+    return refresh.read_reports(refresh.refresh(spark, export_dir, warehouse_dir))
 
 
 def advance_watermarks(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -225,6 +243,7 @@ def advance_watermarks(spark: SparkSession, export_dir: str, warehouse_dir: str
     warehouse = open_warehouse(spark, export_dir, warehouse_dir)
     deliveries = read_deliveries(spark, export_dir)
     sound = {feed: sound_changes(screen(warehouse, feed, rows), feed) for feed, rows in deliveries.items()}
+    watermarks.current_marks(warehouse)
     progress = materialize(watermarks.progress(warehouse.read(WATERMARKS), sound))
     store(warehouse, WATERMARKS, progress)
     return progress
@@ -258,9 +277,12 @@ def parentless_fee_changes(spark: SparkSession, folder: str, warehouse_dir: str
 def load_restatements(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the payment changes, and show how they alter each day's approved payments in each currency."""
     warehouse = open_warehouse(spark, export_dir, warehouse_dir)
-    before = warehouse.read(PAYMENTS)
-    loads.load(warehouse, read_deliveries(spark, export_dir, [PAYMENT_FEED]))
-    return restatements(before, warehouse.read(PAYMENTS))
+
+    def restate(merged: Merged) -> None:
+        warehouse.replace(RESTATEMENTS, restatements(merged.before, merged.applied))
+
+    loads.load(warehouse, read_deliveries(spark, export_dir, [PAYMENT_FEED]), with_payments=restate)
+    return warehouse.read(RESTATEMENTS)
 
 
 def payment_history(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -270,3 +292,97 @@ def payment_history(spark: SparkSession, folder: str, warehouse_dir: str | None
     return stored.select(
         "payment_reference", "version_no", "change_id", "valid_from", "valid_to", "amount", "status", "is_deleted"
     )
+
+
+def merge_dimension_changes(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep customers, merchants and wallets current from their feed. Lists every version of their statuses."""
+    warehouse = open_warehouse(spark, export_dir, warehouse_dir)
+    dimensions.merge_changes(warehouse, *read_tables(spark, export_dir, DIMENSION_CHANGES, STATUS_HISTORY))
+    version = ["entity", "entity_id", "version_no", "valid_from", "valid_to", *dimensions.STATE]
+    current = ["current_status", "merchant_name", "country_id", "currency_id"]
+    return dimensions.histories_with_current_rows(warehouse).select(*version, *current)
+
+
+def retry_held_payments(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Backfill payments, merge the dimension feed, then retry what was skipped or quarantined. Lists each outcome."""
+    warehouse = open_warehouse(spark, export_dir, warehouse_dir)
+    backfill.replay_batches(warehouse, read_deliveries(spark, export_dir, [PAYMENT_FEED]))
+    dimensions.merge_changes(warehouse, *read_tables(spark, export_dir, DIMENSION_CHANGES, STATUS_HISTORY))
+    outcomes = retries.retry_payments(warehouse).select("change_id", "payment_reference", "outcome")
+    payments = find(warehouse, "reference", outcomes.select("payment_reference").toDF("reference"))
+    return outcomes.join(payments, F.col("payment_reference") == F.col("reference"), "left").select(
+        *outcomes.columns, "merchant_id", "amount", "status", "is_deleted"
+    )
+
+
+def retry_held_fees(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load both feeds, then retry the fee changes that loads skipped or quarantined. Lists those applied."""
+    warehouse = open_warehouse(spark, export_dir, warehouse_dir)
+    loads.load(warehouse, read_deliveries(spark, export_dir))
+    return retries.retry_fees(warehouse).select(
+        "change_id", "payment_reference", "payment_id", "fee_type", "fee_amount", "is_deleted"
+    )
+
+
+def insert_with_constraints(
+    spark: SparkSession,
+    export_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: int = FIRST_CALENDAR_DAY,
+    last_day: int = LAST_CALENDAR_DAY,
+) -> DataFrame:
+    """Insert an export's dimensions and facts, where one bad row refuses its batch. Counts each batch's rows.
+
+    The warehouse is first given the lookups that it lacks, with a calendar from `first_day` to `last_day`.
+    """
+    warehouse = warehouse_at(spark, warehouse_dir)
+    lookups = setup.lookup_sources(spark, export_dir, first_day, last_day)
+    setup.create_tables(warehouse, {table: rows for table, rows in lookups.items() if not warehouse.has(table)})
+    verdicts = inserts.insert_batches(warehouse, read_by_table(spark, export_dir, list(inserts.BATCH_KEYS)))
+    return union_all(batches.select(F.lit(table.name).alias("table_name"), "*") for table, batches in verdicts.items())
+
+
+def lookups_after_load(
+    spark: SparkSession, export_dir: str, warehouse_dir: str | None = None, day: int = REPORTING_DAY, requests: int = 10
+) -> DataFrame:
+    """Load both feeds, then find the payments and fees around the last changes to arrive, and those of one day.
+
+    For each of the last `requests` sound payment changes: its payment, its merchant's payments that
+    day, and its customer's payments since the month of `day` began, with their fees.
+    """
+    warehouse = open_warehouse(spark, export_dir, warehouse_dir)
+    before = {fact: warehouse.read(fact) for fact in (PAYMENTS, FEES)}
+    if warehouse_dir is None:
+        # A trial warehouse only links the export's files, which have no layout.
+        setup.write_tables(warehouse, before)
+    deliveries = read_deliveries(spark, export_dir)
+    loads.load(warehouse, deliveries)
+    sound = sound_changes(screen(warehouse, PAYMENT_FEED, deliveries[PAYMENT_FEED]), PAYMENT_FEED)
+    named = sound.select("change_id", F.col("payment_reference").alias("reference"), "customer_id", "merchant_id", "date_id")
+    asked = materialize(named.distinct().orderBy(F.desc("change_id")).limit(requests))
+    that_day = spark.range(1, numPartitions=1).select(F.lit(day).alias("date_id"))
+    keys = {
+        "reference": asked.select("reference"),
+        "customer": asked.select("customer_id", F.lit(day // 100 * 100 + 1).alias("first_date_id")),
+        "merchant": asked.select("merchant_id", "date_id"),
+        "date": that_day,
+        "fee_date": that_day,
+    }
+
+    def found(lookup: str) -> DataFrame:
+        return find(warehouse, lookup, keys[lookup]).withColumn("lookup", F.lit(lookup))
+
+    *payments, fees_of_day = together(spark, *(partial(found, lookup) for lookup in keys))
+    keys["payment_fees"] = union_all(payments).filter("lookup = 'customer'").select("payment_id")
+    fees = materialize(found("payment_fees").unionByName(fees_of_day)).withColumnRenamed("fee_amount", "amount")
+    parents = find(warehouse, "payment", fees.select("payment_id")).select("payment_id", "reference", "status")
+    return union_all([*payments, fees.join(parents, "payment_id", "left")]).select(
+        "lookup",
+        stored_id(PAYMENTS, before[PAYMENTS]).alias("stored_payment_id"),
+        "reference",
+        "status",
+        stored_id(FEES, before[FEES]).alias("stored_fee_id"),
+        "fee_type",
+        "date_id",
+        "amount",
+    )

@@ -1,22 +1,22 @@
 """The scheduled end-to-end job: from an export to published reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import DISPUTES, FEEDS, FEES, MERCHANTS, PAYMENT_CHANGES, PAYMENTS, SETTLEMENTS, WATERMARKS, Table
+from tillhouse.model import BALANCES, DISPUTES, FEES, MERCHANTS, PAYMENT_CHANGES, PAYMENTS, TRANSFERS, Table
 from tillhouse.operators.unions import union_all
 from tillhouse.plans.loads import load
-from tillhouse.plans.setup import create_tables, write_tables
+from tillhouse.plans.setup import create_tables, open_warehouse, write_tables
 from tillhouse.quality.reconciliation import compare_payments
 from tillhouse.reports import published
 from tillhouse.sources.feeds import read_deliveries
-from tillhouse.sources.tables import exported_tables, read_by_table
+from tillhouse.sources.tables import exported_tables, read_by_table, warehouse_at
 from tillhouse.sources.warehouse import Warehouse
 
 RECONCILIATION = Table("payment_reconciliation")
 
-# Once the warehouse has these tables its own jobs keep them; an export would undo that work.
-MAINTAINED = (PAYMENTS, FEES, SETTLEMENTS, WATERMARKS)
+# No job keeps these facts current, so each export replaces them.
+REPLACED = (DISPUTES, TRANSFERS, BALANCES)
 
 REPORTS = {
     Table("approval_rate_by_day"): (published.approval_rate_by_day, (PAYMENTS,)),
@@ -27,18 +27,16 @@ REPORTS = {
 MOST_MEASURES = 3
 
 
-def refresh(warehouse: Warehouse, export_dir: str) -> None:
+def refresh(spark: SparkSession, export_dir: str, root: str | None) -> Warehouse:
     """Take in an export, load its feeds, and publish the reconciliation and the four reports."""
-    spark = warehouse.spark
-    copied = [
-        table
-        for table in exported_tables(spark, export_dir)
-        if table not in FEEDS and not (table in MAINTAINED and warehouse.has(table))
-    ]
-    create_tables(warehouse, read_by_table(spark, export_dir, copied))
+    before = warehouse_at(spark, root)
+    warehouse = open_warehouse(spark, export_dir, before.root)
+    if stale := [table for table in exported_tables(spark, export_dir) if table in REPLACED and before.has(table)]:
+        create_tables(warehouse, read_by_table(spark, export_dir, stale))
     load(warehouse, read_deliveries(spark, export_dir))
     reports = {table: report(*map(warehouse.read, inputs)) for table, (report, inputs) in REPORTS.items()}
     write_tables(warehouse, {RECONCILIATION: reconcile_loaded(warehouse), **reports})
+    return warehouse
 
 
 def reconcile_loaded(warehouse: Warehouse) -> DataFrame:

@@ -6,33 +6,78 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of, to_date_id, year_of_month
+from tillhouse.functions.dates import month_of, to_date_id, to_day, year_of_month
 from tillhouse.functions.money import TOTAL
-from tillhouse.model import FEEDS, LOOKUPS, MONEY, Table
+from tillhouse.model import (
+    COUNTRIES,
+    CURRENCIES,
+    DATES,
+    DIMENSIONS,
+    FEEDS,
+    KEPT,
+    LOOKUPS,
+    METHODS,
+    MONEY,
+    PAYMENT_METHODS,
+    WATERMARKS,
+    Table,
+)
 from tillhouse.operators.constraints import key_violations, require_none, unique_violations
 from tillhouse.operators.unions import union_all
+from tillhouse.plans.ids import note_foreign_ids
+from tillhouse.plans.merges import TOMBSTONES
+from tillhouse.plans.watermarks import forget_marks
 from tillhouse.runtime.concurrency import together
-from tillhouse.sources.tables import export_path, exported_tables, read_by_table, warehouse_at
+from tillhouse.runtime.scratch import materialize, temporary_steps
+from tillhouse.sources.tables import export_path, exported_tables, literal_rows, read_by_table, warehouse_at
 from tillhouse.sources.warehouse import Warehouse
 
 
 def open_warehouse(spark: SparkSession, export_dir: str, root: str | None = None) -> Warehouse:
-    """The warehouse at `root`, with the tables that it lacks created from an export.
+    """The warehouse at `root`, with the tables that it lacks created from an export, and that one's dimensions taken in.
 
     Without a `root` it is a new trial warehouse in the shared scratch folder. That one links the
     export's files instead of copying them, and never writes to them.
     """
     warehouse = warehouse_at(spark, root)
-    missing = [table for table in exported_tables(spark, export_dir) if table not in FEEDS and not warehouse.has(table)]
+    offered = [table for table in exported_tables(spark, export_dir) if table in KEPT]
     if root is None:
-        for table in missing:
+        for table in offered:
             warehouse.link(table, export_path(export_dir, table))
         warehouse.publish()
-    elif missing:
-        create_tables(warehouse, read_by_table(spark, export_dir, missing))
+        return warehouse
+    sources = read_by_table(spark, export_dir, offered)
+    known = [table for table in offered if table in (*LOOKUPS, *DIMENSIONS) and warehouse.has(table)]
+    with temporary_steps(spark):
+        changed = together(spark, *(partial(_take_in, warehouse, table, sources[table]) for table in known))
+    missing = {table: rows for table, rows in sources.items() if not warehouse.has(table)}
+    if missing or any(changed):
+        create_tables(warehouse, missing)
     return warehouse
 
 
+def _take_in(warehouse: Warehouse, table: Table, rows: DataFrame) -> bool:
+    """Store the new and altered rows of a dimension or lookup, if any. A row that the change feed keeps is left to it."""
+    state = F.struct(table.columns)
+    from_feed = F.col("change_id").isNotNull() if table.versioned else F.lit(False)
+    stored = warehouse.read_stored(table).select(*table.key, state.alias("stored"), from_feed.alias("from_feed"))
+    differs = ~F.col("stored").eqNullSafe(state) & ~F.col("from_feed").eqNullSafe(True)
+    altered = materialize(rows.join(stored, list(table.key), "left").filter(differs).select(table.columns))
+    if altered.isEmpty():
+        return False
+    warehouse.upsert(table, altered)
+    _require_keys(table, warehouse.read(table) if table in LOOKUPS else altered)
+    return True
+
+
+def lookup_sources(spark: SparkSession, export_dir: str, first_day: int, last_day: int) -> dict[Table, DataFrame]:
+    """The four lookups of an export. If it has no calendar or payment methods, they are made."""
+    exported = [table for table in exported_tables(spark, export_dir) if table in (DATES, METHODS)]
+    span = spark.range(1, numPartitions=1).select(F.sequence(to_day(F.lit(first_day)), to_day(F.lit(last_day))))
+    made = {DATES: _calendar(span), METHODS: literal_rows(spark, METHODS, list(enumerate(PAYMENT_METHODS, start=1)))}
+    return made | read_by_table(spark, export_dir, [COUNTRIES, CURRENCIES, *exported])
+
+
 def create_tables(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> None:
     """Replace tables by their source rows, unchanged and in their declared layout.
 
@@ -46,6 +91,11 @@ def create_tables(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> N
 def write_tables(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> None:
     """Replace several tables side by side and publish them together."""
     together(warehouse.spark, *(partial(warehouse.replace, table, rows) for table, rows in sources.items()))
+    for fact in sources.keys() & TOMBSTONES.keys():
+        warehouse.drop(TOMBSTONES[fact])
+    if WATERMARKS in sources:
+        forget_marks(warehouse)
+    note_foreign_ids(warehouse)
     warehouse.publish()
 
 
@@ -97,8 +147,12 @@ def date_dimension(tables: Mapping[Table, DataFrame]) -> DataFrame:
     keys = union_all(rows.select(F.explode(F.array(*table.date_keys)).alias("key")) for table, rows in tables.items())
     first = F.make_date(year_of_month(month_of(F.min("key"))), F.lit(1), F.lit(1))
     last = F.make_date(year_of_month(month_of(F.max("key"))), F.lit(12), F.lit(31))
-    days = keys.agg(F.sequence(first, last).alias("days")).select(F.explode("days").alias("full_date"))
-    return days.select(
+    return _calendar(keys.agg(F.sequence(first, last)))
+
+
+def _calendar(span: DataFrame) -> DataFrame:
+    """The rows of the date dimension for the days in one row's array."""
+    return span.toDF("days").select(F.explode("days").alias("full_date")).select(
         to_date_id("full_date").alias("date_id"),
         "full_date",
         F.dayofmonth("full_date").cast("tinyint").alias("day"),

@@ -1,9 +1,9 @@
 """What each set-up and load job returns, in plain SQL."""
 
-from tillhouse.functions.sql import date_key, total
+from tillhouse.functions.sql import date_key, in_calendar, total
 from tillhouse.quality.sql import COMPARED_PAYMENTS
 from tillhouse.reports import sql as reports
-from tillhouse.sources.sql import FEEDS, NEWEST_FIRST
+from tillhouse.sources.sql import DIMENSION_FEED, FEEDS, NEWEST_FIRST, REVIEWS
 
 _STATE = "date_id, customer_id, merchant_id, wallet_id, payment_method_id, currency_id, amount"
 _PAYMENT = f"{_STATE}, status, decline_reason, is_refund"
@@ -202,11 +202,11 @@ FROM last_changes ANTI JOIN kept USING (reference, fee_type) WHERE NOT is_delete
 """
 
 APPEND_NEW_PAYMENTS_SQL = f"""
-WITH {FEEDS}, arrivals AS (
+WITH {FEEDS}, {LOADED_PAYMENTS}, arrivals AS (
     FROM sound_payments ANTI JOIN fact_payment ON reference = payment_reference WHERE NOT is_deleted
     QUALIFY change_id = min(change_id) OVER (PARTITION BY payment_reference)
 )
-SELECT (SELECT coalesce(max(payment_id), 0) FROM fact_payment) + row_number() OVER (ORDER BY change_id) AS payment_id,
+SELECT (FROM last_payment_id) + row_number() OVER (ORDER BY change_id) AS payment_id,
        change_id, payment_reference AS reference, {_PAYMENT}, is_deleted
 FROM arrivals
 """
@@ -293,9 +293,11 @@ SELECT date_id, currency_id, coalesce(old.amount, 0) AS amount_before,
        coalesce(new.amount, 0) - amount_before AS amount_change,
        coalesce(new.payments, 0) - coalesce(old.payments, 0) AS count_change
 FROM (SELECT date_id, currency_id, sum(amount) AS amount, count(*) AS payments
-      FROM fact_payment WHERE status = 'approved' GROUP BY ALL) old
+      FROM fact_payment SEMI JOIN payment_winners ON reference = payment_reference
+      WHERE status = 'approved' GROUP BY ALL) old
 FULL JOIN (SELECT date_id, currency_id, sum(amount) AS amount, count(*) AS payments
-           FROM loaded_payments WHERE status = 'approved' GROUP BY ALL) new USING (date_id, currency_id)
+           FROM loaded_payments SEMI JOIN payment_winners ON reference = payment_reference
+           WHERE status = 'approved' GROUP BY ALL) new USING (date_id, currency_id)
 WHERE amount_change <> 0 OR count_change <> 0
 """
 
@@ -313,3 +315,159 @@ SELECT table_name, batch_no, mark, count(*) AS changes, count(*) FILTER (last_up
        greatest(date_diff('second', min(last_updated), mark), 0) AS max_seconds_late
 FROM marked GROUP BY table_name, batch_no, mark
 """
+
+MERGE_DIMENSION_CHANGES_SQL = f"""
+WITH {REVIEWS}, {DIMENSION_FEED}, entries AS (
+    FROM (FROM reviews UNION ALL BY NAME SELECT *, last_updated AS valid_from FROM dimension_changes)
+    QUALIFY row_number() OVER (
+        PARTITION BY entity, entity_id, valid_from ORDER BY change_id DESC NULLS LAST, history_id DESC
+    ) = 1
+), current_rows AS (
+    FROM (
+        FROM entries QUALIFY valid_from = max(valid_from) OVER (PARTITION BY entity, entity_id) AND change_id IS NOT NULL
+        UNION ALL BY NAME SELECT 'customer' AS entity, customer_id AS entity_id, kyc_status AS status, * FROM dim_customer
+        UNION ALL BY NAME
+        SELECT 'merchant' AS entity, merchant_id AS entity_id, onboarding_status AS status, * FROM dim_merchant
+        UNION ALL BY NAME SELECT 'wallet' AS entity, wallet_id AS entity_id, wallet_status AS status, * FROM dim_wallet
+    ) QUALIFY row_number() OVER (PARTITION BY entity, entity_id ORDER BY change_id NULLS LAST) = 1
+), versions AS (
+    SELECT *, (status, tier, is_active) AS state FROM entries
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY entity, entity_id ORDER BY valid_from)
+)
+SELECT entity, entity_id, (row_number() OVER timeline)::INT AS version_no, v.valid_from,
+       lead(v.valid_from) OVER timeline AS valid_to, v.status, v.tier, v.is_active,
+       c.status AS current_status, c.merchant_name, c.country_id, c.currency_id
+FROM versions v LEFT JOIN current_rows c USING (entity, entity_id)
+WINDOW timeline AS (PARTITION BY entity, entity_id ORDER BY v.valid_from)
+"""
+
+_MERGED_IDS = ", ".join(
+    f"""dim_{entity} AS (
+        SELECT {entity}_id FROM main.dim_{entity}
+        UNION SELECT entity_id FROM merged WHERE entity = '{entity}' AND current_status IS NOT NULL
+    )"""
+    for entity in ("customer", "merchant", "wallet")
+)
+
+RETRY_HELD_PAYMENTS_SQL = f"""
+WITH {FEEDS}, merged AS ({MERGE_DIMENSION_CHANGES_SQL}), replayed AS ({REPLAY_PAYMENT_BATCHES_SQL}), now_sound AS (
+    WITH {_MERGED_IDS}, {FEEDS}
+    SELECT *, change_id IN (SELECT change_id FROM staged_payments) AS is_newest FROM sound_payments
+), held AS (
+    SELECT DISTINCT change_id, payment_reference AS reference FROM screened_payments c
+    WHERE has_null OR too_long OR unknown_key OR last_updated <= greatest(
+        (FROM payment_mark), (SELECT max(last_updated) FROM sound_payments WHERE batch_no < c.batch_no)
+    )
+), outcomes AS (
+    SELECT held.*, c.merchant_id, c.amount, if(c.is_deleted, 'reversed', c.status) AS status, c.is_deleted,
+           CASE WHEN is_newest IS NULL THEN 'unsound'
+                WHEN NOT is_newest THEN 'superseded'
+                WHEN last_updated <= (FROM payment_mark) AND stored_id IS NOT NULL THEN 'stale'
+                WHEN p.status IS NOT NULL THEN 'updated'
+                ELSE if(c.is_deleted, 'ignored', 'inserted') END AS outcome
+    FROM held LEFT JOIN now_sound c USING (change_id) LEFT JOIN replayed p USING (reference)
+), payments AS (
+    FROM (FROM outcomes WHERE outcome IN ('inserted', 'updated') UNION ALL BY NAME FROM replayed)
+    QUALIFY row_number() OVER (PARTITION BY reference ORDER BY outcome NULLS LAST) = 1
+)
+SELECT o.change_id, reference AS payment_reference, o.outcome, p.merchant_id, p.amount, p.status, p.is_deleted
+FROM outcomes o LEFT JOIN payments p USING (reference)
+"""
+
+RETRY_HELD_FEES_SQL = f"""
+WITH {FEEDS}, {LOADED_PAYMENTS}
+SELECT change_id, payment_reference, payment_id, fee_type, fee_amount, c.is_deleted
+FROM staged_fees c JOIN loaded_payments p ON reference = payment_reference AND NOT p.is_deleted
+ANTI JOIN fact_fees USING (payment_id, fee_type)
+WHERE last_updated <= (FROM fee_mark) AND NOT c.is_deleted
+"""
+
+
+def _offered(table: str, batch_key: str, lengths: dict[str, int], parents: dict[str, str], unique: str) -> str:
+    """A table's rows with whether each `is_bad`, and as `stored_<table>` those of its faultless batches."""
+    faults = [f"length({column}) > {limit}" for column, limit in lengths.items()]
+    for column, parent in parents.items():
+        source, _, key = parent.partition(".")
+        known = f"{column} IN (SELECT {key} FROM {source})" if key else in_calendar(column)
+        faults.append(f"{column} IS NOT NULL AND NOT {known}")
+    return f"""judged_{table} AS (
+        SELECT *, '{table}' AS table_name, {batch_key} AS batch_key,
+               ({" OR ".join(faults)} OR count({unique}) OVER (PARTITION BY {unique}) > 1) IS TRUE AS is_bad
+        FROM {table}
+    ), stored_{table} AS (FROM judged_{table} QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY batch_key))"""
+
+
+_DAY = {"date_id": "calendar"}
+_COUNTRY, _CURRENCY = {"country_id": "dim_country.country_id"}, {"currency_id": "dim_currency.currency_id"}
+_CUSTOMER, _MERCHANT, _WALLET = ({f"{x}_id": f"stored_dim_{x}.{x}_id"} for x in ("customer", "merchant", "wallet"))
+_PARENT = {"payment_id": "stored_fact_payment.payment_id"}
+_OFFERED = {
+    "dim_customer": (
+        "customer_id",
+        {"customer_type": 20, "kyc_level": 20, "kyc_status": 20},
+        {"created_date_id": "calendar", **_COUNTRY},
+        "customer_id",
+    ),
+    "dim_merchant": (
+        "merchant_id",
+        {"merchant_name": 120, "industry": 60, "onboarding_status": 20, "risk_tier": 20},
+        _COUNTRY,
+        "merchant_id",
+    ),
+    "dim_wallet": (
+        "customer_id", {"wallet_status": 20}, {"opened_date_id": "calendar", **_CUSTOMER, **_CURRENCY}, "wallet_id"
+    ),
+    "fact_payment": (
+        "payment_id",
+        {"status": 20, "decline_reason": 80, "reference": 80},
+        {"payment_method_id": "range(1, 5).range", **_DAY, **_CUSTOMER, **_MERCHANT, **_WALLET, **_CURRENCY},
+        "reference",
+    ),
+    "fact_fees": ("payment_id", {"fee_type": 30}, _PARENT | _DAY, "fee_id"),
+    "fact_dispute": (
+        "payment_id",
+        {"dispute_type": 30, "dispute_status": 20},
+        {"opened_date_id": "calendar", "closed_date_id": "calendar", **_PARENT},
+        "dispute_id",
+    ),
+    "fact_settlement": (
+        "merchant_id",
+        {"settlement_status": 20, "settlement_reference": 80},
+        _DAY | _MERCHANT | _CURRENCY,
+        "settlement_id",
+    ),
+    "fact_transfer": (
+        "from_wallet_id",
+        {"transfer_type": 30, "status": 20, "reference": 80},
+        dict.fromkeys(["from_wallet_id", "to_wallet_id"], _WALLET["wallet_id"]) | _DAY | _CURRENCY,
+        "transfer_id",
+    ),
+    "fact_wallet_balance_daily": ("wallet_id", {}, _WALLET | _DAY, "[wallet_id, date_id]"),
+}
+
+INSERT_WITH_CONSTRAINTS_SQL = f"""
+WITH {", ".join(_offered(table, *rules) for table, rules in _OFFERED.items())}
+SELECT table_name, batch_key, count(*) AS row_count, count(*) FILTER (is_bad) AS bad_rows,
+       if(bad_rows = 0, row_count, 0) AS stored_rows
+FROM ({" UNION ALL ".join(f"SELECT table_name, batch_key, is_bad FROM judged_{table}" for table in _OFFERED)})
+GROUP BY table_name, batch_key
+"""
+
+LOOKUPS_AFTER_LOAD_SQL = f"""
+WITH {FEEDS}, {LOADED_PAYMENTS}, {LOADED_FEES}, requests AS (
+    FROM sound_payments ORDER BY change_id DESC LIMIT 10
+), payments AS (
+    SELECT 'reference' AS lookup, * FROM loaded_payments SEMI JOIN requests ON reference = payment_reference
+    UNION ALL SELECT 'customer', * FROM loaded_payments SEMI JOIN requests USING (customer_id) WHERE date_id >= 20250601
+    UNION ALL SELECT 'merchant', * FROM loaded_payments SEMI JOIN requests USING (merchant_id, date_id)
+    UNION ALL SELECT 'date', * FROM loaded_payments WHERE date_id = 20250630
+), fees AS (
+    SELECT 'payment_fees' AS lookup, *
+    FROM loaded_fees SEMI JOIN (FROM payments WHERE lookup = 'customer') USING (payment_id)
+    UNION ALL SELECT 'fee_date', * FROM loaded_fees WHERE date_id = 20250630
+)
+SELECT lookup, stored_id AS stored_payment_id, reference, status, NULL AS stored_fee_id, NULL AS fee_type, date_id, amount
+FROM payments
+UNION ALL SELECT lookup, p.stored_id, reference, status, f.stored_id, fee_type, f.date_id, fee_amount
+FROM fees f LEFT JOIN loaded_payments p USING (payment_id)
+"""

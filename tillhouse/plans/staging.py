@@ -1,9 +1,10 @@
 """From raw deliveries to staging tables that hold one sound row per key."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import Table
@@ -11,38 +12,44 @@ from tillhouse.operators.constraints import NULL, TOO_LONG, UNKNOWN_KEY, is_soun
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.plans.watermarks import is_after
 from tillhouse.runtime.concurrency import together
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, release
 from tillhouse.sources.feeds import Deliveries, Feed, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
 
 
-def set_aside(warehouse: Warehouse, table: Table, changes: DataFrame) -> None:
-    """Add changes to a side table, each once, however often it is delivered or a job is rerun."""
-    changes = changes.dropDuplicates(["change_id"])
-    if warehouse.has(table):
-        changes = changes.join(warehouse.read(table), "change_id", "left_anti")
-    warehouse.append(table, changes)
+def not_loadable(feed: Feed, screened: DataFrame, in_time: Column) -> dict[Table, DataFrame]:
+    """What belongs in a feed's side tables: the unsound changes with their faults, and the sound ones not in time."""
+    return {
+        feed.side_table("quarantine"): screened.filter(~is_sound()).select(*feed.table.columns, "faults"),
+        feed.side_table("skipped"): sound_changes(screened, feed).filter(~in_time).select(feed.table.columns),
+    }
 
 
-def quarantine(warehouse: Warehouse, feed: Feed, screened: DataFrame) -> None:
-    """Keep the unsound changes, with their faults, for someone to repair."""
-    set_aside(warehouse, feed.side_table("quarantine"), screened.filter(~is_sound()))
+def set_aside(warehouse: Warehouse, additions: Mapping[Table, DataFrame]) -> None:
+    """Add changes to side tables, each once, however often it is delivered or a job is rerun.
+
+    They stay there until a retry has dealt with them.
+    """
+
+    def unseen(table: Table, changes: DataFrame) -> DataFrame:
+        once = changes.dropDuplicates(["change_id"])
+        return once.join(warehouse.read(table), "change_id", "left_anti") if warehouse.has(table) else once
+
+    warehouse.append_each({table: unseen(table, changes) for table, changes in additions.items()})
 
 
 def stage(warehouse: Warehouse, feed: Feed, changes: DataFrame, mark: datetime | None = None) -> None:
-    """Refill a feed's staging table with the newest sound change of each key.
+    """Refill a feed's staging table with the newest sound change of each key, and quarantine the unsound ones.
 
-    Given the `mark` of the load to come, also list the sound changes that are too old for it.
+    Given the `mark` of the load to come, also set aside the sound changes that are too old for it.
     """
     screened = materialize(screen(warehouse, feed, changes))
-    sound = sound_changes(screened, feed)
-    writes = [
-        partial(quarantine, warehouse, feed, screened),
-        partial(warehouse.replace, feed.table, latest_per_key(sound, feed.table.key)),
-    ]
-    if mark:
-        writes.append(partial(warehouse.replace, feed.side_table("skipped"), sound.filter(~is_after(mark)).distinct()))
-    together(warehouse.spark, *writes)
+    together(
+        warehouse.spark,
+        partial(set_aside, warehouse, not_loadable(feed, screened, is_after(mark) if mark else F.lit(True))),
+        partial(warehouse.replace, feed.table, latest_per_key(sound_changes(screened, feed), feed.table.key)),
+    )
+    release(screened)
 
 
 def reload_staging(warehouse: Warehouse, deliveries: Deliveries) -> None:

@@ -1,6 +1,7 @@
 """Each load's bookmark: the newest change time that it has already dealt with."""
 
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,14 @@ from tillhouse.operators.merge import upsert
 from tillhouse.operators.unions import union_all
 from tillhouse.sources.feeds import BOTH_FEEDS, Deliveries, Feed
 from tillhouse.sources.tables import literal_rows
+from tillhouse.sources.warehouse import Warehouse
 
 # The mark of a load that has never run.
 BEGINNING = datetime(1900, 1, 1)
 
+# Moments whose marks are remembered: before any load moved them, and before the first streamed load.
+FIRST, STREAM_START = "first", "stream"
+
 
 def read_marks(watermarks: DataFrame) -> dict[Feed, datetime]:
     """The mark of each feed. These two values become literals, so that filters on them reach the scan."""
@@ -23,6 +28,27 @@ def read_marks(watermarks: DataFrame) -> dict[Feed, datetime]:
     return {feed: stored.get(feed.process) or BEGINNING for feed in BOTH_FEEDS}
 
 
+def remembered_marks(warehouse: Warehouse, moment: str) -> dict[Feed, datetime]:
+    """The marks as they were when they were first asked for under this name."""
+    if f"mark.{moment}.{BOTH_FEEDS[0].process}" not in warehouse.counters:
+        current_marks(warehouse, moment)
+    return {feed: datetime.fromisoformat(warehouse.counters[f"mark.{moment}.{feed.process}"]) for feed in BOTH_FEEDS}
+
+
+def current_marks(warehouse: Warehouse, *moments: str) -> dict[Feed, datetime]:
+    """The marks now. They are remembered as the `FIRST` and under the given names, unless others already are."""
+    marks = read_marks(warehouse.read(WATERMARKS))
+    for moment, (feed, mark) in product([FIRST, *moments], marks.items()):
+        warehouse.counters.setdefault(f"mark.{moment}.{feed.process}", mark.isoformat())
+    return marks
+
+
+def forget_marks(warehouse: Warehouse) -> None:
+    """Call when the watermark table is replaced by an export's."""
+    for moment, feed in product([FIRST, STREAM_START], BOTH_FEEDS):
+        warehouse.counters.pop(f"mark.{moment}.{feed.process}", None)
+
+
 def stored_mark(watermarks: DataFrame, feed: Feed) -> Column:
     """A feed's `last_run_at` as a scalar subquery; null if it has none."""
     return watermarks.filter(F.col("process_name") == feed.process).select("last_run_at").scalar()
@@ -35,11 +61,8 @@ def is_after(mark: datetime) -> Column:
 
 def advance(watermarks: DataFrame, taken: Deliveries) -> DataFrame:
     """The watermark table with each feed's row raised to its newest change taken; a mark never falls."""
-    newest = (
-        changes.agg(F.lit(feed.process).alias("process_name"), F.max("last_updated").alias("last_run_at"))
-        for feed, changes in taken.items()
-    )
-    return union_all([watermarks, *newest]).groupBy("process_name").agg(F.max("last_run_at").alias("last_run_at"))
+    times = (rows.select(F.lit(feed.process), "last_updated").toDF(*WATERMARKS.columns) for feed, rows in taken.items())
+    return union_all([watermarks, *times]).groupBy("process_name").agg(F.max("last_run_at").alias("last_run_at"))
 
 
 def reset(watermarks: DataFrame) -> DataFrame:

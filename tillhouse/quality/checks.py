@@ -88,8 +88,8 @@ def off_list_values(table: Table, rows: DataFrame) -> DataFrame:
 def broken_foreign_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The key values that point to no parent, day or code, with their numbers of rows. Null passes.
 
-    Days and codes are tested during the scan. Ids are counted per value first, so one anti join of
-    distinct values checks all links, and a hot parent is a single row in it.
+    Keys are counted per value first, so one anti join of distinct values checks all links, and a hot
+    parent is a single row in it. Days and codes whose lookup is not among `tables` are tested during the scan.
     """
     links = [(table, field) for table in tables for field in table.fields if field.parent]
     labels = [
@@ -100,9 +100,10 @@ def broken_foreign_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     known = union_all(
         tables[parent].select(F.lit(parent.name).alias("parent"), F.col(parent.key[0]).alias("missing_value"))
         for parent in parents
+        if parent in tables
     )
     return (
-        union_all(_suspect_keys(table, rows, links) for table, rows in tables.items())
+        union_all(_suspect_keys(table, tables, links) for table in tables if constraints.parent_tables(table))
         .groupBy("link", "missing_value")
         .agg(F.count("*").alias("row_count"))
         .withColumn("label", F.get(F.array(*labels), "link"))
@@ -112,12 +113,14 @@ def broken_foreign_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
-def _suspect_keys(table: Table, rows: DataFrame, links: list[tuple[Table, Field]]) -> DataFrame:
-    """Every id, and every off-list day or code, with the place of its column in `links`."""
+def _suspect_keys(table: Table, tables: Mapping[Table, DataFrame], links: list[tuple[Table, Field]]) -> DataFrame:
+    """Every key that the scan cannot clear, with the place of its column in `links`."""
     fields = [field for field in table.fields if field.parent]
     values = (
-        F.when(constraints.is_off_list(field), F.col(field.name)) if constraints.has_fixed_parent(field) else field.name
+        F.when(constraints.is_off_list(field), F.col(field.name))
+        if constraints.has_default_parent(field, tables)
+        else field.name
         for field in fields
     )
-    found = rows.select(F.posexplode(F.array(*values).cast("array<bigint>")).alias("link", "missing_value"))
+    found = tables[table].select(F.posexplode(F.array(*values).cast("array<bigint>")).alias("link", "missing_value"))
     return found.dropna().withColumn("link", F.col("link") + links.index((table, fields[0])))

@@ -23,7 +23,7 @@ from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.unions import union_all
 from tillhouse.quality import checks, lifecycle, profiles, reconciliation
 from tillhouse.sources.feeds import FEE_FEED, PAYMENT_FEED, read_sound
-from tillhouse.sources.tables import read_by_table, read_table, read_tables
+from tillhouse.sources.tables import read_by_table, read_table, read_tables, read_with_parents
 
 BUSINESS_REFERENCES = {PAYMENTS: "reference", TRANSFERS: "reference", SETTLEMENTS: "settlement_reference"}
 
@@ -66,7 +66,7 @@ def check_unique_merchant_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find every key in the dimensions, facts and feeds that points nowhere."""
-    return checks.broken_foreign_keys(read_by_table(spark, folder, [*DIMENSIONS, *FACTS, *FEEDS]))
+    return checks.broken_foreign_keys(read_with_parents(spark, folder, [*DIMENSIONS, *FACTS, *FEEDS]))
 
 
 def check_domains(spark: SparkSession, folder: str) -> DataFrame:

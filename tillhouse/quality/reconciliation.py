@@ -81,7 +81,10 @@ def outcome_totals(compared: DataFrame) -> DataFrame:
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The days and currencies whose approved payments differ between two states of the fact, and by how much."""
+    """The days and currencies whose approved totals differ between two states of some payments, and by how much.
+
+    `amount_before` is what these payments, not all of that day, came to in the first state.
+    """
     sign = F.col("sign")
     return (
         union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])

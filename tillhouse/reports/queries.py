@@ -13,10 +13,11 @@ from tillhouse.model import (
     PAYMENTS,
     REPORTING_DAY,
     SETTLEMENTS,
+    STATUS_HISTORY,
     TRANSFERS,
 )
-from tillhouse.reports import approvals, customers, disputes, lifecycle, published, revenue
-from tillhouse.sources.tables import literal_rows, read_table, read_tables, store, warehouse_at
+from tillhouse.reports import approvals, customers, disputes, lifecycle, published, revenue, statuses
+from tillhouse.sources.tables import literal_rows, read_table, read_tables, store, tables_in, warehouse_at
 
 
 def approval_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +78,8 @@ def approval_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment method's share of a month's payments, and its approval rate."""
-    methods = literal_rows(spark, METHODS, list(enumerate(PAYMENT_METHODS, start=1)))
+    usual = literal_rows(spark, METHODS, list(enumerate(PAYMENT_METHODS, start=1)))
+    methods = read_table(spark, folder, METHODS) if METHODS in tables_in(spark, folder) else usual
     return approvals.payment_method_mix(read_table(spark, folder, PAYMENTS), methods)
 
 
@@ -129,3 +131,13 @@ def dispute_vintages(spark: SparkSession, folder: str, as_of: int = REPORTING_DA
 def risk_tier_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The declines and disputes that merchants of each risk tier and onboarding status really have."""
     return disputes.risk_tier_performance(*read_tables(spark, folder, MERCHANTS, PAYMENTS, DISPUTES))
+
+
+def statuses_at_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment with the customer, merchant and wallet statuses in force on its day, set against today's."""
+    return statuses.statuses_at_payment(*read_tables(spark, folder, PAYMENTS, STATUS_HISTORY, *DIMENSIONS))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How identity checks, onboarding, risk tiers and wallet states move from value to value, and how long that takes."""
+    return statuses.status_transitions(read_table(spark, folder, STATUS_HISTORY))

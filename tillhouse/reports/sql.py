@@ -1,6 +1,7 @@
 """What each report returns, in plain SQL."""
 
 from tillhouse.functions.sql import date_key, day, rate, total
+from tillhouse.sources.sql import REVIEWS
 
 APPROVAL_RATE_BY_DAY_SQL = f"""
 SELECT {day("date_id")} AS full_date, count(*) FILTER (status = 'approved') AS approved_cnt,
@@ -246,3 +247,40 @@ FROM aged a LEFT JOIN fact_dispute d
   ON d.payment_id = a.payment_id AND date_diff('month', day, {day("opened_date_id")}) <= months_since
 GROUP BY month_id, months_since
 """
+
+_LAST_REVIEWS = f"""{REVIEWS}, last_reviews AS (
+    FROM reviews QUALIFY history_id = max(history_id) OVER (PARTITION BY entity, entity_id, valid_from)
+)"""
+
+STATUSES_AT_PAYMENT_SQL = f"""
+WITH {_LAST_REVIEWS}
+SELECT payment_id, date_id, c.tier AS kyc_level, c.status AS kyc_status, m.status AS onboarding_status,
+       m.tier AS risk_tier, w.status AS wallet_status,
+       (c.status = 'approved' AND m.status = 'approved' AND w.status = 'active') IS TRUE AS cleared_then,
+       customer_id IN (SELECT customer_id FROM dim_customer WHERE kyc_status = 'approved')
+       AND merchant_id IN (SELECT merchant_id FROM dim_merchant WHERE onboarding_status = 'approved')
+       AND wallet_id IN (SELECT wallet_id FROM dim_wallet WHERE wallet_status = 'active') AS cleared_today
+FROM (SELECT *, {day("date_id")}::TIMESTAMP AS midnight FROM fact_payment)
+ASOF LEFT JOIN (FROM last_reviews WHERE entity = 'customer') c ON customer_id = c.entity_id AND midnight >= c.valid_from
+ASOF LEFT JOIN (FROM last_reviews WHERE entity = 'merchant') m ON merchant_id = m.entity_id AND midnight >= m.valid_from
+ASOF LEFT JOIN (FROM last_reviews WHERE entity = 'wallet') w ON wallet_id = w.entity_id AND midnight >= w.valid_from
+"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH {_LAST_REVIEWS}, followed AS (
+    SELECT CASE entity WHEN 'customer' THEN 'kyc' WHEN 'merchant' THEN 'onboarding' ELSE entity END || '_status'
+           AS attribute, entity_id, valid_from, status AS value
+    FROM last_reviews
+    UNION ALL SELECT 'risk_tier', entity_id, valid_from, if(tier = 'med', 'medium', tier)
+    FROM last_reviews WHERE entity = 'merchant'
+), starts AS (
+    FROM followed QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY attribute, entity_id ORDER BY valid_from)
+), spells AS (
+    SELECT *, lead(value) OVER next AS to_value, date_diff('second', valid_from, lead(valid_from) OVER next) AS length
+    FROM starts WINDOW next AS (PARTITION BY attribute, entity_id ORDER BY valid_from)
+)
+SELECT attribute, (year(valid_from) * 100 + month(valid_from))::INT AS month_id, value AS from_value, to_value,
+       count(*) AS spells, list(length ORDER BY length)[(count(*) + 1) // 2] AS median_seconds,
+       list(length ORDER BY length)[(9 * count(*) + 9) // 10] AS p90_seconds
+FROM spells GROUP BY attribute, month_id, from_value, to_value
+"""

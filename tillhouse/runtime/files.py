@@ -1,36 +1,53 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Here a file appears whole when it is closed, whereas a rename is a copy.
+OBJECT_STORES = ("s3", "s3a", "gs")
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its terms."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; none if the folder is absent."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
-def size(spark: SparkSession, paths: Iterable[str]) -> int:
-    """The bytes in some files or folders together."""
-    located = (locate(spark, path) for path in paths)
-    return sum(system.getContentSummary(location).getLength() for system, location in located)
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    return _strings(spark, _hadoop(spark, "FileUtil").stat2Paths(system.globStatus(location)))
+
+
+def read_by(rows: DataFrame) -> list[str]:
+    """The URIs of the files that a DataFrame scans."""
+    return _strings(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def _strings(spark: SparkSession, array: JavaObject | None) -> list[str]:
+    """Fetch a Java array in one call instead of one per element."""
+    if array is None:
+        return []
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\n").splitlines()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_text(spark: SparkSession, path: str, missing_ok: bool = False) -> str | None:
+    """The content of a small text file, or None if it is absent and may be."""
     system, location = locate(spark, path)
+    if missing_ok and not system.exists(location):
+        return None
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -38,15 +55,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
-    """Create a small file that appears whole or not at all; never replace an existing one."""
-    system, target = locate(spark, f"{folder}/{name}")
-    _, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+def write(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file, such that a reader finds either all its old or all its new content."""
+    system, target = locate(spark, path)
+    scheme, settings = system.getUri().getScheme(), spark._jsc.hadoopConfiguration()
+    if scheme == "file":
+        # Without a checksum file beside it, which could not be replaced in the same instant.
+        system = _hadoop(spark, "RawLocalFileSystem")()
+        system.initialize(system.getUri(), settings)
+    draft = target if scheme in OBJECT_STORES else target.suffix(f".{uuid.uuid4().hex}")
+    stream = system.create(draft, True)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        problem = FileExistsError if system.exists(target) else OSError
-        raise problem(f"cannot create {folder}/{name}")
+    if draft is not target and not system.rename(draft, target):
+        rename = _hadoop(spark, "Options$Rename")
+        overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        _hadoop(spark, "FileContext").getFileContext(system.getUri(), settings).rename(draft, target, overwrite)

@@ -26,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder, name = scratch_folder(spark, "code"), f"{package.name}-source.zip"
-    files.create(spark, folder, name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
+    path = f"{scratch_folder(spark, 'code')}/{package.name}-source.zip"
+    files.write(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)

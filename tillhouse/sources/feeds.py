@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import FEE_CHANGES, PAYMENT_CHANGES, Table
-from tillhouse.operators.constraints import apply_defaults, is_sound, parent_tables, with_faults
-from tillhouse.sources.tables import read_by_table, read_table
+from tillhouse.operators.constraints import apply_defaults, is_sound, with_faults
+from tillhouse.sources.tables import read_table, read_with_parents, stored_parents
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -40,9 +40,8 @@ def read_deliveries(spark: SparkSession, folder: str, feeds: Sequence[Feed] = BO
 
 
 def screen(warehouse: Warehouse, feed: Feed, changes: DataFrame) -> DataFrame:
-    """Raw changes with their `faults`, judged against the warehouse's dimensions."""
-    parents = {parent: warehouse.read(parent) for parent in parent_tables(feed.table)}
-    return with_faults(changes, feed.table, parents)
+    """Raw changes with their `faults`, judged against the warehouse's dimensions and lookups."""
+    return with_faults(changes, feed.table, stored_parents(warehouse, feed.table))
 
 
 def sound_changes(screened: DataFrame, feed: Feed) -> DataFrame:
@@ -52,7 +51,7 @@ def sound_changes(screened: DataFrame, feed: Feed) -> DataFrame:
 
 def read_screened(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """A feed with its `faults`, judged against the dimensions in the same folder."""
-    tables = read_by_table(spark, folder, [feed.table, *parent_tables(feed.table)])
+    tables = read_with_parents(spark, folder, [feed.table])
     return with_faults(tables[feed.table], feed.table, tables)
 
 

@@ -1,5 +1,6 @@
 """Writing rows in a table's declared layout: a folder per month, sorted files and bloom filters."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,9 @@ from tillhouse.runtime import files
 MONTH = "month_key"
 
 
-def write_in_layout(rows: DataFrame, parent: str, folder: str, layout: Layout) -> list[str]:
-    """Write rows to a new `folder` of `parent`; return the folders that hold files, relative to `parent`."""
-    path, partitions = f"{parent.rstrip('/')}/{folder}", []
+def write_in_layout(rows: DataFrame, path: str, layout: Layout) -> list[str]:
+    """Write rows to a new folder, and return the paths of the files."""
+    partitions = []
     if layout.month_of:
         rows, partitions = rows.withColumn(MONTH, month_of(layout.month_of)), [MONTH]
     if layout.cluster_by:
@@ -22,12 +23,10 @@ def write_in_layout(rows: DataFrame, parent: str, folder: str, layout: Layout) -
     options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in layout.bloom_filters}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"
     rows.write.options(**options).partitionBy(*partitions).parquet(path)
-    if not partitions:
-        return [folder]
-    return [f"{folder}/{month}" for month in files.list_names(rows.sparkSession, path)]
+    return files.matching(rows.sparkSession, "/".join([path, *(f"{name}=*" for name in partitions), "part-*"]))
 
 
-def may_hold(folder: str, months: Collection[int] | None) -> bool:
-    """Whether a written folder can hold rows of any of `months`; None stands for all months."""
-    _, _, month = folder.partition(f"/{MONTH}=")
-    return months is None or not month.isdigit() or int(month) in months
+def may_hold(path: str, months: Collection[int] | None) -> bool:
+    """Whether a file can hold rows of any of `months`; None stands for all months."""
+    month = re.search(rf"/{MONTH}=(\d+)/[^/]+$", path)
+    return months is None or not month or int(month[1]) in months

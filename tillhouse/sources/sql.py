@@ -43,3 +43,40 @@ screened_payments AS (
 ), payment_winners AS (FROM staged_payments WHERE last_updated > (FROM payment_mark)
 ), fee_winners AS (FROM staged_fees WHERE last_updated > (FROM fee_mark))
 """
+
+# The complete reviews, each with its `entity_id`, `status` and `tier`.
+REVIEWS = """
+reviews AS (
+    SELECT entity, customer_id AS entity_id, valid_from, history_id, kyc_status AS status, kyc_level AS tier, is_active
+    FROM status_history WHERE entity = 'customer' AND COLUMNS('customer_id|kyc|is_active') IS NOT NULL
+    UNION ALL SELECT entity, merchant_id, valid_from, history_id, onboarding_status, risk_tier, NULL
+    FROM status_history WHERE entity = 'merchant' AND COLUMNS('merchant_id|onboarding|risk') IS NOT NULL
+    UNION ALL SELECT entity, wallet_id, valid_from, history_id, wallet_status, NULL, NULL
+    FROM status_history WHERE entity = 'wallet' AND COLUMNS('wallet') IS NOT NULL
+)
+"""
+
+# The sound changes of the dimension feed, with ids for their codes and named like the reviews.
+DIMENSION_FEED = f"""
+customer_changes AS (
+    SELECT entity, customer_id AS entity_id, last_updated, change_id, kyc_status AS status, kyc_level AS tier,
+           is_active IS NOT FALSE AS is_active, country_id
+    FROM stg_dimension JOIN dim_country USING (country_code)
+    WHERE entity = 'customer' AND length(COLUMNS('customer_type|kyc')) <= 20 AND {in_calendar("created_date_id")}
+), merchant_changes AS (
+    SELECT entity, merchant_id AS entity_id, last_updated, change_id, onboarding_status AS status, risk_tier AS tier,
+           merchant_name, country_id
+    FROM stg_dimension JOIN dim_country USING (country_code)
+    WHERE entity = 'merchant' AND length(COLUMNS('onboarding|risk')) <= 20 AND length(merchant_name) <= 120
+      AND length(coalesce(industry, '')) <= 60
+), wallet_changes AS (
+    SELECT entity, wallet_id AS entity_id, last_updated, change_id, wallet_status AS status, currency_id
+    FROM stg_dimension JOIN dim_currency USING (currency_code)
+    WHERE entity = 'wallet' AND length(wallet_status) <= 20 AND {in_calendar("opened_date_id")} AND customer_id IN (
+        SELECT customer_id FROM dim_customer UNION SELECT entity_id FROM customer_changes WHERE last_updated IS NOT NULL
+    )
+), dimension_changes AS (
+    FROM (FROM customer_changes UNION BY NAME FROM merchant_changes UNION BY NAME FROM wallet_changes)
+    WHERE entity_id IS NOT NULL AND last_updated IS NOT NULL
+)
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.model import TABLES, Field, Table
+from tillhouse.model import LOOKUPS, TABLES, Field, Table
+from tillhouse.operators.constraints import parent_tables
 from tillhouse.runtime import files
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ def export_path(folder: str, table: Table) -> str:
 
 def exported_tables(spark: SparkSession, folder: str) -> list[Table]:
     """The declared tables that an export holds."""
-    names = files.list_names(spark, folder)
+    names = {path.rpartition("/")[2] for path in files.matching(spark, f"{folder.rstrip('/')}/*.parquet")}
     return [table for table in TABLES.values() if f"{table.name}.parquet" in names]
 
 
@@ -45,10 +46,27 @@ def read_by_table(spark: SparkSession, folder: str, tables: Sequence[Table]) ->
     return dict(zip(tables, read_tables(spark, folder, *tables)))
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[Table]:
+    """Every table of an export or warehouse, published reports included."""
+    stored = (TABLES.get(name) or Table(name) for name in Warehouse(spark, folder).table_names)
+    return [*exported_tables(spark, folder), *stored]
+
+
+def read_with_parents(spark: SparkSession, folder: str, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+    """Read tables and those that they point to. Lookups that the folder lacks are left out."""
+    absent = set(LOOKUPS) - set(tables_in(spark, folder))
+    parents = (parent for table in tables for parent in parent_tables(table) if parent not in absent)
+    return read_by_table(spark, folder, list(dict.fromkeys([*tables, *parents])))
+
+
+def stored_parents(warehouse: Warehouse, table: Table) -> dict[Table, DataFrame]:
+    """Those of the tables that a table points to which the warehouse holds."""
+    return {parent: warehouse.read(parent) for parent in parent_tables(table) if warehouse.has(parent)}
+
+
 def register_views(spark: SparkSession, folder: str) -> None:
-    """Make every table of an export or warehouse, published reports included, a view for Spark SQL."""
-    tables = [*exported_tables(spark, folder), *map(Table, Warehouse(spark, folder).table_names)]
-    for table, rows in read_by_table(spark, folder, tables).items():
+    """Make every table of an export or warehouse a view for Spark SQL."""
+    for table, rows in read_by_table(spark, folder, tables_in(spark, folder)).items():
         rows.createOrReplaceTempView(table.name)
 
 

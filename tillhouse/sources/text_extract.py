@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import those_that_hold
 from tillhouse.functions.dates import is_calendar_day, round_to_second, to_day
-from tillhouse.model import MONEY, Table
+from tillhouse.model import DATES, MONEY, Table
 from tillhouse.sources.warehouse import Warehouse
 
 # The fields of a record, in order, with the types that they are read as.
@@ -37,11 +37,12 @@ def write_extract(changes: DataFrame, folder: str) -> None:
     changes.select(F.concat_ws(SEPARATOR, *fields)).write.text(folder)
 
 
-def read_extract(spark: SparkSession, folder: str) -> DataFrame:
+def read_extract(spark: SparkSession, folder: str, *calendar: int) -> DataFrame:
     """Each record's typed values, its `problems` and its raw `record`. No record fails the read.
 
     A value that cannot be converted becomes null and its field is named in `problems`. That
-    includes any date that is no day of the calendar. Change times are rounded to whole seconds.
+    includes any date that is no day of the `calendar`, given by its first and last day if it is not
+    the default one. Change times are rounded to whole seconds.
     """
     records = spark.read.text(folder).select(F.col("value").alias("record"), F.split("value", SEPARATOR).alias("parts"))
     texts = {name: F.nullif(F.get("parts", place), F.lit(NULL)) for place, name in enumerate(FIELDS)}
@@ -52,11 +53,11 @@ def read_extract(spark: SparkSession, folder: str) -> DataFrame:
         }
     )
     problems = {name: text.isNotNull() & F.col(name).isNull() for name, text in texts.items()}
-    problems |= {"date_id": ~is_calendar_day("date_id"), "field_count": F.size("parts") != len(FIELDS)}
+    problems |= {"date_id": ~is_calendar_day("date_id", *calendar), "field_count": F.size("parts") != len(FIELDS)}
     return typed.select(
         "change_id",
         "payment_reference",
-        F.when(is_calendar_day("date_id"), to_day("date_id")).alias("full_date"),
+        F.when(is_calendar_day("date_id", *calendar), to_day("date_id")).alias("full_date"),
         "amount",
         "decline_reason",
         round_to_second("last_updated").alias("last_updated"),
@@ -67,7 +68,8 @@ def read_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_extract(warehouse: Warehouse, folder: str) -> DataFrame:
     """Publish all records of an extract as typed rows, and the raw text of those with problems beside them."""
-    records = read_extract(warehouse.spark, folder)
+    calendar = warehouse.read(DATES).agg(F.min("date_id"), F.max("date_id")).first() if warehouse.has(DATES) else ()
+    records = read_extract(warehouse.spark, folder, *calendar)
     warehouse.replace(EXTRACTED, records.drop("problems", "record"))
     warehouse.replace(REJECTED, records.filter(F.size("problems") > 0).select("change_id", "problems", "record"))
     warehouse.publish()

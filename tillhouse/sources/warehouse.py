@@ -1,196 +1,211 @@
 """A folder of Parquet tables that readers only ever see in a finished state.
 
-Every write goes to a new folder, `<root>/<table>/write=<id>/[month_key=<yyyymm>/]`, and nothing
-is overwritten or removed. `publish` then adds a small numbered manifest that lists the folders
-making up each table. So a job that dies leaves the last published state intact, and several
-tables can change together.
-
-A day's changes reach a few rows of almost every month, so rewriting the months that they touch
-would rewrite the table. `upsert` writes them beside it as amendments instead, which readers apply,
-and folds them in once they have grown large enough to be worth it.
+A table is a list of plain Parquet files, and reading it is a plain scan of them. Every write goes
+to a new folder, `<root>/<table>/<id>/[month_key=<yyyymm>/]`. `publish` then replaces one small
+pointer file, so a job that dies leaves the last state intact, and several tables change together.
 """
 
+import json
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.columns import checked_cast
 from tillhouse.model import Table
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.merge import FILE, upsert
 from tillhouse.operators.unions import union_all
 from tillhouse.runtime import files
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.layout import may_hold, write_in_layout
-from tillhouse.sources.manifests import publish_manifest, read_manifest
 
-DELETED = "_deleted"
+POINTER = "current.json"
+LISTINGS = "listings"
+SHARED_WRITES = "shared_writes"
 
-# Amendments are folded in once their files exceed this share of the table's.
-MAX_AMENDMENT_SHARE = 0.25
 
-
-@dataclass
-class _Entry:
-    """A table in the manifest. Its `folders` and `amendments` are named relative to the table's folder."""
-
-    schema: dict
-    folders: list[str] = field(default_factory=list)
-    link: str | None = None
-    amendments: str | None = None
-    key: list[str] = field(default_factory=list)
+class WriteConflict(RuntimeError):
+    """Another job published while this one was writing; this one has to run again."""
 
 
 class Warehouse:
     """The tables as last published, plus whatever this object has written since.
 
-    Each table takes one writer at a time: publishing fails if another has changed it in between.
-    `counters` holds small numbers, such as the last id given out, that are published with the data.
+    A warehouse takes one writing job at a time. `counters` holds small values, such as the last id
+    given out, that are published with the data.
     """
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
-        """Open the latest published state, or an earlier `version` for reading."""
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._adopt(read_manifest(spark, self.root, version))
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        state = self._published()
+        self.counters: dict[str, int | str] = state["counters"]
+        self._stamp, self._tables = state["stamp"], state["tables"]
+        self._unpublished: dict[str, list[str]] = {}
 
     @property
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def pinned(self, name: str) -> "Warehouse":
-        """The state that was the latest when `name` was first asked for, such as before a stream's first batch."""
-        return Warehouse(self.spark, self.root, self.pins.setdefault(name, self.version))
-
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's current rows."""
-        return self._amended(table, self.read_unamended(table))
+    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
+        """A table's rows. Given `months`, the files of other months are not even opened."""
+        rows = self._scan(table, [path for path in self._paths(table) if may_hold(path, months)])
+        return rows.select(table.columns) if table.versioned else rows
 
     def read_days(self, table: Table, first: int, last: int) -> DataFrame:
-        """The current rows of a table with monthly folders between two date keys. Other months are not even listed."""
-        rows = self._amended(table, self.read_unamended(table, months=range(first // 100, last // 100 + 1)))
+        """The rows between two date keys of a table with monthly folders."""
+        rows = self.read(table, months=range(first // 100, last // 100 + 1))
         return rows.filter(F.col(table.layout.month_of).between(first, last))
 
-    def read_unamended(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        """A table's rows without its amendments. Given `months`, the folders of other months are left unread."""
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry.schema)
-        parts = [self.spark.read.schema(schema).parquet(entry.link)] if entry.link else []
-        if paths := [self._path(table, folder) for folder in entry.folders if may_hold(folder, months)]:
-            reader = self.spark.read.schema(schema).option("basePath", self._path(table))
-            parts.append(reader.parquet(*paths).select(schema.names))
-        return union_all(parts) if parts else _no_rows(self.spark, schema)
+    def read_stored(self, table: Table) -> DataFrame:
+        """A table's rows with their versions, if it keeps any, and the `FILE` that holds each."""
+        paths = self._paths(table)
+        return self._scan(table, paths).withColumn(FILE, F.col("_metadata.file_path") if paths else F.lit(""))
 
     def link(self, table: Table, path: str) -> None:
-        """Let existing Parquet files stand for a table, uncopied, until it is first replaced or compacted."""
-        self._tables[table.name] = _Entry(StructType.fromDDL(table.schema).jsonValue(), link=path)
+        """Let existing Parquet files stand for a table, uncopied. They are never written to."""
+        self._tables[table.name] = {"schema": table.stored_schema, "link": path}
 
-    def ensure(self, table: Table, schema: StructType) -> None:
-        """Create a table without rows, unless it exists."""
-        self._tables.setdefault(table.name, _Entry(schema.jsonValue()))
+    def ensure(self, table: Table, schema: StructType | None = None) -> None:
+        """Create a table without rows, unless it exists. One that declares no columns needs a `schema`."""
+        if not self.has(table):
+            self._tables[table.name] = {"schema": table.stored_schema or schema.simpleString()}
+
+    def drop(self, table: Table) -> None:
+        """Forget a table, if there is one."""
+        self._tables.pop(table.name, None)
+        self._unpublished.pop(table.name, None)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole content of a table."""
-        self._tables[table.name] = self._write(table, rows)
+        """Make `rows` the whole content of a table. Counters named `<table>.<name>` go with the old content."""
+        schema = table.stored_schema or rows.schema.simpleString()
+        self._unpublished[table.name] = self._write(table, _conformed(rows, schema))
+        self._tables[table.name] = {"schema": schema}
+        for name in list(self.counters):
+            if name.startswith(f"{table.name}."):
+                del self.counters[name]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows with keys that the table has never held, creating it if need be."""
-        written = self._write(table, rows)
-        entry = self._tables.setdefault(table.name, _Entry(written.schema))
-        entry.schema, entry.folders = written.schema, entry.folders + written.folders
-
-    def upsert(self, table: Table, rows: DataFrame, delete_if: Column | None = None) -> None:
-        """Put rows in place of the stored ones with their key; where `delete_if` holds, only remove those."""
-        entry = self._entry(table)
-        deleted = F.lit(False) if delete_if is None else delete_if
-        amendments = rows.select(*StructType.fromJson(entry.schema).names, deleted.alias(DELETED))
-        stored = [self._path(table, folder) for folder in entry.folders] + ([entry.link] if entry.link else [])
-        if not stored:
-            self.replace(table, amendments.filter(~F.col(DELETED)).drop(DELETED))
-            return
-        if entry.amendments:
-            amendments = upsert(self._amendments(table), amendments, table.key)
-        folder = _new_folder()
-        amendments.write.parquet(self._path(table, folder))
-        entry.amendments, entry.key = folder, list(table.key)
-        if files.size(self.spark, [self._path(table, folder)]) > MAX_AMENDMENT_SHARE * files.size(self.spark, stored):
-            self.compact(table)
-
-    def compact(self, table: Table) -> None:
-        """Fold a table's amendments in, which spares its readers a join. Untouched months keep their files."""
-        entry, date_key, months = self._entry(table), table.layout.month_of, None
-        if not entry.amendments:
-            return
-        if date_key and not entry.link:
-            amendments = self._amendments(table)
-            replaced = self.read_unamended(table).join(amendments, entry.key, "left_semi")
-            months = union_all([replaced, amendments]).agg(F.collect_set(month_of(date_key))).first()[0]
-        written = self._write(table, self._amended(table, self.read_unamended(table, months)))
-        written.folders += [folder for folder in entry.folders if not may_hold(folder, months)]
-        self._tables[table.name] = written
+        """Add rows to a table, creating it if need be. They take the stored types, or the job fails."""
+        self.ensure(table, rows.schema)
+        self._unpublished[table.name] = self._paths(table) + self._write(table, _conformed(rows, self._schema(table)))
 
-    def publish(self) -> None:
-        """Make everything written so far visible to readers, all at once."""
-        tables = {name: asdict(entry) for name, entry in self._tables.items()}
-        changed = {"version": self.version, "tables": tables, "counters": self.counters, "pins": self.pins}
-        self._adopt(publish_manifest(self.spark, self.root, changed))
+    def append_each(self, additions: Mapping[Table, DataFrame], replacing: Collection[Table] = ()) -> None:
+        """Append to several tables without a layout in one write, having emptied those that it is `replacing`.
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The written folders that neither the last `keep_versions` states nor a pinned one need.
-
-        Removing them, while no job is writing, is left to the operator's retention policy.
+        A table that gains no row gains no file.
+        """
+        for table, rows in additions.items():
+            if table in replacing:
+                self.drop(table)
+            self.ensure(table, rows.schema)
+        labelled = (
+            _conformed(rows, self._schema(table)).withColumn("table", F.lit(table.name))
+            for table, rows in additions.items()
+        )
+        folder = self._new_folder(SHARED_WRITES)
+        union_all(labelled).write.partitionBy("table").parquet(folder)
+        for table in additions:
+            if written := files.matching(self.spark, f"{folder}/table={table.name}/part-*"):
+                self._unpublished[table.name] = self._paths(table) + written
+
+    def upsert(
+        self, table: Table, rows: DataFrame, delete_if: Column | None = None, touched: Collection[str] | None = None
+    ) -> DataFrame:
+        """Put rows in place of the stored ones with their key, and return those. Where `delete_if` holds, only remove.
+
+        Only the files that hold such a key are rewritten, together with the new rows and in the
+        table's layout. A caller who has their `FILE` values already passes them as `touched`.
         """
-        recent = range(max(self.version - keep_versions + 1, 1), self.version)
-        states = [self, *(Warehouse(self.spark, self.root, version) for version in {*recent, *self.pins.values()})]
-        needed = {
-            (name, folder.partition("/")[0])
-            for state in states
-            for name, entry in state._tables.items()
-            for folder in [*entry.folders, entry.amendments or ""]
-        }
-        return [
-            f"{self.root}/{name}/{folder}"
-            for name in self.table_names
-            for folder in files.list_names(self.spark, f"{self.root}/{name}")
-            if (name, folder) not in needed
-        ]
-
-    def _adopt(self, manifest: dict) -> None:
-        self.version: int = manifest["version"]
-        self.counters: dict[str, int] = manifest["counters"]
-        self.pins: dict[str, int] = manifest["pins"]
-        self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
-
-    def _entry(self, table: Table) -> _Entry:
+        key = list(table.key)
+        if touched is None:
+            rows = materialize(rows)
+            holders = self.read_stored(table).join(rows.select(key), key, "left_semi")
+            touched = [uri for uri, in holders.select(FILE).distinct().collect()]
+        kept, replaced = self._paths(table), {_place(unquote(uri)): unquote(uri) for uri in touched}
+        if replaced:
+            # A linked path may be a folder, of which only some files are replaced.
+            kept = [path for path in map(unquote, files.read_by(self.read(table))) if _place(path) not in replaced]
+        stored = self._scan(table, list(replaced.values()))
+        merged = upsert(stored, union_all([rows, stored.limit(0)]), key, delete_if)
+        self._unpublished[table.name] = kept + self._write(table, _conformed(merged, self._schema(table)))
+        return stored.join(rows.select(key), key, "left_semi")
+
+    def rewrite(self, table: Table) -> None:
+        """Write a table's rows anew, which gathers the small files that many appends leave."""
+        self._unpublished[table.name] = self._write(table, self._scan(table, self._paths(table)).hint("rebalance"))
+
+    def publish(self) -> None:
+        """Make everything written so far visible to readers, all at once."""
+        own = f"{files.qualified(self.spark, self.root)}/"
+        for name, paths in self._unpublished.items():
+            listing = f"{name}-{uuid.uuid4().hex}.json"
+            # Own files are listed relative to the root, so that a warehouse can be copied elsewhere.
+            inside = [_place(path).removeprefix(_place(own)) for path in paths if _place(path).startswith(_place(own))]
+            outside = [path for path in paths if not _place(path).startswith(_place(own))]
+            files.write(self.spark, f"{own}{LISTINGS}/{listing}", json.dumps([inside, outside]).encode())
+            self._tables[name] = {"schema": self._tables[name]["schema"], "listing": listing}
+        if self._published()["stamp"] != self._stamp:
+            raise WriteConflict(f"another job has written to {self.root}")
+        self._stamp, self._unpublished = uuid.uuid4().hex, {}
+        state = {"stamp": self._stamp, "tables": self._tables, "counters": self.counters}
+        files.write(self.spark, own + POINTER, json.dumps(state, indent=1).encode())
+
+    def unused_files(self) -> list[str]:
+        """The data files that no table lists any more. Removing them is left to the operator's retention policy."""
+        used = {_place(path) for name in self._tables for path in self._paths(Table(name))}
+        patterns = (f"{name}/{depth}/part-*" for name in [*self._tables, SHARED_WRITES] for depth in ("*", "*/*"))
+        written = (path for pattern in patterns for path in files.matching(self.spark, f"{self.root}/{pattern}"))
+        return [path for path in written if _place(path) not in used]
+
+    def _published(self) -> dict:
+        text = files.read_text(self.spark, f"{self.root}/{POINTER}", missing_ok=True)
+        return {"stamp": None, "tables": {}, "counters": {}} if text is None else json.loads(text)
+
+    def _schema(self, table: Table) -> str:
+        return self._tables[table.name]["schema"]
+
+    def _paths(self, table: Table) -> list[str]:
         if not self.has(table):
             raise LookupError(f"the warehouse at {self.root} has no table {table.name}")
-        return self._tables[table.name]
+        entry = self._tables[table.name]
+        if table.name in self._unpublished:
+            return self._unpublished[table.name]
+        if "listing" not in entry:
+            return [entry["link"]] if "link" in entry else []
+        own = files.qualified(self.spark, self.root)
+        inside, outside = json.loads(files.read_text(self.spark, f"{own}/{LISTINGS}/{entry['listing']}"))
+        return [f"{own}/{path}" for path in inside] + outside
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        if not paths:
+            return _conformed(self.spark.range(0).select(), self._schema(table)).limit(0)
+        return self.spark.read.schema(StructType.fromDDL(self._schema(table))).parquet(*paths)
 
-    def _path(self, table: Table, folder: str = "") -> str:
-        return f"{self.root}/{table.name}/{folder}"
+    def _new_folder(self, parent: str) -> str:
+        return f"{self.root}/{parent}/{uuid.uuid4().hex}"
 
-    def _amendments(self, table: Table) -> DataFrame:
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry.schema).add(DELETED, "boolean")
-        return self.spark.read.schema(schema).parquet(self._path(table, entry.amendments))
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        return write_in_layout(rows, self._new_folder(table.name), table.layout)
 
-    def _amended(self, table: Table, rows: DataFrame) -> DataFrame:
-        entry = self._entry(table)
-        return upsert(rows, self._amendments(table), entry.key, F.col(DELETED)) if entry.amendments else rows
 
-    def _write(self, table: Table, rows: DataFrame) -> _Entry:
-        rows = rows.select(table.columns) if table.fields else rows
-        return _Entry(rows.schema.jsonValue(), write_in_layout(rows, self._path(table), _new_folder(), table.layout))
+def _place(path: str) -> str:
+    """A path without its scheme and the slashes after it, which Spark and Hadoop spell differently."""
+    return path.removeprefix(f"{urlparse(path).scheme}:").lstrip("/")
 
 
-def _new_folder() -> str:
-    return f"write=w{uuid.uuid4().hex}"
+def _conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of a schema, in its types. One that the rows lack is null."""
+    given = dict(rows.dtypes)
 
+    def value(name: str, kind: str) -> Column | str:
+        if name not in given:
+            return F.lit(None).cast(kind).alias(name)
+        return name if given[name] == kind else checked_cast(name, kind).alias(name)
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
+    return rows.select(*(value(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)))

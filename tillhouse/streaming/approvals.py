@@ -4,70 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import record, those_that_hold
-from tillhouse.functions.dates import to_day
+from tillhouse.functions.dates import time_literal, to_day
 from tillhouse.functions.statuses import is_approved, is_live, status_after_change
-from tillhouse.model import PAYMENT_CHANGES, PAYMENTS, WATERMARKS, Table
+from tillhouse.model import PAYMENT_CHANGES, PAYMENTS, VERSION, Layout, Table
+from tillhouse.operators.merge import is_newer_than, latest_per_key
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.watermarks import is_after, read_marks
+from tillhouse.plans.watermarks import is_after, remembered_marks
 from tillhouse.reports.published import daily_approval_counts, with_approval_rate
+from tillhouse.runtime.concurrency import together
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.feeds import PAYMENT_FEED, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob
-from tillhouse.streaming.versions import take_newer
 
 LIVE_REPORT = Table("live_approval_rate", key=("full_date",))
-COUNTED_VERSIONS = Table("live_approval_versions")
+
+# How the report counts each reference. It is the job's own, so loads of the fact do not disturb it.
+COUNTED = Table("live_approval_payments", key=PAYMENT_CHANGES.key, layout=Layout(cluster_by=PAYMENT_CHANGES.key))
 
 
 def _read(spark: SparkSession, landing: Landing) -> DataFrame:
     return landing.changes(spark, PAYMENT_CHANGES)
 
 
+def _start(warehouse: Warehouse) -> DataFrame:
+    """Count the stored payments, and return their report."""
+    payments = warehouse.read(PAYMENTS)
+    start = {"is_stored": F.lit(True), "counts": F.lit(True)}
+    start |= {"last_updated": time_literal(None), "change_id": F.lit(None).cast("bigint")}
+    referenced = payments.dropna(subset="reference").selectExpr("reference AS payment_reference", "date_id", "status")
+    warehouse.replace(COUNTED, referenced.withColumns(start))
+    return daily_approval_counts(payments)
+
+
 def _apply(warehouse: Warehouse, batch: DataFrame) -> None:
-    start = warehouse.pinned(APPROVAL_RATE.name)
-    mark = read_marks(start.read(WATERMARKS))[PAYMENT_FEED]
-    changes = sound_changes(screen(warehouse, PAYMENT_FEED, batch.filter(is_after(mark))), PAYMENT_FEED)
-    newer = take_newer(
-        warehouse,
-        COUNTED_VERSIONS,
-        changes.withColumn("status", status_after_change()),
-        PAYMENT_CHANGES.key,
-        remember=["date_id", "status", "is_deleted"],
+    mark = remembered_marks(warehouse, APPROVAL_RATE.name)[PAYMENT_FEED]
+    report = warehouse.read(LIVE_REPORT) if warehouse.has(LIVE_REPORT) else _start(warehouse)
+    sound = sound_changes(screen(warehouse, PAYMENT_FEED, batch.filter(is_after(mark))), PAYMENT_FEED)
+    changes = sound.select(*COUNTED.key, *VERSION, "date_id", status_after_change().alias("status"), "is_deleted")
+    winners = materialize(latest_per_key(changes, COUNTED.key), warehouse.spark)
+    counted = warehouse.read(COUNTED).join(winners, "payment_reference", "left_semi")
+    # A tombstone counts, as a reversed payment, only where there is a stored payment.
+    is_stored = F.col("previous.is_stored").eqNullSafe(True)
+    newer = materialize(
+        winners.join(counted.select("payment_reference", F.struct("*").alias("previous")), "payment_reference", "left")
+        .filter(is_newer_than(F.col("previous")))
+        .withColumns({"is_stored": is_stored, "counts": is_stored | is_live()})
     )
-    payments = start.read(PAYMENTS)
-    report = warehouse.read(LIVE_REPORT) if warehouse.has(LIVE_REPORT) else daily_approval_counts(payments)
     revised = (
-        union_all([report, _corrections(newer, payments)])
+        union_all([report, _corrections(newer)])
         .groupBy("full_date")
         .agg(F.sum("approved_cnt").alias("approved_cnt"), F.sum("total_cnt").alias("total_cnt"))
     )
-    warehouse.replace(LIVE_REPORT, with_approval_rate(revised.filter(F.col("total_cnt") > 0)))
-
+    together(
+        warehouse.spark,
+        lambda: warehouse.replace(LIVE_REPORT, with_approval_rate(revised.filter(F.col("total_cnt") > 0))),
+        lambda: warehouse.upsert(COUNTED, newer.drop("previous")),
+    )
 
-def _corrections(newer: DataFrame, payments: DataFrame) -> DataFrame:
-    """Count each new version in, and what it replaces out: the version before, or else the stored payment.
 
-    A tombstone counts, as a reversed payment, only where there is a stored payment.
-    """
-    stored = payments.select(
-        F.col("reference").alias("payment_reference"), F.struct("date_id", "status").alias("stored")
-    )
-    named = stored.join(newer, "payment_reference", "left_semi")
-    is_stored = F.col("stored").isNotNull()
+def _corrections(newer: DataFrame) -> DataFrame:
+    """Count each new version in, and the one that it replaces out."""
     added = record(date_id="date_id", status="status", total_cnt=F.lit(1))
-    withdrawn = record(
-        date_id=F.coalesce("previous.date_id", "stored.date_id"),
-        status=F.coalesce("previous.status", "stored.status"),
-        total_cnt=F.lit(-1),
-    )
-    steps = those_that_hold([(is_stored | is_live(), added), (is_stored | ~F.col("previous.is_deleted"), withdrawn)])
+    withdrawn = record(date_id="previous.date_id", status="previous.status", total_cnt=F.lit(-1))
     return (
-        newer.join(named, "payment_reference", "left")
-        .select(F.inline(steps))
+        newer.select(F.inline(those_that_hold([(F.col("counts"), added), (F.col("previous.counts"), withdrawn)])))
         .withColumn("full_date", to_day("date_id"))
         .withColumn("approved_cnt", F.when(is_approved(), F.col("total_cnt")).otherwise(0))
     )
 
 
-APPROVAL_RATE = StreamJob("approval_rate", (PAYMENT_CHANGES,), _read, _apply)
+APPROVAL_RATE = StreamJob("approval_rate", (PAYMENT_CHANGES,), _read, _apply, stateful=False)

@@ -15,14 +15,11 @@ EVENT_TIME = "event_time"
 class Landing:
     """Deliveries arrive as Parquet files in `<folder>/stg_payment` and `<folder>/stg_fees`.
 
-    The feeds promise no bound on lateness, so by default a stream remembers every change that it
-    has seen and stays exact however late a row is. If the sender does promise a bound, give it as
-    `max_lateness`, such as "90 days": older state is then freed, and later rows are not counted.
+    The feeds promise no bound on lateness, so a stream sets no watermark and counts a row however late it is.
     `max_batch_bytes` splits a backlog into micro-batches.
     """
 
     folder: str
-    max_lateness: str | None = None
     max_batch_bytes: int = 256 * 2**30
 
     def path(self, table: Table) -> str:
@@ -34,13 +31,12 @@ class Landing:
         return reader.parquet(self.path(table))
 
     def with_event_time(self, changes: DataFrame) -> DataFrame:
-        """Add the change time as an instant, read as UTC, since Spark tracks lateness only on instants."""
-        timed = changes.withColumn(EVENT_TIME, F.timestamp_seconds(epoch_seconds("last_updated")))
-        return timed.withWatermark(EVENT_TIME, self.max_lateness) if self.max_lateness else timed
+        """Add the change time as an instant, read as UTC, so that windows do not depend on the session's zone."""
+        return changes.withColumn(EVENT_TIME, F.timestamp_seconds(epoch_seconds("last_updated")))
 
     def first_arrivals(self, changes: DataFrame, *feed_columns: str) -> DataFrame:
         """Each change once, when it first arrives. `feed_columns` tell the feeds of a mixed stream apart."""
-        return self.with_event_time(changes).dropDuplicates([*feed_columns, "change_id", EVENT_TIME])
+        return self.with_event_time(changes).dropDuplicates([*feed_columns, "change_id"])
 
 
 def window_start() -> Column:

@@ -1,89 +1,76 @@
 """The payment and fee loads as streams.
 
 A batch load skips whatever is older than its rising mark. These keep to the mark at which they
-started and remember each key's newest version instead, so that a late change still counts but
-never overwrites a newer one.
+started, so that a late change still counts. The versions stored with the facts' rows keep it from
+overwriting a newer one.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.statuses import is_live
-from tillhouse.model import FEES, PAYMENTS, WATERMARKS, Table
-from tillhouse.operators.joins import attach
-from tillhouse.operators.merge import latest_per_key, upsert
+from tillhouse.model import WATERMARKS
+from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.loads import store_marks
-from tillhouse.plans.merges import merge_fees, merge_payments, named_payments, with_live_parent
-from tillhouse.plans.staging import quarantine, set_aside
-from tillhouse.plans.watermarks import is_after, read_marks
-from tillhouse.runtime.concurrency import together
+from tillhouse.plans.merges import Rules, merge_fees, merge_payments, with_parents
+from tillhouse.plans.staging import not_loadable
+from tillhouse.plans.watermarks import STREAM_START, advance, is_after, remembered_marks
 from tillhouse.runtime.scratch import materialize
-from tillhouse.sources.feeds import BOTH_FEEDS, FEE_FEED, PAYMENT_FEED, Feed, screen, sound_changes
+from tillhouse.sources.feeds import BOTH_FEEDS, FEE_FEED, PAYMENT_FEED, Deliveries, Feed, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 from tillhouse.streaming.runner import StreamJob
-from tillhouse.streaming.versions import take_newer
 
 HELD_FEES = FEE_FEED.side_table("held")
-REMOVED_FEES = Table("fact_fees_removed")
+AS_THEY_COME = Rules(any_order=True)
+
+
+def _mixed(deliveries: Deliveries) -> DataFrame:
+    return union_all(rows.withColumn("process", F.lit(feed.process)) for feed, rows in deliveries.items())
+
+
+def _own(mixed: DataFrame, feed: Feed, *more: str) -> DataFrame:
+    return mixed.filter(F.col("process") == feed.process).select(*feed.table.columns, *more)
 
 
 def _read(feeds: Sequence[Feed], spark: SparkSession, landing: Landing) -> DataFrame:
     """The feeds as one stream, so that each micro-batch can apply its payments before its fees."""
-    return union_all(landing.changes(spark, feed.table).withColumn("process", F.lit(feed.process)) for feed in feeds)
+    return _mixed({feed: landing.changes(spark, feed.table) for feed in feeds})
 
 
 def _apply(feeds: Sequence[Feed], warehouse: Warehouse, batch: DataFrame) -> None:
-    marks = read_marks(warehouse.pinned("loads").read(WATERMARKS))
-    taking = (partial(_take, warehouse, feed, batch, marks[feed]) for feed in feeds)
-    taken = dict(zip(feeds, together(warehouse.spark, *taking)))
-    merge_payments(warehouse, taken[PAYMENT_FEED])
+    """Unsound and too old rows are appended to their side tables as delivered, without reading those."""
+    marks = remembered_marks(warehouse, STREAM_START)
+    judged = materialize(_mixed({feed: screen(warehouse, feed, _own(batch, feed)) for feed in feeds}), warehouse.spark)
+    aside, taken = {}, {}
+    for feed in feeds:
+        screened, in_time = _own(judged, feed, "faults"), is_after(marks[feed])
+        aside |= not_loadable(feed, screened, in_time)
+        taken[feed] = sound_changes(screened, feed).filter(in_time)
+    rewritten = {WATERMARKS: advance(warehouse.read(WATERMARKS), taken)}
     if FEE_FEED in taken:
-        _apply_fees(warehouse, taken[FEE_FEED])
-    store_marks(warehouse, taken)
-
-
-def _take(warehouse: Warehouse, feed: Feed, batch: DataFrame, mark: datetime) -> DataFrame:
-    """Set aside a feed's unsound and too old rows, and return its changes that are the newest so far."""
-    delivered = batch.filter(F.col("process") == feed.process).select(feed.table.columns)
-    screened = materialize(screen(warehouse, feed, delivered))
-    sound = sound_changes(screened, feed)
-    newer, _, _ = together(
-        warehouse.spark,
-        lambda: take_newer(warehouse, feed.side_table("versions"), sound.filter(is_after(mark)), feed.table.key),
-        lambda: quarantine(warehouse, feed, screened),
-        lambda: set_aside(warehouse, feed.side_table("skipped"), sound.filter(~is_after(mark))),
-    )
-    return newer.drop("previous")
-
-
-def _apply_fees(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply new and held fee changes where their payment is live, and hold the others for the next batch.
-
-    Removed fees are remembered, so that a newer live change restores them with their ids, just as
-    if it had arrived before the tombstone.
-    """
-    warehouse.ensure(HELD_FEES, changes.schema)
-    warehouse.ensure(REMOVED_FEES, warehouse.read(FEES).schema)
-    removed = warehouse.read(REMOVED_FEES)
-    waiting = materialize(latest_per_key(changes.unionByName(warehouse.read(HELD_FEES)), FEE_FEED.table.key))
-    parents = materialize(named_payments(waiting, warehouse.read(PAYMENTS)))
-    served = parents.groupBy("payment_reference").agg(F.bool_and(is_live()).alias("live")).filter("live")
-    applied, _ = together(
-        warehouse.spark,
-        lambda: merge_fees(warehouse, with_live_parent(waiting, parents), removed),
-        lambda: warehouse.replace(HELD_FEES, attach(waiting, served, ["payment_reference"], "left_anti")),
-    )
-    warehouse.replace(REMOVED_FEES, upsert(removed, applied, FEES.key, delete_if=is_live()))
+        rewritten[HELD_FEES] = _merge_both(warehouse, taken)
+    else:
+        winners = materialize(latest_per_key(taken[PAYMENT_FEED], PAYMENT_FEED.table.key))
+        merge_payments(warehouse, winners, rules=AS_THEY_COME)
+    warehouse.append_each(aside | rewritten, replacing=rewritten)
+
+
+def _merge_both(warehouse: Warehouse, taken: Deliveries) -> DataFrame:
+    """Merge the payments, then the new and held fee changes whose payment is live; return the others, to be held."""
+    warehouse.ensure(HELD_FEES, taken[FEE_FEED].schema)
+    waiting = taken[FEE_FEED].unionByName(warehouse.read(HELD_FEES))
+    parents = merge_payments(warehouse, taken[PAYMENT_FEED], waiting, AS_THEY_COME).parents
+    placed = materialize(with_parents(latest_per_key(waiting, FEE_FEED.table.key), parents))
+    merge_fees(warehouse, placed.filter("cause IS NULL"), AS_THEY_COME)
+    return placed.filter("cause IS NOT NULL").select(waiting.columns)
 
 
 def _load_job(name: str, feeds: Sequence[Feed]) -> StreamJob:
-    return StreamJob(name, tuple(feed.table for feed in feeds), partial(_read, feeds), partial(_apply, feeds))
+    tables = tuple(feed.table for feed in feeds)
+    return StreamJob(name, tables, partial(_read, feeds), partial(_apply, feeds), stateful=False)
 
 
 LOAD_PAYMENTS = _load_job("load_payments", [PAYMENT_FEED])

@@ -1,5 +1,6 @@
 """Running a stream into the warehouse so that each micro-batch takes effect exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -8,20 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model import Table
+from tillhouse.runtime import files
 from tillhouse.runtime.scratch import materialize, temporary_steps
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.landing import Landing
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's checkpoint does not continue where the warehouse stands, so rows would be skipped or doubled."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """`read` defines the stream over the `feeds`; `apply` writes one of its micro-batches to the warehouse."""
+    """`read` defines the stream over the `feeds`; `apply` writes one of its micro-batches to the warehouse.
+
+    A stream is `stateful` if Spark keeps state for it.
+    """
 
     name: str
     feeds: tuple[Table, ...]
     read: Callable[[SparkSession, Landing], DataFrame]
     apply: Callable[[Warehouse, DataFrame], None]
     output_mode: str = "append"
+    stateful: bool = True
 
     def start(
         self, spark: SparkSession, landing: Landing, warehouse_dir: str, every: str | None = None
@@ -32,20 +42,32 @@ class StreamJob:
             self.read(spark, landing)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(partial(self._apply_once, spark, warehouse_dir))
-            .option("checkpointLocation", f"{warehouse_dir.rstrip('/')}/streams/{self.name}")
+            .option("checkpointLocation", self._checkpoint(warehouse_dir))
             .trigger(**trigger)
             .start()
         )
 
+    def _checkpoint(self, warehouse_dir: str) -> str:
+        return f"{warehouse_dir.rstrip('/')}/streams/{self.name}"
+
     def _apply_once(self, spark: SparkSession, warehouse_dir: str, batch: DataFrame, batch_id: int) -> None:
-        """Publish a batch's number with its effects, so that one that Spark repeats after a crash is skipped."""
-        counter = f"last_batch.{self.name}"
+        """Publish a batch's number with its effects, so that one that Spark repeats after a crash is skipped.
+
+        A new checkpoint numbers its batches from 0 again, so the number counts only together with its query's id.
+        """
+        warehouse, counter, owner = Warehouse(spark, warehouse_dir), f"last_batch.{self.name}", f"query.{self.name}"
+        query = json.loads(files.read_text(spark, f"{self._checkpoint(warehouse_dir)}/metadata"))["id"]
+        last = warehouse.counters.get(counter, -1)
+        if warehouse.counters.setdefault(owner, query) != query or batch_id not in (last, last + 1):
+            raise CheckpointMismatch(
+                f"{warehouse.root} is at batch {last} of query {warehouse.counters[owner]}, "
+                f"but its checkpoint offers batch {batch_id} of query {query}; restore the one that belongs to it"
+            )
         with temporary_steps(spark):
             # Even a repeated batch has to be computed, for its state to be committed. It is read
             # back in the caller's session because a stateful stream turns adaptive execution off.
-            rows = materialize(batch, spark)
-            warehouse = Warehouse(spark, warehouse_dir)
-            if batch_id > warehouse.counters.get(counter, -1):
+            rows = materialize(batch, spark) if self.stateful else batch
+            if batch_id > last:
                 self.apply(warehouse, rows)
                 warehouse.counters[counter] = batch_id
                 warehouse.publish()
