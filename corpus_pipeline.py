@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, decontamination, language, pii, simhash
 from tillhouse.llm.codec import Codec
-from tillhouse.llm.corpus import DOCUMENT_COLUMNS, WORD_TOKENIZER, held_out, read_corpus_table, tokenizer_file
+from tillhouse.llm.corpus import (
+    DOCUMENT_COLUMNS,
+    WORD_TOKENIZER,
+    held_out,
+    read_corpus_table,
+    read_documents,
+    tokenizer_file,
+)
 from tillhouse.llm.pii_examples import weak_examples
 from tillhouse.llm.tagger import train_tagger
 from tillhouse.runtime.scratch import materialize, release
@@ -67,7 +74,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is written as Parquet in the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)

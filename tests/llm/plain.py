@@ -28,3 +28,22 @@ def lowest_reachable(linked: np.ndarray) -> list[int]:
     while not np.array_equal(lower := np.where(linked, labels, labels[:, None]).min(axis=1), labels):
         labels = lower
     return labels.tolist()
+
+
+def personal_spans(text: str) -> list[tuple[str, int, int]]:
+    def digits(found):
+        return [int(digit) for digit in re.findall("[0-9]", found)]
+
+    def luhn(numbers):
+        return (sum(numbers[::-2]) + sum(2 * n - 9 * (n > 4) for n in numbers[-2::-2])) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 12 <= len(digits(found)) <= 19 and luhn(digits(found))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
+    }
+    spans = [
+        (kind, *m.span()) for kind, (form, passes) in rules.items() for m in re.finditer(form, text) if passes(m[0])
+    ]
+    return sorted(spans, key=lambda span: span[1])

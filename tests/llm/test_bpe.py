@@ -37,10 +37,14 @@ def test_a_copied_passage_is_cut_alike_wherever_it_stands():
 def test_joins_are_repaired_exactly_whichever_chunks_are_reused(library, words, monkeypatch, spaces):
     monkeypatch.setattr(codec, "CACHED_WORDS", 50)
     chance, atoms = random.Random(spaces), [*TRICKY, *"abcdefgh.,"]
-    texts = ["".join(chance.choice(" \n" if chance.random() < spaces else atoms) for _ in range(3000)) for _ in range(12)]
+    texts = [
+        "".join(chance.choice(" \n" if chance.random() < spaces else atoms) for _ in range(3000)) for _ in range(12)
+    ]
     chunks = [chunk for own in bpe.content_chunks([text.encode() for text in texts]) for chunk in own]
     reused = chance.sample(chunks, len(chunks) * 2 // 3)
-    shared = {xxh3_128_digest(chunk): ids.astype(words.id_type).tobytes() for chunk, ids in zip(reused, words.encode(reused))}
+    shared = {
+        xxh3_128_digest(chunk): ids.astype(words.id_type).tobytes() for chunk, ids in zip(reused, words.encode(reused))
+    }
     assert bpe.ChunkEncoder(words, shared).encode(pa.array(texts)).to_pylist() == expected_ids(library, texts)
 
 
@@ -58,7 +62,9 @@ def test_only_repeated_chunks_are_shared_and_they_are_not_encoded_again(spark, w
 
 
 def test_documents_encode_and_decode_as_the_library_does(spark, library, words):
-    texts = [*ODD_TEXTS, " ".join(TRICKY), prose(0, 900), prose(0, 900), f"Lead {prose(0, 700)}", prose(1, 40_000, "es")]
+    texts = [
+        *ODD_TEXTS, " ".join(TRICKY), prose(0, 900), prose(0, 900), f"Lead {prose(0, 700)}", prose(1, 40_000, "es")
+    ]
     docs = with_clashes(documents(spark, texts), "token_ids", "decoded", "digest", "chunk")
     result = bpe.decode_documents(bpe.encode_documents(docs, words), words)
     ids = expected_ids(library, texts)

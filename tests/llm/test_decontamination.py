@@ -32,7 +32,9 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, window, max
     def babble(words):
         return "".join(chance.choice(["a", "A", "é"]) + chance.choice([" ", ", ", "\n"]) for _ in range(words))
 
-    items = [(2, babble(30)), (10, babble(14)), (10, babble(13)), (None, babble(20)), (4, babble(5)), (5, None), (6, "?")]
+    items = [
+        (2, babble(30)), (10, babble(14)), (10, babble(13)), (None, babble(20)), (4, babble(5)), (5, None), (6, "?")
+    ]
     texts = [*ODD_TEXTS, *(babble(chance.randint(1, 200)) for _ in range(60)), babble(30_000), items[0][1], items[0][1]]
     docs = with_clashes(documents(spark, texts), "contamination", "item_id", "doc", "new")
     result = find_contamination(docs, benchmark(spark, items * 2), window, max_automaton_bytes=max_bytes)
@@ -44,7 +46,9 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, window, max
 def test_passages_point_into_the_original_text_and_no_window_spans_question_and_answer(spark):
     items = spark.sql("SELECT 'q1' AS item_id, 'Wie groß ist Köln?' AS question, 'Sehr groß' AS answer")
     text = "😀 Ähm...  WIE   groß, ist\nKöln!! Na, sehr-groß."
-    (found,) = column(find_contamination(documents(spark, [text]), items, item_texts=["question", "answer"]), "contamination")
+    (found,) = column(
+        find_contamination(documents(spark, [text]), items, item_texts=["question", "answer"]), "contamination"
+    )
     assert [text[run["start"] : run["end"]] for run in found["passages"]] == ["WIE   groß, ist\nKöln", "sehr-groß"]
 
 

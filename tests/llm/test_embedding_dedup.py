@@ -15,7 +15,9 @@ from tillhouse.llm.vectors import Space
 
 def table(spark, vectors, ids=None, kind=pa.float32()):
     ids = pa.array(range(len(vectors)) if ids is None else ids, pa.int64())
-    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(list(vectors), pa.list_(kind))})).coalesce(2)
+    return spark.createDataFrame(
+        pa.table({"vec_id": ids, "embedding": pa.array(list(vectors), pa.list_(kind))})
+    ).coalesce(2)
 
 
 def clusters(seed, *sizes_and_spreads):
@@ -41,7 +43,9 @@ def test_pairs_copies_and_crowds_tight_or_loose_equal_brute_force(spark, monkeyp
 def test_descent_completes_and_widens_lists_that_poor_seeds_leave_short(spark):
     space, vectors = Space("<f4", 0.9), clusters(1, *[(12, 0.2)] * 10)
     packed = space.pack(pa.array(list(vectors), pa.list_(pa.float32())))
-    nodes = spark.createDataFrame(pa.table({"node": range(len(vectors)), "vector": packed.cast(pa.binary())})).coalesce(1)
+    nodes = spark.createDataFrame(
+        pa.table({"node": range(len(vectors)), "vector": packed.cast(pa.binary())})
+    ).coalesce(1)
     found, _ = Descent(space, width=2, max_width=16, leaf_size=4).search(nodes, trees=3)
     # Three leaves of four can show a vector no more than nine of its eleven links.
     assert found.filter("cosine >= 0.9").count() > 0.95 * sum(links for _, links, *_ in by_brute_force(vectors))

@@ -36,7 +36,9 @@ def test_exact_phrases_are_found_wherever_brute_force_finds_them(spark):
     texts = [*ODD_TEXTS, "mit", "license", *babble, babble[0]]
     for text, row in zip(texts, scanned(spark, texts, templates)):
         own, phrases = words_of(text), [words_of(template.wording) for template in templates]
-        places = [(at, n) for at in range(len(own)) for n, phrase in enumerate(phrases) if own[at:][: len(phrase)] == phrase]
+        places = [
+            (at, n) for at in range(len(own)) for n, phrase in enumerate(phrases) if own[at:][: len(phrase)] == phrase
+        ]
         assert [(match["first_word"], match["template"]) for match in row["matches"]] == places
         assert row["n_words"] == len(own)
 

@@ -46,7 +46,9 @@ def test_batched_windows_score_each_token_once_from_the_tokens_before_it(model,
     expected = []
     for text in texts:
         starts = [max(place - 2, 0) // 4 * 4 for place in range(len(text))]
-        steps = [next_token_probabilities(model, [END, *text][start : at + 1])[text[at]] for at, start in enumerate(starts)]
+        steps = [
+            next_token_probabilities(model, [END, *text][start : at + 1])[text[at]] for at, start in enumerate(starts)
+        ]
         expected.append(np.log(steps).sum())
     found = model.log_probabilities(np.concatenate(texts), ragged.bounds_of([*map(len, texts)]))
     assert found == pytest.approx(expected, rel=1e-6)
@@ -79,7 +81,9 @@ def test_attention_learns_what_the_previous_token_alone_cannot_tell():
 
 @pytest.mark.parametrize("common_words", [0, 60, 10**6])
 def test_base_scores_equal_brute_force_however_many_words_are_broadcast(spark, subwords, common_words):
-    texts = [*ODD_TEXTS, *(prose(n, 80).title() for n in range(20)), prose(0, 80), prose(0, 80), prose(99, 30_000, "de")]
+    texts = [
+        *ODD_TEXTS, *(prose(n, 80).title() for n in range(20)), prose(0, 80), prose(0, 80), prose(99, 30_000, "de")
+    ]
     folds = [[False, False, True, None][n % 4] for n in range(len(texts))]
     docs = with_clashes(documents(spark, texts, held_out=folds), "score", "row", "ids")
     tokens = [[*words_of(text, r"[^\x20\x09-\x0D]+"), None] for text in texts]
@@ -87,7 +91,9 @@ def test_base_scores_equal_brute_force_however_many_words_are_broadcast(spark, s
     total = counts.total()
     for row, own in zip(rows_of(score_documents(docs, subwords, common_words=common_words)), tokens, strict=True):
         assert row[2:5] == (len(own), sum(token in counts for token in own), total)
-        assert row[5] == pytest.approx(sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own))
+        assert row[5] == pytest.approx(
+            sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
+        )
         assert -math.inf < row[6] < 0
 
 

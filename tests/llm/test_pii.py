@@ -1,11 +1,11 @@
 """Every address, number and credential here is made up for the tests."""
 
 import random
-import re
 
 import numpy as np
 import pytest
 
+from tests.llm.plain import personal_spans
 from tests.llm.samples import ODD_TEXTS, column, documents, prose, with_clashes
 from tillhouse.llm import pii, ragged, tagger
 from tillhouse.llm.pii_examples import PLAIN_PROSE, plant_values, sample_examples, weak_examples
@@ -23,29 +23,33 @@ def model():
     return tagger.train_tagger(examples(range(60), 2000))
 
 
-def plain_spans(text):
-    def digits(found):
-        return [int(digit) for digit in re.findall("[0-9]", found)]
-
-    def luhn(numbers):
-        return (sum(numbers[::-2]) + sum(2 * n - 9 * (n > 4) for n in numbers[-2::-2])) % 10 == 0
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 12 <= len(digits(found)) <= 19 and luhn(digits(found))),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
-    }
-    spans = [(kind, *m.span()) for kind, (form, passes) in rules.items() for m in re.finditer(form, text) if passes(m[0])]
-    return sorted(spans, key=lambda span: span[1])
-
-
 def test_guarded_patterns_find_what_the_plain_ones_do():
     chance, kinds = random.Random(0), set()
-    atoms = ["0", "1", "25", "255", "256", "0007", "4111", "1.1", ".", ".", " ", "-", "+", "@", "a", "b.c", "_", "(", "é", "٣"]
+    atoms = [
+        "0",
+        "1",
+        "25",
+        "255",
+        "256",
+        "0007",
+        "4111",
+        "1.1",
+        ".",
+        ".",
+        " ",
+        "-",
+        "+",
+        "@",
+        "a",
+        "b.c",
+        "_",
+        "(",
+        "é",
+        "٣",
+    ]
     for _ in range(4000):
         text = "".join(chance.choices(atoms, k=40))
-        assert pattern_spans(text) == plain_spans(text)
+        assert pattern_spans(text) == personal_spans(text)
         kinds |= {span.kind for span in pattern_spans(text)}
     assert len(kinds) == 4
 
@@ -79,8 +83,12 @@ def test_pinning_decodes_as_one_search_over_the_whole_text_does(model):
     windows = np.lib.stride_tricks.sliding_window_view(padded, tagger.CORE + 2 * tagger.MARGIN)[:: tagger.CORE]
     scores = next(model._scores(windows)).transpose(2, 0, 1).reshape(len(symbols), -1)[: len(text)]
     outside = np.eye(scores.shape[1])[:1] * 1e6
-    path = ragged.viterbi(np.vstack([outside, scores, outside]), np.array([0, len(text) + 2]), model.weights["transitions"])
-    assert [at for _, start, end in model.tag([text])[0] for at in range(start, end)] == list(np.flatnonzero(path[1:-1]))
+    path = ragged.viterbi(
+        np.vstack([outside, scores, outside]), np.array([0, len(text) + 2]), model.weights["transitions"]
+    )
+    assert [
+        at for _, start, end in model.tag([text])[0] for at in range(start, end)
+    ] == list(np.flatnonzero(path[1:-1]))
 
 
 def test_a_span_is_whole_wherever_the_windows_border_falls(model):

@@ -33,7 +33,9 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     assert kept == [sorted([1, *range(14)]), [*range(12)], [*range(11)], [*range(11)], [*range(11)]]
 
     library = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
-    expected = library.encode_batch([*clean, private.replace("jo@mail.example.org", "[EMAIL]")], add_special_tokens=False)
+    expected = library.encode_batch(
+        [*clean, private.replace("jo@mail.example.org", "[EMAIL]")], add_special_tokens=False
+    )
     assert [ids for _, ids in rows_of(docs, "doc_id", "token_ids")] == [encoding.ids for encoding in expected]
 
 

@@ -1,17 +1,16 @@
-"""The entry points on the sample corpus, against plain versions and held-out labels."""
+"""The entry points on the sample corpus, against SQL, plain versions and held-out labels."""
 
 import hashlib
 import zlib
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
+from tests.compare import assert_matches_sql
 from tests.llm import plain
-from tests.llm.test_pii import plain_spans
-from tillhouse.llm import queries
+from tillhouse.llm import queries, sql
 from tillhouse.llm.corpus import WORD_TOKENIZER, tokenizer_file
 
 
@@ -35,7 +34,7 @@ def sha256(content):
 
 
 def test_personal_data(run, docs):
-    found, expected = run(queries.personal_data), docs.text.map(plain_spans)
+    found, expected = run(queries.personal_data), docs.text.map(plain.personal_spans)
     listed = [[f"{kind}:{start}:{end}" for kind, start, end in spans] for spans in expected]
     assert list(found.base_sha256) == [sha256(",".join(spans)) for spans in listed]
     assert list(found.n_card) == [sum(kind == "card" for kind, *_ in spans) for spans in expected]
@@ -43,18 +42,15 @@ def test_personal_data(run, docs):
     assert (found.spans[~docs.text.str.contains("[0-9@]|AKIA")] == "").all()
 
 
-def test_benchmark_contamination(run, docs, sample_export):
-    holders = defaultdict(set)
-    for item_id, text in pd.read_parquet(f"{sample_export}/benchmark.parquet").itertuples(index=False):
-        words = plain.words_of(text)
-        for first in range(len(words) - 12):
-            holders[tuple(words[first : first + 13])].add(str(item_id))
-    found = run(queries.benchmark_contamination)
-    for row, words in zip(found.itertuples(), docs.text.map(plain.words_of)):
-        windows = {at: holders[window] for at in range(len(words)) if (window := tuple(words[at : at + 13])) in holders}
-        hit, items = {at + step for at in windows for step in range(13)}, sorted(set().union(*windows.values()))
-        assert row[1:5] == (len(words), len(hit), len(items), sha256(",".join(items)))
-    assert found.contaminated.any()
+def test_benchmark_contamination(spark, sample_export):
+    found = queries.benchmark_contamination(spark, sample_export).toArrow()
+    assert_matches_sql(found, sql.BENCHMARK_CONTAMINATION_SQL, sample_export)
+    assert any(found["contaminated"].to_pylist())
+
+
+def test_archive_round_trip(spark, sample_export):
+    found = queries.archive_round_trip(spark, sample_export).toArrow()
+    assert_matches_sql(found, sql.ARCHIVE_ROUND_TRIP_SQL, sample_export)
 
 
 def test_toxicity_scores(run, sample_export):

@@ -34,7 +34,13 @@ def test_every_page_comes_back_and_large_copies_revisit_the_last(spark, tmp_path
     rows = [(n, ["http://a.example/x y\r\nWARC-Type: x", None][n % 2], html, "clash") for n, html in enumerate(htmls)]
     result = queries.archive_round_trip(spark, write_pages(tmp_path, [*rows, rows[2], (None, "", large)]))
     expected = [
-        (n, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 2) if n in (0, 1, None) else ("response", None)), 1)
+        (
+            n,
+            len(payload),
+            hashlib.sha1(payload).hexdigest(),
+            *(("revisit", 2) if n in (0, 1, None) else ("response", None)),
+            1,
+        )
         for n, payload in zip([*range(9), None], ((html or "").encode() for html in [*htmls, large]))
     ]
     assert rows_of(result) == expected
@@ -56,14 +62,20 @@ def test_the_files_are_plain_gzipped_archives(spark, tmp_path):
 def test_records_join_across_files_in_either_direction_and_orphans_stay(spark, tmp_path):
     binary = bytes(range(256))
     files = [
-        [record("warcinfo", "info"), record("request", "q1", "r1"), record("response", "r2", "q2"), record("request", "q9")],
+        [
+            record("warcinfo", "info"),
+            record("request", "q1", "r1"),
+            record("response", "r2", "q2"),
+            record("request", "q9"),
+        ],
         [record("metadata", "m1", "q1"), record("metadata", "m2", "gone", "r1"), record("request", "q2")],
         [record("response", "r1", block=binary), record("request", "q1", "r1"), record("revisit", "r3")],
     ]
     for number, records in enumerate(files):
         (tmp_path / f"{number}.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     captures = warc.assemble_captures(materialize(warc.read_records(spark, str(tmp_path))))
-    assert rows_of(captures.selectExpr("capture_id", "response.payload", "requests.record_id q", "metadata.record_id m")) == [
+    ids = captures.selectExpr("capture_id", "response.payload", "requests.record_id AS q", "metadata.record_id AS m")
+    assert rows_of(ids) == [
         ("<q9>", None, ["<q9>"], []),
         ("<r1>", binary, ["<q1>"], ["<m1>", "<m2>"]),
         ("<r2>", b"", ["<q2>"], []),

@@ -6,7 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import files
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+DOCUMENTS_PER_TASK = 20_000
 WORD_TOKENIZER = "word_bpe_49k.json"
 SUBWORD_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -16,6 +19,13 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `documents`. A small one in fewer files than there are cores is dealt out, so that all have work."""
+    docs, cores = read_corpus_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    is_cramped = len(files.read_by(docs)) < cores and docs.count() < cores * DOCUMENTS_PER_TASK
+    return docs.repartition(cores, "doc_id") if is_cramped else docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in `folder`, or else in the folder that the environment names as TOKENIZER_DIR."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)

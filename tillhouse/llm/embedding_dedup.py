@@ -92,10 +92,10 @@ def _group(nodes: DataFrame, found: DataFrame, bridges: DataFrame, space: Space)
     listed = links.filter("NOT crowded").join(sparse, "neighbour").select("node", F.col("copies").alias("links"))
     counted = listed if crowded.isEmpty() else listed.union(_crowded_links(placed, space))
     leaders = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    grouped = materialize(
-        attach(placed.join(counted.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"), leaders, ["root"])
-        .select("vector", "copies", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"), "component_id")
-    )
+    totals = counted.groupBy("node").agg(F.sum("links").alias("links"))
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    named = attach(placed.join(totals, "node", "left"), leaders, ["root"])
+    grouped = materialize(named.select("vector", "copies", n_links, "component_id"))
     release(found, bridges, placed)
     return grouped
 
@@ -142,7 +142,8 @@ def _sort_members(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[d
 def _count_links(batches: Iterator[pa.RecordBatch], space: Space) -> Iterator[dict]:
     for batch in batches:
         for left, right in zip(batch["left"], batch["right"]):
-            (nodes, copies, vectors), (others, other_copies, other_vectors) = left.values.flatten(), right.values.flatten()
+            nodes, copies, vectors = left.values.flatten()
+            others, other_copies, other_vectors = right.values.flatten()
             linked = space.units(vectors) @ space.units(other_vectors).T >= space.threshold
             if nodes.equals(others):
                 np.fill_diagonal(linked, False)

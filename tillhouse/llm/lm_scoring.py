@@ -203,8 +203,8 @@ class _Encoder:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         slices = (split_words(as_bytes(batch[0][cut]), AT_WHITE_SPACE)[0] for cut in cuts(batch[0], 2 * SLICE_SIZE))
-        tallies = pa.chunked_array([words.value_counts() for words in slices])
-        summed = pa.Table.from_struct_array(tallies).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+        tallies = pa.Table.from_struct_array(pa.chunked_array([words.value_counts() for words in slices]))
+        summed = tallies.group_by("values", use_threads=False).aggregate([("counts", "sum")])
         yield {"word": summed["values"].combine_chunks(), "n": summed["counts_sum"].combine_chunks()}
 
 

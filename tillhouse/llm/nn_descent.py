@@ -60,7 +60,7 @@ class Descent:
                 offered = offered.unionByName(found.drop("crowded").withColumn("is_new", F.lit(False)))
                 spanning = spanning.union(bridges)
             found, bridges = materialize(self._shortlists(offered)), materialize(spanning.distinct())
-            release(*(step for step in earlier if step is not None))
+            release(*earlier)
             hosts = found.filter(F.col("is_new") & ~F.col("crowded") & (F.col("cosine") >= reach)).select("node")
             if hosts.isEmpty():
                 return found, bridges

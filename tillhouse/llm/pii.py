@@ -57,13 +57,16 @@ def reconcile(text: str, tagged: Sequence[Span]) -> list[tuple[str, int, int, bo
     spans, taken_until = [(*span, False) for span in certain], 0
     for kind, start, end in (_whole_words(text, span) for span in tagged):
         is_free = start >= max(taken_until, reach[bisect_left(starts, end)])
-        is_plausible = kind not in REQUIRED or end - start >= MIN_SPAN_LENGTH and REQUIRED[kind].search(text, start, end)
-        if is_free and start < end and is_plausible:
+        if is_free and start < end and _is_plausible(kind, text[start:end]):
             spans.append((kind, start, end, True))
             taken_until = end
     return sorted(spans, key=lambda span: span[1])
 
 
+def _is_plausible(kind: str, found: str) -> bool:
+    return kind not in REQUIRED or (len(found) >= MIN_SPAN_LENGTH and bool(REQUIRED[kind].search(found)))
+
+
 def _whole_words(text: str, span: Span) -> Span:
     """Trim white space and closing punctuation off a span, and complete the words in which it starts and ends."""
     found = text[span.start : span.end]

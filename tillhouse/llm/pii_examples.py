@@ -26,7 +26,9 @@ SHAPES = {
     "email": ["{w}@{w}.com", "{w}.{w}@{w}.org", "{w}_##@{w}#.{w}.net", "{w} [at] {w} [dot] com", "{w}(at){w}.org"],
     "ip": ["{b}.{b}.{b}.{b}", "{b}.{b}.{b}.{b}", "2001:%%%:%%%%::%%%%:%%%", "%%%%:%%%%:%%:%%%%:%%%%:%%%:%%%%:%%%%"],
     "card": ["4##############", "5### #### #### ###", "4###-####-####-###", "37## ###### ####"],
-    "phone": ["+1 (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####", "###-###-####", "###.###.####"],
+    "phone": [
+        "+1 (###) ###-####", "+## ## #### ####", "+###########", "(###) ###-####", "###-###-####", "###.###.####"
+    ],
     "national_id": ["###-##-####", "SSN |###-##-####"],
     "secret": [
         "AKIA" + "^" * 16,

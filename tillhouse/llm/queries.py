@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe, decontamination, language, licenses, lm_scoring, pii, simhash, toxicity, warc
 from tillhouse.llm.codec import Codec
-from tillhouse.llm.corpus import SUBWORD_RANKS, WORD_TOKENIZER, held_out, read_corpus_table, tokenizer_file
+from tillhouse.llm.corpus import (
+    SUBWORD_RANKS,
+    WORD_TOKENIZER,
+    held_out,
+    read_corpus_table,
+    read_documents,
+    tokenizer_file,
+)
 from tillhouse.llm.embedding_dedup import group_embeddings
 from tillhouse.llm.license_templates import MENTIONS
 from tillhouse.llm.pii_examples import weak_examples
@@ -24,7 +31,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pattern spans, counted by kind and digested, and all its spans with the tagger's."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     certain = F.filter("spans", lambda span: ~span.tagged)
 
     def count(kind: str) -> Column:
@@ -57,7 +64,7 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in passages of `benchmark`, and of which items."""
-    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, folder), read_corpus_table(spark, folder, "benchmark")
     return decontamination.find_contamination(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
         "contamination.n_words",
@@ -70,7 +77,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a lexicon learned from `labels`, a fifth of which are held out."""
-    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, folder), read_corpus_table(spark, folder, "labels")
     lexicon = toxicity.learn_lexicon(docs, labels.filter(~held_out()))
     predicted = (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted")
     return toxicity.score_toxicity(docs, lexicon).select("doc_id", held_out(), "toxicity.score", predicted)
@@ -78,7 +85,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language with a model learned from `lang`, a fifth of which is held out."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     model = language.train_language_model(docs.filter(~held_out()))
     return language.identify_languages(docs, model).select(
         "doc_id",
@@ -91,13 +98,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group at three or fewer differing bits."""
-    groups = simhash.group_near_duplicates(read_corpus_table(spark, folder, "documents"), shingle_length=3, radius=3)
+    groups = simhash.group_near_duplicates(read_documents(spark, folder), shingle_length=3, radius=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and the digests of both results."""
-    docs, codec = read_corpus_table(spark, folder, "documents"), Codec(tokenizer_file(WORD_TOKENIZER, tokenizers))
+    docs, codec = read_documents(spark, folder), Codec(tokenizer_file(WORD_TOKENIZER, tokenizers))
     return bpe.encode_and_decode(docs, codec, keep_ids=False).select("doc_id", "tokens.*")
 
 
@@ -109,7 +116,7 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     def labels(found: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(found.label)), ",")
 
-    return licenses.scan_licenses(read_corpus_table(spark, folder, "documents")).select(
+    return licenses.scan_licenses(read_documents(spark, folder)).select(
         "doc_id",
         "licenses.n_words",
         F.size(mentions).cast("long").alias("n_base"),
@@ -123,7 +130,7 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Score every document with the models learned from the corpus, a seventh of which is held out."""
-    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text", held_out(folds=7, fold=2))
+    docs = read_documents(spark, folder).select("doc_id", "text", held_out(folds=7, fold=2))
     return lm_scoring.score_documents(docs, lm_scoring.Subwords(tokenizer_file(SUBWORD_RANKS, tokenizers)))
 
 

@@ -32,7 +32,10 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 LONGEST_TERM = 40
 
 # Cyrillic and Greek letters that look like Latin ones, and those Latin letters.
-HOMOGLYPHS = dict(zip("АВЕКМНОРСТУХІЈЅаеорсухіјѕԁΑΒΕΖΗΙΚΜΝΟΡΤΥΧαικνορτυ", "abekmhopctyxijsaeopcyxijsdabezhikmnoptyxaikvoptu"))
+HOMOGLYPHS = {
+    **dict(zip("АВЕКМНОРСТУХІЈЅаеорсухіјѕԁ", "abekmhopctyxijsaeopcyxijsd", strict=True)),
+    **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαικνορτυ", "abezhikmnoptyxaikvoptu", strict=True)),
+}
 # Digits that stand for letters. A 1 may be an i or an l, so these two letters fold together.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "l": "i"}
 # Symbols that stand for letters, but only where a letter follows.

@@ -180,7 +180,9 @@ def _request(date: str) -> Column:
 def _response_or_revisit(date: str) -> Column:
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
     head = _text(status, F.octet_length("html"), "\r\n\r\n")
-    fields = {"WARC-Payload-Digest": _text("sha1:", F.col("digest")), "Content-Type": "application/http;msgtype=response"}
+    fields = {
+        "WARC-Payload-Digest": _text("sha1:", F.col("digest")), "Content-Type": "application/http;msgtype=response"
+    }
     reference = {
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
         "WARC-Refers-To": F.col("original_id"),
