@@ -194,7 +194,9 @@ def _reviews_and_dimension_changes(chance: random.Random) -> dict[str, list[dict
     """Every row fills the columns of all three entities, of which only its own may count."""
     pick, between = chance.choice, chance.randint
     # Around midnight of a day with payments, and far from it.
-    times = [datetime(2025, 6, 22) + timedelta(seconds=step) for step in (-1, 0, 1, 86_400, -3e6, -3e7, 1e6)] + ODD_TIMES
+    times = [
+        datetime(2025, 6, 22) + timedelta(seconds=step) for step in (-1, 0, 1, 86_400, -3e6, -3e7, 1e6)
+    ] + ODD_TIMES
 
     def review() -> dict:
         return {
@@ -211,7 +213,9 @@ def _reviews_and_dimension_changes(chance: random.Random) -> dict[str, list[dict
         }
 
     def change(change_id: int) -> dict:
-        codes = {"country_code": pick(["CA", "CX"]), "currency_code": pick(["CU1", "CU6"]), "merchant_name": pick(NAMES)}
+        codes = {
+            "country_code": pick(["CA", "CX"]), "currency_code": pick(["CU1", "CU6"]), "merchant_name": pick(NAMES)
+        }
         fault = pick(DIMENSION_FAULTS) if chance.random() < 0.5 else {}
         return {"change_id": change_id, "last_updated": pick(times), **review(), **codes, **fault}
 

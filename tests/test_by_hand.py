@@ -47,7 +47,9 @@ CASES = {
             "dim_customer": [{"kyc_status": "pending"}, {}],
             "dim_wallet": [{}, {}, {"customer_id": 2}],
             "fact_payment": [{"amount": 7, "date_id": day_id(0)}],
-            "fact_transfer": transfers((1, 2, 500), (1, 1, 500), (3, 1, 500), (2, 3, 20, day_id(29)), (1, 9, 1, day_id(30))),
+            "fact_transfer": transfers(
+                (1, 2, 500), (1, 1, 500), (3, 1, 500), (2, 3, 20, day_id(29)), (1, 9, 1, day_id(30))
+            ),
         },
         "customer_id outflow peak_outflow peak_date_id",
         [(1, 28, 27, day_id(29))],
@@ -97,12 +99,20 @@ CASES = {
         [(20250610, 10, -10, -1), (20250611, 0, 15, 2)],
     ),
     "feed_lateness": Case(
-        {"stg_fees": rows("batch_no last_updated", (1, at(10)), (2, at(10)), (2, at(8)), (2, at(11)), payment_reference="R")},
+        {
+            "stg_fees": rows(
+                "batch_no last_updated", (1, at(10)), (2, at(10)), (2, at(8)), (2, at(11)), payment_reference="R"
+            )
+        },
         "batch_no mark changes late_changes max_seconds_late",
         [(1, MARK, 1, 0, 0), (2, at(10), 3, 2, 120)],
     ),
     "payment_history": Case(
-        {"stg_payment": rows("last_updated amount", (at(3), 2), (at(1), 9), (at(1), 1), (at(2), 1), payment_reference="R")},
+        {
+            "stg_payment": rows(
+                "last_updated amount", (at(3), 2), (at(1), 9), (at(1), 1), (at(2), 1), payment_reference="R"
+            )
+        },
         "version_no change_id valid_from valid_to amount",
         [(1, 3, at(1), at(3), 1), (2, 1, at(3), None, 2)],
     ),
@@ -114,7 +124,9 @@ CASES = {
     "dispute_vintages": Case(
         {
             "fact_payment": [{"date_id": 20250430}] * 4,
-            "fact_dispute": rows("payment_id opened_date_id", (1, 20250501), (1, 20250601), (2, 20250630), (3, 20250701)),
+            "fact_dispute": rows(
+                "payment_id opened_date_id", (1, 20250501), (1, 20250601), (2, 20250630), (3, 20250701)
+            ),
         },
         "months_since disputed_cnt disputed_rate",
         [(0, 0, 0), (1, 1, 0.25), (2, 2, 0.5)],
@@ -140,10 +152,19 @@ CASES = {
             "fact_settlement": [{"net_amount": 30}],
         },
         "account debit credit closing_balance",
-        [("bank", 100, 30, 70), ("customer_funds", 40, 105, -65), ("fee_revenue", 0, 2, -2), ("merchant_payable", 37, 40, -3)],
+        [
+            ("bank", 100, 30, 70),
+            ("customer_funds", 40, 105, -65),
+            ("fee_revenue", 0, 2, -2),
+            ("merchant_payable", 37, 40, -3),
+        ],
     ),
     "average_daily_balances": Case(
-        {"fact_wallet_balance_daily": rows("date_id ending_balance", (20250128, 10), (20250131, -1), (20250202, 5), wallet_id=1)},
+        {
+            "fact_wallet_balance_daily": rows(
+                "date_id ending_balance", (20250128, 10), (20250131, -1), (20250202, 5), wallet_id=1
+            )
+        },
         "month_id days average_balance lowest_balance overdrawn_days",
         [(202501, 4, Decimal("7.25"), -1, 1), (202502, 2, 2, -1, 1)],
     ),
@@ -161,7 +182,9 @@ CASES = {
         {
             "fact_payment": rows("date_id", (20250107,), (20250108,), (20250114,), (20250115,)),
             "fact_fees": [{}],
-            "fact_settlement": rows("date_id gross_amount total_fees net_amount", (20250107, 10, 1, 9), (20250114, 10, 0, 10)),
+            "fact_settlement": rows(
+                "date_id gross_amount total_fees net_amount", (20250107, 10, 1, 9), (20250114, 10, 0, 10)
+            ),
         },
         "date_id payments gross_diff fees_diff net_diff",
         [(20250114, 2, -10, 0, -10)],
@@ -175,7 +198,9 @@ CASES = {
     "check_questionable_fees": Case(
         {
             "fact_payment": [{}, {"status": "declined"}],
-            "fact_fees": rows("payment_id fee_amount date_id", (1, 1), (1, 1, 20250617), (1, 11), (1, 2, 20250618), (2, 1), (2, -1)),
+            "fact_fees": rows(
+                "payment_id fee_amount date_id", (1, 1), (1, 1, 20250617), (1, 11), (1, 2, 20250618), (2, 1), (2, -1)
+            ),
         },
         "fee_id rule",
         [(2, "booked_twice"), (3, "above_amount"), (4, "booked_late"), (5, "no_sale")],
@@ -191,7 +216,11 @@ CASES = {
         [(2, "fee_type", 30, 31)],
     ),
     "check_primary_keys": Case(
-        {"stg_payment": rows("change_id payment_reference batch_no", (1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, None), (5, "a", 2))},
+        {
+            "stg_payment": rows(
+                "change_id payment_reference batch_no", (1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, None), (5, "a", 2)
+            )
+        },
         "payment_reference row_count problem",
         [("a", 2, "redelivered"), ("b", 2, "several_versions"), (None, 1, "null_key")],
     ),
@@ -206,12 +235,18 @@ CASES = {
         [("Corner Shop", 2, 2, 1)],
     ),
     "check_foreign_keys": Case(
-        {"fact_transfer": transfers((1, 5), (5, 5)), "stg_fees": rows("date_id", (20250229,), (None,), payment_reference="R")},
+        {
+            "fact_transfer": transfers((1, 5), (5, 5)),
+            "stg_fees": rows("date_id", (20250229,), (None,), payment_reference="R"),
+        },
         "column_name missing_value row_count",
         [("date_id", 20250229, 1), ("from_wallet_id", 5, 1), ("to_wallet_id", 5, 2)],
     ),
     "check_domains": Case(
-        {"dim_merchant": rows("risk_tier", ("med",), ("medium",), ("High",)), "fact_payment": [{"status": "approved "}] * 2},
+        {
+            "dim_merchant": rows("risk_tier", ("med",), ("medium",), ("High",)),
+            "fact_payment": [{"status": "approved "}] * 2,
+        },
         "column_name bad_value row_count",
         [("risk_tier", "High", 1), ("status", "approved ", 2)],
     ),

@@ -29,7 +29,8 @@ def test_changes_overwrite_or_insert_rows_unless_a_later_review_stands(spark, tm
     root = open_warehouse(spark, export).root
     for _ in range(2):
         versions = JOBS["merge_dimension_changes"](spark, export, root)
-        assert rows_of(versions, "entity", "entity_id", "version_no", "valid_to", "status", "tier", "current_status") == [
+        columns = "entity", "entity_id", "version_no", "valid_to", "status", "tier", "current_status"
+        assert rows_of(versions, *columns) == [
             ("customer", 1, 1, at(99), "rejected", "full", "approved"),
             ("customer", 1, 2, None, "approved", "full", "approved"),
             ("customer", 2, 1, None, "approved", "full", "approved"),
@@ -44,7 +45,9 @@ def test_changes_overwrite_or_insert_rows_unless_a_later_review_stands(spark, tm
 
 def test_a_late_change_between_two_equal_ones_makes_three_versions(spark, tmp_path):
     first = write_export(tmp_path / "first", stg_dimension=[{"last_updated": at(1)}, {"last_updated": at(3)}])
-    second = write_export(tmp_path / "second", stg_dimension=[{"change_id": 3, "last_updated": at(2), "kyc_level": "none"}])
+    second = write_export(
+        tmp_path / "second", stg_dimension=[{"change_id": 3, "last_updated": at(2), "kyc_level": "none"}]
+    )
     root = open_warehouse(spark, first).root
     assert JOBS["merge_dimension_changes"](spark, first, root).count() == 1
     versions = JOBS["merge_dimension_changes"](spark, second, root)

@@ -71,6 +71,8 @@ def test_one_bad_row_refuses_its_batch_and_refused_rows_are_no_parents(spark, tm
         ("fact_payment", 1, 1, 0, 1),
         *(("fact_payment", key, 1, 1, 0) for key in (2, 3, 4)),
     ]
-    assert rows_of(read_table(spark, root, refused_rows(WALLETS)), "wallet_id", "faults") == [(2, []), (3, ["unknown_key"])]
+    assert rows_of(
+        read_table(spark, root, refused_rows(WALLETS)), "wallet_id", "faults"
+    ) == [(2, []), (3, ["unknown_key"])]
     again = rows_of(JOBS["insert_with_constraints"](spark, export, root))
     assert all(row[3] > 0 for row in again) and [row[4] for row in again] == [row[4] for row in first]

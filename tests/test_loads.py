@@ -253,7 +253,9 @@ def test_days_and_codes_come_from_the_lookup_tables_where_there_are_any(spark, t
         dim_date=[{"date_id": day} for day in (20240101, 20250610, 20270104)],
         dim_currency=[{}, {"currency_id": 7, "currency_code": "NEW"}],
     )
-    for folder, loadable, broken in ((without, ["sixth"], [7, 20270104]), (with_lookups, ["next year", "seventh"], [6])):
+    for folder, loadable, broken in (
+        (without, ["sixth"], [7, 20270104]), (with_lookups, ["next year", "seventh"], [6])
+    ):
         assert rows_of(JOBS["load_payments"](spark, folder), "reference") == [*zip(loadable)]
         assert rows_of(JOBS["check_foreign_keys"](spark, folder), "missing_value") == [*zip(broken)]
 
@@ -261,9 +263,13 @@ def test_days_and_codes_come_from_the_lookup_tables_where_there_are_any(spark, t
 def test_a_load_takes_in_the_dimensions_that_it_is_given(spark, export, tmp_path):
     root = open_warehouse(spark, export).root
     merchants = [{"merchant_name": "Renamed"}, {}]
-    JOBS["load_payments"](spark, write_export(tmp_path, dim_merchant=merchants, stg_payment=[change("x", merchant_id=2)]), root)
+    JOBS["load_payments"](
+        spark, write_export(tmp_path, dim_merchant=merchants, stg_payment=[change("x", merchant_id=2)]), root
+    )
     assert rows_of(read_table(spark, root, PAYMENTS).filter("merchant_id = 2"), "reference") == [("x",)]
-    assert rows_of(read_table(spark, root, MERCHANTS), "merchant_id", "merchant_name") == [(1, "Renamed"), (2, "Corner Shop")]
+    assert rows_of(
+        read_table(spark, root, MERCHANTS), "merchant_id", "merchant_name"
+    ) == [(1, "Renamed"), (2, "Corner Shop")]
 
 
 def test_nothing_is_lost_between_two_daily_loads_and_no_newer_state_overwritten(spark, tmp_path):
@@ -283,8 +289,12 @@ def test_nothing_is_lost_between_two_daily_loads_and_no_newer_state_overwritten(
     late = [("revised", 2), ("cancelled", 2), ("old", 5)]
     second = write_export(
         tmp_path / "second",
-        stg_payment=[change(name, change_id=7 + n, amount=sum_, last_updated=at(20)) for n, (name, sum_) in enumerate(late)],
-        stg_fees=[change(name, change_id=7 + n, fee_amount=sum_, last_updated=at(20)) for n, (name, sum_) in enumerate(late)],
+        stg_payment=[
+            change(name, change_id=7 + n, amount=sum_, last_updated=at(20)) for n, (name, sum_) in enumerate(late)
+        ],
+        stg_fees=[
+            change(name, change_id=7 + n, fee_amount=sum_, last_updated=at(20)) for n, (name, sum_) in enumerate(late)
+        ],
         stg_dimension=[{"entity": "merchant", "merchant_id": 2}],
     )
     root = open_warehouse(spark, first).root

@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
     tidy = commands.add_parser("tidy", help="list the files that are no longer needed")
     tidy.add_argument("warehouse_dir")
-    tidy.add_argument("--rewrite", nargs="*", default=[], metavar="TABLE", help="first gather these tables' small files")
+    tidy.add_argument("--rewrite", nargs="*", default=[], metavar="TABLE", help="first gather their small files")
     tidy.set_defaults(command=_tidy)
     return parser
 

@@ -57,7 +57,8 @@ def fit(examples: DataFrame, features: Sequence[str], max_iterations: int = MAX_
     solver = LogisticRegression(weightCol="count", maxIter=max_iterations, tol=1e-4, **prior)
     regression = solver.fit(hasher.transform(training))
     require_convergence("logistic regression", regression.summary.totalIterations, max_iterations)
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__"), hasher, regression])
+    rounding = SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__")
+    return PipelineModel([rounding, hasher, regression])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -367,7 +367,11 @@ STATUS_HISTORY = Table(
 
 DIMENSION_CHANGES = Table(
     "stg_dimension",
-    (*_of_any_entity(f for entity in ENTITIES for f in entity.feed.fields), _text("entity", 20), Field("batch_no", "int")),
+    (
+        *_of_any_entity(field for entity in ENTITIES for field in entity.feed.fields),
+        _text("entity", 20),
+        Field("batch_no", "int"),
+    ),
 )
 
 # The tables that every export holds. Any other is optional, or needed by a few jobs only.

@@ -64,7 +64,9 @@ def status_versions(entries: DataFrame) -> DataFrame:
         .running_sum(version_no=F.lit(1))
         .min_after(valid_to="valid_from")
     )
-    return versions.rows.select("entity", "entity_id", F.col("version_no").cast("int"), "valid_from", "valid_to", *STATE)
+    return versions.rows.select(
+        "entity", "entity_id", F.col("version_no").cast("int"), "valid_from", "valid_to", *STATE
+    )
 
 
 def histories_with_current_rows(warehouse: Warehouse) -> DataFrame:

@@ -29,7 +29,8 @@ def last_id(warehouse: Warehouse, table: Table) -> int:
     given_out = warehouse.counters.get(_counter(table))
     if warehouse.counters.get(_is_current(table)):
         return given_out
-    columns = [(table, table.key[0]), *((fact, f.name) for fact in FACTS for f in fact.fields if f.parent == table.name)]
+    columns = [(table, table.key[0])]
+    columns += [(fact, field.name) for fact in FACTS for field in fact.fields if field.parent == table.name]
     ids = union_all(warehouse.read(holder).select(name).toDF("id") for holder, name in columns if warehouse.has(holder))
     # The filter lets the scan skip every file that holds only ids already accounted for.
     highest = (ids if given_out is None else ids.filter(F.col("id") > given_out)).agg(F.max("id")).first()[0]

@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, or_zero
-from tillhouse.model import BALANCES, CUSTOMERS, DISPUTES, FEES, MERCHANTS, PAYMENTS, SETTLEMENTS, TRANSFERS, WALLETS, Table
+from tillhouse.model import (
+    BALANCES,
+    CUSTOMERS,
+    DISPUTES,
+    FEES,
+    MERCHANTS,
+    PAYMENTS,
+    SETTLEMENTS,
+    TRANSFERS,
+    WALLETS,
+    Table,
+)
 from tillhouse.operators.constraints import apply_defaults, is_sound, parent_tables, require_none, with_faults
 from tillhouse.operators.joins import attach
 from tillhouse.operators.numbering import assign_ids
@@ -74,7 +85,9 @@ def insert_batches(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) ->
 
     def with_stored_rows(table: Table) -> DataFrame:
         stored = warehouse.read(table).groupBy(F.col(BATCH_KEYS[table]).alias("batch_key")).count()
-        return verdicts[table].join(stored, "batch_key", "left").withColumn("stored_rows", or_zero("count")).drop("count")
+        return verdicts[table].join(stored, "batch_key", "left").withColumn(
+            "stored_rows", or_zero("count")
+        ).drop("count")
 
     return {table: with_stored_rows(table) for table in sources}
 

@@ -137,7 +137,8 @@ def _merge(warehouse: Warehouse, fact: Table, changes: DataFrame, rules: Rules,
     )
     record_last_id(warehouse, fact, highest + sum(inserted.values()))
     looked_up = decided.filter(action.isin(*to_fact) | (F.col("is_row") & (action == Action.KEEP)))
-    return Merged(decided.filter(action.isin(*to_fact, Action.REMOVE)).select(id_column, *changes.columns), before, looked_up)
+    applied = decided.filter(action.isin(*to_fact, Action.REMOVE)).select(id_column, *changes.columns)
+    return Merged(applied, before, looked_up)
 
 
 def _decide(warehouse: Warehouse, fact: Table, changes: DataFrame, rules: Rules, removes: bool) -> DataFrame:

@@ -358,7 +358,9 @@ def lookups_after_load(
     deliveries = read_deliveries(spark, export_dir)
     loads.load(warehouse, deliveries)
     sound = sound_changes(screen(warehouse, PAYMENT_FEED, deliveries[PAYMENT_FEED]), PAYMENT_FEED)
-    named = sound.select("change_id", F.col("payment_reference").alias("reference"), "customer_id", "merchant_id", "date_id")
+    named = sound.select(
+        "change_id", F.col("payment_reference").alias("reference"), "customer_id", "merchant_id", "date_id"
+    )
     asked = materialize(named.distinct().orderBy(F.desc("change_id")).limit(requests))
     that_day = spark.range(1, numPartitions=1).select(F.lit(day).alias("date_id"))
     keys = {

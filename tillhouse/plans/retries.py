@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.statuses import is_live
 from tillhouse.model import PAYMENTS
-from tillhouse.operators.constraints import is_sound
 from tillhouse.operators.joins import attach
 from tillhouse.operators.merge import change_version, is_newer_than, latest_per_key
 from tillhouse.operators.unions import union_all

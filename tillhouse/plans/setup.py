@@ -34,7 +34,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 def open_warehouse(spark: SparkSession, export_dir: str, root: str | None = None) -> Warehouse:
-    """The warehouse at `root`, with the tables that it lacks created from an export, and that one's dimensions taken in.
+    """The warehouse at `root`, with an export's dimensions taken in and any missing table created from it.
 
     Without a `root` it is a new trial warehouse in the shared scratch folder. That one links the
     export's files instead of copying them, and never writes to them.
@@ -57,7 +57,7 @@ def open_warehouse(spark: SparkSession, export_dir: str, root: str | None = None
 
 
 def _take_in(warehouse: Warehouse, table: Table, rows: DataFrame) -> bool:
-    """Store the new and altered rows of a dimension or lookup, if any. A row that the change feed keeps is left to it."""
+    """Store the new and altered rows of a dimension or lookup, if any, but for those that the feed keeps."""
     state = F.struct(table.columns)
     from_feed = F.col("change_id").isNotNull() if table.versioned else F.lit(False)
     stored = warehouse.read_stored(table).select(*table.key, state.alias("stored"), from_feed.alias("from_feed"))

@@ -324,8 +324,10 @@ WITH {REVIEWS}, {DIMENSION_FEED}, entries AS (
     ) = 1
 ), current_rows AS (
     FROM (
-        FROM entries QUALIFY valid_from = max(valid_from) OVER (PARTITION BY entity, entity_id) AND change_id IS NOT NULL
-        UNION ALL BY NAME SELECT 'customer' AS entity, customer_id AS entity_id, kyc_status AS status, * FROM dim_customer
+        FROM entries
+        QUALIFY valid_from = max(valid_from) OVER (PARTITION BY entity, entity_id) AND change_id IS NOT NULL
+        UNION ALL BY NAME
+        SELECT 'customer' AS entity, customer_id AS entity_id, kyc_status AS status, * FROM dim_customer
         UNION ALL BY NAME
         SELECT 'merchant' AS entity, merchant_id AS entity_id, onboarding_status AS status, * FROM dim_merchant
         UNION ALL BY NAME SELECT 'wallet' AS entity, wallet_id AS entity_id, wallet_status AS status, * FROM dim_wallet
@@ -466,7 +468,8 @@ WITH {FEEDS}, {LOADED_PAYMENTS}, {LOADED_FEES}, requests AS (
     FROM loaded_fees SEMI JOIN (FROM payments WHERE lookup = 'customer') USING (payment_id)
     UNION ALL SELECT 'fee_date', * FROM loaded_fees WHERE date_id = 20250630
 )
-SELECT lookup, stored_id AS stored_payment_id, reference, status, NULL AS stored_fee_id, NULL AS fee_type, date_id, amount
+SELECT lookup, stored_id AS stored_payment_id, reference, status, NULL AS stored_fee_id, NULL AS fee_type,
+       date_id, amount
 FROM payments
 UNION ALL SELECT lookup, p.stored_id, reference, status, f.stored_id, fee_type, f.date_id, fee_amount
 FROM fees f LEFT JOIN loaded_payments p USING (payment_id)

@@ -139,5 +139,5 @@ def statuses_at_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """How identity checks, onboarding, risk tiers and wallet states move from value to value, and how long that takes."""
+    """How identity checks, onboarding, risk tiers and wallet states move between values, and how fast."""
     return statuses.status_transitions(read_table(spark, folder, STATUS_HISTORY))

@@ -121,6 +121,7 @@ WITH defrauded AS (
     SELECT *, wallets * sum(victims) OVER () / sum(wallets) OVER () AS expected_victims FROM merchants
 )
 SELECT *, victims / expected_victims AS lift,
-       lift ^ (-victims) * ((wallets - expected_victims) / greatest(wallets - victims, 1)) ^ (wallets - victims) AS chance
+       lift ^ (-victims)
+       * ((wallets - expected_victims) / greatest(wallets - victims, 1)) ^ (wallets - victims) AS chance
 FROM judged WHERE victims >= 3 AND lift > 1 AND chance * (SELECT count(*) FROM merchants) <= 1
 """
