@@ -27,6 +27,8 @@ from tillhouse.llm import ragged
 from tillhouse.llm.batches import SLICE_SIZE, column_function, lists
 from tillhouse.llm.codec import TO_SPACES, Codec
 from tillhouse.llm.text import as_bytes, flat
+from tillhouse.llm.training import heaviest
+from tillhouse.runtime.scratch import materialize, release
 
 MEAN_CHUNK_BYTES = 256
 MIN_CHUNK_BYTES = 32
@@ -74,9 +76,10 @@ def shared_chunks(texts: DataFrame, codec: Codec, max_bytes: int = MAX_SHARED_BY
     """By digest, the packed ids of the repeated chunks that save most work, up to `max_bytes` of their text."""
     spark, texts = texts.sparkSession, texts.toDF("text")
     census = column_function(spark, _chunk_census, "array<struct<digest: binary, size: int>>")
-    repeated = texts.select(F.inline(census("text"))).groupBy("digest", "size").count().filter("count > 1")
+    repeated = materialize(texts.select(F.inline(census("text"))).groupBy("digest", "size").count().filter("count > 1"))
     saving = F.col("size") * (F.col("count") - 1)
-    best = repeated.orderBy(saving.desc(), "digest").limit(max_bytes // MEAN_CHUNK_BYTES).toArrow().to_pydict()
+    best = heaviest(repeated, saving, max_bytes // MEAN_CHUNK_BYTES, "digest").toArrow().to_pydict()
+    release(repeated)
     chosen = frozenset(digest for digest, total in zip(best["digest"], accumulate(best["size"])) if total <= max_bytes)
     if not chosen:
         return {}

@@ -1,4 +1,4 @@
-"""What the trained models share: repeatable samples and an optimizer."""
+"""What the trained models share: bounded, repeatable selections of rows, and an optimizer."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,21 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.filter(lottery(*keys) < share).orderBy(lottery(*keys), *keys).limit(size)
 
 
+def heaviest(stored: DataFrame, weight: Column, size: int, *keys: str) -> DataFrame:
+    """At most `size` materialized rows of the greatest positive weight, heaviest first.
+
+    A histogram of the weights' logarithms tells where to cut, so that hardly more rows than that
+    leave their partitions. Among weights within a tenth of the cut, the keys draw lots.
+    """
+    level, room, is_taken = F.floor(8 * F.log2(weight)), size, F.lit(True)
+    for lowest, count in sorted(stored.groupBy(level).count().collect(), reverse=True):
+        if count > room:
+            is_taken = (level > lowest) | ((level == lowest) & (lottery(*keys) < room / count))
+            break
+        room -= count
+    return stored.filter(is_taken).orderBy(weight.desc(), *keys).limit(size)
+
+
 class Adam:
     """The optimizer of Kingma and Ba (2015), with gradients clipped by their norm. It updates in place."""
 
