@@ -50,7 +50,7 @@ def test_a_learned_stem_carries_over_to_unseen_words_and_copies_teach_nothing(sp
     docs = with_clashes(documents(spark, [*toxic, *copies, *clean, None, "unlabelled"]), "toxic", "sketch")
     labels = pa.table({"doc_id": [*range(262), None, 0], "toxic": [1] * 60 + [0] * 201 + [None, 1, 0]})
     lexicon = learn_lexicon(docs, spark.createDataFrame(labels), Lexicon({}, []))
-    unseen = documents(spark, [f"{prose(500, 60)} Z0rblaxish", f"{prose(501, 60)} harmless"])
+    unseen = documents(spark, [f"{prose(500, 60)} Z0rblaxish", f"{prose(501, 60)} harmless zorbing"])
     assert [row["score"] >= 0.5 for row in column(score_toxicity(unseen, lexicon), "toxicity")] == [True, False]
 
 

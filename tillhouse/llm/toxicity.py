@@ -196,13 +196,20 @@ def _telling_terms(examples: DataFrame, limit: int, min_precision: float, min_ra
     def surprise(seen: Column, chance: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / F.col("docs") / chance)).otherwise(0)
 
-    weights, chance, toxic = {}, totals["chance"] or 0, F.col("toxic")
+    taken, chance, toxic = [], totals["chance"] or 0, F.col("toxic")
     if 0 < chance < 1:
         ratio = surprise(toxic, chance) + surprise(F.col("docs") - toxic, 1 - chance)
         telling = counts.filter((toxic >= max(min_precision, chance) * F.col("docs")) & (ratio >= min_ratio))
-        weights = dict(telling.orderBy(ratio.desc(), "term").select("term", toxic / (F.col("docs") + 2)).take(limit))
+        taken = telling.orderBy(ratio.desc(), "term").take(limit)
     release(counts)
-    return weights
+    # Where one longer term accounts for a stem's examples, the stem would only add harmless words that begin alike.
+    explained = {
+        stem: found
+        for term, found, _ in sorted(taken, key=lambda row: row.toxic)
+        for length in STEM_LENGTHS
+        if (stem := f"{term[:length]}*") != term
+    }
+    return {term: found / (having + 2) for term, found, having in taken if explained.get(term, 0) < 0.9 * found}
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
