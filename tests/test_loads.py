@@ -9,7 +9,7 @@ from tillhouse.catalog import JOBS
 from tillhouse.model import FEES, MERCHANTS, PAYMENTS, WATERMARKS
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import loads
-from tillhouse.plans.merges import merge_payments
+from tillhouse.plans.merges import payment_merge
 from tillhouse.plans.setup import open_warehouse
 from tillhouse.sources.feeds import FEE_FEED, PAYMENT_FEED, read_deliveries
 from tillhouse.sources.tables import read_table
@@ -228,7 +228,7 @@ def test_two_changes_of_one_reference_stop_a_merge(spark, export, reference):
     warehouse = open_warehouse(spark, export)
     once = read_deliveries(spark, export)[PAYMENT_FEED].filter(F.col("payment_reference") == reference)
     with pytest.raises(ConstraintViolation, match="several changes"):
-        merge_payments(warehouse, once.union(once))
+        payment_merge(warehouse, once.union(once))
     assert warehouse.read(PAYMENTS).count() == 5
 
 

@@ -20,7 +20,7 @@ from tillhouse.operators.merge import change_version, latest_per_key
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.unions import union_all
 from tillhouse.plans.loads import store_marks
-from tillhouse.plans.merges import Rules, merge_fees, merge_payments, named_payments
+from tillhouse.plans.merges import Rules, fee_merge, named_payments, payment_merge
 from tillhouse.plans.staging import not_loadable, set_aside
 from tillhouse.plans.watermarks import current_marks
 from tillhouse.runtime.concurrency import together
@@ -62,7 +62,7 @@ def replay_batches(warehouse: Warehouse, deliveries: Deliveries) -> None:
     with temporary_steps(warehouse.spark):
         winners, before = dict(zip(deliveries, together(warehouse.spark, *screening))), warehouse.read(PAYMENTS)
         final = _final_changes(winners[PAYMENT_FEED], PAYMENT_FEED).drop("last_tombstone")
-        merge_payments(warehouse, final, rules=Rules(insert_if=F.col("ever_live")))
+        payment_merge(warehouse, final, rules=Rules(insert_if=F.col("ever_live"))).write()
         if FEE_FEED in winners:
             _replay_fees(warehouse, _with_live_payment(winners[FEE_FEED], winners[PAYMENT_FEED], before))
         store_marks(warehouse, winners)
@@ -112,5 +112,5 @@ def _replay_fees(warehouse: Warehouse, counted: DataFrame) -> None:
     """Remove the fees that any batch deleted; then apply the last change, which may bring one back as a new fee."""
     parents = warehouse.read(PAYMENTS).select(F.col("reference").alias("payment_reference"), "payment_id")
     final = materialize(_final_changes(counted, FEE_FEED).join(parents, "payment_reference"))
-    merge_fees(warehouse, final.filter("last_tombstone IS NOT NULL").select("payment_id", "last_tombstone.*"))
-    merge_fees(warehouse, final.filter(is_live()).drop("last_tombstone"))
+    fee_merge(warehouse, final.filter("last_tombstone IS NOT NULL").select("payment_id", "last_tombstone.*")).write()
+    fee_merge(warehouse, final.filter(is_live()).drop("last_tombstone")).write()

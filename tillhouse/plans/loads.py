@@ -14,7 +14,7 @@ from tillhouse.operators.merge import first_per_key, split_matched
 from tillhouse.operators.unions import union_all
 from tillhouse.plans import watermarks
 from tillhouse.plans.ids import append_with_ids
-from tillhouse.plans.merges import Merged, Rules, as_payments, merge_fees, merge_payments, named_payments, with_parents
+from tillhouse.plans.merges import Rules, as_payments, fee_merge, named_payments, payment_merge, with_parents
 from tillhouse.plans.staging import stage
 from tillhouse.runtime.concurrency import together
 from tillhouse.runtime.scratch import materialize, temporary_steps
@@ -31,29 +31,28 @@ def load(
     warehouse: Warehouse,
     deliveries: Deliveries,
     stop_after: Step | None = None,
-    with_payments: Callable[[Merged], None] | None = None,
+    with_payments: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> None:
     """Load the delivered changes that are newer than their feed's mark.
 
-    Each step is published when it is complete. The marks move last and the merges can be
-    repeated, so a run that ends early, by failure or by `stop_after`, is simply started again.
-    Nothing is dropped silently: see the feeds' `quarantine`, `skipped` and `parentless` tables.
-    What `with_payments` writes about the payment merge is published together with it.
+    The facts are published first and the marks after them. The merges can be repeated, so a run
+    that ends early, by failure or by `stop_after`, is simply started again. Nothing is dropped
+    silently: see the feeds' `quarantine`, `skipped` and `parentless` tables. `with_payments` is given
+    the changed payments as they were and as they are, and what it writes is published with them.
     """
-    marks, parents = watermarks.current_marks(warehouse), None
+    marks, parents, writes = watermarks.current_marks(warehouse), None, []
     staging = (partial(stage, warehouse, feed, changes, marks[feed]) for feed, changes in deliveries.items())
     with temporary_steps(warehouse.spark):
         together(warehouse.spark, *staging)
         taken = {feed: warehouse.read(feed.table).filter(watermarks.is_after(marks[feed])) for feed in deliveries}
         if PAYMENT_FEED in taken:
-            merged = merge_payments(warehouse, taken[PAYMENT_FEED], taken.get(FEE_FEED))
-            parents = merged.parents
-            if with_payments:
-                with_payments(merged)
-            warehouse.publish()
+            merge = payment_merge(warehouse, taken[PAYMENT_FEED], taken.get(FEE_FEED))
+            writes.append((lambda: with_payments(merge.write(), merge.applied)) if with_payments else merge.write)
+            parents = merge.parents
         if FEE_FEED in taken and stop_after != "payments":
-            load_fees(warehouse, taken[FEE_FEED], parents)
-            warehouse.publish()
+            writes.append(partial(load_fees, warehouse, taken[FEE_FEED], parents))
+        together(warehouse.spark, *writes)
+    warehouse.publish()
     if not stop_after:
         store_marks(warehouse, taken)
         warehouse.publish()
@@ -104,9 +103,10 @@ def load_fees(
     both = union_all([warehouse.read(PARENTLESS_FEES), judged.withColumn("is_placed", F.col("cause").isNull())])
     newest = F.max_by(F.struct(judged.columns), F.struct(*VERSION, "is_placed")).alias("newest")
     waiting = both.groupBy(*FEE_FEED.table.key).agg(newest).select("newest.*").filter("cause IS NOT NULL")
-    merged, _ = together(
+    merge, _ = together(
         warehouse.spark,
-        partial(merge_fees, warehouse, placed.filter("cause IS NULL").drop("cause"), rules),
+        partial(fee_merge, warehouse, placed.filter("cause IS NULL").drop("cause"), rules),
         partial(warehouse.replace, PARENTLESS_FEES, waiting),
     )
-    return merged.applied
+    merge.write()
+    return merge.applied

@@ -13,18 +13,18 @@ undoes a newer one, whichever job loaded that, and applying the same changes aga
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.functions.statuses import is_live, status_after_change
 from tillhouse.model import FEES, PAYMENTS, VERSION, Table
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.operators.joins import attach, narrowed
+from tillhouse.operators.joins import MAX_LITERAL_KEYS, attach, narrowed
 from tillhouse.operators.merge import FILE, Action, decide, latest_per_key
 from tillhouse.operators.numbering import POSITION, RANGE, id_of_place
 from tillhouse.operators.unions import union_all
@@ -34,6 +34,7 @@ from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 FEE_KEY = ("payment_id", "fee_type")
+WRITING_A_ROW = (Action.UPDATE, Action.INSERT, Action.RESTORE)
 
 # Each is keyed by what the fact's changes are matched on.
 TOMBSTONES = {
@@ -50,39 +51,77 @@ class Rules:
     `as_of`: the time up to which rows without a version are current; older changes leave them alone.
     `any_order`: changes arrive in no particular order. New ids then follow none either, and a
     removed row returns under its old id, as if its tombstone had come after the newer change.
+    `many_keys`: the caller knows that the keys are too many to filter the fact's scan by.
     """
 
     insert_if: Column | None = None
     as_of: datetime | None = None
     any_order: bool = False
+    many_keys: bool = False
 
 
 @dataclass(frozen=True)
-class Merged:
-    """The changes `applied`, with their rows' ids; those rows as they were `before`; and all rows looked up."""
+class Merge:
+    """A merge that has been decided, and is carried out by `write`.
 
-    applied: DataFrame
-    before: DataFrame
-    looked_up: DataFrame
+    `decided` holds each change with its action, and `summary` their numbers and files by action.
+    """
+
+    warehouse: Warehouse
+    fact: Table
+    decided: DataFrame
+    summary: list[Row]
+    last_id: int
+
+    @property
+    def applied(self) -> DataFrame:
+        """The changes that alter the fact, each with the id of every row that it writes or removes."""
+        altering = self.decided.filter(F.col("action").isin(*WRITING_A_ROW, Action.REMOVE))
+        return altering.drop("action", "is_row", "was_deleted", FILE)
 
     @property
     def parents(self) -> DataFrame:
-        """Of a payment merge: what `named_payments` would find afterwards."""
-        is_deleted = F.when(F.col("action") == Action.KEEP, F.col("was_deleted")).otherwise(F.col("is_deleted"))
-        return self.looked_up.select("reference", "payment_id", is_deleted).toDF(
-            "payment_reference", "payment_id", "is_deleted"
+        """Of a payment merge: what `named_payments` would find afterwards, for all references looked up."""
+        is_kept = F.col("is_row") & (F.col("action") == Action.KEEP)
+        return self.decided.filter(is_kept | F.col("action").isin(*WRITING_A_ROW)).select(
+            F.col("reference").alias("payment_reference"),
+            "payment_id",
+            F.when(is_kept, F.col("was_deleted")).otherwise(F.col("is_deleted")).alias("is_deleted"),
         )
 
+    @property
+    def has_many_keys(self) -> bool:
+        """Whether more keys were looked up than are worth turning into a filter."""
+        return sum(group.changes for group in self.summary) > MAX_LITERAL_KEYS
+
+    def write(self) -> DataFrame:
+        """Write the fact and its tombstones, unpublished, and return the fact's rows that were replaced."""
+        replaced, _ = together(
+            self.warehouse.spark,
+            partial(self._write, self.fact, WRITING_A_ROW, [Action.REMOVE]),
+            partial(self._write, TOMBSTONES[self.fact], [Action.REMOVE, Action.BURY], [Action.RESTORE, Action.UNBURY]),
+        )
+        record_last_id(self.warehouse, self.fact, self.last_id)
+        return replaced
+
+    def _write(self, table: Table, written: Sequence[str], removed: Sequence[str]) -> DataFrame:
+        action, due = F.col("action"), [group for group in self.summary if group.action in (*written, *removed)]
+        if not due:
+            return self.warehouse.read(table, months=()).limit(0)
+        touched = {uri for group in due if group.is_row == (table == self.fact) for uri in group.files}
+        rows = self.decided.filter(action.isin(*written, *removed))
+        return self.warehouse.upsert(table, rows, action.isin(*removed), touched)
+
 
 def as_payments(changes: DataFrame) -> DataFrame:
     """Payment changes in the shape of the rows that they leave in the fact, apart from the id."""
     return changes.withColumnRenamed("payment_reference", "reference").withColumn("status", status_after_change())
 
 
-def merge_payments(
+def payment_merge(
     warehouse: Warehouse, changes: DataFrame, fee_changes: DataFrame | None = None, rules: Rules = Rules()
-) -> Merged:
-    """Merge one change per reference into the payment fact.
+) -> Merge:
+    """Decide the merge of one change per reference into the payment fact.
 
     The payments that `fee_changes` name are looked up in the same scan of the fact, as `parents`.
     """
@@ -92,8 +131,8 @@ def merge_payments(
     return _merge(warehouse, PAYMENTS, as_payments(changes), rules, removes=False)
 
 
-def merge_fees(warehouse: Warehouse, changes: DataFrame, rules: Rules = Rules()) -> Merged:
-    """Merge one change per `payment_id` and fee type into the fee fact. It applies to every fee with that key."""
+def fee_merge(warehouse: Warehouse, changes: DataFrame, rules: Rules = Rules()) -> Merge:
+    """Decide the merge of one change per `payment_id` and fee type, which applies to every fee with that key."""
     return _merge(warehouse, FEES, changes, rules, removes=True)
 
 
@@ -108,46 +147,26 @@ def known_keys(warehouse: Warehouse, fact: Table) -> DataFrame:
     )
 
 
-def _merge(warehouse: Warehouse, fact: Table, changes: DataFrame, rules: Rules, removes: bool) -> Merged:
-    (id_column,), tombstones, action = fact.key, TOMBSTONES[fact], F.col("action")
-    rules = replace(rules, insert_if=is_live()) if rules.insert_if is None else rules
+def _merge(warehouse: Warehouse, fact: Table, changes: DataFrame, rules: Rules, removes: bool) -> Merge:
+    (id_column,), keys, known = fact.key, TOMBSTONES[fact].key, known_keys(warehouse, fact)
+    if not rules.many_keys:
+        known = narrowed(known, changes, keys[:1])
+    if rules.as_of:
+        floor = {"last_updated": time_literal(rules.as_of), "change_id": F.lit(2**63 - 1)}
+        known = known.withColumns({name: F.coalesce(name, value) for name, value in floor.items()})
+    insert_if = is_live() if rules.insert_if is None else rules.insert_if
     decided, highest = together(
         warehouse.spark,
-        partial(_decide, warehouse, fact, changes, rules, removes),
-        partial(last_id, warehouse, fact),
+        lambda: materialize(decide(known, changes, keys, id_column, insert_if, removes, rules.any_order)),
+        lambda: last_id(warehouse, fact),
     )
-    summary = decided.groupBy("action", "is_row", RANGE).agg(F.count("*"), F.collect_set(FILE)).collect()
-    if clashes := sum(count for found, _, _, count, _ in summary if found == Action.CLASH):
+    measures = F.count("*").alias("changes"), F.collect_set(FILE).alias("files")
+    summary = decided.groupBy("action", "is_row", RANGE).agg(*measures).collect()
+    if clashes := sum(group.changes for group in summary if group.action == Action.CLASH):
         raise ConstraintViolation(f"{clashes} keys of {fact.name} have several changes, which would repeat ids or keys")
-    inserted = {number: count for found, _, number, count, _ in summary if found == Action.INSERT}
-    decided = decided.withColumn(id_column, F.coalesce(id_column, id_of_place(inserted, highest))).drop(RANGE, POSITION)
-
-    def write(table: Table, written: Sequence[str], removed: Sequence[str]) -> DataFrame:
-        due = [(is_row, uris) for found, is_row, _, _, uris in summary if found in (*written, *removed)]
-        if not due:
-            return warehouse.read(table, months=()).limit(0)
-        touched = {uri for is_row, uris in due if is_row == (table == fact) for uri in uris}
-        return warehouse.upsert(table, decided.filter(action.isin(*written, *removed)), action.isin(*removed), touched)
-
-    to_fact = Action.UPDATE, Action.INSERT, Action.RESTORE
-    before, _ = together(
-        warehouse.spark,
-        partial(write, fact, to_fact, [Action.REMOVE]),
-        partial(write, tombstones, [Action.REMOVE, Action.BURY], [Action.RESTORE, Action.UNBURY]),
-    )
-    record_last_id(warehouse, fact, highest + sum(inserted.values()))
-    looked_up = decided.filter(action.isin(*to_fact) | (F.col("is_row") & (action == Action.KEEP)))
-    applied = decided.filter(action.isin(*to_fact, Action.REMOVE)).select(id_column, *changes.columns)
-    return Merged(applied, before, looked_up)
-
-
-def _decide(warehouse: Warehouse, fact: Table, changes: DataFrame, rules: Rules, removes: bool) -> DataFrame:
-    keys = TOMBSTONES[fact].key
-    known = narrowed(known_keys(warehouse, fact), changes, keys[:1])
-    if rules.as_of:
-        floor = {"last_updated": time_literal(rules.as_of), "change_id": F.lit(2**63 - 1)}
-        known = known.withColumns({name: F.coalesce(name, value) for name, value in floor.items()})
-    return materialize(decide(known, changes, keys, fact.key[0], rules.insert_if, removes, rules.any_order))
+    inserted = {group[RANGE]: group.changes for group in summary if group.action == Action.INSERT}
+    numbered = decided.withColumn(id_column, F.coalesce(id_column, id_of_place(inserted, highest)))
+    return Merge(warehouse, fact, numbered.drop(RANGE, POSITION), summary, highest + sum(inserted.values()))
 
 
 def named_payments(changes: DataFrame, payments: DataFrame) -> DataFrame:

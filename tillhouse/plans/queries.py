@@ -49,7 +49,6 @@ from tillhouse.plans import (
     watermarks,
 )
 from tillhouse.plans.ids import stored_id
-from tillhouse.plans.merges import Merged
 from tillhouse.plans.setup import open_warehouse
 from tillhouse.quality.reconciliation import outcome_totals, restatements
 from tillhouse.runtime.concurrency import together
@@ -278,8 +277,8 @@ def load_restatements(spark: SparkSession, export_dir: str, warehouse_dir: str |
     """Load the payment changes, and show how they alter each day's approved payments in each currency."""
     warehouse = open_warehouse(spark, export_dir, warehouse_dir)
 
-    def restate(merged: Merged) -> None:
-        warehouse.replace(RESTATEMENTS, restatements(merged.before, merged.applied))
+    def restate(before: DataFrame, after: DataFrame) -> None:
+        warehouse.replace(RESTATEMENTS, restatements(before, after))
 
     loads.load(warehouse, read_deliveries(spark, export_dir, [PAYMENT_FEED]), with_payments=restate)
     return warehouse.read(RESTATEMENTS)
@@ -316,12 +315,11 @@ def retry_held_payments(spark: SparkSession, export_dir: str, warehouse_dir: str
 
 
 def retry_held_fees(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load both feeds, then retry the fee changes that loads skipped or quarantined. Lists those applied."""
+    """Backfill both feeds, then retry the fee changes that were skipped or quarantined. Lists those applied."""
     warehouse = open_warehouse(spark, export_dir, warehouse_dir)
-    loads.load(warehouse, read_deliveries(spark, export_dir))
-    return retries.retry_fees(warehouse).select(
-        "change_id", "payment_reference", "payment_id", "fee_type", "fee_amount", "is_deleted"
-    )
+    backfill.replay_batches(warehouse, read_deliveries(spark, export_dir))
+    change = ["change_id", "payment_reference", "fee_type", "fee_amount", "is_deleted"]
+    return retries.retry_fees(warehouse).groupBy(change).agg(F.count("*").alias("fees"))
 
 
 def insert_with_constraints(

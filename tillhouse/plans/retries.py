@@ -14,7 +14,7 @@ from tillhouse.operators.joins import attach
 from tillhouse.operators.merge import change_version, is_newer_than, latest_per_key
 from tillhouse.operators.unions import union_all
 from tillhouse.plans.loads import load_fees
-from tillhouse.plans.merges import Rules, known_keys, merge_payments
+from tillhouse.plans.merges import Rules, known_keys, payment_merge
 from tillhouse.plans.staging import not_loadable
 from tillhouse.plans.watermarks import FIRST, is_after, remembered_marks
 from tillhouse.runtime.concurrency import together
@@ -38,9 +38,10 @@ def retry_payments(warehouse: Warehouse) -> DataFrame:
         settled = materialize(_with_outcomes(warehouse, sound_changes(held, PAYMENT_FEED)))
         warehouse.ensure(RETRIED_PAYMENTS, settled.schema)
         first_time = settled.join(warehouse.read(RETRIED_PAYMENTS), "change_id", "left_anti")
+        newest = settled.filter("outcome IN ('ignored', 'inserted', 'updated')")
         together(
             warehouse.spark,
-            lambda: merge_payments(warehouse, settled.filter("outcome IN ('ignored', 'inserted', 'updated')")),
+            lambda: payment_merge(warehouse, newest).write(),
             lambda: warehouse.append(RETRIED_PAYMENTS, first_time),
             lambda: _keep_only_unsound(warehouse, PAYMENT_FEED, held),
         )

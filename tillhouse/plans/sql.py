@@ -175,8 +175,7 @@ FROM last_changes LEFT JOIN (SELECT payment_id, reference FROM fact_payment) ON
 WHERE payment_id IS NOT NULL OR was_live
 """
 
-REPLAY_FEE_BATCHES_SQL = f"""
-WITH {FEEDS}, {_BATCH_WINNERS}, counted AS (
+_COUNTED_FEES = f"""counted AS (
     FROM sound_fees c
     WHERE last_updated > greatest(
         (FROM fee_mark), (SELECT max(last_updated) FROM sound_fees WHERE batch_no < c.batch_no)
@@ -186,7 +185,10 @@ WITH {FEEDS}, {_BATCH_WINNERS}, counted AS (
         (SELECT bool_and(is_deleted) FROM fact_payment WHERE reference = c.payment_reference)
     )
     QUALIFY row_number() OVER (PARTITION BY payment_reference, fee_type, batch_no {NEWEST_FIRST}) = 1
-), last_changes AS (
+)"""
+
+REPLAY_FEE_BATCHES_SQL = f"""
+WITH {FEEDS}, {_BATCH_WINNERS}, {_COUNTED_FEES}, last_changes AS (
     SELECT *, payment_reference AS reference, bool_or(is_deleted) OVER fee AS ever_deleted FROM counted
     WINDOW fee AS (PARTITION BY payment_reference, fee_type) QUALIFY batch_no = max(batch_no) OVER fee
 ), kept AS (
@@ -377,11 +379,18 @@ FROM outcomes o LEFT JOIN payments p USING (reference)
 """
 
 RETRY_HELD_FEES_SQL = f"""
-WITH {FEEDS}, {LOADED_PAYMENTS}
-SELECT change_id, payment_reference, payment_id, fee_type, fee_amount, c.is_deleted
-FROM staged_fees c JOIN loaded_payments p ON reference = payment_reference AND NOT p.is_deleted
-ANTI JOIN fact_fees USING (payment_id, fee_type)
-WHERE last_updated <= (FROM fee_mark) AND NOT c.is_deleted
+WITH {FEEDS}, {_BATCH_WINNERS}, {_COUNTED_FEES}, held AS (
+    SELECT *, payment_reference AS reference FROM sound_fees c WHERE last_updated <= greatest(
+        (FROM fee_mark), (SELECT max(last_updated) FROM sound_fees WHERE batch_no < c.batch_no)
+    )
+), newest AS (
+    FROM (FROM held UNION ALL BY NAME FROM counted)
+    QUALIFY row_number() OVER (PARTITION BY payment_reference, fee_type {NEWEST_FIRST}) = 1
+)
+SELECT change_id, payment_reference, fee_type, c.fee_amount, is_deleted, count(*) AS fees
+FROM newest c SEMI JOIN (FROM ({REPLAY_PAYMENT_BATCHES_SQL}) WHERE NOT is_deleted) USING (reference)
+LEFT JOIN ({REPLAY_FEE_BATCHES_SQL}) f USING (reference, fee_type)
+WHERE if(f.fee_amount IS NULL, NOT is_deleted, last_updated > (FROM fee_mark)) GROUP BY ALL
 """
 
 

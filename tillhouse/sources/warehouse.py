@@ -8,6 +8,7 @@ pointer file, so a job that dies leaves the last state intact, and several table
 import json
 import uuid
 from collections.abc import Collection, Mapping
+from functools import cache
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -185,7 +186,7 @@ class Warehouse:
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return _conformed(self.spark.range(0).select(), self._schema(table)).limit(0)
-        return self.spark.read.schema(StructType.fromDDL(self._schema(table))).parquet(*paths)
+        return self.spark.read.schema(_parsed(self._schema(table))).parquet(*paths)
 
     def _new_folder(self, parent: str) -> str:
         return f"{self.root}/{parent}/{uuid.uuid4().hex}"
@@ -201,11 +202,16 @@ def _place(path: str) -> str:
 
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of a schema, in its types. One that the rows lack is null."""
-    given = dict(rows.dtypes)
+    given, wanted = dict(rows.dtypes), [(field.name, field.dataType.simpleString()) for field in _parsed(schema)]
 
     def value(name: str, kind: str) -> Column | str:
         if name not in given:
             return F.lit(None).cast(kind).alias(name)
         return name if given[name] == kind else checked_cast(name, kind).alias(name)
 
-    return rows.select(*(value(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)))
+    return rows if rows.dtypes == wanted else rows.select(*(value(name, kind) for name, kind in wanted))
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

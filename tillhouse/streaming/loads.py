@@ -5,18 +5,20 @@ started, so that a late change still counts. The versions stored with the facts'
 overwriting a newer one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model import WATERMARKS
+from tillhouse.model import WATERMARKS, Table
 from tillhouse.operators.merge import latest_per_key
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.merges import Rules, merge_fees, merge_payments, with_parents
+from tillhouse.plans.merges import Rules, fee_merge, payment_merge, with_parents
 from tillhouse.plans.staging import not_loadable
 from tillhouse.plans.watermarks import STREAM_START, advance, is_after, remembered_marks
+from tillhouse.runtime.concurrency import together
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.feeds import BOTH_FEEDS, FEE_FEED, PAYMENT_FEED, Deliveries, Feed, screen, sound_changes
 from tillhouse.sources.warehouse import Warehouse
@@ -50,22 +52,28 @@ def _apply(feeds: Sequence[Feed], warehouse: Warehouse, batch: DataFrame) -> Non
         aside |= not_loadable(feed, screened, in_time)
         taken[feed] = sound_changes(screened, feed).filter(in_time)
     rewritten = {WATERMARKS: advance(warehouse.read(WATERMARKS), taken)}
-    if FEE_FEED in taken:
-        rewritten[HELD_FEES] = _merge_both(warehouse, taken)
-    else:
+    keep_books = partial(_keep_books, warehouse, aside, rewritten)
+    if FEE_FEED not in taken:
         winners = materialize(latest_per_key(taken[PAYMENT_FEED], PAYMENT_FEED.table.key))
-        merge_payments(warehouse, winners, rules=AS_THEY_COME)
-    warehouse.append_each(aside | rewritten, replacing=rewritten)
+        together(warehouse.spark, lambda: payment_merge(warehouse, winners, rules=AS_THEY_COME).write(), keep_books)
+        return
 
-
-def _merge_both(warehouse: Warehouse, taken: Deliveries) -> DataFrame:
-    """Merge the payments, then the new and held fee changes whose payment is live; return the others, to be held."""
     warehouse.ensure(HELD_FEES, taken[FEE_FEED].schema)
     waiting = taken[FEE_FEED].unionByName(warehouse.read(HELD_FEES))
-    parents = merge_payments(warehouse, taken[PAYMENT_FEED], waiting, AS_THEY_COME).parents
-    placed = materialize(with_parents(latest_per_key(waiting, FEE_FEED.table.key), parents))
-    merge_fees(warehouse, placed.filter("cause IS NULL"), AS_THEY_COME)
-    return placed.filter("cause IS NOT NULL").select(waiting.columns)
+    payments = payment_merge(warehouse, taken[PAYMENT_FEED], waiting, AS_THEY_COME)
+
+    def apply_fees() -> None:
+        """Merge the new and held fee changes whose payment is live, and hold the others."""
+        placed = materialize(with_parents(latest_per_key(waiting, FEE_FEED.table.key), payments.parents))
+        ready, rules = placed.filter("cause IS NULL"), replace(AS_THEY_COME, many_keys=payments.has_many_keys)
+        rewritten[HELD_FEES] = placed.filter("cause IS NOT NULL").select(waiting.columns)
+        together(warehouse.spark, lambda: fee_merge(warehouse, ready, rules).write(), keep_books)
+
+    together(warehouse.spark, payments.write, apply_fees)
+
+
+def _keep_books(warehouse: Warehouse, added: Mapping[Table, DataFrame], rewritten: Mapping[Table, DataFrame]) -> None:
+    warehouse.append_each({**added, **rewritten}, replacing=rewritten)
 
 
 def _load_job(name: str, feeds: Sequence[Feed]) -> StreamJob:

@@ -1,5 +1,6 @@
 """Feeding an exported change feed to a stream job, for a backfill or a trial."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.unions import union_all
 from tillhouse.plans.setup import open_warehouse
+from tillhouse.runtime.concurrency import together
 from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.tables import read_by_table
 from tillhouse.sources.warehouse import Warehouse
@@ -26,7 +28,8 @@ def replay(job: StreamJob, spark: SparkSession, export_dir: str, deliveries: int
     first, last = (bound or 0 for bound in span)
     bounds = [first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)]
     for start, end in pairwise(bounds):
-        for table, changes in feeds.items():
-            changes.filter(F.col("batch_no").between(start, end - 1)).write.mode("append").parquet(landing.path(table))
+        due = F.col("batch_no").between(start, end - 1)
+        writers = {landing.path(table): changes.filter(due).write.mode("append") for table, changes in feeds.items()}
+        together(spark, *(partial(writer.parquet, path) for path, writer in writers.items()))
         job.start(spark, landing, root).awaitTermination()
     return Warehouse(spark, root)
