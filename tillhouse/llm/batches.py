@@ -15,6 +15,16 @@ from pyspark.sql.types import DataType
 from tillhouse.runtime.shipping import ship_package
 
 SLICE_SIZE = 1 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 8 MB at a time, unless it sets a size itself.
+
+    A task holds several copies of a batch outside the heap, which matters beside a large model.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, 8 * SLICE_SIZE)
 
 
 def cuts(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from tillhouse.llm import ragged
-from tillhouse.llm.batches import SLICE_SIZE, column_function, lists
+from tillhouse.llm.batches import SLICE_SIZE, column_function, lists, prefer_small_batches
 from tillhouse.llm.codec import TO_SPACES, Codec
 from tillhouse.llm.text import as_bytes, flat
 from tillhouse.llm.training import heaviest
@@ -75,6 +75,7 @@ def encode_and_decode(
 def shared_chunks(texts: DataFrame, codec: Codec, max_bytes: int = MAX_SHARED_BYTES) -> dict[bytes, bytes]:
     """By digest, the packed ids of the repeated chunks that save most work, up to `max_bytes` of their text."""
     spark, texts = texts.sparkSession, texts.toDF("text")
+    prefer_small_batches(spark)
     census = column_function(spark, _chunk_census, "array<struct<digest: binary, size: int>>")
     repeated = materialize(texts.select(F.inline(census("text"))).groupBy("digest", "size").count().filter("count > 1"))
     saving = F.col("size") * (F.col("count") - 1)
