@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +22,30 @@ def test_groups_equal_brute_force_on_copies_and_odd_texts(spark):
     assert [group for *_, group in found] == plain.lowest_reachable(plain.within_bits(expected, 3))
 
 
-@pytest.mark.parametrize(("parts", "radius"), [(1, 3), (3, 3), (8, 3), (2, 0), (2, 6)])
-def test_skipping_tiles_loses_no_link(spark, parts, radius):
+@pytest.mark.parametrize(
+    ("parts", "radius", "equal_blocks"), [(1, 3, 0), (3, 3, 0), (8, 3, 0), (2, 0, 0), (2, 6, 0), (1, 3, 1), (2, 3, 3)]
+)
+def test_skipping_tiles_loses_no_link(spark, parts, radius, equal_blocks):
     chance, values = random.Random(parts), [0, 2**64 - 1, 2**63, 0x0123456789ABCDEF]
     for _ in range(300):
         values.append(chance.choice(values) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 7))))
     values = np.unique(np.array(values, np.uint64).view(np.int64)).tolist()
     distinct = spark.createDataFrame(pa.table({"fingerprint": values}))
     linked = np.eye(len(values), dtype=bool)
-    for one, other in simhash.link_fingerprints(distinct, radius, tile_size=5, parts=parts).collect():
+    for one, other in simhash.link_fingerprints(distinct, radius, 5, parts, equal_blocks).collect():
         linked[values.index(one), values.index(other)] = True
     assert plain.lowest_reachable(linked | linked.T) == plain.lowest_reachable(plain.within_bits(values, radius))
 
 
+@pytest.mark.parametrize("count", [0, 10**6, 10**8, 10**10, 10**12])
+@pytest.mark.parametrize("radius", [0, 1, 3])
+def test_at_every_size_any_flipped_bits_leave_a_common_shelf(count, radius):
+    masks = simhash._shelf_masks(simhash._equal_blocks_for(count, radius), radius)
+    flips = np.uint64([sum(1 << bit for bit in bits) for bits in combinations(range(64), radius)])
+    assert (flips[:, None] & np.uint64(masks) == 0).any(axis=1).all()
+    assert len(masks) <= 20 and sum(count >> mask.bit_count() for mask in masks) <= (10**7 if radius == 3 else count)
+
+
 def test_exactly_one_row_of_a_group_stays_whatever_its_keys(spark):
     ids, seeds = [5, 3, 7, 7, None, 9, None, None, 3], [1, 1, 2, 2, 3, 3, 4, 4, 5]
     docs = with_clashes(documents(spark, [prose(seed, 40) for seed in seeds], doc_id=ids), "row", "wins", "count")

@@ -6,6 +6,11 @@ than the radius are never formed, and the other pairs are compared in full by ex
 counts. The bound also holds summed over disjoint parts of a fingerprint, so as a corpus grows its
 tiles are keyed by the counts of more parts. That skips more pairs and changes no result.
 
+Counts alone leave a fixed share of all pairs. So once there are many millions of fingerprints, the
+tiles stand on *shelves*: of r + k blocks of bits, two linked fingerprints agree in at least k, and a
+shelf holds those that agree in one choice of k blocks. Tiles of different shelves are skipped too,
+which again loses no link, and k grows with the corpus so that the work per fingerprint stays bounded.
+
 Copies share a fingerprint and are compared once. A task returns a spanning forest of the links
 that it finds, never the pairs of a group.
 """
@@ -13,7 +18,7 @@ that it finds, never the pairs of a group.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,7 @@ SEED = 42
 TILE_SIZE = 8192
 MIN_CELL_SIZE = 256
 MAX_NEIGHBOUR_CELLS = 1000
+MIN_SHELF_GAIN = 16
 COUNT_BITS = 7
 COMPARISONS_AT_ONCE = 1 << 16
 
@@ -92,23 +98,32 @@ def drop_near_duplicates(
     return kept.union(copies.groupBy(identity).agg(F.first(F.struct("*")).alias("one")).select("one.*"))
 
 
-def link_fingerprints(distinct: DataFrame, radius: int, tile_size: int = TILE_SIZE, parts: int = 0) -> DataFrame:
+def link_fingerprints(
+    distinct: DataFrame, radius: int, tile_size: int = TILE_SIZE, parts: int = 0, equal_blocks: int | None = None
+) -> DataFrame:
     """Links `one`, `other` that connect whatever the pairs within `radius` bits of each other connect.
 
-    `distinct` holds each `fingerprint` once. `parts` follows from their number unless it is given.
+    `distinct` holds each `fingerprint` once. The `parts` that are counted and the `equal_blocks` that
+    make a shelf follow from their number unless they are given.
     """
-    parts = parts or _parts_for(distinct.count(), radius)
-    placed = distinct.select("fingerprint", _cell(F.col("fingerprint"), parts).alias("cell"))
-    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    count, fingerprint = distinct.count(), F.col("fingerprint")
+    masks = _shelf_masks(_equal_blocks_for(count, radius) if equal_blocks is None else equal_blocks, radius)
+    parts = parts or _parts_for(count >> masks[0].bit_count(), radius)
+    # Two shelves with the same hash merely become one.
+    shelves = (F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in np.uint64(masks).view("i8").tolist())
+    placed = distinct.select(
+        fingerprint, _cell(fingerprint, parts).alias("cell"), F.explode(F.array(*shelves)).alias("shelf")
+    )
+    cells = placed.groupBy("shelf", "cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = materialize(
-        attach(placed, cells, ["cell"])
-        .groupBy(F.struct("cell", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("number")).alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+        attach(placed, cells, ["shelf", "cell"])
+        .groupBy(F.struct("shelf", "cell", F.pmod(F.xxhash64(fingerprint), "tiles").alias("number")).alias("tile"))
+        .agg(F.collect_list(fingerprint).alias("members"))
     )
     steps = F.lit([step for step in _cell_steps(parts, radius) if step >= 0])
     pairs = (
         tiles.select(F.col("tile").alias("low"), F.explode(steps).alias("step"))
-        .join(tiles.select(F.col("tile").alias("high")), F.col("low.cell") + F.col("step") == F.col("high.cell"))
+        .join(tiles.selectExpr("tile AS high"), F.expr("low.shelf = high.shelf AND low.cell + step = high.cell"))
         .filter("low <= high")
         .join(tiles.toDF("low", "left"), "low")
         .join(tiles.toDF("high", "right"), "high")
@@ -161,11 +176,28 @@ def _parts_for(count: int, radius: int) -> int:
     return 8
 
 
+def _shelf_masks(equal_blocks: int, radius: int) -> list[int]:
+    """Sets of bits such that any `radius` bits leave one of them untouched. Without blocks, just the empty set."""
+    size = max(radius + equal_blocks, 1)
+    blocks = [(1 << high) - (1 << low) for low, high in pairwise(64 * block // size for block in range(size + 1))]
+    return [sum(chosen) for chosen in combinations(blocks, equal_blocks)]
+
+
+def _equal_blocks_for(count: int, radius: int) -> int:
+    """The most blocks that leave the shelves well filled, as long as each further one spares most comparisons."""
+    equal_blocks, compared = 0, 1.0
+    while True:
+        shares = [0.5 ** mask.bit_count() for mask in _shelf_masks(equal_blocks + 1, radius)]
+        if count * max(shares) < MIN_CELL_SIZE or sum(shares) * MIN_SHELF_GAIN > compared:
+            return equal_blocks
+        equal_blocks, compared = equal_blocks + 1, sum(shares)
+
+
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[dict]:
     found, held = [], 0
     for batch in batches:
-        for left, right in zip(batch["left"], batch["right"]):
-            for links in _close_pairs(left.values.to_numpy(), right.values.to_numpy(), radius):
+        for left, right in zip(_members(batch["left"]), _members(batch["right"])):
+            for links in _close_pairs(left, right, radius):
                 found.append(links)
                 held += links.shape[1]
                 if held > 8 * COMPARISONS_AT_ONCE:
@@ -175,6 +207,11 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[d
         yield _forest(found)
 
 
+def _members(tiles: pa.ListArray) -> Iterator[np.ndarray]:
+    values = tiles.values.to_numpy()
+    return (values[first:end] for first, end in pairwise(tiles.offsets.to_numpy().tolist()))
+
+
 def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[np.ndarray]:
     """Compare two tiles, in strips that fit the processor's cache."""
     height = max(COMPARISONS_AT_ONCE // len(right), 1)
