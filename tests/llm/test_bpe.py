@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 from xxhash import xxh3_128_digest
 
 from tests.llm.samples import ODD_TEXTS, column, documents, prose, with_clashes
@@ -10,16 +11,22 @@ from tillhouse.llm import bpe, codec
 from tillhouse.llm.corpus import WORD_TOKENIZER, tokenizer_file
 
 TRICKY = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "'", "ll", "é", "́", "İ", "ΟΣ", "가", " ", "\x1c", "😀", "42"]
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
+
+@pytest.fixture(scope="module", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
+def definition(request):
+    return tokenizer_file(request.param)
 
 
 @pytest.fixture(scope="module")
-def library():
-    return Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
+def library(definition):
+    return Tokenizer.from_file(str(definition))
 
 
 @pytest.fixture
-def words():
-    return codec.Codec(tokenizer_file(WORD_TOKENIZER))
+def words(definition):
+    return codec.Codec(definition)
 
 
 def expected_ids(library, texts):
@@ -72,8 +79,8 @@ def test_documents_encode_and_decode_as_the_library_does(spark, library, words):
     assert column(result, "decoded") == library.decode_batch(ids, skip_special_tokens=False)
 
 
-def test_null_lists_and_unknown_ids_decode_to_nothing(words):
-    ids = pa.array([None, [], [49407, None, -1, 99999]], pa.list_(pa.int32()))
+def test_null_lists_and_unknown_ids_decode_to_nothing(library, words):
+    ids = pa.array([None, [], [library.token_to_id("<|endoftext|>"), None, -1, 99999]], pa.list_(pa.int32()))
     assert words.decode(ids).to_pylist() == ["", "", "<|endoftext|>"]
 
 
@@ -81,6 +88,9 @@ def test_an_empty_table_has_no_tokens(spark, words):
     assert bpe.encode_and_decode(documents(spark, []), words).isEmpty()
 
 
-def test_a_tokenizer_that_encodes_white_space_is_refused():
-    with pytest.raises(ValueError, match="white space"):
-        codec.Codec(tokenizer_file("byte_bpe_50k.json"))
+def test_a_tokenizer_whose_words_depend_on_their_place_is_refused(tmp_path):
+    prefixing = Tokenizer.from_file(str(tokenizer_file(BYTE_TOKENIZER)))
+    prefixing.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    prefixing.save(str(tmp_path / "prefixing.json"))
+    with pytest.raises(ValueError, match="independently"):
+        codec.Codec(tmp_path / "prefixing.json")

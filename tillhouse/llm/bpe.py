@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from tillhouse.llm import ragged
 from tillhouse.llm.batches import SLICE_SIZE, column_function, lists, prefer_small_batches
-from tillhouse.llm.codec import TO_SPACES, Codec
+from tillhouse.llm.codec import Codec
 from tillhouse.llm.text import as_bytes, flat
 from tillhouse.llm.training import heaviest
 from tillhouse.runtime.scratch import materialize, release
@@ -107,15 +107,15 @@ def content_chunks(texts: Sequence[bytes]) -> list[list[bytes]]:
 
 @dataclass
 class _Piece:
-    """Part of a text with its ids, once it has them. `head` and `tail` lie before and after all its white space."""
+    """Part of a text with its ids, once it has them, and its margins `head` and `tail`."""
 
+    codec: Codec
     text: bytes
     ids: np.ndarray | None = None
 
     def __post_init__(self) -> None:
-        spaced = self.text.translate(TO_SPACES)
-        self.head, self.tail = spaced.partition(b" ")[0], spaced.rpartition(b" ")[2]
-        self.has_space = len(self.head) < len(self.text)
+        self.head, self.tail = self.codec.margins(self.text)
+        self.has_break = len(self.head) < len(self.text)
 
 
 @dataclass(frozen=True)
@@ -159,10 +159,10 @@ class ChunkEncoder:
         pieces, stored = [], ((chunk, self.shared.get(xxh3_128_digest(chunk))) for chunk in chunks)
         for is_new, run in groupby(stored, lambda entry: entry[1] is None):
             if is_new:
-                pieces.append(_Piece(b"".join(chunk for chunk, _ in run)))
+                pieces.append(_Piece(self.codec, b"".join(chunk for chunk, _ in run)))
             else:
-                pieces += [_Piece(chunk, np.frombuffer(ids, self.codec.id_type)) for chunk, ids in run]
-        return pieces or [_Piece(b"")]
+                pieces += [_Piece(self.codec, chunk, np.frombuffer(ids, self.codec.id_type)) for chunk, ids in run]
+        return pieces or [_Piece(self.codec, b"")]
 
 
 def _repair(pieces: Sequence[_Piece], margins: Iterator[np.ndarray]) -> tuple[list[np.ndarray], list[_Piece]]:
@@ -171,11 +171,15 @@ def _repair(pieces: Sequence[_Piece], margins: Iterator[np.ndarray]) -> tuple[li
     for left, right in pairwise(pieces):
         tail, head, joined = islice(margins, 3)
         own = left.ids[len(left.ids) - len(tail) :].tolist(), right.ids[: len(head)].tolist()
-        if left.has_space and right.has_space and own == (tail.tolist(), head.tolist()):
+        if left.has_break and right.has_break and own == (tail.tolist(), head.tolist()):
             parts[-1:] = parts[-1][: len(parts[-1]) - len(tail)], joined, right.ids[len(head) :]
             runs.append([])
         runs[-1].append(right)
-    return parts, [run[0] if len(run) == 1 else _Piece(b"".join(piece.text for piece in run)) for run in runs]
+    return parts, list(map(_fused, runs))
+
+
+def _fused(run: Sequence[_Piece]) -> _Piece:
+    return run[0] if len(run) == 1 else _Piece(run[0].codec, b"".join(piece.text for piece in run))
 
 
 def _digests(values: np.ndarray, bounds: np.ndarray) -> list[str]:

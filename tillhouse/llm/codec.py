@@ -1,6 +1,7 @@
 """A BPE tokenizer file as a worker uses it: words to ids through a cache, and ids back to text."""
 
 import os
+import re
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -18,29 +19,48 @@ CACHED_WORDS = 800_000
 WORDS_PER_CALL = 4096
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 TO_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
+# Byte-level tokenizers attach white space to what follows. None of their tokens spans the place
+# between a visible ASCII character and white space, whatever other kinds of blank a text has.
+BEFORE_WHITE_SPACE = re.compile(rb"(?<=[!-~])(?=\s)")
+PROBE = b"It's  two\twords,\n 42 and.\n\nmore "
 
 
 class Codec:
-    """A `tokenizers` definition whose tokens never include white space, so that words encode independently.
+    """A `tokenizers` definition under which words encode independently; any other is refused.
 
+    It either drops white space or, as byte-level BPE does, `keeps_space` as part of the next word.
     Its truncation and padding are not used, and no special tokens are added.
     """
 
     def __init__(self, path: str | Path):
         self.definition = Path(path).read_text(encoding="utf-8")
-        tokenizer, probe = self._load(), "It's  two\twords,\n 42 "
-        by_word = [token for word in probe.split() for token in tokenizer.encode(word, add_special_tokens=False).ids]
-        if tokenizer.encode(probe, add_special_tokens=False).ids != by_word:
-            raise ValueError(f"{path} encodes white space; only tokenizers that drop it are supported")
+        tokenizer = self._load()
+
+        def ids_of(*parts: bytes) -> list[int]:
+            return [token for part in parts for token in tokenizer.encode(part.decode(), add_special_tokens=False).ids]
+
+        self.keeps_space = ids_of(PROBE) != ids_of(*PROBE.split())
+        if self.keeps_space:
+            swallows_space = any(token.rstrip for token in tokenizer.get_added_tokens_decoder().values())
+            if swallows_space or ids_of(PROBE) != ids_of(*BEFORE_WHITE_SPACE.split(PROBE)):
+                raise ValueError(f"{path} does not encode words independently of each other")
         self.id_type = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
-        words, bounds = split_words(texts, TO_SPACES)
+        words, bounds = _spaced_words(texts) if self.keeps_space else split_words(texts, TO_SPACES)
         distinct = words.dictionary_encode()
         by_word = self._cache.ids_of(distinct.dictionary).take(distinct.indices)
         return np.split(by_word.values.to_numpy(), by_word.offsets.to_numpy()[bounds[1:]])[:-1]
 
+    def margins(self, text: bytes) -> tuple[bytes, bytes]:
+        """What lies before a text's first break between words, and after its last; all of it if it has none."""
+        if self.keeps_space:
+            words = BEFORE_WHITE_SPACE.split(text)
+            return words[0], words[-1]
+        spaced = text.translate(TO_SPACES)
+        return spaced.partition(b" ")[0], spaced.rpartition(b" ")[2]
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids, special tokens included. Null lists are empty and unknown ids skipped."""
         values = ids.flatten().fill_null(-1).to_numpy()
@@ -72,6 +92,12 @@ class Codec:
         return _WordCache(self._tokenizer)
 
 
+def _spaced_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts with the white space before each, and the bounds of each text's words among them."""
+    words = pa.array([BEFORE_WHITE_SPACE.split(text) for text in texts], pa.list_(pa.large_binary()))
+    return words.values, words.offsets.to_numpy()
+
+
 class _WordCache:
     """The ids of the words that a worker has used most lately."""
 
