@@ -3,8 +3,9 @@ from pyspark.errors import PySparkException
 
 from tests.builders import write_export
 from tests.compare import rows_of
-from tillhouse.ledger.queries import build_settlements
-from tillhouse.model import SETTLEMENTS
+from tillhouse.ledger.queries import build_settlements, settle_late_payments
+from tillhouse.ledger.settlements import AMOUNTS, record_corrections
+from tillhouse.model import FEES, SETTLEMENTS
 from tillhouse.plans.inserts import insert_rows
 from tillhouse.plans.setup import open_warehouse
 from tillhouse.sources.tables import read_table
@@ -25,6 +26,33 @@ def test_successive_cutoffs_settle_each_payment_once_and_inserts_fit_in_between(
     ]
 
 
+def test_changes_to_a_settled_period_are_corrected_exactly_once(spark, tmp_path):
+    stored = [{"reference": name, "merchant_id": n, "amount": 100} for name, n in (("raised", 1), ("reversed", 2))]
+    export = write_export(
+        tmp_path,
+        dim_merchant=[{}, {}],
+        fact_payment=stored,
+        fact_fees=[{"payment_id": 1, "fee_amount": 2}, {"payment_id": 2, "fee_amount": 3}],
+        stg_payment=[
+            {"payment_reference": "raised", "date_id": 20250610, "amount": 120},
+            {"payment_reference": "reversed", "date_id": 20250610, "merchant_id": 2, "is_deleted": True},
+            {"payment_reference": "late", "date_id": 20250630, "amount": 5},
+            {"payment_reference": "next period", "date_id": 20250701, "amount": 1000},
+        ],
+        stg_fees=[{"payment_reference": "late", "fee_amount": 1}],
+    )
+    root, expected = open_warehouse(spark, export).root, [(1, 25, 1, 24), (2, -100, -3, -97)]
+    assert rows_of(settle_late_payments(spark, export, root), "merchant_id", *AMOUNTS) == expected
+    assert rows_of(record_corrections(Warehouse(spark, root), 20250630), "merchant_id", *AMOUNTS) == expected
+
+    insert_rows(Warehouse(spark, root), FEES, read_table(spark, export, FEES).filter("payment_id = 1").drop("fee_id"))
+    corrections = record_corrections(Warehouse(spark, root), 20250630)
+    assert rows_of(corrections, "merchant_id", *AMOUNTS) == [(1, 0, 2, -2), *expected]
+    assert len(set(rows_of(corrections, "settlement_reference"))) == 3
+    with pytest.raises(ValueError, match="no period"):
+        record_corrections(Warehouse(spark, root), 20250731)
+
+
 def test_a_sum_that_does_not_fit_fails_the_job_and_stores_nothing(spark, tmp_path):
     export = write_export(tmp_path, fact_payment=[{"merchant_id": 2}, *[{"amount": "999999999999.99"}] * 2])
     root = open_warehouse(spark, export).root

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ledger import balances, books, movements, refunds, settlements
 from tillhouse.model import BALANCES, DISPUTES, FEES, PAYMENTS, REPORTING_DAY, SETTLEMENTS, TRANSFERS, WALLETS
+from tillhouse.plans.loads import load
 from tillhouse.plans.setup import open_warehouse
+from tillhouse.sources.feeds import read_deliveries
 from tillhouse.sources.tables import read_table, read_tables, store, warehouse_at
 
 # The last day that is already settled, unless a job is given another.
@@ -23,6 +25,23 @@ def build_settlements(
     return recorded.drop("settlement_status", "settlement_reference")
 
 
+def settle_late_payments(
+    spark: SparkSession,
+    export_dir: str,
+    warehouse_dir: str | None = None,
+    after: int = SETTLED_THROUGH,
+    cutoff: int = REPORTING_DAY,
+) -> DataFrame:
+    """Load the feeds into a settled period, and record what each merchant is then owed more or less.
+
+    A period that is still open is settled first.
+    """
+    warehouse = open_warehouse(spark, export_dir, warehouse_dir)
+    settlements.record_settlements(warehouse, after, cutoff)
+    load(warehouse, read_deliveries(spark, export_dir))
+    return settlements.record_corrections(warehouse, cutoff).drop("settlement_status", "settlement_reference")
+
+
 def reconcile_settlements(spark: SparkSession, folder: str) -> DataFrame:
     """List the recorded payouts that differ from the payments and fees that they cover."""
     return settlements.reconcile_settlements(*read_tables(spark, folder, SETTLEMENTS, PAYMENTS, FEES))

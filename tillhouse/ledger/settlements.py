@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import any_of
 from tillhouse.functions.dates import day_number
 from tillhouse.functions.money import as_total, total
 from tillhouse.functions.statuses import is_approved, is_paid
 from tillhouse.model import FEES, PAYMENTS, SETTLEMENTS
 from tillhouse.operators.children import with_fees
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.ids import append_with_ids
+from tillhouse.plans.ids import append_with_ids, last_id
 from tillhouse.sources.warehouse import Warehouse
 
 ACCOUNT = ["merchant_id", "currency_id"]
+AMOUNTS = ["gross_amount", "total_fees", "net_amount"]
 
-# Starts the reference of each settlement made here, which tells them from the paying system's own.
-OWN_REFERENCE = "SETTLED"
+# These start the references of the rows made here, which tells them from the paying system's own.
+SETTLED, CORRECTED = "SETTLED", "CORRECTED"
 LAST_CUTOFF = f"{SETTLEMENTS.name}.last_cutoff"
+PERIOD_AFTER = f"{SETTLEMENTS.name}.period_after"
 
 
 def settle(payments: DataFrame, fees: DataFrame, after: int, cutoff: int) -> DataFrame:
@@ -41,25 +44,50 @@ def record_settlements(warehouse: Warehouse, after: int, cutoff: int) -> DataFra
     period is refused. If a sum does not fit the fact's type, the job fails and stores nothing.
     """
     after = max(after, warehouse.counters.get(LAST_CUTOFF, after))
+    if cutoff > after:
+        _append_pending(warehouse, _due(warehouse, after, cutoff), SETTLED)
+        warehouse.counters |= {LAST_CUTOFF: cutoff, f"{PERIOD_AFTER}.{cutoff}": after}
+        warehouse.publish()
+    elif cutoff < after and _recorded(warehouse, cutoff, SETTLED).isEmpty():
+        raise ValueError(f"payments up to {after} are settled already, so the cutoff cannot be {cutoff}")
+    return _recorded(warehouse, cutoff, SETTLED)
 
-    def recorded() -> DataFrame:
-        is_own = F.col("settlement_reference").startswith(f"{OWN_REFERENCE}/")
-        return warehouse.read(SETTLEMENTS).filter((F.col("date_id") == cutoff) & is_own)
-
-    if cutoff <= after:
-        if cutoff < after and recorded().isEmpty():
-            raise ValueError(f"payments up to {after} are settled already, so the cutoff cannot be {cutoff}")
-        return recorded()
-    due = settle(warehouse.read_days(PAYMENTS, after, cutoff), warehouse.read(FEES), after, cutoff).withColumns(
-        {
-            "settlement_status": F.lit("pending"),
-            "settlement_reference": F.concat_ws("/", F.lit(OWN_REFERENCE), "date_id", *ACCOUNT),
-        }
+
+def record_corrections(warehouse: Warehouse, cutoff: int) -> DataFrame:
+    """Make up for what loads have changed in a settled period, and return all its corrections as stored.
+
+    An account gets one pending row if the period's payments and fees now differ from its settlement
+    and earlier corrections; a negative one takes money back. Stored rows are never altered, and
+    without further changes a second run adds nothing. A cutoff that was not settled here is refused.
+    """
+    if (after := warehouse.counters.get(f"{PERIOD_AFTER}.{cutoff}")) is None:
+        raise ValueError(f"no period has been settled with the cutoff {cutoff}")
+    booked = _recorded(warehouse, cutoff, SETTLED, CORRECTED).withColumns({name: -F.col(name) for name in AMOUNTS})
+    differences = (
+        union_all([_due(warehouse, after, cutoff), booked])
+        .groupBy("date_id", *ACCOUNT)
+        .agg(*(total(name).alias(name) for name in AMOUNTS))
+        .filter("gross_amount != 0 OR total_fees != 0")
     )
-    append_with_ids(warehouse, SETTLEMENTS, due, ACCOUNT)
-    warehouse.counters[LAST_CUTOFF] = cutoff
+    # The last id differs from one correction of an account to the next, which keeps their references apart.
+    _append_pending(warehouse, differences, f"{CORRECTED}/{last_id(warehouse, SETTLEMENTS)}")
     warehouse.publish()
-    return recorded()
+    return _recorded(warehouse, cutoff, CORRECTED)
+
+
+def _due(warehouse: Warehouse, after: int, cutoff: int) -> DataFrame:
+    return settle(warehouse.read_days(PAYMENTS, after, cutoff), warehouse.read(FEES), after, cutoff)
+
+
+def _recorded(warehouse: Warehouse, cutoff: int, *kinds: str) -> DataFrame:
+    is_own = any_of(F.col("settlement_reference").startswith(f"{kind}/") for kind in kinds)
+    return warehouse.read(SETTLEMENTS).filter((F.col("date_id") == cutoff) & is_own)
+
+
+def _append_pending(warehouse: Warehouse, amounts: DataFrame, prefix: str) -> None:
+    reference = F.concat_ws("/", F.lit(prefix), "date_id", *ACCOUNT)
+    rows = amounts.withColumns({"settlement_status": F.lit("pending"), "settlement_reference": reference})
+    append_with_ids(warehouse, SETTLEMENTS, rows, ACCOUNT)
 
 
 def reconcile_settlements(settlements: DataFrame, payments: DataFrame, fees: DataFrame) -> DataFrame:
