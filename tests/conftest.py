@@ -14,6 +14,7 @@ QUICK_JOBS = {
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.buffer.pageSize": "1m",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
