@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import JOBS
+from tillhouse.runtime import files
 
 
 def _definition(name: str) -> str | None:
@@ -77,3 +78,8 @@ AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+
+
+def stored_steps(spark) -> set[str]:
+    """The intermediate tables that lie in the session's shared folder."""
+    return set(files.matching(spark, f"{spark.conf.get('spark.checkpoint.dir')}/*/step-*"))

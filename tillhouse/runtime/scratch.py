@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,3 +84,10 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         _steps_to_remove.reset(outer)
         for path in steps:
             _remove(spark, path)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the steps that it materialized on the way."""
+    caller = copy_context()
+    with temporary_steps(spark):
+        return caller.run(materialize, build())
