@@ -24,7 +24,7 @@ from tillhouse.llm.training import bounded_sample
 from tillhouse.llm.vectors import Space
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import attach
-from tillhouse.runtime.scratch import materialize, release
+from tillhouse.runtime.scratch import materialize, materialize_result, release
 
 MAX_SEARCHES = 5
 TILE_SIZE = 512
@@ -66,7 +66,7 @@ def group_embeddings(
 
     trees = trees or descent.trees_for(nodes.count())
     for search in range(MAX_SEARCHES):
-        grouped = _group(nodes, *descent.search(nodes, trees << search), space)
+        grouped = materialize_result(vectors.sparkSession, partial(_group, nodes, descent, trees << search))
         if (recall := _audit(grouped, space, audit_size)) >= min_recall:
             break
         release(grouped)
@@ -80,8 +80,9 @@ def group_embeddings(
     return linked.union(alone).withColumns({"kept": kept, "audited_recall": F.lit(recall)}).withColumnRenamed("id", key)
 
 
-def _group(nodes: DataFrame, found: DataFrame, bridges: DataFrame, space: Space) -> DataFrame:
-    """Each distinct `vector` with its `copies`, `n_links` and `component_id`; materialized."""
+def _group(nodes: DataFrame, descent: Descent, trees: int) -> DataFrame:
+    """Search once, and give each distinct `vector` with its `copies`, `n_links` and `component_id`."""
+    (found, bridges), space = descent.search(nodes, trees), descent.space
     links = found.filter(F.col("cosine") >= space.threshold)
     roots = connected_components(links.select("node", "neighbour").union(bridges))
     crowded = found.filter("crowded").groupBy("node").agg(F.min("cosine").alias("density"))
@@ -95,9 +96,7 @@ def _group(nodes: DataFrame, found: DataFrame, bridges: DataFrame, space: Space)
     totals = counted.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
     named = attach(placed.join(totals, "node", "left"), leaders, ["root"])
-    grouped = materialize(named.select("vector", "copies", n_links, "component_id"))
-    release(found, bridges, placed)
-    return grouped
+    return named.select("vector", "copies", n_links, "component_id")
 
 
 def _crowded_links(placed: DataFrame, space: Space) -> DataFrame:

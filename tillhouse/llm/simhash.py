@@ -31,7 +31,7 @@ from tillhouse.llm.ragged import spanning_links
 from tillhouse.llm.text import as_bytes
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import attach, broadcast_if_small
-from tillhouse.runtime.scratch import materialize, release
+from tillhouse.runtime.scratch import materialize, materialize_result
 
 SEED = 42
 TILE_SIZE = 8192
@@ -85,9 +85,8 @@ def drop_near_duplicates(
     Null keys come last, a hash of the text decides between equal keys, and of rows equal in both
     any one stays. The texts are not shuffled as long as the rows to drop are few enough to broadcast.
     """
-    grouped = _with_groups(docs, shingle_length, radius, key, text, TILE_SIZE)
-    surplus = materialize(
-        grouped.groupBy("row", (F.col("row") == F.col("first")).alias("wins")).count().filter("count > 1 OR NOT wins")
+    surplus = materialize_result(
+        docs.sparkSession, lambda: _surplus(_with_groups(docs, shingle_length, radius, key, text, TILE_SIZE))
     )
     identity = _identity(docs[key], docs[text])
     kept = docs.join(broadcast_if_small(surplus), identity == surplus["row"], "left_anti")
@@ -140,13 +139,23 @@ def _with_groups(docs: DataFrame, shingle_length: int, radius: int, key: str, te
     """Each row's identity `row`, its `fingerprint`, and the identity `first` that leads its group."""
     fingerprint = column_function(docs.sparkSession, partial(fingerprints, shingle_length=shingle_length), "long")
     rows = materialize(docs.select(_identity(docs[key], docs[text]), fingerprint(text)).toDF("row", "fingerprint"))
+    groups = materialize_result(docs.sparkSession, partial(_group_leaders, rows, radius, tile_size))
+    return attach(rows, groups, ["fingerprint"])
+
+
+def _group_leaders(rows: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """Each distinct `fingerprint`, and the identity `first` that leads its group."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("row").alias("first")))
     roots = connected_components(link_fingerprints(distinct, radius, tile_size)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     leaders = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    groups = materialize(attach(rooted.drop("first"), leaders, ["root"]).drop("root"))
-    release(distinct)
-    return attach(rows, groups, ["fingerprint"])
+    return attach(rooted.drop("first"), leaders, ["root"]).drop("root")
+
+
+def _surplus(grouped: DataFrame) -> DataFrame:
+    """The identities of the rows to drop. One that `wins` leads its group, but belongs to several rows."""
+    wins = (F.col("row") == F.col("first")).alias("wins")
+    return grouped.groupBy("row", wins).count().filter("count > 1 OR NOT wins")
 
 
 def _cell(fingerprint: Column, parts: int) -> Column:
