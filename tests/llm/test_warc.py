@@ -83,6 +83,28 @@ def test_records_join_across_files_in_either_direction_and_orphans_stay(spark, t
     ]
 
 
+def test_chains_of_ties_lead_to_the_nearest_response_whichever_end_names_the_other(spark, tmp_path):
+    records = [
+        record("response", "r1"),
+        record("metadata", "m1", "r1", "q1"),
+        record("request", "q1"),
+        record("metadata", "midway", "q1", "m2"),
+        record("metadata", "m2"),
+        record("request", "q2", "m2"),
+        record("response", "r2", "q2"),
+        record("request", "loop1", "loop1", "loop2"),
+        record("metadata", "loop2", "loop1"),
+    ]
+    (tmp_path / "chain.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    captures = warc.assemble_captures(materialize(warc.read_records(spark, str(tmp_path))))
+    assert rows_of(captures.selectExpr("capture_id", "requests.record_id AS q", "metadata.record_id AS m")) == [
+        ("<loop1>", ["<loop1>"], []),
+        ("<loop2>", [], ["<loop2>"]),
+        ("<r1>", ["<q1>"], ["<m1>", "<midway>"]),
+        ("<r2>", ["<q2>"], ["<m2>"]),
+    ]
+
+
 @pytest.mark.parametrize("content", [record("response", "r", block=b"12345678")[:-8], b"no archive\r\n\r\n"])
 def test_a_broken_archive_fails_with_its_name(spark, tmp_path, content):
     (tmp_path / "broken.warc").write_bytes(record("request", "q") + content)

@@ -21,7 +21,7 @@ from tillhouse.llm.license_templates import MENTIONS
 from tillhouse.llm.pii_examples import weak_examples
 from tillhouse.llm.pii_patterns import PATTERNS
 from tillhouse.llm.tagger import train_tagger
-from tillhouse.runtime.scratch import materialize, release, scratch_folder
+from tillhouse.runtime.scratch import materialize, materialize_result, release, scratch_folder
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch_folder(spark, "archives")
     warc.write_archives(read_corpus_table(spark, folder, "pages"), archives)
     records = materialize(warc.read_records(spark, archives, payloads=False))
-    captures = materialize(warc.assemble_captures(records))
+    captures = materialize_result(spark, lambda: warc.assemble_captures(records))
     release(records)
     return warc.resolve_revisits(captures).select(
         warc.metadata_field(F.col("metadata"), "page-id").cast("long").alias("page_id"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import SLICE_SIZE, cuts, map_batches
 from tillhouse.llm.text import as_bytes
 from tillhouse.operators.joins import attach, broadcast_if_small
+from tillhouse.operators.unions import union_all
 from tillhouse.runtime.scratch import materialize, release
 
 RECORD = (
@@ -89,9 +90,9 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True, compress
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: `capture_id`, the struct `response` and the lists `requests` and `metadata`.
 
-    A request or metadata record belongs to the response or revisit that it names as concurrent, or
-    that names it; failing that, to the capture of a record that it names. Of several, the lowest id
-    wins. One that belongs nowhere is a capture with a null `response`. Records with equal ids count
+    Two records are tied if either names the other as concurrent. A request or metadata record belongs
+    to the response or revisit that the fewest ties lead to, and of several to that with the lowest id.
+    One that belongs nowhere is a capture with a null `response`. Records with equal ids count
     once. Records of other types, or without an id, are part of no capture. `records` is read
     several times, so materialize it first.
     """
@@ -99,22 +100,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     responses = records.filter("type IN ('response', 'revisit')")
     companions = records.filter("type IN ('request', 'metadata')")
 
-    named = companions.select("record_id", F.explode("concurrent_to").alias("capture_id"))
-    naming = responses.select(F.explode("concurrent_to"), "record_id").toDF("record_id", "capture_id")
-    direct = named.join(responses.select(F.col("record_id").alias("capture_id")), "capture_id", "left_semi")
-    direct = materialize(direct.unionByName(naming).groupBy("record_id").agg(F.min("capture_id").alias("direct")))
-    indirect = named.join(direct.toDF("capture_id", "indirect"), "capture_id").groupBy("record_id").agg(
-        F.min("indirect").alias("indirect")
-    )
-
     def of_type(kind: str) -> Column:
         return F.array_sort(F.collect_list(F.when(F.col("type") == kind, F.struct(records.columns))))
 
     gathered = (
         companions.dropDuplicates(["record_id"])
-        .join(direct, "record_id", "left")
-        .join(indirect, "record_id", "left")
-        .groupBy(F.coalesce("direct", "indirect", "record_id").alias("capture_id"))
+        .join(_nearest_responses(companions, responses), "record_id", "left")
+        .groupBy(F.coalesce("nearest", "record_id").alias("capture_id"))
         .agg(of_type("request").alias("requests"), of_type("metadata").alias("metadata"))
     )
     return (
@@ -145,6 +137,27 @@ def metadata_field(metadata: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(F.array_join(metadata.head, "\n"), rf"(?im)^\Q{name}\E: *(.*)$", 1), F.lit(""))
 
 
+def _nearest_responses(companions: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each `record_id` from which ties lead to a response, with the id of the `nearest` one.
+
+    Most records are tied to their response directly. Only the ties of the others are followed, one hop at a time.
+    """
+    named = companions.select("record_id", F.explode("concurrent_to").alias("other"))
+    naming = responses.select(F.explode("concurrent_to"), "record_id").toDF("record_id", "other")
+    response_ids = responses.select(F.col("record_id").alias("other"))
+    direct = named.join(response_ids, "other", "left_semi").unionByName(naming)
+    hops = [materialize(direct.groupBy("record_id").agg(F.min("other").alias("nearest")))]
+    both_ways = "stack(2, record_id, other, other, record_id) AS (record_id, other)"
+    ties = materialize(named.join(response_ids, "other", "left_anti").selectExpr(both_ways))
+    while not (ties.isEmpty() or hops[-1].isEmpty()):
+        previous, ties = ties, materialize(ties.join(hops[-1], "record_id", "left_anti"))
+        release(previous)
+        reached = ties.join(hops[-1].toDF("other", "nearest"), "other")
+        hops.append(materialize(reached.groupBy("record_id").agg(F.min("nearest").alias("nearest"))))
+    release(ties)
+    return union_all(hops)
+
+
 def _record_id(role: str, page: Column) -> Column:
     """A name-based UUID, so that a retried task writes the same ids and a revisit can name its original."""
     name = F.md5(F.concat_ws(" ", F.lit(role), "digest", page.url, page.page_id.cast("string")))
