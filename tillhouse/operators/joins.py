@@ -1,4 +1,4 @@
-"""Many-to-one joins that tolerate hot keys."""
+"""Joins that tolerate hot keys."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_of
 from tillhouse.functions.dates import month_number, month_of
+from tillhouse.runtime.scratch import materialize, release
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_LITERAL_KEYS = 200
+BLOCK_ROWS = 2000
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -48,6 +50,33 @@ def attach(
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The inner many-to-many join on `keys`, with a hot key's pairs dealt over all tasks. Each side is read twice.
+
+    Adaptive execution goes by a partition's input, which stays small while the pairs grow with its
+    square. So each side's rows of a key are cut into blocks of about `block_rows`, and every pair
+    of blocks becomes a join key of its own.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    own_rows = {"_left_block": F.col("_is_left"), "_right_block": ~F.col("_is_left")}
+    blocks = (F.ceil(F.count_if(own) / block_rows).alias(name) for name, own in own_rows.items())
+    hot = materialize(sides.dropna().groupBy(*keys).agg(*blocks).filter("_left_block * _right_block > 1"))
+    if hot.isEmpty():
+        release(hot)
+        return left.join(right, list(keys))
+    sizes, block_keys = broadcast_if_small(hot), [*keys, *own_rows]
+    # A stated number of partitions keeps adaptive execution from packing the blocks together again.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1))).alias(own)
+        other_blocks = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other)
+        placed = attach(rows, sizes, keys).select(*rows.columns, own_block, other_blocks)
+        return placed.repartition(partitions, *block_keys)
+
+    return dealt(left, *own_rows).join(dealt(right, *reversed(own_rows)), block_keys).drop(*own_rows)
+
+
 def with_latest_before(
     rows: DataFrame, daily: DataFrame, keys: Sequence[str], name: str, days_of: DataFrame | None = None
 ) -> DataFrame:

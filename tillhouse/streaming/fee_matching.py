@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import epoch_seconds, month_of, seconds_between, to_date_id
 from tillhouse.functions.statuses import is_live
 from tillhouse.model import FEE_CHANGES, FEEDS, Layout, Table
+from tillhouse.operators.joins import join_in_blocks
 from tillhouse.operators.unions import union_all
 from tillhouse.runtime.concurrency import together
 from tillhouse.runtime.scratch import materialize
@@ -59,9 +60,10 @@ def _slot(time: Column) -> Column:
 def _pairs(fees: DataFrame, payments: DataFrame) -> DataFrame:
     """Join on a time slot too, so that a reference's changes meet only those near in time."""
     lag = seconds_between("payment_time", "last_updated").alias("lag_seconds")
+    fees = fees.withColumn("slot", F.explode(F.array(*map(_slot, _reach()))))
+    payments = payments.withColumn("slot", _slot(F.col("payment_time")))
     return (
-        fees.withColumn("slot", F.explode(F.array(*map(_slot, _reach()))))
-        .join(payments.withColumn("slot", _slot(F.col("payment_time"))), ["payment_reference", "slot"])
+        join_in_blocks(fees, payments, ["payment_reference", "slot"])
         .filter(F.col("payment_time").between(*_reach()))
         .select("fee_change_id", "payment_reference", "fee_amount", "payment_change_id", "merchant_id", lag)
     )
