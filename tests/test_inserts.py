@@ -1,12 +1,13 @@
 import pytest
 
 from tests.builders import write_export
-from tests.compare import rows_of
+from tests.compare import AS_ON_A_CLUSTER, rows_of, settings
 from tillhouse.catalog import JOBS
 from tillhouse.cli import main
-from tillhouse.model import BALANCES, CURRENCIES, CUSTOMERS, WALLETS
+from tillhouse.model import BALANCES, CURRENCIES, CUSTOMERS, PAYMENTS, WALLETS
+from tillhouse.operators import joins
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.plans.inserts import insert_rows, refused_rows
+from tillhouse.plans.inserts import insert_batches, insert_rows, refused_rows
 from tillhouse.plans.setup import open_warehouse
 from tillhouse.sources.tables import read_table
 
@@ -76,3 +77,28 @@ def test_one_bad_row_refuses_its_batch_and_refused_rows_are_no_parents(spark, tm
     ) == [(2, []), (3, ["unknown_key"])]
     again = rows_of(JOBS["insert_with_constraints"](spark, export, root))
     assert all(row[3] > 0 for row in again) and [row[4] for row in again] == [row[4] for row in first]
+
+
+@pytest.mark.parametrize(("most_broadcast", "shuffled"), [(joins.MAX_BROADCAST_ROWS, False), (0, True)])
+def test_checks_shuffle_whole_rows_only_if_very_many_values_offend(
+    spark, warehouse, tmp_path, monkeypatch, most_broadcast, shuffled
+):
+    payments = [{}, {"wallet_id": 9}, {"payment_id": None}, *[{"payment_id": 4, "reference": "twice"}] * 2]
+    rows = read_table(spark, write_export(tmp_path / "new", fact_payment=payments), PAYMENTS)
+    plans, append = [], warehouse.append
+
+    def recording_append(table, added):
+        plans.append(added._jdf.queryExecution().executedPlan().toString())
+        append(table, added)
+
+    monkeypatch.setattr(warehouse, "append", recording_append)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_broadcast)
+    with settings(spark, AS_ON_A_CLUSTER):
+        verdicts = insert_batches(warehouse, {PAYMENTS: rows})[PAYMENTS]
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [shuffled, shuffled]
+    assert rows_of(verdicts) == [(1, 1, 0, 1), (2, 1, 1, 0), (4, 2, 2, 0), (None, 1, 1, 0)]
+    assert rows_of(warehouse.read(refused_rows(PAYMENTS)), "batch_key", "faults") == [
+        (2, ["unknown_key"]),
+        *[(4, ["repeated_key", "repeated_value"])] * 2,
+        (None, ["null"]),
+    ]
