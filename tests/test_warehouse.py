@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import write_export
-from tests.compare import AS_ON_A_CLUSTER, rows_of, settings
+from tests.compare import AS_ON_A_CLUSTER, DEFINITIONS, assert_matches_sql, rows_of, settings
 from tillhouse.catalog import JOBS
 from tillhouse.model import EXPORTED, PAYMENTS, Layout, Table
 from tillhouse.operators.constraints import ConstraintViolation
@@ -67,6 +67,37 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert all(path.is_relative_to(tmp_path / "copy") for path in files_of(copy))
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.warehouse.MIN_SIFTED_BYTES", 1)
+    monkeypatch.setattr("tillhouse.sources.warehouse.MIN_CARRIED_BYTES", 1)
+    monkeypatch.setattr("tillhouse.plans.merges.MIN_SIFTED_CHANGES", 1)
+    monkeypatch.setattr("tillhouse.operators.joins.MAX_LITERAL_KEYS", 0)
+
+
+def test_an_upsert_carries_the_unchanged_rows_of_large_files_over_file_by_file(spark, warehouse, as_if_large):
+    table = Table("clustered", key=("id",), layout=Layout("date_id", ("id",)))
+
+    def ids_by_file() -> list[list[int]]:
+        return sorted(duckdb.read_parquet(str(path)).df()["id"].tolist() for path in files_of(warehouse.read(table)))
+
+    with settings(spark, AS_ON_A_CLUSTER | {"spark.sql.shuffle.partitions": "20"}):
+        store(warehouse, table, spark.range(400).withColumn("date_id", F.lit(20250101)))
+    carried = [[number for number in ids if number % 10] for ids in ids_by_file()]
+    warehouse.upsert(table, spark.range(0, 420, 10).withColumn("date_id", F.lit(20250201)), F.col("id") == 50)
+    assert rows_of(warehouse.read(table)) == [
+        (number, 20250101 if number % 10 else 20250201) for number in [*range(401), 410] if number != 50
+    ]
+    after = ids_by_file()
+    # A row that gets through the sieve by chance leaves its file too.
+    assert sum(ids in after for ids in carried) >= 15 and all(ids == sorted(ids) for ids in after)
+
+
+def test_streamed_loads_into_large_files_give_the_defined_rows(spark, awkward_export, as_if_large):
+    loaded = JOBS["stream_loads"](spark, awkward_export).toArrow()
+    assert_matches_sql(loaded, DEFINITIONS["stream_loads"], awkward_export)
+
+
 def test_opening_reads_one_file_that_does_not_grow_with_age(spark, warehouse):
     sizes = set()
     for day in range(20250101, 20250106):
