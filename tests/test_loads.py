@@ -313,3 +313,22 @@ def test_nothing_is_lost_between_two_daily_loads_and_no_newer_state_overwritten(
     assert JOBS["retry_held_fees"](spark, second, root).isEmpty()
     assert rows_of(read_table(spark, root, FEES), "fee_amount") == [(1,), (5,)]
     assert rows_of(read_table(spark, root, WATERMARKS), "last_run_at") == [(at(30),), (at(30),)]
+
+
+def test_a_backfill_keeps_the_fee_changes_that_found_no_live_payment(spark, tmp_path):
+    export = write_export(
+        tmp_path,
+        fact_payment=[{"reference": "deleted"}],
+        stg_payment=[
+            change("deleted", is_deleted=True),
+            change("unseen", is_deleted=True),
+            change("late", batch_no=2, last_updated=at(90)),
+        ],
+        stg_fees=[*map(change, ["deleted", "unseen", "late"]), change("late", batch_no=2, last_updated=at(90))],
+    )
+    root = open_warehouse(spark, export).root
+    JOBS["replay_fee_batches"](spark, export, root)
+    assert rows_of(read_table(spark, root, loads.PARENTLESS_FEES), "payment_reference", "cause") == [
+        ("deleted", "deleted_payment"),
+        ("unseen", "missing_payment"),
+    ]

@@ -19,7 +19,7 @@ from tillhouse.operators.constraints import is_sound
 from tillhouse.operators.merge import change_version, latest_per_key
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.loads import store_marks
+from tillhouse.plans.loads import keep_parentless, store_marks
 from tillhouse.plans.merges import Rules, fee_merge, named_payments, payment_merge
 from tillhouse.plans.staging import not_loadable, set_aside
 from tillhouse.plans.watermarks import current_marks
@@ -64,7 +64,12 @@ def replay_batches(warehouse: Warehouse, deliveries: Deliveries) -> None:
         final = _final_changes(winners[PAYMENT_FEED], PAYMENT_FEED).drop("last_tombstone")
         payment_merge(warehouse, final, rules=Rules(insert_if=F.col("ever_live"))).write()
         if FEE_FEED in winners:
-            _replay_fees(warehouse, _with_live_payment(winners[FEE_FEED], winners[PAYMENT_FEED], before))
+            judged = materialize(_with_causes(winners[FEE_FEED], winners[PAYMENT_FEED], before))
+            together(
+                warehouse.spark,
+                partial(_replay_fees, warehouse, judged.filter("cause IS NULL").drop("cause")),
+                partial(keep_parentless, warehouse, judged),
+            )
         store_marks(warehouse, winners)
     # Published as one, because a second attempt must start from the payments as they were.
     warehouse.publish()
@@ -95,17 +100,20 @@ def _final_changes(winners: DataFrame, feed: Feed) -> DataFrame:
     return materialize(per_key.select("last.*", "ever_live", "last_tombstone"))
 
 
-def _with_live_payment(fee_winners: DataFrame, payment_winners: DataFrame, payments: DataFrame) -> DataFrame:
-    """The fee changes whose payment was live after its last change up to their batch, or as stored if it had none."""
+def _with_causes(fee_winners: DataFrame, payment_winners: DataFrame, payments: DataFrame) -> DataFrame:
+    """The fee changes, with a `cause` unless their payment was live after its changes up to their batch."""
     stored = materialize(named_payments(fee_winners, payments))
     changed = payment_winners.select("payment_reference", "batch_no", "is_deleted")
     # Nulls sort first, which puts the stored payment before all batches, and a batch's payment before its fees.
     events = union_all([stored, changed, fee_winners])
     is_fee = F.col("fee_type").isNotNull()
     timeline = OrderedGroups.of(events, ["payment_reference"], ["batch_no", "fee_type"]).running_max(
-        payment=F.when(~is_fee, record(batch_no="batch_no", live=is_live()))
+        payment=F.when(~is_fee, record(batch_no="batch_no", live=is_live())),
+        has_payment=F.when(~is_fee, F.col("payment_id").isNotNull() | is_live()),
     )
-    return timeline.rows.filter(is_fee & F.col("payment.live")).select(fee_winners.columns)
+    cause = F.when(F.col("has_payment"), "deleted_payment").otherwise("missing_payment")
+    is_parentless = ~F.col("payment.live").eqNullSafe(True)
+    return timeline.rows.filter(is_fee).select(*FEE_FEED.table.columns, F.when(is_parentless, cause).alias("cause"))
 
 
 def _replay_fees(warehouse: Warehouse, counted: DataFrame) -> None:
